@@ -9,7 +9,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A text field of this name in a schema is null unless the parser met something that did not fit.
+COMPLAINT = "_complaint"
+
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": COMPLAINT,
+}
 
 
 def utf8_text(value: Column) -> Column:
@@ -51,11 +58,6 @@ def decode(text: Column, schema: StructType) -> Column:
     return F.from_json(text, schema, _STANDARD_JSON)
 
 
-def decode_strictly(text: Column, schema: StructType) -> Column:
-    """The typed fields of any text; null unless it is wholly one JSON object."""
-    return F.when(is_object(text), decode(text, schema))
-
-
 def encode(*fields: Column | str) -> Column:
     """One JSON object on one line, with null fields written out."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})

@@ -32,7 +32,9 @@ def parse_time(text: Column) -> Column:
     """
     has_zone = text.rlike(rf"{_DATE_AND_TIME}{_FRACTION}{_ZONE}\z")
     lacks_zone = text.rlike(rf"{_DATE_AND_TIME}{_FRACTION}\z")
-    zoned = F.when(has_zone, text).when(lacks_zone, F.concat(text, F.lit("Z")))
+    # The cast reads "Z" much faster than the equal offset that most events carry.
+    shortened = F.replace(text, F.lit("+00:00"), F.lit("Z"))
+    zoned = F.when(has_zone, shortened).when(lacks_zone, F.concat(text, F.lit("Z")))
     return zoned.try_cast("timestamp_ltz")
 
 

@@ -1,9 +1,8 @@
 """Describing, fixing and checking the climate clusters, and zoning huts by their weather."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +24,7 @@ from cairnwatch.models.features import (
 from cairnwatch.models.store import assign_cluster
 from cairnwatch.operators.rows import literal_rows
 from cairnwatch.plans.readings import attach_to_huts, named_readings
+from cairnwatch.session import side_by_side
 from cairnwatch.sources.tables import read_table
 from cairnwatch.sources.workspace import stage
 
@@ -67,7 +67,8 @@ def refine_centres(
     with cached_for_fitting(features.select("sample_id", "features"), ["sample_id"]) as rows:
         centres = [row.features for row in rows.orderBy("sample_id").take(count)]
         for _ in range(steps):
-            means = dict(with_nearest_centre(rows, centres).groupBy("cluster_id").agg(mean).collect())
+            clusters = with_nearest_centre(rows, centres).groupBy("cluster_id")
+            means = dict(clusters.agg(mean).collect())
             centres, before = [means.get(n, centre) for n, centre in enumerate(centres)], centres
             if centres == before:
                 break
@@ -90,17 +91,8 @@ def sweep_cluster_counts(samples: DataFrame, counts: Sequence[int] = CLUSTER_COU
         F.col("features").alias("vector"),
         vector_to_array(F.col("features")).alias("features"),
     )
-    with cached_for_fitting(scaled, ["sample_id"]) as rows, ThreadPoolExecutor() as pool:
-
-        @inheritable_thread_target(spark)
-        def trial(count: int) -> tuple:
-            model = climate_clusters(count).setFeaturesCol("vector").fit(training_rows(rows))
-            centres = [centre.tolist() for centre in model.clusterCenters()]
-            rated = with_silhouette(with_nearest_centre(rows, centres), "cluster_id")
-            size, cost, mean = rated.agg(F.count("*"), F.sum("cost"), F.avg("silhouette")).first()
-            return count, size, centres, cost, mean
-
-        trials = list(pool.map(trial, sorted(counts)))
+    with cached_for_fitting(scaled, ["sample_id"]) as rows:
+        trials = side_by_side(spark, (partial(_trial, rows, count) for count in sorted(counts)))
     best = max(trials, key=lambda result: result[-1])
     return literal_rows(
         spark,
@@ -110,6 +102,15 @@ def sweep_cluster_counts(samples: DataFrame, counts: Sequence[int] = CLUSTER_COU
     )
 
 
+def _trial(rows: DataFrame, count: int) -> tuple:
+    """The number of clusters with its row count, centres, cost and silhouette."""
+    model = climate_clusters(count).setFeaturesCol("vector").fit(training_rows(rows))
+    centres = [centre.tolist() for centre in model.clusterCenters()]
+    rated = with_silhouette(with_nearest_centre(rows, centres), "cluster_id")
+    size, cost, silhouette = rated.agg(F.count("*"), F.sum("cost"), F.avg("silhouette")).first()
+    return count, size, centres, cost, silhouette
+
+
 def climate_zones(events: DataFrame, huts: DataFrame) -> DataFrame:
     """Each hut's mean weather, and its ``zone_id`` among four zones of similar huts."""
     means = {f"mean_{name}": F.avg(observed(name)) for name in ZONE_MEASURES}

@@ -35,7 +35,9 @@ FIRST_FEATURE_SEED = 42
 SPLIT_SEED = 123
 TRAINING_SHARE = 0.8
 
-ROWS_PER_FITTING_TASK = 1_000_000
+# Each task has its own tables of statistics to fill and send, which only pay off over many rows.
+MIN_ROWS_PER_FITTING_TASK = 2_000
+MAX_ROWS_PER_FITTING_TASK = 500_000
 
 
 def synthesize_samples(ids: DataFrame) -> DataFrame:
@@ -73,13 +75,14 @@ def reading_features(events: DataFrame, clock: datetime | None) -> DataFrame:
 
 @contextmanager
 def cached_for_fitting(rows: DataFrame, identity: Sequence[str]) -> Iterator[DataFrame]:
-    """Cache the rows, spread over all cores, for the many passes that fitting takes.
+    """Cache the rows, spread over the cores, for the many passes that fitting takes.
 
     Seeded sampling depends on where each row stands. Placing and ordering rows by ``identity``
     makes a partition that is rebuilt after the loss of an executor draw the same sample again.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(rows.count() / ROWS_PER_FITTING_TASK))
+    size, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    busy_cores = min(cores, 1 + size // MIN_ROWS_PER_FITTING_TASK)
+    tasks = max(busy_cores, math.ceil(size / MAX_ROWS_PER_FITTING_TASK))
     cached = rows.repartition(tasks, *identity).sortWithinPartitions(*identity).persist()
     try:
         yield cached

@@ -4,7 +4,6 @@ import logging
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from cairnwatch.functions.measures import DEFAULTS, observed
 from cairnwatch.functions.risk import risk_class
 from cairnwatch.functions.times import HOUR, clock_time, hour_start, utc_hour
 from cairnwatch.models.classifier import RECENT_WEEKS_START
-from cairnwatch.models.estimators import FOREST_SEED, with_all_classes
+from cairnwatch.models.estimators import risk_forest, with_all_classes
 from cairnwatch.models.evaluation import accuracy
 from cairnwatch.models.features import cached_for_fitting
 from cairnwatch.plans.readings import timed_readings
@@ -68,7 +67,7 @@ def hourly_outlook(readings: DataFrame) -> DataFrame:
         "hour_start",
         "current_class",
         F.when(continues, F.lead("current_class").over(by_hour)).alias("next_class"),
-        *(F.coalesce(name, earlier[name], F.lit(_DEFAULTS[name])).alias(name) for name in _DEFAULTS),
+        *(F.coalesce(m, earlier[m], F.lit(default)).alias(m) for m, default in _DEFAULTS.items()),
         *(F.zeroifnull(F.col(name) - earlier[name]).alias(f"{name}_change") for name in _TRENDS),
         (start + _SECONDS_PER_HOUR - F.unix_seconds("seen_at")).alias("seconds_unobserved"),
         utc_hour("hour_start").alias("hour"),
@@ -77,13 +76,11 @@ def hourly_outlook(readings: DataFrame) -> DataFrame:
 
 def fit_forecaster(examples: DataFrame) -> PipelineModel:
     """A model from an hour's predictors to its ``next_class``."""
-    forest = RandomForestClassifier(
-        numTrees=FORECAST_TREES,
-        maxDepth=FORECAST_DEPTH,
-        minInstancesPerNode=ROWS_PER_LEAF,
-        seed=FOREST_SEED,
+    forest = risk_forest().setParams(
+        numTrees=FORECAST_TREES, maxDepth=FORECAST_DEPTH, minInstancesPerNode=ROWS_PER_LEAF
     )
-    pipeline = Pipeline(stages=[VectorAssembler(inputCols=PREDICTORS, outputCol="features"), forest])
+    assembler = VectorAssembler(inputCols=PREDICTORS, outputCol="features")
+    pipeline = Pipeline(stages=[assembler, forest])
     with cached_for_fitting(examples, ["name_key", "hour_start"]) as rows:
         return pipeline.fit(with_all_classes(rows.withColumnRenamed("next_class", "label")))
 

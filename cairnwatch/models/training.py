@@ -2,7 +2,9 @@
 
 import logging
 from datetime import datetime
+from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +18,15 @@ from cairnwatch.models.estimators import (
 )
 from cairnwatch.models.evaluation import with_silhouette
 from cairnwatch.models.features import (
-    FEATURES,
     cached_for_fitting,
     fit_scaler,
     reading_features,
     split_samples,
     training_rows,
 )
-from cairnwatch.models.store import CLIMATE, RISK, load_models, save_models
+from cairnwatch.models.store import CLIMATE, RISK, load_models, predict_risk, save_models
 from cairnwatch.operators.rows import spread
+from cairnwatch.session import side_by_side
 from cairnwatch.sources.tables import ARCHIVE_CLOCK, read_table
 from cairnwatch.sources.versions import Snapshot, publish
 from cairnwatch.sources.workspace import run_folder, stage
@@ -32,27 +34,31 @@ from cairnwatch.sources.workspace import run_folder, stage
 log = logging.getLogger(__name__)
 
 
+def fit_models(training: DataFrame) -> dict[str, PipelineModel]:
+    """The risk classifier and the climate clustering by name. They share one scaling."""
+    estimators = {RISK: risk_forest(), CLIMATE: climate_clusters()}
+    with cached_for_fitting(training, ["sample_id"]) as rows:
+        scaler = fit_scaler(rows)
+        scaled = with_all_classes(scaler.transform(rows))
+        fits = [partial(estimator.fit, scaled) for estimator in estimators.values()]
+        models = side_by_side(training.sparkSession, fits)
+    return {name: with_scaling(scaler, m) for name, m in zip(estimators, models, strict=True)}
+
+
 def train_models(samples: DataFrame, model_dir: str) -> DataFrame:
     """Fit both models on the training rows, rate them, and save them with their report.
 
     Returns each complete sample's ``prediction`` and ``cluster_id``, beside the ``accuracy`` on
     the held-out rows and the ``silhouette`` of all rows.
     """
-    with cached_for_fitting(split_samples(samples), ["sample_id"]) as split:
-        scaler = fit_scaler(training_rows(split))
-        scaled = with_all_classes(scaler.transform(split))
-        forest = risk_forest().fit(training_rows(scaled))
-        clusters = climate_clusters().fit(training_rows(scaled))
-        scored = stage(
-            clusters.transform(forest.transform(scaled)).select(
-                "sample_id",
-                "is_test",
-                "label",
-                F.col("prediction").cast("int"),
-                "cluster_id",
-                vector_to_array(F.col("features")).alias("features"),
-            )
-        )
+    models = fit_models(training_rows(split_samples(samples)))
+    predicted = predict_risk(split_samples(spread(samples)), models[RISK])
+    features = vector_to_array(F.col("features")).alias("features")
+    scored = stage(
+        models[CLIMATE]
+        .transform(predicted)
+        .select("sample_id", "is_test", "label", "prediction", "cluster_id", features)
+    )
 
     correct = (F.col("prediction") == F.col("label")).cast("int")
     complete_rows, accuracy, silhouette = (
@@ -62,7 +68,6 @@ def train_models(samples: DataFrame, model_dir: str) -> DataFrame:
     )
     ratings = {"accuracy": accuracy, "silhouette": silhouette}
     counts = {"complete_rows": complete_rows, "incomplete_rows": samples.count() - complete_rows}
-    models = {RISK: with_scaling(scaler, forest), CLIMATE: with_scaling(scaler, clusters)}
     version = save_models(samples.sparkSession, model_dir, models, ratings | counts)
     log.info("Saved models %d at %s: %s", version, model_dir, ratings | counts)
     return scored.drop("features").withColumns(
@@ -75,16 +80,17 @@ def score_archive(
 ) -> Snapshot:
     """Publish the saved models' scores for each named event, beside its class by rule."""
     models = load_models(events.sparkSession, model_dir)
-    readings = spread(reading_features(events, clock).select("event_id", *FEATURES))
+    readings = reading_features(spread(events), clock)
     scores = ("weather_risk_index", "probabilities", "climate_cluster")
     scored = models.score(readings).select("event_id", risk_class().alias("rule_class"), *scores)
     return publish(scored, output)
 
 
 def freshly_trained(spark: SparkSession, data_dir: str) -> str:
-    """Train on the stored samples into a new folder, and return it."""
+    """Save the models that the stored samples give in a new folder, unrated, and return it."""
+    split = split_samples(read_table(spark, data_dir, "training_samples"))
     model_dir = run_folder(spark, "models")
-    train_models(read_table(spark, data_dir, "training_samples"), model_dir)
+    save_models(spark, model_dir, fit_models(training_rows(split)), report={})
     return model_dir
 
 

@@ -56,7 +56,7 @@ def nearest(
     while not cells.where(crowded).isEmpty():
         points = stage(_divide(points, cells.where(crowded), by))
         cells = stage(_summaries(points.where(F.col("_parent").isNotNull()), [*by, "_parent"]))
-        seekers = _descend(seekers, cells, by, count)
+        seekers = stage(_descend(seekers, cells, by, count))
 
     extras = [name for name in targets.columns if name not in (*by, "lat", "lon")]
     spots = points.select(*by, "_cell", *extras, F.struct("lat", "lon").alias("_spot"))

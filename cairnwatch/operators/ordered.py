@@ -5,7 +5,7 @@ order. Each slice runs its own window and then adds what the slices before it co
 takes one summary row per slice.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -89,13 +89,14 @@ def running(
     )
 
 
-def with_ordinal(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 0 in ``order``, without sorting them in a single task."""
-    numbered = running(rows, [], order, before={name: total(F.lit(1))})
-    return numbered.fillna({name: 0})
+def with_ordinal(
+    rows: DataFrame, order: Sequence[str], name: str, per: Sequence[str] = ()
+) -> DataFrame:
+    """Number all rows, or those of each key, from 0 in ``order``, without a single-task sort."""
+    return running(rows, per, order, before={name: total(F.lit(1))}).fillna({name: 0})
 
 
-def _earlier(group: Sequence[str], order) -> WindowSpec:
+def _earlier(group: Sequence[str], order: Iterable[Column]) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 

@@ -35,10 +35,20 @@ def with_parsed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few files to occupy them."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+def is_undersplit(scan: DataFrame) -> bool:
+    """Whether a scan is small and has so few files that it may leave cores idle."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
+
+
+def deal_out(rows: DataFrame) -> DataFrame:
+    """Give every core a share of the rows, by the id in their first column."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, rows.columns[0])
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out an undersplit scan, ahead of work that costs far more per row than a shuffle."""
+    return deal_out(scan) if is_undersplit(scan) else scan
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -1,5 +1,8 @@
 """Finding the keys that are too large for one task, and where to divide them.
 
+A key is too large if it alone has more than a task's even share of the rows. It is then divided
+into parts of a quarter of that share.
+
 Both finders look at a sample, but only to balance work: any answer gives the same results. Their
 answers have at most ``MAX_PARTS`` entries whatever the data's size, so they are safe to broadcast,
 and they are fixed once, so a retried task divides its rows as the first attempt did.
@@ -30,12 +33,13 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """``_key`` and ``_parts`` for each key that fills several parts; None if there is none."""
+    """``_key`` and the number of ``_parts`` for each large key; None if there is none."""
     sample = rows.sample(KEY_SAMPLE_SHARE, SAMPLE_SEED)
     counts = sample.groupBy(key_hash(keys).alias("_key")).count()
     even_share = counts.agg(F.sum("count")).scalar() / part_budget(rows.sparkSession)
     parts = F.ceil(F.col("count") / F.greatest(even_share, F.lit(SAMPLE_ROWS_PER_PART)))
-    return _fixed(counts.select("_key", parts.alias("_parts")).where(F.col("_parts") > 1))
+    sized = counts.select("_key", parts.alias("_parts"))
+    return _fixed(sized.where(F.col("_parts") > PARTS_PER_TASK))
 
 
 def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
@@ -45,7 +49,8 @@ def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     positions = sample.select(key_hash(keys).alias("_key"), F.struct(*order).alias("position"))
     rank = F.row_number().over(Window.partitionBy("_key").orderBy("position"))
     cuts = positions.withColumn("rank", rank).where(F.col("rank") % SAMPLE_ROWS_PER_PART == 0)
-    return _fixed(cuts.groupBy("_key").agg(F.sort_array(F.collect_list("position")).alias("_cuts")))
+    per_key = cuts.groupBy("_key").agg(F.sort_array(F.collect_list("position")).alias("_cuts"))
+    return _fixed(per_key.where(F.size("_cuts") >= PARTS_PER_TASK))
 
 
 def _fixed(answer: DataFrame) -> DataFrame | None:

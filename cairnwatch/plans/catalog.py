@@ -14,8 +14,9 @@ from cairnwatch.functions import json_text
 from cairnwatch.functions.rules import first_match
 from cairnwatch.functions.text import is_blank, strip_white_space
 from cairnwatch.functions.times import catalog_time_text, clock_time
+from cairnwatch.operators.decoding import with_decoded
 from cairnwatch.operators.joins import lookup_join
-from cairnwatch.operators.rows import with_parsed
+from cairnwatch.operators.rows import spread, with_parsed
 from cairnwatch.schemas import HUT, MAP_NODE, TEXT, record
 from cairnwatch.sources.tables import ARCHIVE_CLOCK, read_table
 from cairnwatch.sources.versions import Snapshot, current_snapshot, publish
@@ -38,18 +39,19 @@ _MAP_ANSWER = record(elements=ArrayType(TEXT))
 _TILE_DEGREES = 2
 
 
-def answer_elements() -> Column:
-    """The entries of a stored map response, each as JSON text; null if the attempt failed."""
-    body = F.col("body")
-    good = (F.col("http_status") == HTTP_OK) & json_text.is_object(body)
-    return F.when(good, F.coalesce(json_text.decode(body, _MAP_ANSWER)["elements"], F.array()))
+def with_elements(responses: DataFrame) -> DataFrame:
+    """Add a stored map response's ``elements``, each as JSON text; null if the attempt failed."""
+    body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
+    elements = F.when(F.col("answer").isNotNull(), F.coalesce("answer.elements", F.array()))
+    answered = with_decoded(responses, "answer", body, _MAP_ANSWER)
+    return answered.withColumn("elements", elements).drop("answer")
 
 
 def decode_map_nodes(responses: DataFrame) -> DataFrame:
     """One row per node of each good response, with its ``response_id``, ``region`` and ``pos``."""
-    entries = F.posexplode(answer_elements()).alias("pos", "entry")
-    node = json_text.decode(F.col("entry"), MAP_NODE)
-    nodes = with_parsed(responses.select("response_id", "region", entries), "node", node)
+    entry = F.posexplode("elements").alias("pos", "entry")
+    entries = with_elements(responses).select("response_id", "region", entry)
+    nodes = with_parsed(entries, "node", json_text.decode(F.col("entry"), MAP_NODE))
     return nodes.select("response_id", "region", "pos", "node.*")
 
 
@@ -207,7 +209,7 @@ def refresh_catalog(
 
 def hut_catalog_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published catalog, built from the map service's stored answers."""
-    responses = read_table(spark, data_dir, "map_responses")
+    responses = spread(read_table(spark, data_dir, "map_responses"))
     boxes = read_table(spark, data_dir, "region_boxes")
     return build_catalog(responses, boxes, run_folder(spark, "catalog"), ARCHIVE_CLOCK).read()
 

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from cairnwatch.functions.text import region_or_unknown
 from cairnwatch.operators.proximity import proximity_groups
-from cairnwatch.operators.rows import with_parsed
 from cairnwatch.plans.catalog import (
     BLOCKLIST,
-    answer_elements,
     is_blocked_by,
     join_regions,
     node_defect,
     select_hut_nodes,
     valid_nodes,
+    with_elements,
 )
 from cairnwatch.sources.tables import read_table
 
@@ -47,6 +46,28 @@ def overlap_claims(huts: DataFrame, boxes: DataFrame) -> DataFrame:
     )
 
 
+def region_mismatches(huts: DataFrame, boxes: DataFrame) -> DataFrame:
+    """The huts whose stored region is not the ``box_region`` that a rebuild would give them.
+
+    ``in_own_box`` tells a mere overlap of boxes from a hut that lies outside its stored region.
+    """
+    placed = huts.select("hut_id", "lat", "lon", F.col("region").alias("stored"))
+    claims = (
+        join_regions(placed, boxes)
+        .groupBy("hut_id")
+        .agg(
+            F.min_by("region", "priority").alias("box_region"),
+            F.bool_or(F.col("region") == F.col("stored")).alias("in_own_box"),
+        )
+    )
+    return (
+        huts.join(claims, "hut_id", "left")
+        .where(~F.col("region").eqNullSafe(F.col("box_region")))
+        .select("hut_id", "name", "region", "box_region", "in_own_box")
+        .fillna({"in_own_box": False})
+    )
+
+
 def blocked_counts(huts: DataFrame, blocklist: Sequence[str] = BLOCKLIST) -> DataFrame:
     """Per region and word: the huts it blocks, and those that would return without it."""
     hits = F.array(*(is_blocked_by(word).cast("int") for word in blocklist))
@@ -70,7 +91,8 @@ def blocked_counts(huts: DataFrame, blocklist: Sequence[str] = BLOCKLIST) -> Dat
 def fetch_health(responses: DataFrame) -> DataFrame:
     """Per region: the map requests that were retried or never answered, and the nodes received."""
     requests = (
-        with_parsed(responses, "nodes", F.array_size(answer_elements()))
+        with_elements(responses)
+        .withColumn("nodes", F.array_size("elements"))
         .groupBy(region_or_unknown("region").alias("region"), "request_id")
         .agg(
             F.count("*").alias("responses"),
@@ -107,6 +129,12 @@ def region_overlap_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap_claims(huts, read_table(spark, data_dir, "region_boxes"))
 
 
+def misplaced_huts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The huts that a rebuild of the catalog would move to another region, or to none."""
+    huts = read_table(spark, data_dir, "huts")
+    return region_mismatches(huts, read_table(spark, data_dir, "region_boxes"))
+
+
 def blocklist_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many huts each blocklist word keeps out of monitoring, by region."""
     return blocked_counts(read_table(spark, data_dir, "huts"))

@@ -30,6 +30,14 @@ FROM held JOIN winners USING (hut_id)
 GROUP BY box_region, winning_region
 """
 
+MISPLACED_HUTS = f"""
+SELECT hut_id, name, region,
+    (SELECT arg_min(box.region, priority) FROM region_boxes box WHERE {IN_BOX}) AS box_region,
+    EXISTS (FROM region_boxes box WHERE box.region = huts.region AND {IN_BOX}) AS in_own_box
+FROM huts
+WHERE region IS DISTINCT FROM box_region
+"""
+
 BLOCKLIST_IMPACT = """
 WITH verdicts AS (
     SELECT hut_id, region, word, contains(lower(name), word) AS hit

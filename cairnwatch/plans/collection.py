@@ -48,30 +48,31 @@ def assign_batches(huts: DataFrame, boxes: DataFrame, batch_size: int = BATCH_SI
 
     Huts outside the listed regions come last.
     """
-    if batch_size < 1:
-        raise ValueError("A batch must hold at least one hut.")
     ranked = lookup_join(huts, boxes.select("region", "priority"), ["region"], "left").select(
         "hut_id", "lat", "lon", "priority", F.col("priority").isNull().alias("unlisted")
     )
+    queued = with_ordinal(stage(ranked), ["unlisted", "priority", "hut_id"], "place")
+    return cut_batches(queued.drop("unlisted", "priority"), batch_size)
+
+
+def cut_batches(queue: DataFrame, batch_size: int) -> DataFrame:
+    """Turn each hut's ``place`` in a queue, counted from 0, into its ``batch_id`` and ``pos``."""
+    if batch_size < 1:
+        raise ValueError("A batch must hold at least one hut.")
     place = F.col("place")
-    return with_ordinal(ranked, ["unlisted", "priority", "hut_id"], "place").select(
-        "hut_id",
-        F.floor(place / batch_size).alias("batch_id"),
-        (place % batch_size).cast("int").alias("pos"),
-        "lat",
-        "lon",
-    )
+    slot = {"batch_id": F.floor(place / batch_size), "pos": (place % batch_size).cast("int")}
+    return queue.withColumns(slot).drop("place")
 
 
-def batch_requests(slots: DataFrame) -> DataFrame:
+def batch_requests(slots: DataFrame, keys: Sequence[str] = ("batch_id",)) -> DataFrame:
     """One row per batch, with its coordinates as the service's two comma-separated lists."""
     lat, lon = (coordinate_text(F.col(name)).alias(name) for name in ("lat", "lon"))
     in_order = F.sort_array(F.collect_list(F.struct("pos", "hut_id", lat, lon)))
     return (
-        slots.groupBy("batch_id")
+        slots.groupBy(*keys)
         .agg(in_order.alias("huts"))
         .select(
-            "batch_id",
+            *keys,
             F.size("huts").alias("hut_count"),
             F.col("huts.hut_id").alias("hut_ids"),
             F.array_join("huts.lat", ",").alias("latitudes"),

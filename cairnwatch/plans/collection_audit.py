@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 from cairnwatch.functions.rules import first_match
 from cairnwatch.operators.ordered import running, total, with_ordinal
 from cairnwatch.operators.rows import union_all
+from cairnwatch.plans.catalog import is_monitored
 from cairnwatch.plans.collection import (
+    BATCH_SIZE,
     HTTP_RATE_LIMITED,
+    batch_requests,
     collected_events,
     collection_tables,
     coverage_by_cycle,
+    cut_batches,
     distinct_answers,
     paired_entries,
     with_entry_fields,
@@ -75,6 +79,30 @@ def skipped_huts(responses: DataFrame, polled: DataFrame, huts: DataFrame) -> Da
     return missed.where(F.col("reason").isNotNull())
 
 
+def retry_requests(missed: DataFrame, huts: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """For each cycle, the fewest requests that ask again for the catalog huts it ``missed``."""
+    wanted = stage(missed.join(huts, "hut_id").select("cycle_id", "hut_id", "lat", "lon"))
+    queues = with_ordinal(wanted, ["hut_id"], "place", per=["cycle_id"])
+    return batch_requests(cut_batches(queues, batch_size), ["cycle_id", "batch_id"])
+
+
+def numbering_gaps(polled: DataFrame, huts: DataFrame) -> DataFrame:
+    """The huts that are polled but should not be, or the other way round, with the ``problem``."""
+    monitored, is_polled = F.col("monitored"), F.col("batch_id").isNotNull()
+    problem = first_match(
+        {
+            "not_in_catalog": monitored.isNull(),
+            "not_monitored": is_polled & ~monitored,
+            "not_polled": monitored & ~is_polled,
+        }
+    )
+    return (
+        polled.join(huts.withColumn("monitored", is_monitored()), "hut_id", "full")
+        .select("hut_id", "name", "batch_id", "pos", problem.alias("problem"))
+        .where(F.col("problem").isNotNull())
+    )
+
+
 def mispaired_entries(
     responses: DataFrame,
     polled: DataFrame,
@@ -113,6 +141,18 @@ def missed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return skipped_huts(*collection_tables(spark, data_dir))
 
 
+def retry_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that would make up for what each cycle missed."""
+    responses, polled, huts = collection_tables(spark, data_dir)
+    return retry_requests(skipped_huts(responses, polled, huts), huts)
+
+
+def polling_list_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the collectors' list of huts has drifted from the catalog and needs renewing."""
+    _, polled, huts = collection_tables(spark, data_dir)
+    return numbering_gaps(polled, huts)
+
+
 def mispaired_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that pairing by position gave to the wrong hut."""
     return mispaired_entries(*collection_tables(spark, data_dir))

@@ -1,6 +1,7 @@
 """DuckDB SQL for the collection audits."""
 
 from cairnwatch.functions.expressions_sql import json_number
+from cairnwatch.plans.catalog_sql import IS_MONITORED
 from cairnwatch.plans.collection_sql import ANSWERS, HAS_READING, PAIRED_ENTRIES
 
 _BATCHES = f"""(
@@ -48,6 +49,30 @@ WITH expected AS (
 FROM verdicts WHERE reason IS NOT NULL
 """
 
+RETRY_REQUEST_PLAN = f"""
+SELECT cycle_id, place // 25 AS batch_id, count(*)::INT AS hut_count,
+    list(hut_id ORDER BY place) AS hut_ids,
+    string_agg(lat::VARCHAR, ',' ORDER BY place) AS latitudes,
+    string_agg(lon::VARCHAR, ',' ORDER BY place) AS longitudes
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY cycle_id ORDER BY hut_id) - 1 AS place
+    FROM ({MISSED_POLLS}) JOIN huts USING (hut_id)
+)
+GROUP BY 1, 2
+"""
+
+POLLING_LIST_DRIFT = f"""
+SELECT hut_id, name, batch_id, pos, 'not_monitored' AS problem
+FROM polled_huts JOIN huts USING (hut_id)
+WHERE {IS_MONITORED} IS NOT TRUE
+UNION ALL
+SELECT hut_id, NULL, batch_id, pos, 'not_in_catalog' FROM polled_huts ANTI JOIN huts USING (hut_id)
+UNION ALL
+SELECT hut_id, name, NULL, NULL, 'not_polled'
+FROM huts ANTI JOIN polled_huts USING (hut_id)
+WHERE {IS_MONITORED}
+"""
+
 MISPAIRED_READINGS = f"""
 SELECT cycle_id, hut_id, batch_id, pos,
     {json_number("entry", "latitude")} - lat AS lat_offset,

@@ -1,0 +1,48 @@
+"""How far the seasonal daylight estimate in risk records is from the real sun.
+
+The estimate knows neither the place nor sunrise, and it is applied to UTC hours although it looks
+like local time. This report shows what that costs.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cairnwatch.functions import sun
+from cairnwatch.functions.daylight import DARKNESS
+from cairnwatch.functions.geo import is_located
+from cairnwatch.functions.text import region_or_unknown
+from cairnwatch.functions.times import HOUR, micros, month_text, utc_date, utc_hour
+from cairnwatch.plans.readings import archived_readings
+from cairnwatch.plans.scoring import with_daylight
+
+
+def daylight_errors(readings: DataFrame) -> DataFrame:
+    """Per region and month: the readings that were promised light while the sun was down.
+
+    ``mean_sunset_error`` is in hours, and positive where sunset is estimated too late. Readings
+    without coordinates are left out.
+    """
+    date, day = utc_date("event_time"), F.col("day_of_year")
+    placed = (
+        readings.where(is_located("location.lat", "location.lon"))
+        .withColumns({"day_of_year": F.dayofyear(date), "hour": utc_hour("event_time")})
+        .transform(with_daylight)
+        .withColumn("noon", sun.solar_noon(day, F.col("location.lon")))
+        .withColumn("half_day", sun.half_day_hours(day, F.col("location.lat")))
+    )
+    noon, half_day = F.col("noon"), F.col("half_day")
+    since_noon = F.pmod(F.unix_micros("event_time") / micros(HOUR) - noon + 12, F.lit(24)) - 12
+    promised = F.col("daylight_status") != DARKNESS
+    return placed.groupBy(
+        region_or_unknown("region").alias("region"), month_text(date).alias("month")
+    ).agg(
+        F.count("*").alias("readings"),
+        F.count_if(promised & (since_noon < -half_day)).alias("lit_before_sunrise"),
+        F.count_if(promised & (since_noon > half_day)).alias("lit_after_sunset"),
+        F.avg(F.col("estimated_sunset") - noon - half_day).alias("mean_sunset_error"),
+    )
+
+
+def daylight_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often risk records promise light after the real sunset or before sunrise."""
+    return daylight_errors(archived_readings(spark, data_dir))

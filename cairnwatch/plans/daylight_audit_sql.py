@@ -1,0 +1,28 @@
+"""DuckDB SQL for the errors of the daylight estimate."""
+
+from cairnwatch.functions.expressions_sql import DAYLIGHT_REMAINING, SUNSET
+from cairnwatch.plans.readings_sql import TIMED_READINGS
+
+DAYLIGHT_ERROR_REPORT = f"""
+WITH sky AS (
+    SELECT region, event_time, 2 * pi() * (dayofyear(event_time) - 1) / 365 AS g,
+        0.006918 - 0.399912 * cos(g) + 0.070257 * sin(g) - 0.006758 * cos(2 * g)
+            + 0.000907 * sin(2 * g) - 0.002697 * cos(3 * g) + 0.00148 * sin(3 * g) AS declination,
+        12 - location.lon / 15 - 12 / pi() * (0.000075 + 0.001868 * cos(g) - 0.032077 * sin(g)
+            - 0.014615 * cos(2 * g) - 0.040849 * sin(2 * g)) AS noon,
+        cos(radians(90.833)) / cos(radians(location.lat)) / cos(declination)
+            - tan(radians(location.lat)) * tan(declination) AS cosine,
+        12 / pi() * acos(greatest(-1, least(1, cosine))) AS half_day,
+        fmod(epoch(event_time) / 3600 - noon + 12, 24) - 12 AS since_noon,
+        {DAYLIGHT_REMAINING} >= 0.5 AS promised
+    FROM {TIMED_READINGS}
+    WHERE isfinite(location.lat) AND isfinite(location.lon)
+)
+SELECT coalesce(region, 'Unknown') AS region, strftime(event_time, '%Y-%m') AS "month",
+    count(*) AS readings,
+    count(*) FILTER (promised AND since_noon < -half_day) AS lit_before_sunrise,
+    count(*) FILTER (promised AND since_noon > half_day) AS lit_after_sunset,
+    avg({SUNSET} - noon - half_day) AS mean_sunset_error
+FROM sky
+GROUP BY 1, 2
+"""

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairnwatch.functions.measures import CORE_MEASURES, DEFAULTS, filled, observed
+from cairnwatch.functions.measures import CORE_MEASURES, DEFAULTS, MEASURES, filled, observed
 from cairnwatch.functions.text import region_or_unknown
 from cairnwatch.functions.times import clock_time, micros, utc_date
 from cairnwatch.operators.joins import lookup_join, salted_join
@@ -90,15 +90,14 @@ def carry_forward(
 def outliers(readings: DataFrame, limit: float = OUTLIER_DEGREES) -> DataFrame:
     """The temperatures more than ``limit`` from their hut's median of that day."""
     day = ["name_key", "event_date"]
-    temperatures = stage(
-        readings.where(observed("temperature").isNotNull()).select(
-            "event_id", "name_key", utc_date("event_time").alias("event_date"), "temperature"
-        )
+    temperatures = readings.where(observed("temperature").isNotNull()).select(
+        "event_id", "name_key", utc_date("event_time").alias("event_date"), "temperature"
     )
     # Most days span less than the limit. They cannot hold an outlier and need no median.
-    spans = temperatures.groupBy(day).agg((F.max("temperature") - F.min("temperature")).alias("span"))
-    wide_days = stage(spans.where(F.col("span") > limit - 0.01).select(day))
-    suspects = lookup_join(temperatures, wide_days, day, "semi")
+    span = F.round(F.max("temperature") - F.min("temperature"), 2)
+    spans = temperatures.groupBy(day).agg(span.alias("span"))
+    wide_days = stage(spans.where(F.col("span") > limit).select(day))
+    suspects = stage(lookup_join(temperatures, wide_days, day, "semi"))
     return (
         salted_join(suspects, medians(suspects, day, "temperature", "event_id"), day)
         .select("event_id", "name_key", "temperature", F.col("median").alias("day_median"))
@@ -128,6 +127,22 @@ def delivery_lags(readings: DataFrame) -> DataFrame:
     )
 
 
+def conflicts(readings: DataFrame) -> DataFrame:
+    """Each hut name and instant that came in several ``versions``, with their range of classes."""
+    measures = [observed(name).alias(name) for name in MEASURES]
+    versions = readings.groupBy("name_key", "event_time", "risk_class", *measures).count()
+    return (
+        versions.groupBy("name_key", "event_time")
+        .agg(
+            F.sum("count").alias("readings"),
+            F.count("*").alias("versions"),
+            F.min("risk_class").alias("lowest_class"),
+            F.max("risk_class").alias("highest_class"),
+        )
+        .where(F.col("versions") > 1)
+    )
+
+
 def silent_huts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitored huts that have stopped reporting or never did."""
     huts = read_table(spark, data_dir, "huts")
@@ -152,3 +167,8 @@ def temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lateness and disorder by day, for choosing how long a stream has to wait."""
     return delivery_lags(archived_readings(spark, data_dir))
+
+
+def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moments for which a hut sent different values, which may lead to contrary advice."""
+    return conflicts(archived_readings(spark, data_dir))

@@ -80,3 +80,14 @@ FROM (
 )
 GROUP BY 1
 """
+
+CONFLICTING_READINGS = f"""
+SELECT name_key, event_time, count(*) AS readings,
+    count(DISTINCT [
+        {_CORE_MEASURES}, {observed("precipitation")}, weather_code, {observed("cloud_cover")}
+    ]) AS versions,
+    min(risk_class) AS lowest_class, max(risk_class) AS highest_class
+FROM {TIMED_READINGS}
+GROUP BY 1, 2
+HAVING versions > 1
+"""

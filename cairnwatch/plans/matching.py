@@ -8,7 +8,7 @@ from cairnwatch.functions.text import name_key
 from cairnwatch.operators.joins import lookup_join
 from cairnwatch.operators.nearest import nearest
 from cairnwatch.operators.ordered import closest, running
-from cairnwatch.operators.rows import union_all
+from cairnwatch.operators.rows import spread, union_all
 from cairnwatch.operators.spelling import similar_words
 from cairnwatch.plans.messages import decode_hut_records, decode_readings
 from cairnwatch.plans.readings import named_huts, named_readings
@@ -128,7 +128,7 @@ def reading_hut_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_with_catalog_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each weather message with the catalog entry that was current when it arrived."""
-    return catalog_as_of(read_table(spark, data_dir, "messages"))
+    return catalog_as_of(spread(read_table(spark, data_dir, "messages")))
 
 
 def namesake_fanout(spark: SparkSession, data_dir: str) -> DataFrame:

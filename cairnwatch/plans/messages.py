@@ -2,13 +2,15 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cairnwatch.functions import json_text
-from cairnwatch.functions.measures import CORE_MEASURES, observed
+from cairnwatch.functions.measures import CORE_MEASURES, MEASURES, observed
 from cairnwatch.functions.rules import first_match
 from cairnwatch.functions.text import is_blank
 from cairnwatch.functions.times import parse_time
-from cairnwatch.operators.rows import with_parsed
+from cairnwatch.operators.decoding import with_decoded
+from cairnwatch.operators.rows import spread
 from cairnwatch.schemas import DOUBLE, EVENT, HUT, TEXT, record
 from cairnwatch.sources.brokers import CATALOG_TOPIC, WEATHER_TOPIC, Broker, FolderBroker
 from cairnwatch.sources.lines import CATALOG_FILE
@@ -16,8 +18,6 @@ from cairnwatch.sources.tables import read_table
 from cairnwatch.sources.versions import Snapshot, publish
 from cairnwatch.sources.workspace import run_folder
 
-MEASURES = ("temperature", "humidity", "wind_speed", "precipitation", "weather_code", "cloud_cover")
-
 # The weather topic carries collector events and messages from stations, which name the hut
 # differently. Some senders write the weather code as 3.0.
 _WEATHER_MESSAGE = record(
@@ -33,10 +33,10 @@ def encode_event() -> Column:
     return json_text.encode(*(value.alias(name) for name, value in fields.items()))
 
 
-def weather_messages(messages: DataFrame) -> DataFrame:
-    """The weather topic's messages with their decoded ``content``, which is null if malformed."""
-    content = json_text.decode_strictly(json_text.utf8_text(F.col("value")), _WEATHER_MESSAGE)
-    return with_parsed(messages.where(F.col("topic") == WEATHER_TOPIC), "content", content)
+def topic_contents(messages: DataFrame, topic: str, schema: StructType) -> DataFrame:
+    """The topic's messages with their decoded ``content``, which is null if malformed."""
+    text = json_text.utf8_text(F.col("value"))
+    return with_decoded(messages.where(F.col("topic") == topic), "content", text, schema)
 
 
 def _sender() -> Column:
@@ -46,7 +46,7 @@ def _sender() -> Column:
 def decode_readings(messages: DataFrame) -> DataFrame:
     """One typed row per weather message that is well-formed and names a hut, in either shape."""
     return (
-        weather_messages(messages)
+        topic_contents(messages, WEATHER_TOPIC, _WEATHER_MESSAGE)
         .where(_sender().isNotNull())
         .select(
             "message_id",
@@ -62,8 +62,7 @@ def decode_readings(messages: DataFrame) -> DataFrame:
 
 def decode_hut_records(messages: DataFrame) -> DataFrame:
     """One typed row per catalog message that is well-formed and has an integer hut id."""
-    content = json_text.decode_strictly(json_text.utf8_text(F.col("value")), HUT)
-    decoded = with_parsed(messages.where(F.col("topic") == CATALOG_TOPIC), "content", content)
+    decoded = topic_contents(messages, CATALOG_TOPIC, HUT)
     records = decoded.select("message_id", "broker_time", "content.*")
     return records.where(F.col("hut_id").isNotNull())
 
@@ -83,7 +82,7 @@ def message_problems(messages: DataFrame) -> DataFrame:
         }
     )
     return (
-        weather_messages(messages)
+        topic_contents(messages, WEATHER_TOPIC, _WEATHER_MESSAGE)
         .select(
             "message_id",
             problem.alias("problem"),
@@ -120,7 +119,7 @@ def load_catalog_lines(lines: DataFrame, output: str) -> Snapshot:
     """Publish the catalog file's lines as a typed table, with the bad ones in ``quarantine``."""
     line = F.col("line")
     filled_lines = lines.where((F.col("file_name") == CATALOG_FILE) & ~is_blank(line))
-    decoded = with_parsed(filled_lines, "hut", json_text.decode_strictly(line, HUT))
+    decoded = with_decoded(filled_lines, "hut", line, HUT)
     good = F.col("hut.hut_id").isNotNull()
     return publish(
         decoded.where(good).select("line_id", "hut.*"),
@@ -131,20 +130,20 @@ def load_catalog_lines(lines: DataFrame, output: str) -> Snapshot:
 
 def decoded_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather topic as a typed table."""
-    messages = read_table(spark, data_dir, "messages")
+    messages = spread(read_table(spark, data_dir, "messages"))
     return land_readings(messages, run_folder(spark, "readings")).read()
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather messages that scoring would drop or patch without a word."""
-    messages = read_table(spark, data_dir, "messages")
+    messages = spread(read_table(spark, data_dir, "messages"))
     return quarantine_messages(messages, run_folder(spark, "quarantine")).read().drop("value")
 
 
 def archive_replay_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the weather topic holds after the event archive has been sent to it."""
     broker = FolderBroker(run_folder(spark, "topics"))
-    replay_events(read_table(spark, data_dir, "weather_events"), broker)
+    replay_events(spread(read_table(spark, data_dir, "weather_events")), broker)
     return broker.read(spark, WEATHER_TOPIC).select(
         F.col("message_id").alias("event_id"), "topic", F.col("value").cast("string")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairnwatch.functions import cold, daylight, risk
-from cairnwatch.functions.measures import CORE_MEASURES, DEFAULTS, filled
+from cairnwatch.functions.measures import CORE_MEASURES, DEFAULTS
 from cairnwatch.functions.text import location_text
 from cairnwatch.functions.times import clock_time, parse_time, utc_date, utc_hour
 from cairnwatch.operators.joins import lookup_join
@@ -66,7 +66,7 @@ def with_daylight(readings: DataFrame) -> DataFrame:
 
 def fill_measures(readings: DataFrame, defaults: Mapping[str, float] = DEFAULTS) -> DataFrame:
     """Put the defaults in place of missing measures. Implausible values stay."""
-    return readings.withColumns({name: filled(name, defaults) for name in defaults})
+    return readings.fillna(dict(defaults))
 
 
 def with_cold_hazards(readings: DataFrame) -> DataFrame:
@@ -124,13 +124,17 @@ def risk_records(
 
 
 def backfill_risk_history(
-    events: DataFrame, huts: DataFrame, output: str, clock: datetime | None = None
+    events: DataFrame,
+    huts: DataFrame,
+    output: str,
+    clock: datetime | None = None,
+    scorer: Scorer = score_by_rule,
 ) -> DataFrame:
-    """Score archived events by rule into one folder per day, and return the whole history.
+    """Score archived events into one folder per day, and return the whole history.
 
     Days that the events cover are replaced, so pass all of a day's events. Other days stay.
     """
-    records = risk_records(events, hut_directory(huts), "event_id", clock=clock)
+    records = risk_records(events, hut_directory(huts), "event_id", scorer, clock)
     others = records.drop("event_id", "hut_id", "event_time").columns
     days = records.select("event_id", "hut_id", utc_date("event_time").alias("event_date"), *others)
     (
@@ -166,14 +170,17 @@ def reading_hut_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daylight_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sunset and the daylight left for each reading."""
+    readings = named_readings(read_table(spark, data_dir, "weather_events"))
     light = ("estimated_sunset", "daylight_remaining", "daylight_status")
-    return assessed_archive(spark, data_dir).select("event_id", "hour", "day_of_year", *light)
+    lit = with_daylight(with_time(readings, ARCHIVE_CLOCK))
+    return lit.select("event_id", "hour", "day_of_year", *light)
 
 
 def cold_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wind chill, ice probability and hypothermia risk for each reading."""
+    readings = named_readings(read_table(spark, data_dir, "weather_events"))
     hazards = ("wind_chill", "ice_probability", "hypothermia_risk")
-    return assessed_archive(spark, data_dir).select("event_id", *CORE_MEASURES, *hazards)
+    return with_cold_hazards(fill_measures(readings)).select("event_id", *CORE_MEASURES, *hazards)
 
 
 def hiker_advice(spark: SparkSession, data_dir: str) -> DataFrame:

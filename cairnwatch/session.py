@@ -1,20 +1,52 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs, and running jobs side by side in it."""
 
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results do not depend on these, and anything given to spark-submit takes precedence.
-SETTINGS = {
+# These are fixed when a session starts. Results depend on none of the settings in this module.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording each expression's Python call site triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one lets readers skip files by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Streaming state lives on disk instead of the heap, and a micro-batch saves only its changes.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
-def get_session(name: str = "cairnwatch") -> SparkSession:
-    """The running session, or a new one, with each of ``SETTINGS`` that the user has not set."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
-    for key, value in SETTINGS.items():
+def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The running session, or a new one. ``settings`` take precedence over this module's."""
+    builder = SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = builder.getOrCreate()
+    set_defaults(spark, JOB_SETTINGS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply each of the settings that the user has not chosen."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
+
+
+def side_by_side[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run a few independent actions at once, so that one's short stages fill another's pauses."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

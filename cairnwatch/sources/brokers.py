@@ -7,6 +7,7 @@ and a ``tag`` that says where they came from. They come out with the fields of `
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,6 +111,14 @@ class FolderBroker:
         return stored.where(F.col("topic").isin(*topics))
 
 
+def open_broker(address: str) -> Broker:
+    """Kafka for ``kafka://host:port,host:port?option=value``; any other address is a folder."""
+    parts = urlsplit(address)
+    if parts.scheme == "kafka":
+        return KafkaBroker(parts.netloc, dict(parse_qsl(parts.query)))
+    return FolderBroker(address)
+
+
 def _stored(messages: DataFrame) -> DataFrame:
     optional = {"broker_time": F.current_timestamp(), "tag": F.lit(None).cast("string")}
     absent = {name: value for name, value in optional.items() if name not in messages.columns}

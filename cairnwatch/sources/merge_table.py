@@ -55,6 +55,8 @@ class MergeTable:
         version = self._output.current()
         last_id = version.content.get("load_id", -1)
         if load_id is not None and load_id <= last_id:
+            # A stateful stream only saves its state if the micro-batch is computed.
+            rows.write.format("noop").mode("append").save()
             return
         kept, absorbed, loads = version.content.get("folders", []), [], 1
         peers = FOLDERS_PER_REWRITE - 1

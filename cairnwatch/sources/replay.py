@@ -4,16 +4,20 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from cairnwatch.schemas import TABLES
+from cairnwatch.operators.rows import deal_out, is_undersplit, spread
+from cairnwatch.sources.tables import read_table
 
 BYTES_PER_CORE_AND_TRIGGER = 512 * 2**20
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An archived table as a stream, read in place and in no particular order."""
+    table = read_table(spark, data_dir, name)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    return _reader(spark).schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    stream = _reader(spark).schema(table.schema).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return deal_out(stream) if is_undersplit(table) else stream
 
 
 def split_by_arrival(rows: DataFrame, arrival: str, loads: int) -> list[DataFrame]:
@@ -35,10 +39,10 @@ def arrivals(rows: DataFrame, arrival: str, inbox: str, loads: int = 2) -> Itera
     folder, so that a job can be run, stopped and resumed as it would have been at the time.
     """
     for load in split_by_arrival(rows, arrival, loads):
-        load.write.mode("append").parquet(inbox)
+        spread(load).write.mode("append").parquet(inbox)
         yield _reader(rows.sparkSession).schema(rows.schema).parquet(inbox)
 
 
-def _reader(spark: SparkSession):
+def _reader(spark: SparkSession) -> DataStreamReader:
     limit = BYTES_PER_CORE_AND_TRIGGER * spark.sparkContext.defaultParallelism
     return spark.readStream.option("maxBytesPerTrigger", limit)

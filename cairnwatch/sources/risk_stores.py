@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -56,5 +57,14 @@ class SearchIndex:
         return {**target, **self.options}
 
 
+def open_store(address: str) -> RiskStore:
+    """An index for ``elasticsearch://host/index?option=value``; any other address is a folder."""
+    parts = urlsplit(address)
+    if parts.scheme == "elasticsearch":
+        index = parts.path.strip("/") or RISK_INDEX
+        return SearchIndex(parts.netloc, index, dict(parse_qsl(parts.query)))
+    return ParquetStore(address)
+
+
 def _documents(records: DataFrame) -> DataFrame:
     return records.withColumnRenamed("processed_at", "@timestamp")

@@ -1,5 +1,6 @@
 """Small files and folder checks on any file system that Spark can reach."""
 
+from contextlib import ExitStack
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -45,11 +46,17 @@ class Storage:
         """Make sure that the folder, or by default the root itself, exists."""
         self._files.mkdirs(self._locate(name))
 
-    def create_temporary_folder(self, label: str) -> str:
-        """Create a new folder that goes away when the application ends; return its path."""
+    def create_temporary_folder(self, label: str, scope: ExitStack | None = None) -> str:
+        """Create a new folder and return its path.
+
+        It goes away when ``scope`` closes or, without one, when the application ends.
+        """
         name = unique_name(label)
         self.create_folder(name)
-        self._files.deleteOnExit(self._locate(name))
+        if scope is None:
+            self._files.deleteOnExit(self._locate(name))
+        else:
+            scope.callback(self._files.delete, self._locate(name), True)
         return self.path(name)
 
     def _locate(self, name: str):

@@ -1,11 +1,16 @@
 """Working space in the cluster's shared folder, which outlives any one executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cairnwatch.sources.storage import Storage, unique_name
 
+_scope: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
@@ -29,12 +34,21 @@ def run_folder(spark: SparkSession, label: str) -> str:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in the shared folder until the application ends.
+    """Compute the rows once and keep them in a new folder inside the shared one.
 
     This cuts the lineage in a way that survives lost executors. Later steps read only the
-    columns they need, and the planner sees the true size.
+    columns they need, and the planner sees the true size. The folder lasts until the end of the
+    enclosing ``staging_scope``, or else of the application.
     """
     spark = rows.sparkSession
-    folder = Storage(spark, shared_folder(spark)).create_temporary_folder("staged")
+    folder = Storage(spark, shared_folder(spark)).create_temporary_folder("staged", _scope.get())
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Release what this thread stages inside the block, so that a stream does not pile it up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

@@ -3,7 +3,8 @@
 A job is a function that returns a configured ``DataStreamWriter``. Call ``start()`` on it to run
 for good, or pass it to ``runner.drain`` to catch up and stop. Either resumes from saved progress.
 
-Huts lose their uplink for days, and their readings count however late they come. A watermark
-would drop them, and without one Spark's state would grow for ever. So the jobs that remember
-anything reduce each micro-batch and merge it into a table, which holds their state on storage.
+Huts lose their uplink for days, and their readings count however late they come, so no job sets a
+watermark unless it is asked to. Spark's streaming aggregations work without one and are used where
+they fit. Its sessions and outer joins do not, and its custom state puts all of a hut's readings in
+one task. Jobs that would need those reduce each micro-batch and upsert it into a table instead.
 """

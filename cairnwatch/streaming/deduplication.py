@@ -1,61 +1,57 @@
 """Removing redelivered events, however late the copy comes."""
 
-from datetime import date
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
 from cairnwatch.functions.measures import observed
-from cairnwatch.functions.times import parse_time, utc_date
+from cairnwatch.functions.times import parse_time
 from cairnwatch.plans.readings import named_readings
-from cairnwatch.schemas import DOUBLE, EVENT, LOCATION, record
+from cairnwatch.schemas import DOUBLE, EVENT, LOCATION
 from cairnwatch.sources.merge_table import MergeTable
 from cairnwatch.sources.replay import arrivals
 from cairnwatch.sources.tables import read_table
 from cairnwatch.sources.workspace import run_folder
-from cairnwatch.streaming.runner import drain, for_each_batch
+from cairnwatch.streaming.runner import drain, for_each_batch, remembered
 
 READING = StructType([*(field for field in EVENT if field.name != "location"), *LOCATION])
 
-# Readings with an unreadable time are filed under this day.
-_UNDATED = date(1970, 1, 1)
-
 
 def distinct_readings(spark: SparkSession, output: str) -> MergeTable:
-    """Every reading once, filed by ``event_date``."""
-    schema = StructType([*READING, *record(event_date=DateType())])
-    return MergeTable(spark, output, schema, cluster_by="event_date")
+    """Every reading once."""
+    return MergeTable(spark, output, READING)
 
 
-def deduplicate_events(events: DataFrame, output: str) -> DataStreamWriter:
-    """Append to ``distinct_readings`` the named events that equal none before them.
+def first_deliveries(events: DataFrame, horizon: timedelta | None = None) -> DataFrame:
+    """The stream, in update mode, of the named events that equal none before them.
 
-    Texts must be equal exactly; null and NaN equal each other. The output is the job's only
-    memory, and a copy has its original's date, so a micro-batch looks at just the days it touches.
+    Texts must be equal exactly; null and NaN equal each other.
     """
-    table = distinct_readings(events.sparkSession, output)
     fields = [observed(f.name).alias(f.name) if f.dataType == DOUBLE else f.name for f in READING]
-    day = F.coalesce(utc_date("event_time"), F.lit(_UNDATED)).alias("event_date")
-    readings = (
-        named_readings(events.select("*", "location.*"))
-        .withColumn("event_time", parse_time(F.col("timestamp")))
-        .select(*fields, day)
+    readings = named_readings(events.select("*", "location.*")).select(
+        *fields, parse_time(F.col("timestamp")).alias("event_time")
     )
-
-    def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        days = batch.agg(F.collect_set("event_date")).first()[0]
-        seen = table.read().where(F.col("event_date").isin(days))
-        new = _packed(batch).distinct().join(_packed(seen), "reading", "anti")
-        table.merge(new.select("reading.*"), batch_id)
-
-    return for_each_batch(readings, append_unseen, output)
+    # dropDuplicates would send every copy of a reading to one task. An aggregation folds copies
+    # before the shuffle, and a reading is new while it has been seen in only one micro-batch.
+    sightings = (
+        remembered(readings, horizon)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(readings.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    )
+    return sightings.where("is_new").select(READING.names)
 
 
-def _packed(readings: DataFrame) -> DataFrame:
-    """All fields in one struct, inside which nulls compare as equal."""
-    return readings.select(F.struct("*").alias("reading"))
+def deduplicate_events(
+    events: DataFrame, output: str, horizon: timedelta | None = None
+) -> DataStreamWriter:
+    """Append each reading to ``distinct_readings`` when it first arrives."""
+    table = distinct_readings(events.sparkSession, output)
+    writer = for_each_batch(first_deliveries(events, horizon), table.merge, output)
+    return writer.outputMode("update")
 
 
 def stream_deduplicated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,4 +59,4 @@ def stream_deduplicated_readings(spark: SparkSession, data_dir: str) -> DataFram
     run, archive = run_folder(spark, "distinct"), read_table(spark, data_dir, "weather_events")
     for events in arrivals(archive, "received_at", f"{run}/inbox"):
         drain(deduplicate_events(events, f"{run}/table"))
-    return distinct_readings(spark, f"{run}/table").read().drop("event_date")
+    return distinct_readings(spark, f"{run}/table").read()

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cairnwatch.functions.times import catalog_time_text, record_time
+from cairnwatch.functions.times import record_time
 from cairnwatch.operators.rows import latest_per_key
 from cairnwatch.plans.messages import decode_hut_records
 from cairnwatch.plans.readings import TIME_ORDER, timed_readings
 from cairnwatch.plans.scoring import fill_measures
-from cairnwatch.schemas import DOUBLE, HUT, INSTANT, INT, LONG, TEXT, record
+from cairnwatch.schemas import DOUBLE, INSTANT, INT, LONG, TEXT, record
 from cairnwatch.sources.merge_table import MergeTable
 from cairnwatch.sources.replay import arrivals
 from cairnwatch.sources.tables import read_table
@@ -39,13 +39,13 @@ LIVE_HUT = record(
     message_id=LONG,
 )
 
-_newest_reading = partial(latest_per_key, keys=["name_key"], order=TIME_ORDER)
-_newest_record = partial(latest_per_key, keys=["hut_id"], order=["record_time", "message_id"])
+newest_readings = partial(latest_per_key, keys=["name_key"], order=TIME_ORDER)
+newest_records = partial(latest_per_key, keys=["hut_id"], order=["record_time", "message_id"])
 
 
 def status_table(spark: SparkSession, output: str) -> MergeTable:
     """One row per hut name, from its newest reading. A late reading never replaces a newer one."""
-    return MergeTable(spark, output, HUT_STATUS, _newest_reading)
+    return MergeTable(spark, output, HUT_STATUS, newest_readings)
 
 
 def track_hut_status(events: DataFrame, output: str) -> DataStreamWriter:
@@ -60,16 +60,9 @@ def announced_huts(messages: DataFrame) -> DataFrame:
     return decode_hut_records(messages).withColumn("record_time", stamp).select(LIVE_HUT.names)
 
 
-def with_announced_huts(huts: DataFrame, messages: DataFrame) -> DataFrame:
-    """The catalog with each announced hut's newest record added, or put in place of its entry."""
-    newest = _newest_record(announced_huts(messages))
-    newest = newest.withColumn("ingestion_time", catalog_time_text("record_time")).select(HUT.names)
-    return newest.unionByName(huts.join(newest, "hut_id", "anti"))
-
-
 def live_catalog(spark: SparkSession, output: str) -> MergeTable:
     """One row per hut id, from its newest record. Nothing is ever deleted."""
-    return MergeTable(spark, output, LIVE_HUT, _newest_record)
+    return MergeTable(spark, output, LIVE_HUT, newest_records)
 
 
 def track_catalog(messages: DataFrame, output: str) -> DataStreamWriter:

@@ -8,21 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from cairnwatch.models.classifier import fit_risk_model
-from cairnwatch.models.features import split_samples
-from cairnwatch.models.store import RISK, load_models, save_models
-from cairnwatch.models.training import freshly_trained
-from cairnwatch.plans.catalog import publish_catalog
+from cairnwatch.models.store import load_models
 from cairnwatch.plans.messages import decode_readings
 from cairnwatch.plans.scoring import hut_directory, risk_records
 from cairnwatch.schemas import LONG, STORED_RISK_RECORD, record
 from cairnwatch.sources.merge_table import MergeTable
-from cairnwatch.sources.replay import arrivals
-from cairnwatch.sources.tables import ARCHIVE_CLOCK, read_table
 from cairnwatch.sources.versions import VersionedFolder, current_snapshot
-from cairnwatch.sources.workspace import run_folder
-from cairnwatch.streaming.live_tables import with_announced_huts
-from cairnwatch.streaming.runner import for_each_batch, started
+from cairnwatch.streaming.runner import for_each_batch
 
 log = logging.getLogger(__name__)
 
@@ -68,27 +60,3 @@ def score_with_newest(
         table.merge(marked, batch_id)
 
     return for_each_batch(messages, score, output)
-
-
-def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived messages, scored by one running stream whose inputs are renewed halfway.
-
-    The classifier is then refitted on all samples, the held-out ones included, and the catalog
-    takes in the hut records of the catalog topic.
-    """
-    run = run_folder(spark, "model-swap")
-    catalog_dir, output = f"{run}/catalog", f"{run}/records"
-    archive, huts = read_table(spark, data_dir, "messages"), read_table(spark, data_dir, "huts")
-    samples = split_samples(read_table(spark, data_dir, "training_samples"))
-    model_dir = freshly_trained(spark, data_dir)
-    publish_catalog(huts, catalog_dir)
-
-    loads = arrivals(archive, "broker_time", f"{run}/inbox")
-    writer = score_with_newest(next(loads), catalog_dir, model_dir, output, ARCHIVE_CLOCK)
-    with started(writer) as query:
-        query.processAllAvailable()
-        save_models(spark, model_dir, {RISK: fit_risk_model(samples)}, {"fitted_on": "all samples"})
-        publish_catalog(with_announced_huts(huts, archive), catalog_dir)
-        for _ in loads:
-            query.processAllAvailable()
-    return versioned_records(spark, output).read().withColumnRenamed("@timestamp", "processed_at")

@@ -11,8 +11,9 @@ from pyspark.sql.types import BooleanType
 from cairnwatch.functions import json_text
 from cairnwatch.functions.rules import first_match
 from cairnwatch.functions.times import micros
+from cairnwatch.operators.decoding import with_decoded
 from cairnwatch.operators.ordered import lowest, total
-from cairnwatch.operators.rows import latest_per_key, with_parsed
+from cairnwatch.operators.rows import latest_per_key
 from cairnwatch.operators.sliding import trailing
 from cairnwatch.schemas import INSTANT, LONG, TEXT, record
 from cairnwatch.sources.brokers import WEATHER_TOPIC
@@ -34,11 +35,12 @@ def sightings_of_events(lines: DataFrame, messages: DataFrame) -> DataFrame:
     as_lines = lines.where(F.col("file_name") == WEATHER_FILE).select(
         "line_id", F.unix_micros("read_at"), F.lit(True), "line"
     )
+    value = json_text.utf8_text(F.col("value"))
     as_messages = messages.where(F.col("topic") == WEATHER_TOPIC).select(
-        "message_id", F.unix_micros("broker_time"), F.lit(False), json_text.utf8_text(F.col("value"))
+        "message_id", F.unix_micros("broker_time"), F.lit(False), value
     )
     texts = as_lines.union(as_messages).toDF("id", "seen_at", "is_line", "text")
-    decoded = with_parsed(texts, "event", json_text.decode_strictly(F.col("text"), _EVENT_KEY))
+    decoded = with_decoded(texts, "event", F.col("text"), _EVENT_KEY)
     return decoded.select("event.*", "id", "seen_at", "is_line").dropna(subset=_EVENT_KEY.names)
 
 

@@ -2,10 +2,26 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cairnwatch.session import LARGE_STATE_SETTINGS, set_defaults
+from cairnwatch.sources.workspace import staging_scope
+
+
+def remembered(stream: DataFrame, horizon: timedelta | None) -> DataFrame:
+    """Prepare a stream with an ``event_time`` for an aggregation whose state may outgrow memory.
+
+    Without a ``horizon`` every row counts, however late it comes. With one, Spark forgets what is
+    that much older than the newest time it has seen, and ignores rows that are.
+    """
+    set_defaults(stream.sparkSession, LARGE_STATE_SETTINGS)
+    if horizon is None:
+        return stream
+    return stream.withWatermark("event_time", f"{horizon.total_seconds():f} seconds")
+
 
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], output: str
@@ -13,9 +29,9 @@ def for_each_batch(
     """A writer that hands each micro-batch and its number to ``handle``.
 
     Progress is kept inside ``output``: the tables there remember batch numbers, so the two only
-    make sense together.
+    make sense together. Whatever ``handle`` stages is released after each micro-batch.
     """
-    writer = stream.writeStream.foreachBatch(handle)
+    writer = stream.writeStream.foreachBatch(staging_scope()(handle))
     return writer.option("checkpointLocation", f"{output}/_progress")
 
 

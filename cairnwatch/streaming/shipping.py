@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cairnwatch.functions import json_text
 from cairnwatch.functions.times import record_time
+from cairnwatch.operators.decoding import with_decoded
 from cairnwatch.schemas import TEXT, record
 from cairnwatch.sources.brokers import CATALOG_TOPIC, WEATHER_TOPIC, Broker, FolderBroker
 from cairnwatch.sources.lines import CATALOG_FILE, WEATHER_FILE
@@ -52,14 +52,14 @@ def route_lines(
     routed = lines.where(F.col("file_name").isin(*routes) & F.col("line").isNotNull())
     if max_line_bytes is not None:
         over_long = F.octet_length("line") > max_line_bytes
-        routed = routed.observe(_METRICS, F.count_if(over_long).alias("over_long")).where(~over_long)
-    stamp = json_text.decode_strictly(F.col("line"), record(ingestion_time=TEXT))["ingestion_time"]
+        routed = routed.observe(_METRICS, F.count_if(over_long).alias("over_long"))
+        routed = routed.where(~over_long)
     route = route_of[F.col("file_name")]
-    return routed.withColumn("stamp", stamp).select(
+    return with_decoded(routed, "fields", F.col("line"), record(ingestion_time=TEXT)).select(
         F.col("line_id").alias("message_id"),
         route[0].alias("tag"),
         route[1].alias("topic"),
-        record_time(F.col("stamp"), F.col("read_at")).alias("broker_time"),
+        record_time(F.col("fields.ingestion_time"), F.col("read_at")).alias("broker_time"),
         F.col("line").cast("binary").alias("value"),
     )
 

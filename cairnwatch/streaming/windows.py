@@ -18,7 +18,7 @@ from cairnwatch.sources.merge_table import MergeTable
 from cairnwatch.sources.replay import arrivals, stream_table
 from cairnwatch.sources.tables import read_table
 from cairnwatch.sources.workspace import run_folder, stage
-from cairnwatch.streaming.runner import drain, for_each_batch
+from cairnwatch.streaming.runner import drain, for_each_batch, remembered
 
 LATE_AFTER = timedelta(hours=2)
 
@@ -41,16 +41,12 @@ def is_late() -> Column:
     return F.unix_micros("received_at") - F.unix_micros("event_time") > micros(LATE_AFTER)
 
 
-def _sums(*names: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]
-
-
 def hourly_risk_table(spark: SparkSession, output: str) -> MergeTable:
     """Risk records per catalog region and clock hour, with the late ones counted apart."""
 
     def add_up(counts: DataFrame) -> DataFrame:
         return counts.groupBy("region", "window_start").agg(
-            *_sums("records", "danger_records", "late_records"),
+            *(F.sum(name).alias(name) for name in ("records", "danger_records", "late_records")),
             F.max("worst_class").alias("worst_class"),
         )
 
@@ -84,32 +80,40 @@ def count_hourly_risk(events: DataFrame, huts: DataFrame, output: str) -> DataSt
     return for_each_batch(timed_readings(events), add_batch, output)
 
 
-def storm_window_table(spark: SparkSession, output: str) -> MergeTable:
-    """Each hut name's readings in three-hour windows that start every hour."""
+def storm_table(spark: SparkSession, output: str) -> MergeTable:
+    """Each hut name's three-hour windows that hold a dangerous reading."""
 
-    def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("name_key", "window_start").agg(
-            *_sums("readings", "danger_readings"), F.max("max_wind_speed").alias("max_wind_speed")
-        )
+    def newest(revisions: DataFrame) -> DataFrame:
+        # All three figures only grow as readings arrive.
+        figures = ("readings", "danger_readings", "max_wind_speed")
+        windows = revisions.groupBy("name_key", "window_start")
+        return windows.agg(*(F.max(name).alias(name) for name in figures))
 
-    return MergeTable(spark, output, STORM_WINDOW, add_up, cluster_by="window_start")
+    return MergeTable(spark, output, STORM_WINDOW, newest, cluster_by="window_start")
 
 
-def watch_storms(events: DataFrame, output: str) -> DataStreamWriter:
-    """Keep ``storm_window_table`` up to date. Calm windows are kept, as danger may come late."""
-    windowed = timed_readings(events).select(
-        "name_key",
-        F.window("event_time", "3 hours", "1 hour")["start"].alias("window_start"),
-        F.lit(1).alias("readings"),
-        (F.col("risk_class") == DANGER).cast("int").alias("danger_readings"),
-        observed("wind_speed").alias("max_wind_speed"),
+def stormy_windows(readings: DataFrame) -> DataFrame:
+    """Of the three-hour windows that start every hour, those with danger; batch or stream."""
+    return (
+        readings.groupBy("name_key", F.window("event_time", "3 hours", "1 hour"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_if(F.col("risk_class") == DANGER).alias("danger_readings"),
+            F.max(observed("wind_speed")).alias("max_wind_speed"),
+        )
+        .where(F.col("danger_readings") > 0)
+        .withColumn("window_start", F.col("window.start"))
+        .select(STORM_WINDOW.names)
     )
-    return for_each_batch(windowed, storm_window_table(events.sparkSession, output).merge, output)
 
 
-def stormy_windows(spark: SparkSession, output: str) -> DataFrame:
-    """The watched windows that hold a dangerous reading."""
-    return storm_window_table(spark, output).read().where(F.col("danger_readings") > 0)
+def watch_storms(
+    events: DataFrame, output: str, horizon: timedelta | None = None
+) -> DataStreamWriter:
+    """Keep ``storm_table`` up to date. Calm windows are remembered, as danger may come late."""
+    changed = stormy_windows(remembered(timed_readings(events), horizon))
+    table = storm_table(events.sparkSession, output)
+    return for_each_batch(changed, table.merge, output).outputMode("update")
 
 
 def session_table(spark: SparkSession, output: str) -> MergeTable:
@@ -144,7 +148,7 @@ def stream_sliding_storm_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-hour windows with dangerous weather, after the archive was streamed in."""
     output = run_folder(spark, "storm-watch")
     drain(watch_storms(stream_table(spark, data_dir, "weather_events"), output))
-    return stormy_windows(spark, output)
+    return storm_table(spark, output).read()
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
