@@ -1,29 +1,18 @@
-"""Comparing query results with the SQL that stands beside each query."""
+"""Fetching results, and comparing them with expected rows or with SQL."""
 
-import importlib
 import math
-import pkgutil
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 
-import cairnwatch
 from cairnwatch.schemas import TABLES
 
 
-def queries_with_sql():
-    """Each query ``module.name`` that has a statement ``module_sql.NAME``, by name."""
-    found = {}
-    for info in pkgutil.walk_packages(cairnwatch.__path__, "cairnwatch."):
-        module_name = info.name.removesuffix("_sql")
-        if module_name != info.name and importlib.util.find_spec(module_name):
-            module = importlib.import_module(module_name)
-            for constant, sql in vars(importlib.import_module(info.name)).items():
-                query = getattr(module, constant.lower(), None)
-                if isinstance(sql, str) and "data_dir" in getattr(query, "__annotations__", {}):
-                    found[constant.lower()] = (query, sql)
-    return found
+def rows_of(result, *columns):
+    """The rows as tuples, of the given columns or of all. Instants carry their time zone."""
+    fetched = (result.select(*columns) if columns else result).toArrow()
+    return list(zip(*(column.to_pylist() for column in fetched.columns), strict=True))
 
 
 def run_sql(sql, data_dir):
@@ -44,12 +33,17 @@ def assert_matches_sql(result, sql, data_dir):
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
+def assert_rows(result, expected):
+    """The DataFrame holds exactly these rows, up to order and rounding error."""
+    assert_same_rows(rows_of(result), expected)
+
+
 def assert_same_rows(actual, expected):
     """Two collections of rows are equal up to order and rounding error."""
     actual, expected = (sorted(map(_plain, rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected, strict=False):
         assert _close(got, wanted), f"got {got}, expected {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
 def _plain(value):
