@@ -117,7 +117,8 @@ def climate_zones(events: DataFrame, huts: DataFrame) -> DataFrame:
     per_name = named_readings(events).groupBy("name_key")
     per_name = per_name.agg(*(mean.alias(name) for name, mean in means.items())).dropna()
     climates = stage(attach_to_huts(huts, per_name).select("hut_id", *means))
-    if climates.isEmpty():
+    # The estimator fails unless it has two different rows to tell apart.
+    if climates.select(*means).distinct().limit(2).count() < 2:
         return climates.withColumn("zone_id", F.lit(0))
     model = fit_climate_model(climates, "hut_id", list(means))
     return assign_cluster(climates, model).withColumnRenamed("cluster_id", "zone_id")

@@ -6,6 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from cairnwatch.models.training import freshly_trained
+from tests.roughen import write_rough_tables
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -42,6 +45,20 @@ def tiny_dir(data_root):
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def rough_dir(data_dir, tmp_path_factory):
+    """The sample tables with nulls, copies and hot keys added."""
+    folder = tmp_path_factory.mktemp("rough")
+    write_rough_tables(Path(data_dir), folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def model_dir(spark, data_dir):
+    """Both models, trained once. Tests that save models work on a copy."""
+    return freshly_trained(spark, data_dir)
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     """Make every join take the path that it takes when its tables are huge."""

@@ -19,7 +19,7 @@ def test_name_key_ignores_only_case_and_outer_spaces(spark):
 
 
 def test_all_outer_white_space_is_stripped(spark):
-    cases = [("\t Baita  Alta\n ", "Baita  Alta"), (" ", ""), (None, None)]
+    cases = [("\t\u00a0Baita  Alta\n ", "Baita  Alta"), ("\u2003", ""), (None, None)]
     assert_cases(spark, text.strip_white_space, "name string", cases)
 
 
