@@ -12,6 +12,8 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 # A text field of this name in a schema is null unless the parser met something that did not fit.
 COMPLAINT = "_complaint"
 
+WHITE_SPACE = " \t\r\n"
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",

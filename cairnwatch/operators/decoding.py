@@ -1,4 +1,9 @@
-"""Strict JSON decoding at the price of one parse per well-formed row."""
+"""Strict JSON decoding at the price of one parse per well-formed row.
+
+A text is parsed inside a list, between two markers made from its own hash. If both come out in
+their places and the parser has no complaint, the text was valid and of the right types. Only the
+other texts are parsed again, to tell a field of the wrong type from broken syntax.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,29 +13,51 @@ from cairnwatch.functions import json_text
 from cairnwatch.operators.rows import with_parsed
 from cairnwatch.schemas import LONG, TEXT, record
 
+_WORKING_COLUMNS = ("_text", "_marker", "_frame", "_objects")
+
 
 def with_decoded(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
     """Add the typed fields of ``text`` as the struct ``name``; null unless it is one JSON object.
 
     A field of the wrong type is null and leaves the others intact.
     """
-    # The text is parsed in a list, between two markers made from its own hash. If both come out in
-    # their places and the parser has no complaint, the text is one valid object of the right types.
-    source, marker = F.col("_text"), F.col("_marker")
+    source = F.col("_text")
+    flawless = F.when(F.array_size("_objects") == 1, F.get("_objects", 0).dropFields("_marker"))
+    fields = flawless.when(json_text.is_object(source), json_text.decode(source, schema))
+    parsed = _with_flawless_objects(rows.withColumn("_text", text), source, schema)
+    return with_parsed(parsed, name, fields).drop(*_WORKING_COLUMNS)
+
+
+def with_decoded_list(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
+    """Add the typed entries of ``text`` as the array ``name``; null unless it is one JSON list.
+
+    A lone object counts as a list of one. An entry of the wrong type keeps its place, with nulls.
+    """
+    source = F.col("_text")
+    bracketed = source.startswith("[") & source.endswith("]")
+    inside = F.when(bracketed, F.substring(source, 2, F.length(source) - 2))
+    texts = F.when(json_text.opens_object(source), F.array(source)).otherwise(json_text.items(source))
+    entries = F.coalesce(
+        F.transform("_objects", lambda entry: entry.dropFields("_marker")),
+        F.transform(F.when(json_text.is_json(source), texts), lambda t: json_text.decode(t, schema)),
+    )
+    trimmed = rows.withColumn("_text", F.btrim(text, F.lit(json_text.WHITE_SPACE)))
+    parsed = _with_flawless_objects(trimmed, inside, schema)
+    return with_parsed(parsed, name, entries).drop(*_WORKING_COLUMNS)
+
+
+def _with_flawless_objects(rows: DataFrame, objects: Column, schema: StructType) -> DataFrame:
+    """Add ``_objects``, the comma-separated ``objects`` decoded; null if anything is amiss."""
+    marker, items = F.col("_marker"), F.col("_frame.items")
     bound = F.concat(F.lit('{"_marker":'), marker.cast("string"), F.lit("}"))
-    framed = F.concat(F.lit('{"items":['), bound, F.lit(","), source, F.lit(","), bound, F.lit("]}"))
+    framed = F.concat(F.lit('{"items":['), bound, F.lit(","), objects, F.lit(","), bound, F.lit("]}"))
     item = StructType([*schema, *record(_marker=LONG)])
     frame = record(items=ArrayType(item)).add(json_text.COMPLAINT, TEXT)
-    parsed = (
-        rows.withColumn("_text", text)
-        .withColumn("_marker", F.xxhash64(source))
+    first, last = (F.try_element_at(items, F.lit(end))["_marker"] for end in (1, -1))
+    flawless = (first == marker) & (last == marker) & F.col("_frame")[json_text.COMPLAINT].isNull()
+    between_markers = F.slice(items, 2, F.array_size(items) - 2)
+    return (
+        rows.withColumn("_marker", F.xxhash64("_text"))
         .withColumn("_frame", json_text.decode(framed, frame))
+        .withColumn("_objects", F.when(flawless, between_markers))
     )
-    in_place = F.col("_frame.items._marker") == F.array(marker, F.lit(None), marker)
-    flawless = in_place & F.col("_frame")[json_text.COMPLAINT].isNull()
-
-    # Only the other texts are parsed again, to tell wrong types from broken syntax.
-    fields = F.when(flawless, F.get("_frame.items", 1).dropFields("_marker")).when(
-        json_text.is_object(source), json_text.decode(source, schema)
-    )
-    return with_parsed(parsed, name, fields).drop("_text", "_marker", "_frame")

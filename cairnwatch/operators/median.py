@@ -6,21 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairnwatch.operators.ordered import running, total
+from cairnwatch.sources.workspace import stage
 
 
-def medians(rows: DataFrame, keys: Sequence[str], value: str, identity: str) -> DataFrame:
+def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each key's ``median`` of the non-null ``value``; for an even count, the middle two's mean.
 
-    The built-in aggregate holds all of a group's distinct values in one task's memory. This ranks
-    the rows instead, and ``identity`` lets equal values be ranked by several tasks.
+    The built-in aggregate holds all of a group's distinct values in one task's memory. This counts
+    each value and then looks for the ones with at most half of the rows on either side.
     """
-    count = total(F.lit(1))
-    ranked = running(
-        rows.select(*keys, value, identity).where(F.col(value).isNotNull()),
-        keys,
-        [value, identity],
-        before={"_below": count},
-        after={"_above": count},
-    ).fillna({"_below": 0, "_above": 0})
-    middle = ranked.where(F.abs(F.col("_below") - F.col("_above")) <= 1)
+    counts = stage(rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count())
+    weight = total(F.col("count"))
+    ranked = running(counts, keys, [value], before={"_below": weight}, after={"_above": weight})
+    middle = ranked.where(F.abs(F.zeroifnull("_below") - F.zeroifnull("_above")) <= F.col("count"))
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"))

@@ -41,14 +41,14 @@ def is_undersplit(scan: DataFrame) -> bool:
     return scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
 
 
-def deal_out(rows: DataFrame) -> DataFrame:
-    """Give every core a share of the rows, by the id in their first column."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, rows.columns[0])
+def deal_out(rows: DataFrame, by: str | None = None) -> DataFrame:
+    """Give every core a share of the rows, ``by`` a column of many values; by default the first."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, by or rows.columns[0])
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, by: str | None = None) -> DataFrame:
     """Deal out an undersplit scan, ahead of work that costs far more per row than a shuffle."""
-    return deal_out(scan) if is_undersplit(scan) else scan
+    return deal_out(scan, by) if is_undersplit(scan) else scan
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

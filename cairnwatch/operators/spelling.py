@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairnwatch.operators.joins import lookup_join
-from cairnwatch.operators.rows import union_all
+from cairnwatch.operators.rows import spread, union_all
 from cairnwatch.sources.workspace import stage
 
 BLOCK_CAPACITY = 64
@@ -27,8 +27,8 @@ def similar_words(
     columns are kept. A pair may come more than once. ``block_capacity`` only affects speed.
     """
     columns = [*queries.columns, *words.columns]
-    words = words.withColumns({"_block": F.lit(0), "_rest": F.col("word")})
-    queries = queries.withColumns({"_block": F.lit(0), "_rest": F.col("query")})
+    words = stage(words).withColumns({"_block": F.lit(0), "_rest": F.col("word")})
+    queries = _dealt_out(queries).withColumns({"_block": F.lit(0), "_rest": F.col("query")})
     queries = queries.withColumn("_surplus", _each(F.lit(-max_edits), F.lit(max_edits)))
 
     candidates = []
@@ -43,12 +43,17 @@ def similar_words(
         settled = lookup_join(words, crowded, ["_block"], "anti")
         candidates.append(queries.join(settled, "_block").select(columns))
         words = stage(lookup_join(words, crowded, ["_block"], "semi"))
-        queries = stage(lookup_join(queries, crowded, ["_block"], "semi").distinct())
+        queries = _dealt_out(lookup_join(queries, crowded, ["_block"], "semi").distinct())
 
     distance = F.levenshtein("query", "word", max_edits)
     return union_all(candidates).withColumn("edit_distance", distance).where(distance >= 0)
 
 
+def _dealt_out(queries: DataFrame) -> DataFrame:
+    """Each query is compared with many words, so even a small file of them is work for all cores."""
+    return spread(stage(queries), by="query")
+
+
 def _word_blocks(words: DataFrame, max_edits: int) -> DataFrame:
     """One row for each segment of each word."""
     segments = words.withColumn("_segment", _each(F.lit(0), F.lit(max_edits)))

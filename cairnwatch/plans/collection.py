@@ -7,7 +7,7 @@ the requests has to be kept with the answers.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,12 +15,12 @@ from cairnwatch.functions import json_text
 from cairnwatch.functions.measures import observed
 from cairnwatch.functions.text import coordinate_text, region_or_unknown
 from cairnwatch.functions.times import event_time_text
+from cairnwatch.operators.decoding import with_decoded_list
 from cairnwatch.operators.joins import lookup_join
 from cairnwatch.operators.ordered import with_ordinal
-from cairnwatch.operators.rows import with_parsed
 from cairnwatch.plans.catalog import BLOCKLIST, HTTP_OK, is_monitored
 from cairnwatch.schemas import DOUBLE, EVENT, LONG, POLLED_HUT, TEXT, record
-from cairnwatch.sources.tables import read_json_lines, read_table
+from cairnwatch.sources.tables import read_json_lines, read_table, replace_partitions
 from cairnwatch.sources.versions import Snapshot, publish
 from cairnwatch.sources.workspace import run_folder, stage
 
@@ -94,34 +94,39 @@ def plan_requests(
 
 
 def distinct_answers(responses: DataFrame) -> DataFrame:
-    """Each batch of each cycle once, with its ``entries`` as JSON texts; null if it failed.
+    """Each batch of each cycle once, with its ``entries``; null if the request failed.
 
-    The service answers a request for one place with a lone object instead of a list.
+    An entry has a ``latitude``, a ``longitude`` and, as JSON text, the ``current`` weather.
     """
-    body = F.col("body")
-    good = (F.col("http_status") == HTTP_OK) & json_text.is_json(body)
-    entries = F.when(json_text.opens_object(body), F.array(body)).otherwise(json_text.items(body))
     once = responses.dropDuplicates(["cycle_id", "batch_id"])
-    return once.withColumn("entries", F.when(good, entries)).drop("body")
+    body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
+    return with_decoded_list(once, "entries", body, _ENTRY).drop("body")
+
+
+def has_reading(entry: Column) -> Column:
+    """True if the entry's current weather has any key, even one with a null value."""
+    return json_text.has_keys(entry["current"])
 
 
 def decode_entries(answers: DataFrame) -> DataFrame:
-    """One row per entry with its ``pos``, coordinates, raw ``current`` and ``has_reading``."""
-    texts = answers.select("*", F.posexplode("entries").alias("pos", "entry")).drop("entries")
-    return with_entry_fields(texts)
+    """One row per entry, with its ``pos``, its fields and whether it ``has_reading``."""
+    return (
+        answers.select("*", F.posexplode("entries").alias("pos", "entry"))
+        .select("*", "entry.*", has_reading(F.col("entry")).alias("has_reading"))
+        .drop("entries", "entry")
+    )
 
 
-def with_entry_fields(rows: DataFrame) -> DataFrame:
-    """Replace the JSON text in ``entry`` by its fields. Keys with only nulls make a reading."""
-    decoded = with_parsed(rows, "entry", json_text.decode(F.col("entry"), _ENTRY))
-    fields = decoded.select("*", "entry.*").drop("entry")
-    return fields.withColumn("has_reading", json_text.has_keys(F.col("current")))
+def join_slots(answers: DataFrame, slots: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join decoded answers or entries to the polled huts. A key occurs only once per cycle."""
+    # The planner would judge the answers by their compressed size, and broadcast them.
+    return answers.join(slots.hint("shuffle_merge"), list(keys))
 
 
 def paired_entries(responses: DataFrame, polled: DataFrame, huts: DataFrame) -> DataFrame:
     """Each entry, empty ones too, with the catalog hut that was polled at its position."""
     slots = polled.join(huts.select("hut_id", "name", "region", "lat", "lon"), "hut_id")
-    return decode_entries(distinct_answers(responses)).join(slots, ["batch_id", "pos"])
+    return join_slots(decode_entries(distinct_answers(responses)), slots, ["batch_id", "pos"])
 
 
 def collected_events(responses: DataFrame, polled: DataFrame, huts: DataFrame) -> DataFrame:
@@ -169,14 +174,8 @@ def write_cycles(events: DataFrame, cycles: DataFrame, output: str) -> None:
     lines = events.select("cycle_id", json_text.encode(*fields).alias("line"))
     # A cycle without events gets one blank line, or its folder would keep an earlier run's events.
     idle = cycles.select("cycle_id").subtract(events.select("cycle_id").distinct())
-    (
-        lines.unionByName(idle.withColumn("line", F.lit("")))
-        .hint("rebalance", "cycle_id")
-        .write.partitionBy("cycle_id")
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .text(output)
-    )
+    lines = lines.unionByName(idle.withColumn("line", F.lit("")))
+    replace_partitions(lines.hint("rebalance", "cycle_id"), "cycle_id").text(output)
 
 
 def collect_events(

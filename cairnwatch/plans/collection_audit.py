@@ -16,8 +16,9 @@ from cairnwatch.plans.collection import (
     coverage_by_cycle,
     cut_batches,
     distinct_answers,
+    has_reading,
+    join_slots,
     paired_entries,
-    with_entry_fields,
 )
 from cairnwatch.sources.workspace import stage
 
@@ -63,15 +64,14 @@ def skipped_huts(responses: DataFrame, polled: DataFrame, huts: DataFrame) -> Da
     """Each cycle and polled hut that gave no event, with the first ``reason`` why."""
     unrequested = unrequested_batches(responses, polled).withColumn("unrequested", F.lit(True))
     slots = polled.join(huts.select("hut_id", F.lit(True).alias("listed")), "hut_id", "left")
-    polls = union_all([distinct_answers(responses), unrequested]).join(slots, "batch_id")
-    polls = with_entry_fields(polls.withColumn("entry", F.get("entries", F.col("pos"))))
+    polls = join_slots(union_all([distinct_answers(responses), unrequested]), slots, ["batch_id"])
     reason = first_match(
         {
             "not_requested": F.col("unrequested"),
             "rate_limited": F.col("http_status") == HTTP_RATE_LIMITED,
             "failed": F.col("entries").isNull(),
             "short_answer": ~F.col("pos").between(0, F.array_size("entries") - 1),
-            "empty_reading": ~F.col("has_reading"),
+            "empty_reading": ~has_reading(F.get("entries", F.col("pos"))),
             "not_in_catalog": F.col("listed").isNull(),
         }
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cairnwatch.functions.measures import CORE_MEASURES, DEFAULTS, MEASURES, filled, observed
 from cairnwatch.functions.text import region_or_unknown
 from cairnwatch.functions.times import clock_time, micros, utc_date
-from cairnwatch.operators.joins import lookup_join, salted_join
+from cairnwatch.operators.joins import lookup_join
 from cairnwatch.operators.median import medians
 from cairnwatch.operators.ordered import closest, highest, running
 from cairnwatch.plans.catalog import is_monitored
@@ -99,7 +99,7 @@ def outliers(readings: DataFrame, limit: float = OUTLIER_DEGREES) -> DataFrame:
     wide_days = stage(spans.where(F.col("span") > limit).select(day))
     suspects = stage(lookup_join(temperatures, wide_days, day, "semi"))
     return (
-        salted_join(suspects, medians(suspects, day, "temperature", "event_id"), day)
+        lookup_join(suspects, stage(medians(suspects, day, "temperature")), day)
         .select("event_id", "name_key", "temperature", F.col("median").alias("day_median"))
         .withColumn("deviation", F.round(F.col("temperature") - F.col("day_median"), 2))
         .where(F.abs(observed("deviation")) > limit)

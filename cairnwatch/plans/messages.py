@@ -16,7 +16,7 @@ from cairnwatch.sources.brokers import CATALOG_TOPIC, WEATHER_TOPIC, Broker, Fol
 from cairnwatch.sources.lines import CATALOG_FILE
 from cairnwatch.sources.tables import read_table
 from cairnwatch.sources.versions import Snapshot, publish
-from cairnwatch.sources.workspace import run_folder
+from cairnwatch.sources.workspace import run_folder, stage
 
 # The weather topic carries collector events and messages from stations, which name the hut
 # differently. Some senders write the weather code as 3.0.
@@ -119,8 +119,9 @@ def load_catalog_lines(lines: DataFrame, output: str) -> Snapshot:
     """Publish the catalog file's lines as a typed table, with the bad ones in ``quarantine``."""
     line = F.col("line")
     filled_lines = lines.where((F.col("file_name") == CATALOG_FILE) & ~is_blank(line))
-    decoded = with_decoded(filled_lines, "hut", line, HUT)
     good = F.col("hut.hut_id").isNotNull()
+    decoded = with_decoded(filled_lines, "hut", line, HUT)
+    decoded = stage(decoded.select("line_id", "hut", F.when(~good, line).alias("line")))
     return publish(
         decoded.where(good).select("line_id", "hut.*"),
         output,

@@ -1,6 +1,6 @@
 """From readings to risk records. Batch jobs and streams use these same steps."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,8 @@ from cairnwatch.functions.text import location_text
 from cairnwatch.functions.times import clock_time, parse_time, utc_date, utc_hour
 from cairnwatch.operators.joins import lookup_join
 from cairnwatch.plans.readings import named_huts, named_readings
-from cairnwatch.schemas import STORED_RISK_RECORD
-from cairnwatch.sources.tables import ARCHIVE_CLOCK, read_table
+from cairnwatch.schemas import RISK_VERDICT
+from cairnwatch.sources.tables import ARCHIVE_CLOCK, read_table, replace_partitions
 from cairnwatch.sources.workspace import run_folder
 
 # Given filled measures and ``hour``, a scorer adds ``weather_risk_index``, and ``climate_cluster``
@@ -90,16 +90,10 @@ def with_advice(scored: DataFrame) -> DataFrame:
     )
 
 
-def assess(
-    readings: DataFrame,
-    scorer: Scorer = score_by_rule,
-    clock: datetime | None = None,
-    season_from_clock: bool = False,
-) -> DataFrame:
-    """Add everything that follows from a reading alone. Unused columns cost nothing to run."""
+def assess(timed: DataFrame, scorer: Scorer = score_by_rule) -> DataFrame:
+    """Add all that follows from a reading and its time. Unused columns cost nothing to run."""
     return (
-        readings.transform(with_time, clock, season_from_clock)
-        .transform(with_daylight)
+        timed.transform(with_daylight)
         .transform(fill_measures)
         .transform(with_cold_hazards)
         .transform(scorer)
@@ -116,11 +110,8 @@ def risk_records(
     season_from_clock: bool = False,
 ) -> DataFrame:
     """One risk record per named event and matching hut, led by the event's ``identity`` column."""
-    readings = named_readings(events.select(identity, "hut_name", "timestamp", *DEFAULTS))
-    assessed = assess(match_huts(readings, directory), scorer, clock, season_from_clock)
-    available = set(assessed.columns) - {identity}
-    published = [name for name in STORED_RISK_RECORD.names if name in available]
-    return assessed.select(identity, *published, clock_time(clock).alias("processed_at"))
+    readings = with_time(_at_huts(events, directory, identity), clock, season_from_clock)
+    return _published(assess(readings, scorer), [identity, "event_time", "hut_id"], clock)
 
 
 def backfill_risk_history(
@@ -134,24 +125,33 @@ def backfill_risk_history(
 
     Days that the events cover are replaced, so pass all of a day's events. Other days stay.
     """
-    records = risk_records(events, hut_directory(huts), "event_id", scorer, clock)
-    others = records.drop("event_id", "hut_id", "event_time").columns
-    days = records.select("event_id", "hut_id", utc_date("event_time").alias("event_date"), *others)
-    (
-        # Rebalancing gathers quiet days in few files and splits busy ones among many tasks.
-        days.hint("rebalance", "event_date")
-        .write.partitionBy("event_date")
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(output)
+    # Rebalancing gathers quiet days in few files and splits busy ones among many tasks. It comes
+    # before scoring, while the rows are still narrow.
+    by_day = (
+        with_time(_at_huts(events, hut_directory(huts), "event_id"), clock)
+        .withColumn("event_date", utc_date("event_time"))
+        .hint("rebalance", "event_date")
+        .sortWithinPartitions("event_date")
     )
-    return events.sparkSession.read.schema(days.schema).parquet(output).select(days.columns)
+    records = _published(assess(by_day, scorer), ["event_id", "hut_id", "event_date"], clock)
+    replace_partitions(records, "event_date").parquet(output)
+    return events.sparkSession.read.schema(records.schema).parquet(output).select(records.columns)
+
+
+def _at_huts(events: DataFrame, directory: DataFrame, identity: str) -> DataFrame:
+    readings = named_readings(events.select(identity, "hut_name", "timestamp", *DEFAULTS))
+    return match_huts(readings, directory)
+
+
+def _published(assessed: DataFrame, keys: Sequence[str], clock: datetime | None) -> DataFrame:
+    fields = [name for name in RISK_VERDICT.names if name in assessed.columns]
+    return assessed.select(*keys, *fields, clock_time(clock).alias("processed_at"))
 
 
 def assessed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's named readings, assessed by rule."""
     events = read_table(spark, data_dir, "weather_events")
-    return assess(named_readings(events), clock=ARCHIVE_CLOCK)
+    return assess(with_time(named_readings(events), ARCHIVE_CLOCK))
 
 
 def risk_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,10 +82,8 @@ TRAINING_SAMPLE = record(
     label=INT,
 )
 
-STORED_RISK_RECORD = record(
-    message_id=LONG,
-    event_time=INSTANT,
-    hut_id=LONG,
+# What a risk record tells a hiker. Scoring by rule gives no climate cluster.
+RISK_VERDICT = record(
     hut_name=TEXT,
     temperature=DOUBLE,
     humidity=DOUBLE,
@@ -101,6 +99,10 @@ STORED_RISK_RECORD = record(
     target_user=TEXT,
     advice=TEXT,
     location=TEXT,
+)
+
+STORED_RISK_RECORD = StructType(
+    [*record(message_id=LONG, event_time=INSTANT, hut_id=LONG), *RISK_VERDICT]
 ).add("@timestamp", INSTANT)
 
 TABLES = {

@@ -52,6 +52,10 @@ class MergeTable:
         ``load_id`` must rise from load to load; one that the table has seen is ignored, so a
         replayed micro-batch is not counted twice.
         """
+        self.merge_combined(self._combined(self._conformed(rows)), load_id)
+
+    def merge_combined(self, rows: DataFrame, load_id: int | None = None) -> None:
+        """Like ``merge`` for a load that has one row per key already, and so needs no shuffle."""
         version = self._output.current()
         last_id = version.content.get("load_id", -1)
         if load_id is not None and load_id <= last_id:
@@ -64,10 +68,9 @@ class MergeTable:
             kept, absorbed = kept[:-peers], kept[-peers:] + absorbed
             loads *= FOLDERS_PER_REWRITE
 
-        rows = rows.select(self._schema.names).to(self._schema)
-        rows = self._combined(rows.unionByName(self._scan(absorbed)) if absorbed else rows)
-        if absorbed and self._cluster_by:
-            rows = rows.orderBy(self._cluster_by, *rows.drop(self._cluster_by).columns)
+        rows = self._conformed(rows)
+        if absorbed:
+            rows = self._clustered(self._combined(rows.unionByName(self._scan(absorbed))))
         name = unique_name("rows")
         rows.write.parquet(self._output.path(name))
         content = {
@@ -76,6 +79,15 @@ class MergeTable:
         }
         self._output.commit(version, content)
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self._schema.names).to(self._schema)
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        if self._cluster_by is None:
+            return rows
+        # The other columns let a frequent value be divided among tasks.
+        return rows.orderBy(self._cluster_by, *rows.drop(self._cluster_by).columns)
+
     def _combined(self, rows: DataFrame) -> DataFrame:
         return self._combine(rows).select(self._schema.names) if self._combine else rows
 

@@ -1,8 +1,8 @@
-"""Reading input tables, always with a declared schema."""
+"""Reading tables, always with a declared schema, and writing partitioned ones."""
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from cairnwatch.schemas import TABLES
@@ -30,3 +30,9 @@ def read_input(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if path.endswith((".json", ".jsonl")):
         return read_json_lines(spark, path, schema)
     return spark.read.schema(schema).parquet(path)
+
+
+def replace_partitions(rows: DataFrame, column: str) -> DataFrameWriter:
+    """A writer with one folder per value of ``column``, which leaves other values' folders alone."""
+    writer = rows.write.partitionBy(column).mode("overwrite")
+    return writer.option("partitionOverwriteMode", "dynamic")

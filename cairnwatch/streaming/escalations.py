@@ -56,10 +56,10 @@ def raise_alerts(events: DataFrame, output: str) -> DataStreamWriter:
     def add_batch(readings: DataFrame, batch_id: int) -> None:
         changed = _changed_steps(stage(readings), time_line.read())
         changed = stage(changed.withColumn("revision", F.lit(batch_id)))
-        is_or_was_alert = F.col("risk_class") > F.least("previous_class", "stored.previous_class")
+        is_or_was_alert = F.col("risk_class") > F.least("previous_class", "superseded_class")
         # Alerts go first: after a crash between the two, the old time line gives them again.
-        alerts.merge(changed.where(is_or_was_alert), batch_id)
-        time_line.merge(changed, batch_id)
+        alerts.merge_combined(changed.where(is_or_was_alert), batch_id)
+        time_line.merge_combined(changed, batch_id)
 
     timely = timed_readings(events).where(~is_late()).select("name_key", *TIME_ORDER, "risk_class")
     return for_each_batch(timely, add_batch, output)
@@ -67,26 +67,29 @@ def raise_alerts(events: DataFrame, output: str) -> DataStreamWriter:
 
 def _changed_steps(readings: DataFrame, time_line: DataFrame) -> DataFrame:
     """The new readings with their previous class, and the stored steps for which that changes."""
-    starts = readings.groupBy("name_key").agg(F.min("event_time").alias("since"))
-    earliest = readings.agg(F.min(F.unix_micros("event_time"))).first()[0]
-    recent = time_line.where(F.col("event_time") >= F.timestamp_micros(F.lit(earliest).cast(LONG)))
-    reopened = lookup_join(recent, starts, ["name_key"]).where(F.col("event_time") >= F.col("since"))
-    markers = starts.select("name_key", F.timestamp_seconds(F.lit(_END_OF_TIME)).alias("event_time"))
-    steps = _last_revision(union_all([reopened.drop("since"), readings, markers]))
-
-    stored = F.when(F.col("revision").isNotNull(), F.struct("previous_class"))
+    reopened = _reopened_steps(readings, time_line)
+    # A row without a time sorts first. It stands for all that came before the reopened steps.
+    before_them = F.min_by("previous_class", F.struct(*TIME_ORDER))
+    openers = reopened.groupBy("name_key").agg(before_them.alias("risk_class"))
+    known = union_all([openers, reopened.withColumnRenamed("previous_class", "superseded_class")])
     linked = running(
-        stage(steps.withColumn("stored", stored)),
+        union_all([stage(known), readings]),
         ["name_key"],
         TIME_ORDER,
-        before={"class_before": closest(F.col("risk_class"))},
-        after={"stored_after": closest(F.col("stored"))},
+        before={"previous_class": closest(F.col("risk_class"))},
     )
-    # What precedes the whole stretch is what used to precede its first stored step.
-    previous = F.coalesce("class_before", F.coalesce("stored", "stored_after")["previous_class"])
-    revised = linked.withColumn("previous_class", previous)
-    changed = revised.where(~F.col("stored").eqNullSafe(F.struct("previous_class")))
-    return changed.drop("class_before", "stored_after")
+    unchanged = F.isnotnull("revision") & F.equal_null("previous_class", "superseded_class")
+    return linked.where(F.isnotnull("event_time") & ~unchanged)
+
+
+def _reopened_steps(readings: DataFrame, time_line: DataFrame) -> DataFrame:
+    """For each hut with new readings, its stored steps from the first of them up to its marker."""
+    starts = stage(readings.groupBy("name_key").agg(F.min("event_time").alias("since")))
+    earliest = starts.agg(F.min(F.unix_micros("since"))).first()[0]
+    recent = time_line.where(F.col("event_time") >= F.timestamp_micros(F.lit(earliest).cast(LONG)))
+    stored = lookup_join(recent, starts, ["name_key"]).where(F.col("event_time") >= F.col("since"))
+    markers = starts.withColumn("event_time", F.timestamp_seconds(F.lit(_END_OF_TIME)))
+    return _last_revision(union_all([stored, markers]).drop("since"))
 
 
 def stream_risk_escalations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,8 @@ def status_table(spark: SparkSession, output: str) -> MergeTable:
 def track_hut_status(events: DataFrame, output: str) -> DataStreamWriter:
     """Keep ``status_table`` up to date from a stream of events."""
     table = status_table(events.sparkSession, output)
-    return for_each_batch(fill_measures(timed_readings(events)), table.merge, output)
+    statuses = fill_measures(timed_readings(events)).select(HUT_STATUS.names)
+    return for_each_batch(statuses, table.merge, output)
 
 
 def announced_huts(messages: DataFrame) -> DataFrame:

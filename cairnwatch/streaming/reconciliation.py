@@ -90,7 +90,8 @@ def reconcile_deliveries(
         history.merge(sightings, batch_id)
         nearby = history.read().where(seen_at.between(first - wait, last + wait))
         open_lines = nearby.where(is_line & (seen_at <= last))
-        deliveries.merge(count_deliveries(open_lines, nearby.where(~is_line), deadline), batch_id)
+        counted = count_deliveries(open_lines, nearby.where(~is_line), deadline)
+        deliveries.merge_combined(counted, batch_id)
 
     return for_each_batch(sightings_of_events(lines, messages), add_batch, output)
 

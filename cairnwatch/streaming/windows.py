@@ -77,7 +77,8 @@ def count_hourly_risk(events: DataFrame, huts: DataFrame, output: str) -> DataSt
         )
         table.merge(per_region, batch_id)
 
-    return for_each_batch(timed_readings(events), add_batch, output)
+    readings = timed_readings(events).select("name_key", "event_time", "received_at", "risk_class")
+    return for_each_batch(readings, add_batch, output)
 
 
 def storm_table(spark: SparkSession, output: str) -> MergeTable:
@@ -113,7 +114,7 @@ def watch_storms(
     """Keep ``storm_table`` up to date. Calm windows are remembered, as danger may come late."""
     changed = stormy_windows(remembered(timed_readings(events), horizon))
     table = storm_table(events.sparkSession, output)
-    return for_each_batch(changed, table.merge, output).outputMode("update")
+    return for_each_batch(changed, table.merge_combined, output).outputMode("update")
 
 
 def session_table(spark: SparkSession, output: str) -> MergeTable:

@@ -101,7 +101,7 @@ def test_trailing_spans_include_both_ends(spark, rows):
 
 def test_medians(spark, rows):
     expected = [(key, float(statistics.median(values_of(g)))) for key, g in in_order(rows).items()]
-    assert_rows(medians(table(spark, SCHEMA, rows), ["key"], "value", "id"), expected)
+    assert_rows(medians(table(spark, SCHEMA, rows), ["key"], "value"), expected)
 
 
 def test_latest_and_first_rows_per_key(spark, rows):
