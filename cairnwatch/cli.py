@@ -19,11 +19,14 @@ COMMANDS = (
     commands.collect,
     commands.ship,
     commands.train,
+    commands.retrain,
     commands.score,
     commands.score_newest,
     commands.relay,
     commands.advise,
     commands.backfill,
+    commands.upsert,
+    commands.track,
     commands.replay,
     commands.query,
 )
@@ -47,6 +50,8 @@ OPTIONS = {
     "synthetic_samples": {"help": "how many to synthesise (default: %(default)s)", "type": int},
     "models": {"help": "the folder of saved models; where optional, the risk rule stands in"},
     "clock": {"help": "an ISO 8601 time to use as now", "type": datetime.fromisoformat},
+    "test_from": {"help": "hold out readings from this time on", "type": datetime.fromisoformat},
+    "table": {"help": "the live table to keep", "choices": commands.LIVE_TABLES},
     "season_from_clock": {"help": "use today's sunset, not the reading's", "action": "store_true"},
     "once": {"help": "catch up with what has arrived, then stop", "action": "store_true"},
     "name": {"help": "one of: %(choices)s", "choices": QUERIES, "metavar": "NAME"},

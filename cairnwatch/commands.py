@@ -11,27 +11,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from cairnwatch import schemas
+from cairnwatch.models.classifier import retrain_on_archive
 from cairnwatch.models.features import synthesize_samples
 from cairnwatch.models.store import load_models, model_report
 from cairnwatch.models.training import train_models
 from cairnwatch.plans import catalog as catalog_jobs
 from cairnwatch.plans import collection, scoring
 from cairnwatch.plans.messages import replay_events
+from cairnwatch.plans.risk_ledger import upsert_risk_records
 from cairnwatch.queries import QUERIES
 from cairnwatch.sources.brokers import WEATHER_TOPIC, open_broker
 from cairnwatch.sources.lines import CATALOG_FILE, WEATHER_FILE, tail_lines
 from cairnwatch.sources.regions import italian_region_boxes
+from cairnwatch.sources.replay import paced_reader
 from cairnwatch.sources.risk_stores import open_store
 from cairnwatch.sources.tables import read_input
 from cairnwatch.sources.versions import publish
-from cairnwatch.streaming import end_to_end
+from cairnwatch.streaming import deduplication, end_to_end, escalations, live_tables, windows
 from cairnwatch.streaming.model_swap import score_with_newest
-from cairnwatch.streaming.runner import drain
+from cairnwatch.streaming.runner import drain, follow
 from cairnwatch.streaming.scoring import score_messages
 from cairnwatch.streaming.shipping import ship_lines
 
 SYNTHETIC_SAMPLES = 7000
 
+LIVE_TABLES = {
+    "hut-status": live_tables.track_hut_status,
+    "distinct-readings": deduplication.deduplicate_events,
+    "storm-windows": windows.watch_storms,
+    "reporting-sessions": windows.track_sessions,
+    "alerts": escalations.raise_alerts,
+}
+
 
 def build_catalog(
     spark: SparkSession,
@@ -121,6 +132,12 @@ def train(
     print(json.dumps(model_report(spark, models)))
 
 
+def retrain(spark: SparkSession, events: str, models: str, test_from: datetime) -> None:
+    """Replace the risk classifier with one fitted on archived readings."""
+    retrain_on_archive(read_input(spark, events, schemas.ARCHIVED_EVENT), models, test_from)
+    print(json.dumps(model_report(spark, models)))
+
+
 def score(
     spark: SparkSession,
     broker: str,
@@ -196,6 +213,18 @@ def backfill(
     scoring.backfill_risk_history(archive, _huts(spark, catalog), output, clock, scorer)
 
 
+def upsert(spark: SparkSession, events: str, catalog: str, output: str) -> None:
+    """Merge archived events into the risk ledger, where a correction replaces its record."""
+    archive = read_input(spark, events, schemas.ARCHIVED_EVENT)
+    upsert_risk_records(archive, _huts(spark, catalog), output)
+
+
+def track(spark: SparkSession, table: str, events: str, output: str, once: bool = False) -> None:
+    """Keep a live table up to date as files are added to the event archive."""
+    stream = paced_reader(spark).schema(schemas.ARCHIVED_EVENT).parquet(events)
+    _run(LIVE_TABLES[table](stream, output), once)
+
+
 def replay(spark: SparkSession, events: str, broker: str) -> None:
     """Send archived events to the weather topic again."""
     replay_events(read_input(spark, events, schemas.ARCHIVED_EVENT), open_broker(broker))
@@ -234,10 +263,7 @@ def _lines(spark: SparkSession, weather: str, catalog: str | None) -> DataFrame:
 
 
 def _run(job: DataStreamWriter, once: bool) -> None:
-    if once:
-        drain(job)
-    else:
-        job.start().awaitTermination()
+    print(json.dumps(drain(job) if once else follow(job)))
 
 
 def _show(report: DataFrame) -> None:

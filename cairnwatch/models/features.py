@@ -74,16 +74,21 @@ def reading_features(events: DataFrame, clock: datetime | None) -> DataFrame:
 
 
 @contextmanager
-def cached_for_fitting(rows: DataFrame, identity: Sequence[str]) -> Iterator[DataFrame]:
+def cached_for_fitting(
+    rows: DataFrame, identity: Sequence[str], likeness: Sequence[str] = ()
+) -> Iterator[DataFrame]:
     """Cache the rows, spread over the cores, for the many passes that fitting takes.
 
     Seeded sampling depends on where each row stands. Placing and ordering rows by ``identity``
     makes a partition that is rebuilt after the loss of an executor draw the same sample again.
+    Within a partition, rows that are close in the ``likeness`` columns stand together.
     """
     size, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    if not size:
+        raise ValueError("There are no rows to fit a model on.")
     busy_cores = min(cores, 1 + size // MIN_ROWS_PER_FITTING_TASK)
     tasks = max(busy_cores, math.ceil(size / MAX_ROWS_PER_FITTING_TASK))
-    cached = rows.repartition(tasks, *identity).sortWithinPartitions(*identity).persist()
+    cached = rows.repartition(tasks, *identity).sortWithinPartitions(*likeness, *identity).persist()
     try:
         yield cached
     finally:

@@ -12,7 +12,7 @@ from cairnwatch.functions.measures import DEFAULTS, observed
 from cairnwatch.functions.risk import risk_class
 from cairnwatch.functions.times import HOUR, clock_time, hour_start, utc_hour
 from cairnwatch.models.classifier import RECENT_WEEKS_START
-from cairnwatch.models.estimators import risk_forest, with_all_classes
+from cairnwatch.models.estimators import FOREST_ROW_ORDER, risk_forest, with_all_classes
 from cairnwatch.models.evaluation import accuracy
 from cairnwatch.models.features import cached_for_fitting
 from cairnwatch.plans.readings import timed_readings
@@ -81,8 +81,9 @@ def fit_forecaster(examples: DataFrame) -> PipelineModel:
     )
     assembler = VectorAssembler(inputCols=PREDICTORS, outputCol="features")
     pipeline = Pipeline(stages=[assembler, forest])
-    with cached_for_fitting(examples, ["name_key", "hour_start"]) as rows:
-        return pipeline.fit(with_all_classes(rows.withColumnRenamed("next_class", "label")))
+    labelled = examples.withColumnRenamed("next_class", "label")
+    with cached_for_fitting(labelled, ["name_key", "hour_start"], FOREST_ROW_ORDER) as rows:
+        return pipeline.fit(with_all_classes(rows))
 
 
 def forecast_next_hour(events: DataFrame, output: str, test_from: datetime) -> Snapshot:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cairnwatch.functions.risk import risk_class
 from cairnwatch.models.estimators import (
+    FOREST_ROW_ORDER,
     climate_clusters,
     risk_forest,
     with_all_classes,
@@ -37,7 +38,7 @@ log = logging.getLogger(__name__)
 def fit_models(training: DataFrame) -> dict[str, PipelineModel]:
     """The risk classifier and the climate clustering by name. They share one scaling."""
     estimators = {RISK: risk_forest(), CLIMATE: climate_clusters()}
-    with cached_for_fitting(training, ["sample_id"]) as rows:
+    with cached_for_fitting(training, ["sample_id"], FOREST_ROW_ORDER) as rows:
         scaler = fit_scaler(rows)
         scaled = with_all_classes(scaler.transform(rows))
         fits = [partial(estimator.fit, scaled) for estimator in estimators.values()]

@@ -8,10 +8,10 @@ from cairnwatch.functions import json_text
 from cairnwatch.functions.measures import CORE_MEASURES, MEASURES, observed
 from cairnwatch.functions.rules import first_match
 from cairnwatch.functions.text import is_blank
-from cairnwatch.functions.times import parse_time
+from cairnwatch.functions.times import parse_time, record_time
 from cairnwatch.operators.decoding import with_decoded
 from cairnwatch.operators.rows import spread
-from cairnwatch.schemas import DOUBLE, EVENT, HUT, TEXT, record
+from cairnwatch.schemas import ANNOUNCED_HUT, DOUBLE, EVENT, HUT, TEXT, record
 from cairnwatch.sources.brokers import CATALOG_TOPIC, WEATHER_TOPIC, Broker, FolderBroker
 from cairnwatch.sources.lines import CATALOG_FILE
 from cairnwatch.sources.tables import read_table
@@ -44,19 +44,26 @@ def _sender() -> Column:
 
 
 def decode_readings(messages: DataFrame) -> DataFrame:
-    """One typed row per weather message that is well-formed and names a hut, in either shape."""
-    return (
-        topic_contents(messages, WEATHER_TOPIC, _WEATHER_MESSAGE)
-        .where(_sender().isNotNull())
-        .select(
-            "message_id",
-            "broker_time",
-            _sender().alias("hut_name"),
-            "content.timestamp",
-            "content.region",
-            *(F.col("content")[m].try_cast(EVENT[m].dataType).alias(m) for m in MEASURES),
-            "content.location.*",
+    """One typed row per weather message that is well-formed and names a hut, in either shape.
+
+    A stream counts the others as ``malformed`` and ``nameless`` in its observed metrics.
+    """
+    contents = topic_contents(messages, WEATHER_TOPIC, _WEATHER_MESSAGE)
+    if contents.isStreaming:
+        malformed = F.col("content").isNull()
+        contents = contents.observe(
+            "decoding",
+            F.count_if(malformed).alias("malformed"),
+            F.count_if(~malformed & _sender().isNull()).alias("nameless"),
         )
+    return contents.where(_sender().isNotNull()).select(
+        "message_id",
+        "broker_time",
+        _sender().alias("hut_name"),
+        "content.timestamp",
+        "content.region",
+        *(F.col("content")[m].try_cast(EVENT[m].dataType).alias(m) for m in MEASURES),
+        "content.location.*",
     )
 
 
@@ -67,6 +74,13 @@ def decode_hut_records(messages: DataFrame) -> DataFrame:
     return records.where(F.col("hut_id").isNotNull())
 
 
+def announced_huts(messages: DataFrame) -> DataFrame:
+    """The catalog topic's hut records, each with its ``record_time``."""
+    stamp = record_time(F.col("ingestion_time"), F.col("broker_time"))
+    records = decode_hut_records(messages).withColumn("record_time", stamp)
+    return records.select(ANNOUNCED_HUT.names)
+
+
 def message_problems(messages: DataFrame) -> DataFrame:
     """The weather messages that scoring drops or patches, each with its first ``problem``.
 

@@ -9,7 +9,7 @@ from cairnwatch.plans.readings import timed_readings
 from cairnwatch.plans.scoring import hut_directory, match_huts
 from cairnwatch.schemas import INSTANT, INT, LONG, TEXT, record
 from cairnwatch.sources.merge_table import MergeTable
-from cairnwatch.sources.replay import split_by_arrival
+from cairnwatch.sources.replay import archived_loads
 from cairnwatch.sources.tables import read_table
 from cairnwatch.sources.workspace import run_folder
 
@@ -44,6 +44,6 @@ def upsert_risk_records(events: DataFrame, huts: DataFrame, output: str) -> None
 def risk_record_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after the archive has been merged into it in three loads."""
     huts, output = read_table(spark, data_dir, "huts"), run_folder(spark, "risk-ledger")
-    for load in split_by_arrival(read_table(spark, data_dir, "weather_events"), "received_at", 3):
+    for load in archived_loads(spark, data_dir, "weather_events", loads=3):
         upsert_risk_records(load, huts, output)
     return risk_ledger(spark, output).read().drop("received_at")

@@ -8,9 +8,9 @@ from cairnwatch.models import classifier, climate, evaluation, features, forecas
 from cairnwatch.plans import (
     catalog,
     catalog_audit,
+    catalog_history,
     collection,
     collection_audit,
-    daylight_audit,
     feed_quality,
     hut_history,
     matching,
@@ -19,6 +19,7 @@ from cairnwatch.plans import (
     risk_ledger,
     risk_reports,
     scoring,
+    scoring_audit,
     sketches,
 )
 from cairnwatch.streaming import climate as streaming_climate
@@ -45,6 +46,9 @@ _ALL = (
     scoring.daylight_outlook,
     scoring.cold_exposure,
     scoring.hiker_advice,
+    scoring_audit.daylight_error_report,
+    scoring_audit.station_blind_spots,
+    scoring_audit.implausible_value_impact,
     messages.decoded_readings,
     messages.archive_replay_messages,
     messages.message_quarantine,
@@ -60,6 +64,7 @@ _ALL = (
     catalog_audit.map_fetch_health,
     catalog_audit.duplicate_hut_sites,
     catalog_audit.misplaced_huts,
+    catalog_history.hut_record_history,
     collection_audit.cycle_coverage,
     collection_audit.cycle_progress,
     collection_audit.missed_polls,
@@ -116,7 +121,6 @@ _ALL = (
     climate.climate_centroid_refinement,
     climate.climate_cluster_count_sweep,
     climate.hut_climate_zones,
-    daylight_audit.daylight_error_report,
 )
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {q.__name__: q for q in _ALL}

@@ -45,6 +45,17 @@ MAP_RESPONSE = record(
 
 HUT = record(hut_id=LONG, name=TEXT, lat=DOUBLE, lon=DOUBLE, region=TEXT, ingestion_time=TEXT)
 
+# A hut as the catalog topic announces it.
+ANNOUNCED_HUT = record(
+    hut_id=LONG,
+    name=TEXT,
+    lat=DOUBLE,
+    lon=DOUBLE,
+    region=TEXT,
+    record_time=INSTANT,
+    message_id=LONG,
+)
+
 POLLED_HUT = record(hut_id=LONG, batch_id=LONG, pos=INT)
 
 WEATHER_RESPONSE = record(

@@ -1,22 +1,35 @@
 """Feeding archived tables, unchanged, to jobs that take their input a piece at a time."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from cairnwatch.operators.rows import deal_out, is_undersplit, spread
 from cairnwatch.sources.tables import read_table
+from cairnwatch.sources.workspace import temporary_folder
 
 BYTES_PER_CORE_AND_TRIGGER = 512 * 2**20
 
+# The column that says when a table's rows arrived.
+ARRIVAL_TIMES = {
+    "weather_events": "received_at",
+    "messages": "broker_time",
+    "tailed_lines": "read_at",
+}
+
+
+def paced_reader(spark: SparkSession) -> DataStreamReader:
+    """A file stream reader that works off a backlog in micro-batches of bounded size."""
+    limit = BYTES_PER_CORE_AND_TRIGGER * spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", limit)
+
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An archived table as a stream, read in place and in no particular order."""
     table = read_table(spark, data_dir, name)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    stream = _reader(spark).schema(table.schema).parquet(f"{data_dir}/{{{name}.parquet}}")
+    stream = paced_reader(spark).schema(table.schema).parquet(f"{data_dir}/{{{name}.parquet}}")
     return deal_out(stream) if is_undersplit(table) else stream
 
 
@@ -32,17 +45,18 @@ def split_by_arrival(rows: DataFrame, arrival: str, loads: int) -> list[DataFram
     return [*parts, rows]
 
 
-def arrivals(rows: DataFrame, arrival: str, inbox: str, loads: int = 2) -> Iterator[DataFrame]:
-    """Play a table back in order of arrival.
+def archived_loads(spark: SparkSession, data_dir: str, name: str, loads: int) -> list[DataFrame]:
+    """An archived table, cut into loads in the order in which its rows arrived."""
+    return split_by_arrival(read_table(spark, data_dir, name), ARRIVAL_TIMES[name], loads)
 
-    Each step drops one more load into the new folder ``inbox`` and yields the stream of that
-    folder, so that a job can be run, stopped and resumed as it would have been at the time.
-    """
-    for load in split_by_arrival(rows, arrival, loads):
-        spread(load).write.mode("append").parquet(inbox)
-        yield _reader(rows.sparkSession).schema(rows.schema).parquet(inbox)
 
+class Feed:
+    """A temporary folder in which loads arrive, and the ``stream`` that reads them."""
 
-def _reader(spark: SparkSession) -> DataStreamReader:
-    limit = BYTES_PER_CORE_AND_TRIGGER * spark.sparkContext.defaultParallelism
-    return spark.readStream.option("maxBytesPerTrigger", limit)
+    def __init__(self, spark: SparkSession, schema: StructType) -> None:
+        self._folder = temporary_folder(spark, "feed")
+        self.stream = paced_reader(spark).schema(schema).parquet(self._folder)
+
+    def deliver(self, load: DataFrame) -> None:
+        """Let the rows arrive."""
+        spread(load).write.mode("append").parquet(self._folder)

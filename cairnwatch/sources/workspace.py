@@ -33,15 +33,19 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A new folder that lasts until the enclosing ``staging_scope``, or the application, ends."""
+    return Storage(spark, shared_folder(spark)).create_temporary_folder(label, _scope.get())
+
+
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in a new folder inside the shared one.
+    """Compute the rows once and keep them in a temporary folder inside the shared one.
 
     This cuts the lineage in a way that survives lost executors. Later steps read only the
-    columns they need, and the planner sees the true size. The folder lasts until the end of the
-    enclosing ``staging_scope``, or else of the application.
+    columns they need, and the planner sees the true size.
     """
     spark = rows.sparkSession
-    folder = Storage(spark, shared_folder(spark)).create_temporary_folder("staged", _scope.get())
+    folder = temporary_folder(spark, "staged")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

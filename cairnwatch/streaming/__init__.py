@@ -1,7 +1,7 @@
 """Structured Streaming jobs.
 
-A job is a function that returns a configured ``DataStreamWriter``. Call ``start()`` on it to run
-for good, or pass it to ``runner.drain`` to catch up and stop. Either resumes from saved progress.
+A job is a function that returns a configured ``DataStreamWriter``. Pass it to ``runner.follow`` to
+run for good, or to ``runner.drain`` to catch up and stop. Either resumes from saved progress.
 
 Huts lose their uplink for days, and their readings count however late they come, so no job sets a
 watermark unless it is asked to. Spark's streaming aggregations work without one and are used where

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -19,10 +20,9 @@ from cairnwatch.plans.readings import timed_readings
 from cairnwatch.plans.scoring import fill_measures
 from cairnwatch.schemas import DOUBLE, INSTANT, INT, LONG, record
 from cairnwatch.sources.merge_table import MergeTable
-from cairnwatch.sources.replay import arrivals
 from cairnwatch.sources.tables import read_table
 from cairnwatch.sources.workspace import run_folder, stage
-from cairnwatch.streaming.runner import drain, for_each_batch
+from cairnwatch.streaming.runner import for_each_batch, play_back
 
 HALF_LIFE = timedelta(days=30)
 
@@ -134,9 +134,8 @@ def _revive(clusters: list[Cluster]) -> list[Cluster]:
 
 def stream_climate_cluster_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the trained clusters move as the archive's year is streamed in, in five loads."""
-    run, archive = run_folder(spark, "climate"), read_table(spark, data_dir, "weather_events")
     samples = split_samples(read_table(spark, data_dir, "training_samples"))
-    model = fit_climate_model(training_rows(samples))
-    for events in arrivals(archive, "received_at", f"{run}/inbox", loads=5):
-        drain(adapt_clusters(events, model, f"{run}/table"))
-    return cluster_history(spark, f"{run}/table").read()
+    output = run_folder(spark, "climate")
+    job_for = partial(adapt_clusters, model=fit_climate_model(training_rows(samples)), output=output)
+    play_back(spark, data_dir, "weather_events", job_for, loads=5)
+    return cluster_history(spark, output).read()

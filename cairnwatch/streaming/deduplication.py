@@ -1,6 +1,7 @@
 """Removing redelivered events, however late the copy comes."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,8 @@ from cairnwatch.functions.times import parse_time
 from cairnwatch.plans.readings import named_readings
 from cairnwatch.schemas import DOUBLE, EVENT, LOCATION
 from cairnwatch.sources.merge_table import MergeTable
-from cairnwatch.sources.replay import arrivals
-from cairnwatch.sources.tables import read_table
 from cairnwatch.sources.workspace import run_folder
-from cairnwatch.streaming.runner import drain, for_each_batch, remembered
+from cairnwatch.streaming.runner import for_each_batch, play_back, remembered
 
 READING = StructType([*(field for field in EVENT if field.name != "location"), *LOCATION])
 
@@ -56,7 +55,6 @@ def deduplicate_events(
 
 def stream_deduplicated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct readings after the archive was streamed in, with a stop on the way."""
-    run, archive = run_folder(spark, "distinct"), read_table(spark, data_dir, "weather_events")
-    for events in arrivals(archive, "received_at", f"{run}/inbox"):
-        drain(deduplicate_events(events, f"{run}/table"))
-    return distinct_readings(spark, f"{run}/table").read()
+    output = run_folder(spark, "distinct-readings")
+    play_back(spark, data_dir, "weather_events", partial(deduplicate_events, output=output))
+    return distinct_readings(spark, output).read()

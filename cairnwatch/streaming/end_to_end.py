@@ -15,7 +15,7 @@ from cairnwatch.sources.replay import stream_table
 from cairnwatch.sources.risk_stores import ParquetStore, RiskStore
 from cairnwatch.sources.tables import ARCHIVE_CLOCK, read_table
 from cairnwatch.sources.workspace import run_folder, stage
-from cairnwatch.streaming.runner import drain, started
+from cairnwatch.streaming.runner import catch_up, drain, started
 from cairnwatch.streaming.scoring import score_messages
 from cairnwatch.streaming.shipping import ship_lines
 
@@ -87,5 +87,5 @@ def live_broker_to_search_index(spark: SparkSession, data_dir: str) -> DataFrame
     model_dir = freshly_trained(spark, data_dir)
     with relay(lines, huts, broker, store, f"{run}/progress", model_dir, ARCHIVE_CLOCK) as queries:
         for query in queries:
-            query.processAllAvailable()
+            catch_up(query)
     return store.read(spark)

@@ -16,10 +16,8 @@ from cairnwatch.operators.rows import latest_per_key, union_all
 from cairnwatch.plans.readings import TIME_ORDER, timed_readings
 from cairnwatch.schemas import INSTANT, INT, LONG, TEXT, record
 from cairnwatch.sources.merge_table import MergeTable
-from cairnwatch.sources.replay import arrivals
-from cairnwatch.sources.tables import read_table
 from cairnwatch.sources.workspace import run_folder, stage
-from cairnwatch.streaming.runner import drain, for_each_batch
+from cairnwatch.streaming.runner import for_each_batch, play_back
 from cairnwatch.streaming.windows import is_late
 
 STEP = record(
@@ -94,7 +92,6 @@ def _reopened_steps(readings: DataFrame, time_line: DataFrame) -> DataFrame:
 
 def stream_risk_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts after the archive was streamed in, with a stop on the way."""
-    run, archive = run_folder(spark, "escalations"), read_table(spark, data_dir, "weather_events")
-    for events in arrivals(archive, "received_at", f"{run}/inbox"):
-        drain(raise_alerts(events, f"{run}/tables"))
-    return read_alerts(spark, f"{run}/tables")
+    output = run_folder(spark, "escalations")
+    play_back(spark, data_dir, "weather_events", partial(raise_alerts, output=output))
+    return read_alerts(spark, output)

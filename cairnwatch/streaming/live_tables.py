@@ -3,20 +3,16 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cairnwatch.functions.times import record_time
 from cairnwatch.operators.rows import latest_per_key
-from cairnwatch.plans.messages import decode_hut_records
+from cairnwatch.plans.messages import announced_huts
 from cairnwatch.plans.readings import TIME_ORDER, timed_readings
 from cairnwatch.plans.scoring import fill_measures
-from cairnwatch.schemas import DOUBLE, INSTANT, INT, LONG, TEXT, record
+from cairnwatch.schemas import ANNOUNCED_HUT, DOUBLE, INSTANT, INT, LONG, TEXT, record
 from cairnwatch.sources.merge_table import MergeTable
-from cairnwatch.sources.replay import arrivals
-from cairnwatch.sources.tables import read_table
 from cairnwatch.sources.workspace import run_folder
-from cairnwatch.streaming.runner import drain, for_each_batch
+from cairnwatch.streaming.runner import for_each_batch, play_back
 
 HUT_STATUS = record(
     name_key=TEXT,
@@ -29,16 +25,6 @@ HUT_STATUS = record(
     risk_class=INT,
 )
 
-LIVE_HUT = record(
-    hut_id=LONG,
-    name=TEXT,
-    lat=DOUBLE,
-    lon=DOUBLE,
-    region=TEXT,
-    record_time=INSTANT,
-    message_id=LONG,
-)
-
 newest_readings = partial(latest_per_key, keys=["name_key"], order=TIME_ORDER)
 newest_records = partial(latest_per_key, keys=["hut_id"], order=["record_time", "message_id"])
 
@@ -55,15 +41,9 @@ def track_hut_status(events: DataFrame, output: str) -> DataStreamWriter:
     return for_each_batch(statuses, table.merge, output)
 
 
-def announced_huts(messages: DataFrame) -> DataFrame:
-    """The catalog topic's hut records, each with its ``record_time``."""
-    stamp = record_time(F.col("ingestion_time"), F.col("broker_time"))
-    return decode_hut_records(messages).withColumn("record_time", stamp).select(LIVE_HUT.names)
-
-
 def live_catalog(spark: SparkSession, output: str) -> MergeTable:
     """One row per hut id, from its newest record. Nothing is ever deleted."""
-    return MergeTable(spark, output, LIVE_HUT, newest_records)
+    return MergeTable(spark, output, ANNOUNCED_HUT, newest_records)
 
 
 def track_catalog(messages: DataFrame, output: str) -> DataStreamWriter:
@@ -74,15 +54,13 @@ def track_catalog(messages: DataFrame, output: str) -> DataStreamWriter:
 
 def stream_hut_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status table after the archive was streamed in, with a stop on the way."""
-    run, archive = run_folder(spark, "status"), read_table(spark, data_dir, "weather_events")
-    for events in arrivals(archive, "received_at", f"{run}/inbox"):
-        drain(track_hut_status(events, f"{run}/table"))
-    return status_table(spark, f"{run}/table").read()
+    output = run_folder(spark, "status")
+    play_back(spark, data_dir, "weather_events", partial(track_hut_status, output=output))
+    return status_table(spark, output).read()
 
 
 def stream_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live catalog after the archived messages were streamed in, with a stop on the way."""
-    run, archive = run_folder(spark, "live-catalog"), read_table(spark, data_dir, "messages")
-    for messages in arrivals(archive, "broker_time", f"{run}/inbox"):
-        drain(track_catalog(messages, f"{run}/table"))
-    return live_catalog(spark, f"{run}/table").read()
+    output = run_folder(spark, "live-catalog")
+    play_back(spark, data_dir, "messages", partial(track_catalog, output=output))
+    return live_catalog(spark, output).read()

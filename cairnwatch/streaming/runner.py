@@ -1,15 +1,23 @@
-"""Starting and finishing streams."""
+"""Starting, watching and finishing streams."""
 
+import logging
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cairnwatch.schemas import TABLES
 from cairnwatch.session import LARGE_STATE_SETTINGS, set_defaults
+from cairnwatch.sources.replay import Feed, archived_loads
 from cairnwatch.sources.workspace import staging_scope
 
+log = logging.getLogger(__name__)
+
+REPORT_SECONDS = 10
+
 
 def remembered(stream: DataFrame, horizon: timedelta | None) -> DataFrame:
     """Prepare a stream with an ``event_time`` for an aggregation whose state may outgrow memory.
@@ -35,21 +43,61 @@ def for_each_batch(
     return writer.option("checkpointLocation", f"{output}/_progress")
 
 
-def drain(writer: DataStreamWriter) -> StreamingQuery:
-    """Process everything that has arrived so far, then stop."""
-    query = writer.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    return query
-
-
 @contextmanager
-def started(writer: DataStreamWriter) -> Iterator[StreamingQuery]:
+def started(job: DataStreamWriter) -> Iterator[StreamingQuery]:
     """Keep a stream running for the length of a ``with`` block."""
-    query = writer.start()
+    query = job.start()
     try:
         yield query
     finally:
         query.stop()
+
+
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running stream has processed all that arrived before this call."""
+    # The first wait may be ended by a poll of the source that was already under way.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
+def follow(job: DataStreamWriter) -> Counter[str]:
+    """Run a stream until it ends, and log what it counted in each micro-batch.
+
+    Returns the totals of ``input_rows`` and of the counts that the job observes.
+    """
+    totals, reported, ended = Counter(), -1, False
+    with started(job) as query:
+        while not ended:
+            ended = query.awaitTermination(REPORT_SECONDS)
+            for batch in query.recentProgress:
+                if batch.batchId > reported and batch.numInputRows:
+                    counts = {"input_rows": batch.numInputRows}
+                    for observed in batch.observedMetrics.values():
+                        counts |= observed.asDict()
+                    log.info("Micro-batch %d: %s", batch.batchId, counts)
+                    totals.update(counts)
+                    reported = batch.batchId
+    return totals
+
+
+def drain(job: DataStreamWriter) -> Counter[str]:
+    """Like ``follow``, but stop after all that has arrived so far."""
+    return follow(job.trigger(availableNow=True))
+
+
+def play_back(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    job_for: Callable[[DataFrame], DataStreamWriter],
+    loads: int = 2,
+) -> Counter[str]:
+    """Stream an archived table in order of arrival, stopping the job after each load."""
+    totals = Counter()
+    with staging_scope():
+        feed = Feed(spark, TABLES[table])
+        job = job_for(feed.stream)
+        for load in archived_loads(spark, data_dir, table, loads):
+            feed.deliver(load)
+            totals.update(drain(job))
+    return totals

@@ -9,7 +9,8 @@ from cairnwatch.models.store import load_models
 from cairnwatch.models.training import freshly_trained
 from cairnwatch.plans.messages import decode_readings
 from cairnwatch.plans.scoring import hut_directory, risk_records, score_by_rule
-from cairnwatch.sources.replay import arrivals, stream_table
+from cairnwatch.schemas import MESSAGE
+from cairnwatch.sources.replay import Feed, archived_loads, stream_table
 from cairnwatch.sources.risk_stores import ParquetStore, RiskStore
 from cairnwatch.sources.tables import ARCHIVE_CLOCK, read_table
 from cairnwatch.sources.workspace import run_folder, stage
@@ -28,7 +29,8 @@ def score_messages(
     """Append a risk record to ``store`` for each reading in the stream and hut of its name.
 
     The catalog and the saved models are read once, now. Without ``model_dir`` the risk rule
-    scores. Malformed and nameless messages are dropped; late and repeated ones are scored.
+    scores. Malformed and nameless messages are counted and dropped; late and repeated ones are
+    scored.
     """
     scorer = load_models(huts.sparkSession, model_dir).score if model_dir else score_by_rule
     directory = stage(hut_directory(huts))
@@ -48,10 +50,15 @@ def risk_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk store of a rule-scored stream that was stopped halfway and then resumed."""
-    run = run_folder(spark, "scoring")
-    store = ParquetStore(f"{run}/records")
-    archive, huts = read_table(spark, data_dir, "messages"), read_table(spark, data_dir, "huts")
-    for messages in arrivals(archive, "broker_time", f"{run}/inbox"):
-        drain(score_messages(messages, huts, store, f"{run}/progress", clock=ARCHIVE_CLOCK))
+    """The risk store of a rule-scored stream that is stopped halfway and resumed.
+
+    It is then started once more without new input, which must add nothing.
+    """
+    run, huts = run_folder(spark, "scoring"), read_table(spark, data_dir, "huts")
+    feed, store = Feed(spark, MESSAGE), ParquetStore(f"{run}/records")
+    job = score_messages(feed.stream, huts, store, f"{run}/progress", clock=ARCHIVE_CLOCK)
+    for load in archived_loads(spark, data_dir, "messages", loads=2):
+        feed.deliver(load)
+        drain(job)
+    drain(job)
     return store.read(spark).drop("event_time", "climate_cluster")

@@ -2,21 +2,20 @@
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from cairnwatch.functions.times import record_time
 from cairnwatch.operators.decoding import with_decoded
 from cairnwatch.schemas import TEXT, record
 from cairnwatch.sources.brokers import CATALOG_TOPIC, WEATHER_TOPIC, Broker, FolderBroker
 from cairnwatch.sources.lines import CATALOG_FILE, WEATHER_FILE
-from cairnwatch.sources.replay import arrivals
-from cairnwatch.sources.tables import read_table
 from cairnwatch.sources.workspace import run_folder
-from cairnwatch.streaming.runner import drain
+from cairnwatch.streaming.runner import play_back
 
 log = logging.getLogger(__name__)
 
@@ -34,8 +33,6 @@ ROUTES = {
 }
 MAX_LINE_BYTES = 32_768
 
-_METRICS = "shipping"
-
 
 def route_lines(
     lines: DataFrame,
@@ -52,7 +49,7 @@ def route_lines(
     routed = lines.where(F.col("file_name").isin(*routes) & F.col("line").isNotNull())
     if max_line_bytes is not None:
         over_long = F.octet_length("line") > max_line_bytes
-        routed = routed.observe(_METRICS, F.count_if(over_long).alias("over_long"))
+        routed = routed.observe("shipping", F.count_if(over_long).alias("over_long"))
         routed = routed.where(~over_long)
     route = route_of[F.col("file_name")]
     return with_decoded(routed, "fields", F.col("line"), record(ingestion_time=TEXT)).select(
@@ -76,19 +73,13 @@ def ship_lines(
     return broker.producer(messages).option("checkpointLocation", progress)
 
 
-def skipped_lines(query: StreamingQuery) -> int:
-    """How many over-long lines the query's recent micro-batches skipped."""
-    metrics = (progress.observedMetrics.get(_METRICS) for progress in query.recentProgress)
-    return sum(batch["over_long"] for batch in metrics if batch)
-
-
 def line_shipping_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the topics hold after the archived lines were shipped, with a stop on the way."""
     run = run_folder(spark, "shipping")
     broker = FolderBroker(f"{run}/topics")
-    for lines in arrivals(read_table(spark, data_dir, "tailed_lines"), "read_at", f"{run}/inbox"):
-        query = drain(ship_lines(lines, broker, f"{run}/progress"))
-        log.info("Skipped %d over-long lines", skipped_lines(query))
+    job_for = partial(ship_lines, broker=broker, progress=f"{run}/progress")
+    counts = play_back(spark, data_dir, "tailed_lines", job_for)
+    log.info("Skipped %d over-long lines of %d", counts["over_long"], counts["input_rows"])
     return broker.read(spark, CATALOG_TOPIC, WEATHER_TOPIC).select(
         F.col("message_id").alias("line_id"),
         "tag",

@@ -1,6 +1,7 @@
 """Counts over tumbling, sliding and session windows that late readings keep correcting."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +16,10 @@ from cairnwatch.plans.hut_history import CONTINUITY_LIMIT
 from cairnwatch.plans.readings import named_huts, timed_readings
 from cairnwatch.schemas import DOUBLE, INSTANT, INT, LONG, TEXT, record
 from cairnwatch.sources.merge_table import MergeTable
-from cairnwatch.sources.replay import arrivals, stream_table
+from cairnwatch.sources.replay import stream_table
 from cairnwatch.sources.tables import read_table
 from cairnwatch.sources.workspace import run_folder, stage
-from cairnwatch.streaming.runner import drain, for_each_batch, remembered
+from cairnwatch.streaming.runner import drain, for_each_batch, play_back, remembered
 
 LATE_AFTER = timedelta(hours=2)
 
@@ -139,10 +140,10 @@ def track_sessions(events: DataFrame, output: str) -> DataStreamWriter:
 
 def stream_region_hourly_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly counts after the archive was streamed in, with a stop on the way."""
-    run, archive = run_folder(spark, "hourly-risk"), read_table(spark, data_dir, "weather_events")
-    for events in arrivals(archive, "received_at", f"{run}/inbox"):
-        drain(count_hourly_risk(events, read_table(spark, data_dir, "huts"), f"{run}/table"))
-    return hourly_risk_table(spark, f"{run}/table").read()
+    huts, output = read_table(spark, data_dir, "huts"), run_folder(spark, "hourly-risk")
+    job_for = partial(count_hourly_risk, huts=huts, output=output)
+    play_back(spark, data_dir, "weather_events", job_for)
+    return hourly_risk_table(spark, output).read()
 
 
 def stream_sliding_storm_watch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ def test_a_class_without_rows_is_rated_too(spark):
         confusion_matrix(predicted),
         [(0, 0, 0, 0, 0, None, 0.0), (1, 3, 1, 1, 1, 1 / 3, 1.0), (2, 1, 0, 0, 1, 1.0, 0.5)],
     )
+    assert_rows(confusion_matrix(predicted.limit(0)), [(n, 0, 0, 0, 0, None, None) for n in range(3)])
 
 
 def test_the_common_classes_are_recalled_on_held_out_rows(spark, rough_dir):

@@ -64,10 +64,14 @@ def test_held_out_rows_do_not_influence_the_scaling(spark, trained):
         assert np.allclose(scaler.std.toArray(), np.std(seen, axis=0, ddof=1), rtol=1e-9)
 
 
-def test_scoring_needs_both_models(spark, model_dir, tmp_path):
-    save_models(spark, str(tmp_path), {RISK: load_models(spark, model_dir).risk}, report={})
-    with pytest.raises(FileNotFoundError, match="no climate model"):
+def test_scoring_needs_at_least_the_risk_model(spark, trained, tmp_path):
+    samples, folder, _ = trained
+    with pytest.raises(FileNotFoundError, match="no risk model"):
         load_models(spark, str(tmp_path))
+    save_models(spark, str(tmp_path), {RISK: load_models(spark, folder).risk}, report={})
+    scored = load_models(spark, str(tmp_path)).score(features.split_samples(samples))
+    verdicts = scored.select("weather_risk_index", "climate_cluster").distinct()
+    assert_rows(verdicts, [(0, None), (1, None), (2, None)])
 
 
 def test_saved_models_mostly_follow_the_rule_on_real_readings(spark, model_dir, rough_dir, tmp_path):

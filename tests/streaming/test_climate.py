@@ -14,15 +14,15 @@ from tests.streaming.crashes import lose_last_commit
 def test_older_readings_weigh_less(spark, event_inbox, model_dir, output):
     model = load_models(spark, model_dir).climate
 
-    def catch_up():
+    def restart():
         drain(adapt_clusters(event_inbox.stream, model, output, half_life=timedelta(hours=1)))
 
     event_inbox.deliver([event(number, temperature=-10.0) for number in range(8)])
-    catch_up()
+    restart()
     lose_last_commit(f"{output}/_progress")
-    catch_up()
+    restart()
     event_inbox.deliver([event(8 + number, 120, temperature=20.0) for number in range(4)])
-    catch_up()
+    restart()
 
     history = cluster_history(spark, output).read().toArrow().to_pandas()
     history["warmth"] = history.weight * history.temperature

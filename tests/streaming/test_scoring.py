@@ -14,9 +14,9 @@ from cairnwatch.sources.risk_stores import ParquetStore
 from cairnwatch.sources.tables import ARCHIVE_CLOCK, read_table
 from cairnwatch.streaming.end_to_end import relay
 from cairnwatch.streaming.model_swap import score_with_newest, versioned_records
-from cairnwatch.streaming.runner import drain, started
+from cairnwatch.streaming.runner import catch_up, drain, started
 from cairnwatch.streaming.scoring import score_messages
-from cairnwatch.streaming.shipping import Route, ship_lines, skipped_lines
+from cairnwatch.streaming.shipping import Route, ship_lines
 from tests.builders import START, hut, huts, message, minute
 from tests.comparison import assert_rows, rows_of
 from tests.streaming.crashes import lose_last_commit
@@ -30,7 +30,7 @@ def test_shipping_resumes_without_losing_or_repeating_a_line(spark, line_inbox,
     stamped, longest = '{"ingestion_time": "2024-02-29T07:00:00Z"}', "è" * 16_384
 
     line_inbox.deliver([(1, "a.json", START, stamped), (2, "a.json", START, longest + "!")])
-    assert skipped_lines(drain(ship_lines(line_inbox.stream, broker, progress, routes))) == 1
+    assert drain(ship_lines(line_inbox.stream, broker, progress, routes))["over_long"] == 1
     lose_last_commit(progress)
     line_inbox.deliver([(3, "b.json", START, longest), (4, "A.json", START, ""), (5, "a.json")])
     for _ in range(2):
@@ -47,15 +47,15 @@ def test_shipping_resumes_without_losing_or_repeating_a_line(spark, line_inbox,
 def test_each_record_is_stored_once_across_crashes(spark, message_inbox, tmp_path):
     store, progress = ParquetStore(f"{tmp_path}/records"), f"{tmp_path}/progress"
 
-    def catch_up():
-        drain(score_messages(message_inbox.stream, huts(spark, [hut(7)]), store, progress))
+    def restart():
+        return drain(score_messages(message_inbox.stream, huts(spark, [hut(7)]), store, progress))
 
     message_inbox.deliver([message(1, READING), message(2, None), message(3, {})])
-    catch_up()
+    assert restart() == {"input_rows": 3, "malformed": 1, "nameless": 1}
     lose_last_commit(progress)
     message_inbox.deliver([message(4, READING), message(5, {"station_name": "Ignota"})])
     for _ in range(3):
-        catch_up()
+        restart()
     assert_rows(store.read(spark).select("message_id", "hut_id"), [(1, 7), (4, 7), (5, None)])
     assert "@timestamp" in spark.read.parquet(store.path).columns
 
@@ -83,8 +83,7 @@ def test_a_running_stream_takes_up_new_versions(spark, message_inbox, model_dir,
 
         def score(message_id):
             message_inbox.deliver([message(message_id, READING)])
-            while not versioned_records(spark, output).read().count() == message_id:
-                query.processAllAvailable()
+            catch_up(query)
 
         score(1)
         publish_catalog(huts(spark, [hut(8)]), catalog)
@@ -105,6 +104,6 @@ def test_the_relay_carries_lines_to_the_store(spark, line_inbox, tmp_path):
     catalog = huts(spark, [hut(7)])
     with relay(line_inbox.stream, catalog, broker, store, f"{tmp_path}/progress") as queries:
         for query in queries:
-            query.processAllAvailable()
+            catch_up(query)
     assert not spark.streams.active
     assert_rows(store.read(spark).select("message_id", "hut_id", "temperature"), [(1, 7, 12.0)])

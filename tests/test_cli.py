@@ -8,9 +8,14 @@ import pytest
 from cairnwatch import cli
 from cairnwatch.plans.catalog_sql import HUT_CATALOG_FROM_EXTRACT, HUTS_PER_REGION
 from cairnwatch.plans.collection_sql import WEATHER_REQUEST_PLAN
+from cairnwatch.plans.risk_ledger import risk_ledger
+from cairnwatch.plans.risk_ledger_sql import RISK_RECORD_UPSERT
+from cairnwatch.sources.replay import archived_loads
 from cairnwatch.sources.risk_stores import ParquetStore
 from cairnwatch.sources.versions import current_snapshot
 from cairnwatch.streaming.end_to_end_sql import RESPONSES_TO_ADVICE
+from cairnwatch.streaming.live_tables import status_table
+from cairnwatch.streaming.live_tables_sql import STREAM_HUT_STATUS
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 
 CLOCK = "--clock 2024-06-20T12:00:00Z"
@@ -69,6 +74,17 @@ def test_a_replay_scores_like_the_backfill(spark, run, tmp_path, capsys):
     assert_rows(ParquetStore(f"{tmp_path}/risk").read(spark).drop("event_time"), rows_of(history))
 
 
+def test_tables_follow_a_growing_archive(spark, run, tiny_dir, tmp_path):
+    for load in archived_loads(spark, tiny_dir, "weather_events", loads=2):
+        load.write.mode("append").parquet(f"{tmp_path}/archive")
+        run("track --table hut-status --events {out}/archive --output {out}/status --once")
+        run(f"upsert --events {{out}}/archive {CATALOG} --output {{out}}/ledger")
+    statuses = status_table(spark, f"{tmp_path}/status").read()
+    assert_matches_sql(statuses, STREAM_HUT_STATUS, tiny_dir)
+    ledger = risk_ledger(spark, f"{tmp_path}/ledger").read()
+    assert_matches_sql(ledger.drop("received_at"), RISK_RECORD_UPSERT, tiny_dir)
+
+
 def test_a_query_can_be_published(spark, run, tiny_dir, tmp_path):
     run("query --name huts_per_region --data {data} --output {out}")
     assert_matches_sql(current_snapshot(spark, str(tmp_path)).read(), HUTS_PER_REGION, tiny_dir)
