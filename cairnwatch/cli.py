@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import cairnwatch
 from cairnwatch import commands
@@ -27,10 +27,18 @@ COMMANDS = (
     commands.backfill,
     commands.upsert,
     commands.track,
+    commands.deduplicate,
+    commands.watch_storms,
     commands.replay,
     commands.query,
 )
 
+
+def hours(text: str) -> timedelta:
+    """A span given as a number of hours."""
+    return timedelta(hours=float(text))
+
+
 OPTIONS = {
     "map_responses": {"help": "the map service's stored answers"},
     "extract": {"help": "a table of map nodes"},
@@ -51,6 +59,7 @@ OPTIONS = {
     "models": {"help": "the folder of saved models; where optional, the risk rule stands in"},
     "clock": {"help": "an ISO 8601 time to use as now", "type": datetime.fromisoformat},
     "test_from": {"help": "hold out readings from this time on", "type": datetime.fromisoformat},
+    "horizon": {"help": "hours to wait for late readings; by default for ever", "type": hours},
     "table": {"help": "the live table to keep", "choices": commands.LIVE_TABLES},
     "season_from_clock": {"help": "use today's sunset, not the reading's", "action": "store_true"},
     "once": {"help": "catch up with what has arrived, then stop", "action": "store_true"},

@@ -5,7 +5,7 @@ A command's parameters are its command-line options, and its docstring is its he
 
 import json
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -37,8 +37,6 @@ SYNTHETIC_SAMPLES = 7000
 
 LIVE_TABLES = {
     "hut-status": live_tables.track_hut_status,
-    "distinct-readings": deduplication.deduplicate_events,
-    "storm-windows": windows.watch_storms,
     "reporting-sessions": windows.track_sessions,
     "alerts": escalations.raise_alerts,
 }
@@ -221,8 +219,29 @@ def upsert(spark: SparkSession, events: str, catalog: str, output: str) -> None:
 
 def track(spark: SparkSession, table: str, events: str, output: str, once: bool = False) -> None:
     """Keep a live table up to date as files are added to the event archive."""
-    stream = paced_reader(spark).schema(schemas.ARCHIVED_EVENT).parquet(events)
-    _run(LIVE_TABLES[table](stream, output), once)
+    _run(LIVE_TABLES[table](_event_stream(spark, events), output), once)
+
+
+def deduplicate(
+    spark: SparkSession,
+    events: str,
+    output: str,
+    horizon: timedelta | None = None,
+    once: bool = False,
+) -> None:
+    """Keep each reading once as files are added to the event archive."""
+    _run(deduplication.deduplicate_events(_event_stream(spark, events), output, horizon), once)
+
+
+def watch_storms(
+    spark: SparkSession,
+    events: str,
+    output: str,
+    horizon: timedelta | None = None,
+    once: bool = False,
+) -> None:
+    """Keep each hut's dangerous three-hour windows as files are added to the event archive."""
+    _run(windows.watch_storms(_event_stream(spark, events), output, horizon), once)
 
 
 def replay(spark: SparkSession, events: str, broker: str) -> None:
@@ -257,6 +276,10 @@ def _collection_inputs(
     )
 
 
+def _event_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return paced_reader(spark).schema(schemas.ARCHIVED_EVENT).parquet(folder)
+
+
 def _lines(spark: SparkSession, weather: str, catalog: str | None) -> DataFrame:
     lines = tail_lines(spark, weather, WEATHER_FILE)
     return lines.union(tail_lines(spark, catalog, CATALOG_FILE)) if catalog else lines

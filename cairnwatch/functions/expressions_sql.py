@@ -51,7 +51,8 @@ def distance_km(one: str, other: str) -> str:
 
 def json_object(text: str) -> str:
     """The text as JSON if it is one valid object, else null."""
-    return f"CASE WHEN json_type(try_cast({text} AS JSON)) = 'OBJECT' THEN try_cast({text} AS JSON) END"
+    document = f"try_cast({text} AS JSON)"
+    return f"CASE WHEN json_type({document}) = 'OBJECT' THEN {document} END"
 
 
 def json_text(document: str, path: str) -> str:

@@ -16,7 +16,7 @@ def with_distances(rows: DataFrame, centres: Centres) -> DataFrame:
 
 
 def with_nearest_centre(rows: DataFrame, centres: Centres) -> DataFrame:
-    """Add the first nearest centre as ``cluster_id``, and the squared distance to it as ``cost``."""
+    """Add the first nearest centre as ``cluster_id``, and its squared distance as ``cost``."""
     measured = with_distances(rows, centres).withColumn("cost", F.array_min("distances"))
     nearest = F.array_position("distances", F.col("cost")) - 1
     return measured.withColumn("cluster_id", nearest.cast("int")).drop("distances")
@@ -29,6 +29,8 @@ def mean_features(dimensions: int) -> Column:
 
 def _distances_sql(count: int, dimensions: int) -> str:
     # Spelled out term by term, because functions over arrays are left out of code generation.
-    gaps = [[f"(features[{i}] - _centres[{c}][{i}])" for i in range(dimensions)] for c in range(count)]
-    sums = (" + ".join(f"{gap} * {gap}" for gap in to_centre) for to_centre in gaps)
-    return f"array({', '.join(sums)})"
+    def to_centre(number: int) -> str:
+        gaps = (f"(features[{axis}] - _centres[{number}][{axis}])" for axis in range(dimensions))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    return f"array({', '.join(map(to_centre, range(count)))})"

@@ -34,7 +34,8 @@ WITH ranges(axis, feature, low, high) AS (
     SELECT true, unnest(range(6)), unnest({FEATURE_LIST})
     FROM (SELECT *, hour(event_time) AS "hour" FROM {NAMED_READINGS})
 ), binned AS (
-    SELECT is_live, feature, greatest(-1, least(10, floor(10 * (value - low) / (high - low)))) AS bin
+    SELECT is_live, feature,
+        greatest(-1, least(10, floor(10 * (value - low) / (high - low)))) AS bin
     FROM cells JOIN ranges USING (axis)
     WHERE NOT isnan(value)
 ), counts AS (

@@ -36,10 +36,12 @@ def with_decoded_list(rows: DataFrame, name: str, text: Column, schema: StructTy
     source = F.col("_text")
     bracketed = source.startswith("[") & source.endswith("]")
     inside = F.when(bracketed, F.substring(source, 2, F.length(source) - 2))
-    texts = F.when(json_text.opens_object(source), F.array(source)).otherwise(json_text.items(source))
+    lone = json_text.opens_object(source)
+    texts = F.when(lone, F.array(source)).otherwise(json_text.items(source))
+    one_by_one = F.transform(texts, lambda entry: json_text.decode(entry, schema))
     entries = F.coalesce(
         F.transform("_objects", lambda entry: entry.dropFields("_marker")),
-        F.transform(F.when(json_text.is_json(source), texts), lambda t: json_text.decode(t, schema)),
+        F.when(json_text.is_json(source), one_by_one),
     )
     trimmed = rows.withColumn("_text", F.btrim(text, F.lit(json_text.WHITE_SPACE)))
     parsed = _with_flawless_objects(trimmed, inside, schema)
@@ -50,7 +52,8 @@ def _with_flawless_objects(rows: DataFrame, objects: Column, schema: StructType)
     """Add ``_objects``, the comma-separated ``objects`` decoded; null if anything is amiss."""
     marker, items = F.col("_marker"), F.col("_frame.items")
     bound = F.concat(F.lit('{"_marker":'), marker.cast("string"), F.lit("}"))
-    framed = F.concat(F.lit('{"items":['), bound, F.lit(","), objects, F.lit(","), bound, F.lit("]}"))
+    listed = F.concat(bound, F.lit(","), objects, F.lit(","), bound)
+    framed = F.concat(F.lit('{"items":['), listed, F.lit("]}"))
     item = StructType([*schema, *record(_marker=LONG)])
     frame = record(items=ArrayType(item)).add(json_text.COMPLAINT, TEXT)
     first, last = (F.try_element_at(items, F.lit(end))["_marker"] for end in (1, -1))

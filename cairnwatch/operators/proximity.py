@@ -36,7 +36,8 @@ def proximity_groups(points: DataFrame, link_km: float) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("group_id").alias("group_id"), F.sum("group_size").alias("group_size")
     )
-    labelled = lookup_join(placed.select("id", "cell"), members.select("cell", "component"), ["cell"])
+    labels = members.select("cell", "component")
+    labelled = lookup_join(placed.select("id", "cell"), labels, ["cell"])
     grouped = lookup_join(labelled, groups, ["component"])
     return points.join(grouped, "id", "left").select(
         "id",
@@ -50,8 +51,11 @@ def _cell_links(placed: DataFrame, cells: DataFrame, link_km: float) -> DataFram
     # A cell is listed in every coarse block from which it might be reached.
     block_km = 8 * link_km
     corners = cells.withColumns({axis: F.col(f"{axis}_low") for axis in grid.AXES})
-    listed = grid.with_cells_in_reach(corners, "block", block_km, 2 * link_km)
-    listed = listed.drop(*grid.AXES, "group_id", "group_size").withColumnRenamed("cell", "neighbour")
+    listed = (
+        grid.with_cells_in_reach(corners, "block", block_km, 2 * link_km)
+        .drop(*grid.AXES, "group_id", "group_size")
+        .withColumnRenamed("cell", "neighbour")
+    )
 
     origins = (
         lookup_join(placed.withColumn("block", grid.cell_of(block_km)), listed, ["block"])

@@ -43,7 +43,8 @@ def is_undersplit(scan: DataFrame) -> bool:
 
 def deal_out(rows: DataFrame, by: str | None = None) -> DataFrame:
     """Give every core a share of the rows, ``by`` a column of many values; by default the first."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, by or rows.columns[0])
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, by or rows.columns[0])
 
 
 def spread(scan: DataFrame, by: str | None = None) -> DataFrame:

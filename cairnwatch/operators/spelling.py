@@ -34,8 +34,8 @@ def similar_words(
     candidates = []
     while True:
         words, queries = _word_blocks(words, max_edits), _query_blocks(queries, max_edits)
-        divisible = F.min(F.length("_rest")) > max_edits
-        blocks = words.groupBy("_block").agg(((F.count("*") > block_capacity) & divisible).alias("big"))
+        big = (F.count("*") > block_capacity) & (F.min(F.length("_rest")) > max_edits)
+        blocks = words.groupBy("_block").agg(big.alias("big"))
         crowded = stage(blocks.where("big").select("_block"))
         if crowded.isEmpty():
             candidates.append(queries.join(words, "_block").select(columns))
@@ -50,7 +50,7 @@ def similar_words(
 
 
 def _dealt_out(queries: DataFrame) -> DataFrame:
-    """Each query is compared with many words, so even a small file of them is work for all cores."""
+    """Each query meets many words, so even a small file of them is work for all cores."""
     return spread(stage(queries), by="query")
 
 

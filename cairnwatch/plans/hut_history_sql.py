@@ -77,7 +77,8 @@ WITH good AS (
     HAVING max(risk_class) = 0 AND min({DAYLIGHT_REMAINING}) > 2
 ), runs AS (
     SELECT *,
-        clock_hour - row_number() OVER (PARTITION BY name_key, event_date ORDER BY clock_hour) AS run
+        clock_hour - row_number() OVER (PARTITION BY name_key, event_date ORDER BY clock_hour)
+            AS run
     FROM good
 )
 SELECT name_key, event_date, min(clock_hour) AS start_hour, max(clock_hour) AS end_hour,

@@ -35,8 +35,8 @@ def risk_ledger(spark: SparkSession, output: str) -> MergeTable:
 
 def upsert_risk_records(events: DataFrame, huts: DataFrame, output: str) -> None:
     """Merge a load of events into the ledger. Loads may come in any order, and more than once."""
-    readings = timed_readings(events).select("name_key", "event_time", "risk_class", *DELIVERY_ORDER)
-    records = match_huts(readings, hut_directory(huts))
+    needed = ("name_key", "event_time", "risk_class", *DELIVERY_ORDER)
+    records = match_huts(timed_readings(events).select(*needed), hut_directory(huts))
     ledger = risk_ledger(events.sparkSession, output)
     ledger.merge(records.withColumnRenamed("risk_class", "weather_risk_index"))
 

@@ -23,7 +23,8 @@ HAVING count(*) > 0
 
 MOST_DANGEROUS_HUTS = f"""
 SELECT region,
-    (row_number() OVER (PARTITION BY region ORDER BY danger_hours DESC, hut_id))::INT AS danger_rank,
+    (row_number() OVER (PARTITION BY region ORDER BY danger_hours DESC, hut_id))::INT
+        AS danger_rank,
     hut_id, name, danger_hours, observed_hours
 FROM (
     SELECT coalesce(hut.region, 'Unknown') AS region, hut_id, name,

@@ -11,7 +11,7 @@ from cairnwatch.functions.expressions_sql import (
     rounded,
 )
 
-_WIND_CHILL = """13.12e0 + 0.6215e0 * temperature - 11.37e0 * wind + 0.3965e0 * temperature * wind"""
+_WIND_CHILL = "13.12e0 + 0.6215e0 * temperature - 11.37e0 * wind + 0.3965e0 * temperature * wind"
 
 RECORD_FIELDS = f"""hut_name, temperature, humidity, wind_speed, wind_chill, region,
     ice_probability, hypothermia_risk, daylight_remaining, daylight_status, weather_risk_index,

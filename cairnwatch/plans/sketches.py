@@ -1,6 +1,6 @@
 """Estimates from small summaries that can be merged, where exact answers need a full shuffle."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairnwatch.functions.measures import observed
@@ -49,20 +49,19 @@ def reporting_huts(sketches: DataFrame) -> DataFrame:
 
 def weather_quantiles(readings: DataFrame) -> DataFrame:
     """Typical and extreme observed values per region, month and measure."""
-    summaries = [
-        F.struct(
-            F.count(observed(name)).alias("value_count"),
-            F.percentile_approx(observed(name), [*QUANTILES.values()], QUANTILE_ACCURACY).alias("at"),
-        ).alias(name)
-        for name in QUANTILE_MEASURES
-    ]
+
+    def summary(name: str) -> Column:
+        values = F.percentile_approx(observed(name), [*QUANTILES.values()], QUANTILE_ACCURACY)
+        count = F.count(observed(name))
+        return F.struct(count.alias("value_count"), values.alias("at")).alias(name)
+
     quantiles = [F.col("summary.at")[place].alias(name) for place, name in enumerate(QUANTILES)]
     return (
         readings.groupBy(
             region_or_unknown("region").alias("region"),
             month_text(utc_date("event_time")).alias("month"),
         )
-        .agg(*summaries)
+        .agg(*map(summary, QUANTILE_MEASURES))
         .unpivot(["region", "month"], QUANTILE_MEASURES, "measure", "summary")
         .select("region", "month", "measure", "summary.value_count", *quantiles)
         .where(F.col("value_count") > 0)

@@ -11,7 +11,11 @@ from cairnwatch.sources.versions import VersionedFolder
 
 Combine = Callable[[DataFrame], DataFrame]
 
+# A data folder's ``name``, how many ``loads`` it holds, and its ``bytes``.
+Folder = dict[str, Any]
+
 FOLDERS_PER_REWRITE = 4
+MAX_REWRITE_BYTES = 32 * 2**30
 
 
 class MergeTable:
@@ -21,9 +25,9 @@ class MergeTable:
     how they were split into loads. Without it rows are only appended.
 
     A load is written to a folder of its own, so its cost does not depend on the table's size, and
-    reading combines the folders. Whenever four folders cover equally many loads they are rewritten
-    as one, which keeps their number logarithmic. Rewritten rows are ordered by ``cluster_by``, so
-    that a filter on that column skips most files.
+    reading combines the folders. Whenever four small folders cover equally many loads they are
+    rewritten as one, which keeps their number low. Rewritten rows are ordered by ``cluster_by``,
+    so that a filter on that column skips most files.
     """
 
     def __init__(
@@ -62,20 +66,16 @@ class MergeTable:
             # A stateful stream only saves its state if the micro-batch is computed.
             rows.write.format("noop").mode("append").save()
             return
-        kept, absorbed, loads = version.content.get("folders", []), [], 1
-        peers = FOLDERS_PER_REWRITE - 1
-        while [folder["loads"] for folder in kept[-peers:]] == [loads] * peers:
-            kept, absorbed = kept[:-peers], kept[-peers:] + absorbed
-            loads *= FOLDERS_PER_REWRITE
-
+        kept, absorbed = _due_for_rewrite(version.content.get("folders", []))
         rows = self._conformed(rows)
         if absorbed:
             rows = self._clustered(self._combined(rows.unionByName(self._scan(absorbed))))
         name = unique_name("rows")
         rows.write.parquet(self._output.path(name))
+        loads = 1 + sum(folder["loads"] for folder in absorbed)
         content = {
             "load_id": last_id if load_id is None else load_id,
-            "folders": [*kept, {"name": name, "loads": loads}],
+            "folders": [*kept, {"name": name, "loads": loads, "bytes": self._output.size(name)}],
         }
         self._output.commit(version, content)
 
@@ -91,6 +91,17 @@ class MergeTable:
     def _combined(self, rows: DataFrame) -> DataFrame:
         return self._combine(rows).select(self._schema.names) if self._combine else rows
 
-    def _scan(self, folders: list[dict[str, Any]]) -> DataFrame:
+    def _scan(self, folders: list[Folder]) -> DataFrame:
         paths = [self._output.path(folder["name"]) for folder in folders]
         return self._spark.read.schema(self._schema).parquet(*paths)
+
+
+def _due_for_rewrite(folders: list[Folder]) -> tuple[list[Folder], list[Folder]]:
+    """The folders that stay, and the newest ones that are rewritten together with the next load."""
+    kept, absorbed, loads, peers = folders, [], 1, FOLDERS_PER_REWRITE - 1
+    while [folder["loads"] for folder in kept[-peers:]] == [loads] * peers:
+        wider = kept[-peers:] + absorbed
+        if sum(folder["bytes"] for folder in wider) > MAX_REWRITE_BYTES:
+            break
+        kept, absorbed, loads = kept[:-peers], wider, loads * FOLDERS_PER_REWRITE
+    return kept, absorbed

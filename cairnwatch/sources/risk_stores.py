@@ -2,16 +2,21 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import DateType, StructType
 
+from cairnwatch.functions.times import utc_date
 from cairnwatch.schemas import STORED_RISK_RECORD
 
 RISK_INDEX = "huts_weather_risk"
 
+_DAY = "processed_date"
+
 
 class RiskStore(Protocol):
     """A destination for a stream of risk records."""
@@ -22,17 +27,25 @@ class RiskStore(Protocol):
 
 @dataclass(frozen=True)
 class ParquetStore:
-    """A Parquet folder. Each record is stored exactly once, across restarts too."""
+    """Parquet files in which each record is stored exactly once, across restarts too.
+
+    There is a folder per day of processing. Unlike the day of the reading, that gives each task of
+    a micro-batch one file to write, however late its readings are.
+    """
 
     path: str
 
     def appender(self, records: DataFrame) -> DataStreamWriter:
-        return _documents(records).writeStream.format("parquet").option("path", self.path)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The committed records. Those scored by rule have a null ``climate_cluster``."""
-        stored = spark.read.schema(STORED_RISK_RECORD).parquet(self.path)
-        return stored.withColumnRenamed("@timestamp", "processed_at")
+        writer = _documents(records.withColumn(_DAY, utc_date("processed_at"))).writeStream
+        return writer.format("parquet").partitionBy(_DAY).option("path", self.path)
+
+    def read(self, spark: SparkSession, since: date | None = None) -> DataFrame:
+        """The committed records: all, or those processed ``since`` a day."""
+        schema = StructType([*STORED_RISK_RECORD]).add(_DAY, DateType())
+        stored = spark.read.schema(schema).parquet(self.path)
+        if since is not None:
+            stored = stored.where(stored[_DAY] >= since)
+        return stored.drop(_DAY).withColumnRenamed("@timestamp", "processed_at")
 
 
 @dataclass(frozen=True)

@@ -22,6 +22,10 @@ class Storage:
         """Whether the name, or by default the root itself, exists."""
         return self._files.exists(self._locate(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or folder."""
+        return self._files.getContentSummary(self._locate(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The whole content of a small UTF-8 file."""
         stream = self._files.open(self._locate(name))

@@ -33,6 +33,6 @@ def read_input(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def replace_partitions(rows: DataFrame, column: str) -> DataFrameWriter:
-    """A writer with one folder per value of ``column``, which leaves other values' folders alone."""
+    """A writer with one folder per value of ``column``. Folders of other values stay."""
     writer = rows.write.partitionBy(column).mode("overwrite")
     return writer.option("partitionOverwriteMode", "dynamic")

@@ -37,6 +37,10 @@ class VersionedFolder:
         """The full path of a data folder."""
         return self._storage.path(name)
 
+    def size(self, name: str) -> int:
+        """The bytes in a data folder."""
+        return self._storage.size(name)
+
     def current(self) -> Version:
         """The newest commit."""
         # Numbers have no gaps, so probing finds the last one without listing a long history.

@@ -78,8 +78,8 @@ def adapt_clusters(
         newest = batch.agg(F.max("at")).first()[0]
         if newest is None:
             return
-        saved = history.read().orderBy(F.desc("batch_id"), "cluster_id")
-        saved = saved.select("centre", "weight", F.unix_micros("as_of").alias("at")).take(len(start))
+        updates = history.read().withColumn("at", F.unix_micros("as_of")).drop("as_of")
+        saved = updates.orderBy(F.desc("batch_id"), "cluster_id").take(len(start))
         now = max([newest, *(row.at for row in saved)])
         faded = [
             Cluster(row.centre, row.weight * 0.5 ** ((now - row.at) / micros(half_life)))
@@ -135,7 +135,7 @@ def _revive(clusters: list[Cluster]) -> list[Cluster]:
 def stream_climate_cluster_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the trained clusters move as the archive's year is streamed in, in five loads."""
     samples = split_samples(read_table(spark, data_dir, "training_samples"))
-    output = run_folder(spark, "climate")
-    job_for = partial(adapt_clusters, model=fit_climate_model(training_rows(samples)), output=output)
+    model, output = fit_climate_model(training_rows(samples)), run_folder(spark, "climate")
+    job_for = partial(adapt_clusters, model=model, output=output)
     play_back(spark, data_dir, "weather_events", job_for, loads=5)
     return cluster_history(spark, output).read()

@@ -31,14 +31,14 @@ def first_deliveries(events: DataFrame, horizon: timedelta | None = None) -> Dat
     """
     fields = [observed(f.name).alias(f.name) if f.dataType == DOUBLE else f.name for f in READING]
     readings = named_readings(events.select("*", "location.*")).select(
-        *fields, parse_time(F.col("timestamp")).alias("event_time")
+        *fields, parse_time(F.col("timestamp")).alias("event_time"), "received_at"
     )
     # dropDuplicates would send every copy of a reading to one task. An aggregation folds copies
     # before the shuffle, and a reading is new while it has been seen in only one micro-batch.
     sightings = (
         remembered(readings, horizon)
         .withColumn("batch_time", F.current_timestamp())
-        .groupBy(readings.columns)
+        .groupBy(*READING.names, "event_time")
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
     return sightings.where("is_new").select(READING.names)

@@ -28,7 +28,7 @@ def advise_from_responses(
     model_dir: str | None = None,
     clock: datetime | None = None,
 ) -> ParquetStore:
-    """Collect, ship and score stored weather answers. Each stage leaves its result in ``output``."""
+    """Collect, ship and score stored weather answers. Each stage writes to ``output``."""
     spark = responses.sparkSession
     broker, store = FolderBroker(f"{output}/topics"), ParquetStore(f"{output}/records")
 

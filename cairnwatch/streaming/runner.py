@@ -7,8 +7,10 @@ from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cairnwatch.functions.times import micros
 from cairnwatch.schemas import TABLES
 from cairnwatch.session import LARGE_STATE_SETTINGS, set_defaults
 from cairnwatch.sources.replay import Feed, archived_loads
@@ -18,17 +20,23 @@ log = logging.getLogger(__name__)
 
 REPORT_SECONDS = 10
 
+# How far a sender's clock may run ahead without its readings being distrusted.
+CLOCK_TOLERANCE = timedelta(hours=1)
 
-def remembered(stream: DataFrame, horizon: timedelta | None) -> DataFrame:
-    """Prepare a stream with an ``event_time`` for an aggregation whose state may outgrow memory.
 
-    Without a ``horizon`` every row counts, however late it comes. With one, Spark forgets what is
-    that much older than the newest time it has seen, and ignores rows that are.
+def remembered(readings: DataFrame, horizon: timedelta | None) -> DataFrame:
+    """Prepare a stream of timed readings for an aggregation whose state may outgrow memory.
+
+    Without a ``horizon`` every reading counts, however late it comes. With one, Spark forgets old
+    state and may ignore readings that come later than that. Readings dated well after their
+    arrival are then left out too, since one of them would make all others look late.
     """
-    set_defaults(stream.sparkSession, LARGE_STATE_SETTINGS)
+    set_defaults(readings.sparkSession, LARGE_STATE_SETTINGS)
     if horizon is None:
-        return stream
-    return stream.withWatermark("event_time", f"{horizon.total_seconds():f} seconds")
+        return readings
+    ahead = F.unix_micros("event_time") - F.unix_micros("received_at")
+    credible = readings.where(F.zeroifnull(ahead) <= micros(CLOCK_TOLERANCE))
+    return credible.withWatermark("event_time", f"{micros(horizon + CLOCK_TOLERANCE)} microseconds")
 
 
 def for_each_batch(

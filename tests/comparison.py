@@ -25,6 +25,11 @@ def run_sql(sql, data_dir):
         return database.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql, data_dir):
+    """The statement's rows as tuples."""
+    return [tuple(row.values()) for row in run_sql(sql, data_dir).to_pylist()]
+
+
 def assert_matches_sql(result, sql, data_dir):
     """The same columns, types and rows, in any order; floats may differ by rounding error."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)

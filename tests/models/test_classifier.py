@@ -1,7 +1,5 @@
 """Rating, tuning and retraining the classifier, and the next-hour forecast."""
 
-import shutil
-
 import pytest
 
 from cairnwatch.models import classifier, forecast
@@ -9,10 +7,10 @@ from cairnwatch.models.evaluation import confusion_matrix
 from cairnwatch.models.store import load_models, model_report
 from cairnwatch.plans.readings import timed_readings
 from cairnwatch.plans.readings_sql import TIMED_READINGS
-from cairnwatch.sources.tables import read_table
 from tests.builders import NAN, event, events, minute, table
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.models.arithmetic import feature_rows, mean_recall
+from tests.models.outputs import newest_model_dir
 
 
 def test_a_class_without_rows_is_rated_too(spark):
@@ -21,7 +19,8 @@ def test_a_class_without_rows_is_rated_too(spark):
         confusion_matrix(predicted),
         [(0, 0, 0, 0, 0, None, 0.0), (1, 3, 1, 1, 1, 1 / 3, 1.0), (2, 1, 0, 0, 1, 1.0, 0.5)],
     )
-    assert_rows(confusion_matrix(predicted.limit(0)), [(n, 0, 0, 0, 0, None, None) for n in range(3)])
+    unrated = [(label, 0, 0, 0, 0, None, None) for label in range(3)]
+    assert_rows(confusion_matrix(predicted.limit(0)), unrated)
 
 
 def test_the_common_classes_are_recalled_on_held_out_rows(spark, rough_dir):
@@ -39,23 +38,21 @@ def test_the_measures_of_the_rule_drive_the_forest(spark, rough_dir):
     assert max(shares["humidity"], shares["hour"]) < 0.08
 
 
-def test_tuning_saves_the_most_accurate_forest(spark, model_dir, tiny_dir, tmp_path):
-    folder = str(shutil.copytree(model_dir, tmp_path / "models"))
-    trials = classifier.tune_forest(read_table(spark, tiny_dir, "training_samples"), folder)
+def test_tuning_saves_the_most_accurate_forest(spark, tiny_dir):
+    trials = classifier.risk_forest_tuning(spark, tiny_dir)
     best, *others = sorted(trials.collect(), key=lambda t: (-t.cv_accuracy, t.trees, t.depth))
     assert best.is_best
     assert best.test_accuracy >= 0.9
     assert best.training_rows == (~feature_rows(tiny_dir)[0].is_test).sum()
     assert [(other.is_best, other.test_accuracy) for other in others] == [(False, None)] * 3
     assert others[-1].cv_accuracy >= 0.85
-    saved = load_models(spark, folder).risk.stages[-1]
+    saved = load_models(spark, newest_model_dir(spark)).risk.stages[-1]
     assert (saved.getNumTrees, saved.getMaxDepth()) == (best.trees, best.depth)
 
 
-def test_retraining_is_tested_on_later_readings(spark, model_dir, rough_dir, tmp_path):
-    folder = str(shutil.copytree(model_dir, tmp_path / "models"))
-    archive = read_table(spark, rough_dir, "weather_events")
-    result = classifier.retrain_on_archive(archive, folder, classifier.RECENT_WEEKS_START)
+def test_retraining_is_tested_on_later_readings(spark, rough_dir):
+    result = classifier.risk_model_retraining(spark, rough_dir)
+    folder = newest_model_dir(spark)
     later = f"""
     SELECT event_id, risk_class AS label FROM {TIMED_READINGS} WHERE event_time >= '2024-06-01'"""
     assert_matches_sql(result.drop("prediction"), later, rough_dir)
@@ -65,7 +62,7 @@ def test_retraining_is_tested_on_later_readings(spark, model_dir, rough_dir, tmp
     assert accuracy >= 0.9
     assert mean_recall(tested.label, tested.prediction) >= 0.7
     assert model_report(spark, folder)["accuracy"] == pytest.approx(accuracy)
-    assert load_models(spark, folder).version == 2
+    assert load_models(spark, folder).risk.stages[-1].getNumTrees == 100
 
 
 def test_the_forecast_beats_repeating_the_current_class(spark, data_dir):

@@ -7,18 +7,18 @@ from cairnwatch import schemas
 from cairnwatch.models import features, training
 from cairnwatch.models.store import RISK, load_models, model_report, save_models
 from cairnwatch.plans.scoring_sql import HIKER_ADVICE
-from cairnwatch.sources.tables import ARCHIVE_CLOCK, read_table
+from cairnwatch.sources.tables import read_table
 from tests.builders import NAN, table
 from tests.comparison import assert_rows, rows_of, run_sql
 from tests.models.arithmetic import feature_rows, share_nearest_own_mean, silhouettes
+from tests.models.outputs import newest_model_dir
 
 
 @pytest.fixture(scope="module")
-def trained(spark, rough_dir, tmp_path_factory):
+def trained(spark, rough_dir):
     """The samples, the folder of their models, and what the training job returned."""
-    samples = read_table(spark, rough_dir, "training_samples")
-    folder = str(tmp_path_factory.mktemp("models"))
-    return samples, folder, training.train_models(samples, folder)
+    result = training.model_training(spark, rough_dir)
+    return read_table(spark, rough_dir, "training_samples"), newest_model_dir(spark), result
 
 
 def test_the_ratings_agree_with_the_rows(trained, rough_dir):
@@ -74,10 +74,9 @@ def test_scoring_needs_at_least_the_risk_model(spark, trained, tmp_path):
     assert_rows(verdicts, [(0, None), (1, None), (2, None)])
 
 
-def test_saved_models_mostly_follow_the_rule_on_real_readings(spark, model_dir, rough_dir, tmp_path):
-    events = read_table(spark, rough_dir, "weather_events")
-    published = training.score_archive(events, model_dir, str(tmp_path), ARCHIVE_CLOCK)
-    scored = published.read().toArrow().sort_by("event_id").to_pandas()
+def test_saved_models_mostly_follow_the_rule_on_real_readings(spark, rough_dir):
+    result = training.saved_model_batch_scoring(spark, rough_dir)
+    scored = result.toArrow().sort_by("event_id").to_pandas()
     by_rule = run_sql(HIKER_ADVICE, rough_dir).sort_by("event_id").to_pandas()
     assert scored.event_id.equals(by_rule.event_id)
     assert scored.rule_class.equals(by_rule.weather_risk_index)

@@ -71,7 +71,8 @@ def test_proximity_groups(spark):
     links = [(a[0], b[0]) for a, b in combinations(points, 2) if kilometres(a, b) <= 0.1]
     labels = lowest_reachable([point[0] for point in points], links) | {2000: 2000}
     sizes = Counter(labels.values())
-    given = table(spark, "id bigint, kind int, lat double, lon double", [*points, (2000, 0, NAN, 1)])
+    unplaced = (2000, 0, NAN, 11.8)
+    given = table(spark, "id bigint, kind int, lat double, lon double", [*points, unplaced])
     expected = [(point, label, sizes[label]) for point, label in labels.items()]
     assert_rows(proximity_groups(given, 0.1), expected)
 

@@ -17,7 +17,7 @@ def reading(degrees):
 
 def responses(spark, *answers):
     """Each answer is a cycle, a batch, a status and the body's content."""
-    rows = [(cycle, batch, START, status, json.dumps(body)) for cycle, batch, status, body in answers]
+    rows = [(*batch, START, status, json.dumps(body)) for *batch, status, body in answers]
     return table(spark, schemas.WEATHER_RESPONSE, rows)
 
 

@@ -1,8 +1,10 @@
 """Namesakes, typos and a catalog that changes over time."""
 
 from cairnwatch.plans import matching
+from cairnwatch.plans.readings_sql import NAMED_HUTS, NAMED_READINGS
 from tests.builders import NAN, event, events, hut, huts, message, messages
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, sql_rows
+from tests.edit_distance import edit_distance
 
 
 def test_coordinates_choose_among_namesakes(spark):
@@ -44,3 +46,15 @@ def test_the_closest_name_within_two_edits_is_suggested(spark):
             ("lontana", 1, None, None),
         ],
     )
+
+
+def test_suggestions_equal_those_from_comparing_all_names(spark, rough_dir):
+    known = dict(sql_rows(f"SELECT name_key, min(hut_id) FROM {NAMED_HUTS} GROUP BY 1", rough_dir))
+    seen = dict(sql_rows(f"SELECT name_key, count(*) FROM {NAMED_READINGS} GROUP BY 1", rough_dir))
+    expected = []
+    for name in seen.keys() - known.keys():
+        # Two edits can change at most four members of a name's set of letters.
+        possible = [other for other in known if len(set(name) ^ set(other)) <= 4]
+        edits, hut_id = min(((edit_distance(name, o), known[o]) for o in possible), default=(3, 0))
+        expected.append((name, seen[name], *((hut_id, edits) if edits <= 2 else (None, None))))
+    assert_rows(matching.unmatched_name_suggestions(spark, rough_dir), expected)

@@ -8,11 +8,7 @@ from cairnwatch.plans import sketches
 from cairnwatch.plans.readings import timed_readings
 from cairnwatch.plans.readings_sql import NAMED_READINGS, TIMED_READINGS
 from tests.builders import event, events
-from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
-
-
-def exact_rows(sql, data_dir):
-    return [tuple(row.values()) for row in run_sql(sql, data_dir).to_pylist()]
+from tests.comparison import assert_matches_sql, assert_rows, rows_of, sql_rows
 
 
 def test_reporting_huts_are_estimated_within_five_percent(spark, rough_dir):
@@ -24,7 +20,7 @@ def test_reporting_huts_are_estimated_within_five_percent(spark, rough_dir):
     )
     GROUP BY ALL"""
     estimates = sorted(rows_of(sketches.approx_reporting_huts(spark, rough_dir)))
-    for estimate, exact in zip(estimates, sorted(exact_rows(sql, rough_dir)), strict=True):
+    for estimate, exact in zip(estimates, sorted(sql_rows(sql, rough_dir)), strict=True):
         assert estimate == (*exact[:3], pytest.approx(exact[3], rel=0.05, abs=2))
 
 
@@ -45,7 +41,7 @@ def test_quantiles_are_observed_values_of_about_the_right_rank(spark, rough_dir)
     WHERE NOT isnan(value)
     GROUP BY ALL"""
     estimates = sorted(rows_of(sketches.approx_weather_quantiles(spark, rough_dir)))
-    for estimate, (*group, values) in zip(estimates, sorted(exact_rows(sql, rough_dir)), strict=True):
+    for estimate, (*group, values) in zip(estimates, sorted(sql_rows(sql, rough_dir)), strict=True):
         assert estimate[:4] == (*group, len(values))
         for share, quantile in zip((0.05, 0.5, 0.95, 0.99), estimate[4:], strict=True):
             first, last = bisect_left(values, quantile) + 1, bisect_right(values, quantile)

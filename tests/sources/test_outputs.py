@@ -92,6 +92,15 @@ def test_loads_add_up_while_their_folders_stay_few(spark, tmp_path):
     assert len({path.parent for path in files_of(counts.read())}) == 2
 
 
+def test_large_folders_are_never_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cairnwatch.sources.merge_table.MAX_REWRITE_BYTES", 100)
+    counts = MergeTable(spark, str(tmp_path), COUNT, add_up)
+    for _ in range(5):
+        counts.merge(table(spark, COUNT, [("a", 1)]))
+    assert_rows(counts.read(), [("a", 5)])
+    assert len({path.parent for path in files_of(counts.read())}) == 5
+
+
 def test_a_replayed_or_failed_load_is_not_counted(spark, tmp_path):
     counts = MergeTable(spark, str(tmp_path), COUNT, add_up)
     load = table(spark, COUNT, [("a", 1)])

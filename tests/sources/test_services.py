@@ -53,7 +53,8 @@ def test_each_topic_has_its_own_folder(spark, tmp_path):
 
 
 def test_a_batch_is_refused_where_readers_would_not_see_it(spark, tmp_path):
-    broker, inbox = FolderBroker(f"{tmp_path}/topics"), Inbox(spark, tmp_path / "in", schemas.MESSAGE)
+    broker = FolderBroker(f"{tmp_path}/topics")
+    inbox = Inbox(spark, tmp_path / "inbox", schemas.MESSAGE)
     inbox.deliver([message(1, "a")])
     drain(broker.producer(inbox.stream).option("checkpointLocation", f"{tmp_path}/progress"))
     with pytest.raises(ValueError, match="A stream feeds"):

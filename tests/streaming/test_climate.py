@@ -5,9 +5,15 @@ from datetime import timedelta
 import pytest
 
 from cairnwatch.models.store import load_models
-from cairnwatch.streaming.climate import adapt_clusters, cluster_history
+from cairnwatch.plans.readings_sql import TIMED_READINGS
+from cairnwatch.streaming.climate import (
+    adapt_clusters,
+    cluster_history,
+    stream_climate_cluster_updates,
+)
 from cairnwatch.streaming.runner import drain
 from tests.builders import event
+from tests.comparison import sql_rows
 from tests.streaming.crashes import lose_last_commit
 
 
@@ -32,3 +38,10 @@ def test_older_readings_weigh_less(spark, event_inbox, model_dir, output):
     assert list(totals.weight) == pytest.approx([8, 8 / 4 + 4])
     assert list(totals.warmth / totals.weight) == pytest.approx([-10, 10])
     assert (history.weight > 0).all()
+
+
+def test_every_archived_reading_reaches_one_cluster(spark, tiny_dir):
+    history = stream_climate_cluster_updates(spark, tiny_dir).toArrow().to_pandas()
+    assert history.readings.sum() == len(sql_rows(f"FROM {TIMED_READINGS}", tiny_dir))
+    assert history.sort_values("batch_id").as_of.is_monotonic_increasing
+    assert set(history.groupby("batch_id").cluster_id.nunique()) == {4}

@@ -31,9 +31,10 @@ def stream_in_disorder(rough_dir, output):
     """Feed tables to a job in random order, with a restart after each load and one crash."""
 
     def run(job, **inboxes):
-        tables = {name: pq.read_table(f"{rough_dir}/{name}.parquet").to_pylist() for name in inboxes}
-        for rows in tables.values():
-            random.Random(0).shuffle(rows)
+        tables = {}
+        for name in inboxes:
+            tables[name] = pq.read_table(f"{rough_dir}/{name}.parquet").to_pylist()
+            random.Random(0).shuffle(tables[name])
         for load in range(LOADS):
             for name, inbox in inboxes.items():
                 inbox.deliver(tables[name][load::LOADS])
@@ -125,8 +126,9 @@ def test_a_delivery_counts_from_reading_to_the_deadline(spark, line_inbox, messa
 
 
 def test_a_horizon_bounds_what_deduplication_remembers(spark, event_inbox, output):
+    far_ahead = event(7, 10**6, received_at=START)
     loads = [
-        [event(1, humidity=NAN), event(2, humidity=None), event(3, 600)],
+        [event(1, humidity=NAN), event(2, humidity=None), event(3, 600), far_ahead],
         [event(4, 600), event(5, 590), event(6, 5)],
     ]
     for load in loads:

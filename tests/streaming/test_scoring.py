@@ -7,18 +7,20 @@ from collections import Counter
 from cairnwatch.models.store import CLIMATE, load_models, save_models
 from cairnwatch.plans.catalog import publish_catalog
 from cairnwatch.plans.messages import decode_readings
+from cairnwatch.plans.messages_sql import LINE_DOCUMENTS
 from cairnwatch.plans.scoring import hut_directory, risk_records
 from cairnwatch.sources.brokers import FolderBroker
 from cairnwatch.sources.replay import stream_table
 from cairnwatch.sources.risk_stores import ParquetStore
 from cairnwatch.sources.tables import ARCHIVE_CLOCK, read_table
-from cairnwatch.streaming.end_to_end import relay
+from cairnwatch.streaming.end_to_end import live_broker_to_search_index, relay
 from cairnwatch.streaming.model_swap import score_with_newest, versioned_records
 from cairnwatch.streaming.runner import catch_up, drain, started
-from cairnwatch.streaming.scoring import score_messages
+from cairnwatch.streaming.scoring import risk_scoring_stream, score_messages
+from cairnwatch.streaming.scoring_sql import RISK_STREAM_RESTART
 from cairnwatch.streaming.shipping import Route, ship_lines
 from tests.builders import START, hut, huts, message, minute
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.streaming.crashes import lose_last_commit
 
 READING = {"hut_name": "Baita Alta", "temperature": 12}
@@ -46,9 +48,10 @@ def test_shipping_resumes_without_losing_or_repeating_a_line(spark, line_inbox,
 
 def test_each_record_is_stored_once_across_crashes(spark, message_inbox, tmp_path):
     store, progress = ParquetStore(f"{tmp_path}/records"), f"{tmp_path}/progress"
+    catalog = huts(spark, [hut(7)])
 
     def restart():
-        return drain(score_messages(message_inbox.stream, huts(spark, [hut(7)]), store, progress))
+        return drain(score_messages(message_inbox.stream, catalog, store, progress, clock=START))
 
     message_inbox.deliver([message(1, READING), message(2, None), message(3, {})])
     assert restart() == {"input_rows": 3, "malformed": 1, "nameless": 1}
@@ -58,6 +61,7 @@ def test_each_record_is_stored_once_across_crashes(spark, message_inbox, tmp_pat
         restart()
     assert_rows(store.read(spark).select("message_id", "hut_id"), [(1, 7), (4, 7), (5, None)])
     assert "@timestamp" in spark.read.parquet(store.path).columns
+    assert [store.read(spark, since=minute(at).date()).count() for at in (0, 24 * 60)] == [3, 0]
 
 
 def test_the_stream_scores_like_a_batch(spark, rough_dir, model_dir, tmp_path):
@@ -76,6 +80,14 @@ def test_the_stream_scores_like_a_batch(spark, rough_dir, model_dir, tmp_path):
     assert agreeing.total() >= 0.85 * by_rule.total()
 
 
+def test_models_change_nothing_but_the_verdict(spark, tiny_dir):
+    verdict = ("weather_risk_index", "target_user", "advice")
+    records = risk_scoring_stream(spark, tiny_dir)
+    by_rule = f"SELECT * EXCLUDE ({', '.join(verdict)}) FROM ({RISK_STREAM_RESTART})"
+    assert_matches_sql(records.drop("climate_cluster", *verdict), by_rule, tiny_dir)
+    assert set(rows_of(records, "climate_cluster")) <= {(0,), (1,), (2,), (3,)}
+
+
 def test_a_running_stream_takes_up_new_versions(spark, message_inbox, model_dir, tmp_path, output):
     models, catalog = str(shutil.copytree(model_dir, tmp_path / "models")), f"{tmp_path}/catalog"
     publish_catalog(huts(spark, [hut(7)]), catalog)
@@ -107,3 +119,13 @@ def test_the_relay_carries_lines_to_the_store(spark, line_inbox, tmp_path):
             catch_up(query)
     assert not spark.streams.active
     assert_rows(store.read(spark).select("message_id", "hut_id", "temperature"), [(1, 7, 12.0)])
+
+
+def test_the_rehearsal_scores_every_shipped_weather_line(spark, tiny_dir):
+    shipped = f"""
+    SELECT line_id AS message_id
+    FROM {LINE_DOCUMENTS}
+    WHERE file_name = 'weather.json' AND strlen(line) <= 32768
+        AND coalesce(document->>'hut_name', document->>'station_name') IS NOT NULL"""
+    documents = live_broker_to_search_index(spark, tiny_dir)
+    assert_matches_sql(documents.select("message_id").distinct(), shipped, tiny_dir)

@@ -43,8 +43,9 @@ def test_every_command_has_help(command, capsys):
 
 def test_building_and_refreshing_the_catalog(spark, run, tiny_dir, tmp_path):
     run("build-catalog --map-responses {data}/map_responses.parquet --output {out}/huts")
-    run(f"refresh-catalog --extract {{data}}/map_nodes.parquet --catalog {{out}}/huts {BOXES} {CLOCK}")
-    run(f"import-catalog --extract {{data}}/map_nodes.parquet --output {{out}}/new {BOXES} {CLOCK}")
+    extract = f"--extract {{data}}/map_nodes.parquet {BOXES} {CLOCK}"
+    run(f"refresh-catalog {extract} --catalog {{out}}/huts")
+    run(f"import-catalog {extract} --output {{out}}/new")
     for name in ("huts", "new"):
         published = current_snapshot(spark, f"{tmp_path}/{name}").read()
         assert_matches_sql(published, HUT_CATALOG_FROM_EXTRACT, tiny_dir)
