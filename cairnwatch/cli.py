@@ -63,7 +63,7 @@ OPTIONS = {
     "table": {"help": "the live table to keep", "choices": commands.LIVE_TABLES},
     "season_from_clock": {"help": "use today's sunset, not the reading's", "action": "store_true"},
     "once": {"help": "catch up with what has arrived, then stop", "action": "store_true"},
-    "name": {"help": "one of: %(choices)s", "choices": QUERIES, "metavar": "NAME"},
+    "name": {"help": "one of the queries below", "choices": QUERIES, "metavar": "NAME"},
     "data": {"help": "a folder with one TABLE.parquet per table"},
     "output": {"help": "the folder to write to"},
 }
@@ -76,6 +76,7 @@ def build_parser() -> argparse.ArgumentParser:
     for command in COMMANDS:
         name, summary = _dashed(command.__name__), command.__doc__
         _add_options(subcommands.add_parser(name, help=summary, description=summary), command)
+    _describe_queries(subcommands.choices["query"])
     return parser
 
 
@@ -100,6 +101,12 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable[..., None])
     parser.set_defaults(command=command)
 
 
+def _describe_queries(parser: argparse.ArgumentParser) -> None:
+    lines = (f"  {name}\n      {query.__doc__.splitlines()[0]}" for name, query in QUERIES.items())
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(["queries:", *lines])
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not separator:

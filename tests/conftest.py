@@ -8,9 +8,7 @@ from pyspark.sql import SparkSession
 
 from cairnwatch.models.training import freshly_trained
 from tests.roughen import write_rough_tables
-
-# Small inputs never repay the time of the optimising compiler.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+from tests.settings import NO_BROADCASTS, NO_COALESCING, changed_setting
 
 
 @pytest.fixture(scope="session")
@@ -22,7 +20,6 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -66,14 +63,12 @@ def model_dir(spark, data_dir):
 @pytest.fixture
 def no_broadcasts(spark):
     """Make every join take the path that it takes when its tables are huge."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with changed_setting(spark, *NO_BROADCASTS):
+        yield
 
 
 @pytest.fixture
 def no_coalescing(spark):
     """Keep small shuffle partitions apart, to see how rows would be dealt out to tasks."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with changed_setting(spark, *NO_COALESCING):
+        yield
