@@ -143,6 +143,7 @@ def hiking_windows(readings: DataFrame) -> DataFrame:
     good_bits = F.bit_or(hour_bit) - F.bit_or(F.when(fine, 0).otherwise(hour_bit))
     days = lit.groupBy("name_key", day.alias("event_date")).agg(good_bits.alias("good"))
 
+    # Written out in binary, a run of hours is a string of ones, and the longest sorts last.
     from_midnight = F.reverse(F.bin("good"))
     longest_run = F.array_max(F.split(from_midnight, "0"))
     start = F.position(longest_run, from_midnight) - 1

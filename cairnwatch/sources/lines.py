@@ -11,11 +11,12 @@ def tail_lines(spark: SparkSession, folder: str, file_name: str, **options: str)
     """Stream the lines of every new file below ``folder`` as lines of the feed ``file_name``.
 
     Each file is read once, so writers must add files rather than append to them. Plain text has
-    no line numbers, so ``line_id`` is null.
+    no line numbers, so ``line_id`` is a hash of the file and the line, which repeated lines share.
     """
     files = spark.readStream.options(recursiveFileLookup="true", **options).text(folder)
-    return files.select(
-        F.lit(None).cast("bigint").alias("line_id"),
+    # An empty line only marks a cycle without events.
+    return files.where(F.col("value") != "").select(
+        F.xxhash64("_metadata.file_path", "value").alias("line_id"),
         F.lit(file_name).alias("file_name"),
         F.current_timestamp().alias("read_at"),
         F.col("value").alias("line"),

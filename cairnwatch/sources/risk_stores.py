@@ -7,9 +7,11 @@ from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, StructType
 
+from cairnwatch.functions.measures import observed
 from cairnwatch.functions.times import utc_date
 from cairnwatch.schemas import STORED_RISK_RECORD
 
@@ -36,7 +38,7 @@ class ParquetStore:
     path: str
 
     def appender(self, records: DataFrame) -> DataStreamWriter:
-        writer = _documents(records.withColumn(_DAY, utc_date("processed_at"))).writeStream
+        writer = _stamped(records.withColumn(_DAY, utc_date("processed_at"))).writeStream
         return writer.format("parquet").partitionBy(_DAY).option("path", self.path)
 
     def read(self, spark: SparkSession, since: date | None = None) -> DataFrame:
@@ -52,8 +54,9 @@ class ParquetStore:
 class SearchIndex:
     """An Elasticsearch index, through the ``elasticsearch-spark`` package.
 
-    Only the given ``nodes`` are contacted, so they may stand behind a proxy. Delivery is at least
-    once. ``options`` go to the connector.
+    Only the given ``nodes`` are contacted, so they may stand behind a proxy. ``options`` go to the
+    connector. Delivery is at least once; with the option ``es.mapping.id=record_id`` a record that
+    is sent again replaces its earlier copy.
     """
 
     nodes: str
@@ -61,9 +64,16 @@ class SearchIndex:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def appender(self, records: DataFrame) -> DataStreamWriter:
-        writer = _documents(records).writeStream
+        writer = self.documents(records).writeStream
         return writer.format("org.elasticsearch.spark.sql").options(**self.connection())
 
+    def documents(self, records: DataFrame) -> DataFrame:
+        """The records as the index receives them. It would refuse a wind chill of NaN."""
+        documents = _stamped(records).withColumn("wind_chill", observed("wind_chill"))
+        if self.options.get("es.mapping.id") != "record_id":
+            return documents
+        return documents.withColumn("record_id", F.concat_ws(":", "message_id", "hut_id"))
+
     def connection(self) -> dict[str, str]:
         """The connector options."""
         target = {"es.nodes": self.nodes, "es.resource": self.index, "es.nodes.wan.only": "true"}
@@ -79,5 +89,5 @@ def open_store(address: str) -> RiskStore:
     return ParquetStore(address)
 
 
-def _documents(records: DataFrame) -> DataFrame:
+def _stamped(records: DataFrame) -> DataFrame:
     return records.withColumnRenamed("processed_at", "@timestamp")

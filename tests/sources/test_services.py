@@ -7,7 +7,7 @@ from cairnwatch.sources.brokers import FolderBroker, kafka_messages, open_broker
 from cairnwatch.sources.replay import split_by_arrival
 from cairnwatch.sources.risk_stores import ParquetStore, open_store
 from cairnwatch.streaming.runner import drain
-from tests.builders import START, Inbox, message, messages, table
+from tests.builders import NAN, START, Inbox, message, messages, table
 from tests.comparison import assert_rows, rows_of
 
 
@@ -39,6 +39,15 @@ def test_a_search_index_is_reached_through_the_given_nodes_only():
     assert open_store("elasticsearch://search.example/trial").index == "trial"
 
 
+def test_documents_hold_no_nan_and_get_a_stable_id_on_request(spark):
+    schema = "message_id bigint, hut_id bigint, wind_chill double, processed_at timestamp"
+    records = table(spark, schema, [(1, 7, NAN, START), (2, None, -3.0, START)])
+    address = "elasticsearch://search.example"
+    assert open_store(address).documents(records).columns[-1] == "@timestamp"
+    documents = open_store(f"{address}?es.mapping.id=record_id").documents(records)
+    assert_rows(documents.select("record_id", "wind_chill"), [("1:7", None), ("2", -3.0)])
+
+
 def test_other_addresses_are_folders():
     assert open_broker("hdfs:///topics") == FolderBroker("hdfs:///topics")
     assert open_store("/data/risk") == ParquetStore("/data/risk")
