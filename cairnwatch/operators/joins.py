@@ -52,3 +52,13 @@ def salted_join(
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
     replicated = with_parts(table).withColumn("_salt", every_salt)
     return dealt.join(replicated, [*keys, "_salt"], how).drop("_parts", "_salt")
+
+
+def unmatched(groups: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of an aggregate whose keys do not occur in ``table``.
+
+    The optimizer may move an anti join below the aggregation, where it would meet every row of a
+    hot key. It leaves an outer join in place.
+    """
+    present = table.select(*keys).distinct().withColumn("_present", F.lit(True))
+    return groups.join(present, list(keys), "left").where(F.isnull("_present")).drop("_present")

@@ -1,20 +1,24 @@
 """An exact edit-distance join that does not compare all pairs.
 
-Cut a word into ``max_edits + 1`` segments, and one of them survives the edits, nearly in place
-(Li, Deng, Wang and Feng, "Pass-Join", 2011). So only words that share a segment are compared.
+Cut a word into ``max_edits + 3`` segments, and three of them survive the edits, nearly in place.
+So only texts that share three segments are compared. That is cheap, and leaves most blocks tiny.
 
-Hut names share a lot, such as a leading "capanna ", which would make some blocks enormous. But
-taking the shared segment out of both words leaves their distance within the limit, so a crowded
-block is simply divided again by the same rule, on what is left of its words.
+A large family of names, such as "baita numero 1" to "baita numero 99999", still shares three
+segments. Its members meet in a costlier but sharper way: two texts within ``max_edits`` become
+equal when at most that many letters are deleted from each (Bocek, Hunt and Stiller, 2007).
 """
 
+from itertools import combinations, product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairnwatch.operators.joins import lookup_join
-from cairnwatch.operators.rows import spread, union_all
+from cairnwatch.operators.rows import deal_out, spread
+from cairnwatch.schemas import LONG
 from cairnwatch.sources.workspace import stage
 
+SHARED_SEGMENTS = 3
 BLOCK_CAPACITY = 64
 
 
@@ -26,70 +30,91 @@ def similar_words(
     Edits insert, delete or replace one code point. Each table must hold its texts once; its other
     columns are kept. A pair may come more than once. ``block_capacity`` only affects speed.
     """
-    columns = [*queries.columns, *words.columns]
-    words = stage(words).withColumns({"_block": F.lit(0), "_rest": F.col("word")})
-    queries = _dealt_out(queries).withColumns({"_block": F.lit(0), "_rest": F.col("query")})
-    queries = queries.withColumn("_surplus", _each(F.lit(-max_edits), F.lit(max_edits)))
-
-    candidates = []
-    while True:
-        words, queries = _word_blocks(words, max_edits), _query_blocks(queries, max_edits)
-        big = (F.count("*") > block_capacity) & (F.min(F.length("_rest")) > max_edits)
-        blocks = words.groupBy("_block").agg(big.alias("big"))
-        crowded = stage(blocks.where("big").select("_block"))
-        if crowded.isEmpty():
-            candidates.append(queries.join(words, "_block").select(columns))
-            break
-        settled = lookup_join(words, crowded, ["_block"], "anti")
-        candidates.append(queries.join(settled, "_block").select(columns))
-        words = stage(lookup_join(words, crowded, ["_block"], "semi"))
-        queries = _dealt_out(lookup_join(queries, crowded, ["_block"], "semi").distinct())
-
-    distance = F.levenshtein("query", "word", max_edits)
-    return union_all(candidates).withColumn("edit_distance", distance).where(distance >= 0)
-
+    queries, words = _prepared(queries, "query"), _prepared(words, "word")
+    probes = _by_segments(queries, "query", max_edits, growths=(-1, 0, 1))
+    listed = _by_segments(words, "word", max_edits, growths=(0,))
+
+    # A block is crowded if going through it costs more than deleting letters in every way.
+    limit = block_capacity + F.pow(F.max(F.length("word")) / 2, max_edits)
+    blocks = listed.groupBy("_block").agg((F.count("*") > limit).alias("crowded"))
+    crowded = stage(blocks.where("crowded").select("_block"))
+    if crowded.isEmpty():
+        return _verified(probes, listed, max_edits)
+
+    def by_deletions(blocked: DataFrame, columns: list[str], text: str) -> DataFrame:
+        members = lookup_join(blocked, crowded, ["_block"], "semi").select(columns)
+        return _by_deletions(deal_out(members, text).distinct(), text, max_edits)
+
+    loners = _verified(probes, lookup_join(listed, crowded, ["_block"], "anti"), max_edits)
+    families = _verified(
+        by_deletions(probes, queries.columns, "query"),
+        by_deletions(listed, words.columns, "word"),
+        max_edits,
+    )
+    return loners.unionByName(families)
 
-def _dealt_out(queries: DataFrame) -> DataFrame:
-    """Each query meets many words, so even a small file of them is work for all cores."""
-    return spread(stage(queries), by="query")
 
+def _prepared(rows: DataFrame, text: str) -> DataFrame:
+    """The rows on all cores, with bits for the letters that occur an odd number of times."""
 
-def _word_blocks(words: DataFrame, max_edits: int) -> DataFrame:
-    """One row for each segment of each word."""
-    segments = words.withColumn("_segment", _each(F.lit(0), F.lit(max_edits)))
-    return _take_segment(segments, F.length("_rest"), F.lit(0), max_edits)
+    def flip(bits: Column, letter: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast(LONG), F.hash(letter)))
 
+    parity = F.aggregate(F.split(text, ""), F.lit(0).cast(LONG), flip)
+    return spread(stage(rows.withColumn(f"_{text}_parity", parity)), by=text)
 
-def _query_blocks(queries: DataFrame, max_edits: int) -> DataFrame:
-    """One row for each place where a query may hold a segment of a word ``_surplus`` shorter.
 
-    Some surviving segment number i has at most i edits before it and ``max_edits - i`` after it.
-    """
-    before, surplus = F.col("_segment"), F.col("_surplus")
-    after = max_edits - before
-    shift = F.col("_shift")
-    places = (
-        queries.withColumn("_segment", _each(F.lit(0), F.lit(max_edits)))
-        .withColumn("_shift", _each(-before, before))
-        .where(F.abs(surplus - shift) <= after)
+def _verified(queries: DataFrame, words: DataFrame, max_edits: int) -> DataFrame:
+    """The pairs within each ``_block`` that are close enough."""
+    # An edit flips at most two bits, and counting bits is far cheaper than the distance.
+    flipped = F.bit_count(F.col("_query_parity").bitwiseXOR(F.col("_word_parity")))
+    distance = F.when(flipped <= 2 * max_edits, F.levenshtein("query", "word", max_edits))
+    return (
+        # The planner cannot tell how much larger than their files the two sides have become.
+        queries.join(words.hint("shuffle_merge"), "_block")
+        .withColumn("edit_distance", distance)
+        .where(F.col("edit_distance") >= 0)
+        .drop("_block", "_query_parity", "_word_parity")
     )
-    return _take_segment(places, F.length("_rest") - surplus, shift, max_edits).drop("_shift")
 
 
-def _take_segment(rows: DataFrame, length: Column, shift: Column, max_edits: int) -> DataFrame:
-    """Move a segment, as cut from a word of ``length``, out of ``_rest`` and into ``_block``."""
-    rest, segment = F.col("_rest"), F.col("_segment")
-    start, end = (
-        F.floor(length * cut / (max_edits + 1)).cast("int") + shift
-        for cut in (segment, segment + 1)
+def _by_segments(rows: DataFrame, text: str, max_edits: int, growths: tuple[int, ...]) -> DataFrame:
+    """One ``_block`` for each way in which the text may hold the surviving segments of a word."""
+    layout = F.col("_layout")
+    length, count = F.length(text) - layout[0], max_edits + SHARED_SEGMENTS
+    signature = [length]
+    for place in range(1, 1 + SHARED_SEGMENTS):
+        number, shift = layout[place], layout[place + SHARED_SEGMENTS]
+        start, end = ((length * cut / count).cast("int") for cut in (number, number + 1))
+        signature += [number, F.substr(text, start + shift + 1, end - start)]
+    layouts = ", ".join(f"array{numbers}" for numbers in _layouts(max_edits, growths))
+    return (
+        rows.withColumn("_layout", F.explode(F.expr(f"array({layouts})")))
+        .withColumn("_block", F.xxhash64(*signature))
+        .drop("_layout")
     )
-    taken = {
-        "_block": F.xxhash64("_block", length, segment, F.substr(rest, start + 1, end - start)),
-        "_rest": F.concat(F.left(rest, start), F.substr(rest, end + 1)),
-    }
-    fits = (length >= 0) & (start >= 0) & (end <= F.length(rest))
-    return rows.where(fits).withColumns(taken).drop("_segment")
 
 
-def _each(low: Column, high: Column) -> Column:
-    return F.explode(F.sequence(low, high))
+def _layouts(max_edits: int, growths: tuple[int, ...]) -> list[tuple[int, ...]]:
+    """What can become of a word when some segments each change in length by one of ``growths``.
+
+    A layout is the total growth, the numbers of the surviving segments, and how far each moved.
+    """
+    segments, layouts = range(max_edits + SHARED_SEGMENTS), set()
+    for edited in combinations(segments, max_edits):
+        surviving = [number for number in segments if number not in edited]
+        for changes in product(growths, repeat=max_edits):
+            growth = dict(zip(edited, changes, strict=True))
+            shifts = [sum(growth[e] for e in edited if e < number) for number in surviving]
+            layouts.add((sum(changes), *surviving, *shifts))
+    return sorted(layouts)
+
+
+def _by_deletions(rows: DataFrame, text: str, max_edits: int) -> DataFrame:
+    """One ``_block`` for each way to delete at most ``max_edits`` letters from the text."""
+    rest, kept = F.col("_rest"), F.col("_kept")
+    rows = rows.withColumns({"_rest": F.col(text), "_kept": F.lit(0)})
+    for _ in range(max_edits):
+        rows = rows.withColumn("_kept", F.explode(F.sequence(kept, F.length(rest))))
+        rows = rows.withColumn("_rest", F.concat(F.left(rest, kept), F.substr(rest, kept + 2)))
+    return rows.withColumn("_block", F.xxhash64(rest)).drop("_rest", "_kept")

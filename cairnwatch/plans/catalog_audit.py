@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairnwatch.functions.text import region_or_unknown
+from cairnwatch.operators.joins import unmatched
 from cairnwatch.operators.proximity import proximity_groups
 from cairnwatch.plans.catalog import (
     BLOCKLIST,
@@ -24,13 +25,9 @@ SITE_LINK_KM = 0.1
 def rejected_nodes(nodes: DataFrame, boxes: DataFrame) -> DataFrame:
     """Each hut node that does not reach the catalog, with the first ``reason`` why."""
     hut_nodes = select_hut_nodes(nodes)
-    accepted = join_regions(valid_nodes(hut_nodes), boxes).select("id")
-    reason = F.coalesce(node_defect(), F.lit("outside_regions"))
-    return (
-        hut_nodes.select("id", reason.alias("reason"), F.col("tags.name"), "lat", "lon")
-        .distinct()
-        .join(accepted.distinct(), "id", "anti")
-    )
+    reason = F.coalesce(node_defect(), F.lit("outside_regions")).alias("reason")
+    suspects = hut_nodes.select("id", reason, F.col("tags.name"), "lat", "lon").distinct()
+    return unmatched(suspects, join_regions(valid_nodes(hut_nodes), boxes), ["id"])
 
 
 def overlap_claims(huts: DataFrame, boxes: DataFrame) -> DataFrame:

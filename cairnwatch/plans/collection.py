@@ -16,7 +16,7 @@ from cairnwatch.functions.measures import observed
 from cairnwatch.functions.text import coordinate_text, region_or_unknown
 from cairnwatch.functions.times import event_time_text
 from cairnwatch.operators.decoding import with_decoded_list
-from cairnwatch.operators.joins import lookup_join
+from cairnwatch.operators.joins import lookup_join, unmatched
 from cairnwatch.operators.ordered import with_ordinal
 from cairnwatch.plans.catalog import BLOCKLIST, HTTP_OK, is_monitored
 from cairnwatch.schemas import DOUBLE, EVENT, LONG, POLLED_HUT, TEXT, record
@@ -173,7 +173,7 @@ def write_cycles(events: DataFrame, cycles: DataFrame, output: str) -> None:
     fields = events.drop("cycle_id").columns
     lines = events.select("cycle_id", json_text.encode(*fields).alias("line"))
     # A cycle without events gets one blank line, or its folder would keep an earlier run's events.
-    idle = cycles.select("cycle_id").subtract(events.select("cycle_id").distinct())
+    idle = unmatched(cycles.select("cycle_id").distinct(), events, ["cycle_id"])
     lines = lines.unionByName(idle.withColumn("line", F.lit("")))
     replace_partitions(lines.hint("rebalance", "cycle_id"), "cycle_id").text(output)
 

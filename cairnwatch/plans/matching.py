@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cairnwatch.functions.geo import distance_km, is_located
 from cairnwatch.functions.text import name_key
-from cairnwatch.operators.joins import lookup_join
+from cairnwatch.operators.joins import lookup_join, unmatched
 from cairnwatch.operators.nearest import nearest
 from cairnwatch.operators.ordered import closest, running
 from cairnwatch.operators.rows import spread, union_all
@@ -106,16 +106,16 @@ def namesakes(huts: DataFrame, events: DataFrame) -> DataFrame:
 def name_suggestions(events: DataFrame, huts: DataFrame, max_edits: int = MAX_TYPOS) -> DataFrame:
     """Each reading name that no hut has, with the hut whose name is the fewest edits away."""
     known = named_huts(huts).groupBy("name_key").agg(F.min("hut_id").alias("suggested_hut_id"))
-    unmatched = stage(readings_per_name(events).join(known, "name_key", "anti"))
+    strangers = stage(unmatched(readings_per_name(events), known, ["name_key"]))
     pairs = similar_words(
-        unmatched.select(F.col("name_key").alias("query")),
+        strangers.select(F.col("name_key").alias("query")),
         known.withColumnRenamed("name_key", "word"),
         max_edits,
     )
     best = pairs.groupBy(F.col("query").alias("name_key")).agg(
         F.min(F.struct("edit_distance", "suggested_hut_id")).alias("best")
     )
-    return unmatched.join(best, "name_key", "left").select(
+    return strangers.join(best, "name_key", "left").select(
         "name_key", "readings", "best.suggested_hut_id", "best.edit_distance"
     )
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cairnwatch.operators import joins
-from cairnwatch.operators.joins import fits_broadcast, lookup_join, salted_join
+from cairnwatch.operators.joins import fits_broadcast, lookup_join, salted_join, unmatched
 from tests.builders import table
 from tests.comparison import assert_rows, rows_of
 
@@ -42,3 +42,8 @@ def test_only_a_table_of_measured_size_is_broadcast(lookup, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 50)
     assert not fits_broadcast(lookup)
     assert fits_broadcast(lookup.limit(0))
+
+
+def test_unmatched_groups_are_those_of_an_anti_join(skewed, lookup):
+    counts = skewed.groupBy("key").count()
+    assert_rows(unmatched(counts, lookup, ["key"]), rows_of(counts.join(lookup, "key", "anti")))
