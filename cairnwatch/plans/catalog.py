@@ -121,12 +121,16 @@ def huts_from_responses(
     return hut_records(ranked, ["priority", "response_id", "pos"], clock)
 
 
+def placed_hut_nodes(nodes: DataFrame, boxes: DataFrame) -> DataFrame:
+    """An extract's valid hut nodes, however often they repeat, once per box that holds them."""
+    return join_regions(valid_nodes(select_hut_nodes(nodes)).dropDuplicates(["id"]), boxes)
+
+
 def huts_from_extract(
     nodes: DataFrame, boxes: DataFrame, clock: datetime | None = None
 ) -> DataFrame:
     """The catalog from a bulk extract. A hut belongs to the first box that holds it."""
-    placed = join_regions(valid_nodes(select_hut_nodes(nodes)), boxes)
-    return hut_records(placed, ["priority"], clock)
+    return hut_records(placed_hut_nodes(nodes, boxes), ["priority"], clock)
 
 
 def is_blocked_by(word: str) -> Column:

@@ -13,8 +13,8 @@ from cairnwatch.plans.catalog import (
     is_blocked_by,
     join_regions,
     node_defect,
+    placed_hut_nodes,
     select_hut_nodes,
-    valid_nodes,
     with_elements,
 )
 from cairnwatch.sources.tables import read_table
@@ -24,10 +24,9 @@ SITE_LINK_KM = 0.1
 
 def rejected_nodes(nodes: DataFrame, boxes: DataFrame) -> DataFrame:
     """Each hut node that does not reach the catalog, with the first ``reason`` why."""
-    hut_nodes = select_hut_nodes(nodes)
     reason = F.coalesce(node_defect(), F.lit("outside_regions")).alias("reason")
-    suspects = hut_nodes.select("id", reason, F.col("tags.name"), "lat", "lon").distinct()
-    return unmatched(suspects, join_regions(valid_nodes(hut_nodes), boxes), ["id"])
+    suspects = select_hut_nodes(nodes).select("id", reason, F.col("tags.name"), "lat", "lon")
+    return unmatched(suspects.distinct(), placed_hut_nodes(nodes, boxes), ["id"])
 
 
 def overlap_claims(huts: DataFrame, boxes: DataFrame) -> DataFrame:
