@@ -11,6 +11,7 @@ from cairnwatch.functions.measures import CORE_MEASURES, DEFAULTS
 from cairnwatch.functions.text import location_text
 from cairnwatch.functions.times import clock_time, parse_time, utc_date, utc_hour
 from cairnwatch.operators.joins import lookup_join
+from cairnwatch.operators.rows import gather_by
 from cairnwatch.plans.readings import named_huts, named_readings
 from cairnwatch.schemas import RISK_VERDICT
 from cairnwatch.sources.tables import ARCHIVE_CLOCK, read_table, replace_partitions
@@ -125,14 +126,10 @@ def backfill_risk_history(
 
     Days that the events cover are replaced, so pass all of a day's events. Other days stay.
     """
-    # Rebalancing gathers quiet days in few files and splits busy ones among many tasks. It comes
-    # before scoring, while the rows are still narrow.
-    by_day = (
-        with_time(_at_huts(events, hut_directory(huts), "event_id"), clock)
-        .withColumn("event_date", utc_date("event_time"))
-        .hint("rebalance", "event_date")
-        .sortWithinPartitions("event_date")
-    )
+    readings = with_time(_at_huts(events, hut_directory(huts), "event_id"), clock)
+    dated = readings.withColumn("event_date", utc_date("event_time"))
+    # The shuffle and the sort come before scoring, while the rows are still narrow.
+    by_day = gather_by(dated, "event_date", events).sortWithinPartitions("event_date")
     records = _published(assess(by_day, scorer), ["event_id", "hut_id", "event_date"], clock)
     replace_partitions(records, "event_date").parquet(output)
     return events.sparkSession.read.schema(records.schema).parquet(output).select(records.columns)

@@ -47,7 +47,10 @@ def read_alerts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def raise_alerts(events: DataFrame, output: str) -> DataStreamWriter:
-    """Keep the alerts in ``output`` up to date. Readings too late to act on are left out."""
+    """Keep the alerts in ``output`` up to date from a stream in which each event id comes once.
+
+    Readings too late to act on are left out.
+    """
     alerts = _step_table(events.sparkSession, f"{output}/alerts")
     time_line = _step_table(events.sparkSession, f"{output}/time_line")
 
