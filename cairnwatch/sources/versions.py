@@ -74,6 +74,8 @@ class Snapshot:
 
     def read(self, part: str = MAIN_PART) -> DataFrame:
         """The table, or the named report, with the schema it was written with."""
+        if part not in self.version.content:
+            raise FileNotFoundError(f"{self.root} holds no published table called {part!r}.")
         stored = self.version.content[part]
         reader = self.spark.read.schema(StructType.fromJson(stored["schema"]))
         return reader.load(f"{self.root}/{stored['folder']}", format=stored["format"])

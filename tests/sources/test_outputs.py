@@ -66,6 +66,8 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
 def test_an_unpublished_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         current_snapshot(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="summary"):
+        publish(spark.range(1), str(tmp_path)).read("summary")
 
 
 def test_json_lines_are_utf8_with_nulls_written_out(spark, tmp_path):
