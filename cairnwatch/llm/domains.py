@@ -1,42 +1,52 @@
-"""A naive Bayes classifier of documents into domains, in DataFrame operations alone.
+"""A classifier of documents into domains that runs no Python on the executors.
 
-A document's features are its distinct words and two marks of its shape: how long it is and how
-much it repeats itself.
+A document's features are its distinct tokens and two marks of its shape: how long it is and how
+much it repeats itself. A sparse multinomial logistic regression weighs them. Unlike naive Bayes it
+is not misled by the many words that go together, such as those of one language.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from math import log
+from math import inf, sqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairnwatch.operators.rows import with_parsed
 from cairnwatch.sources.workspace import stage
 
-# A feature is used only if its G statistic, for each degree of freedom, is too large for chance.
-# Among millions of words, thousands would pass a laxer test and drown the few that matter.
-MIN_EVIDENCE = 20.0
-MIN_TELLING_SHARE = 0.01
-REPETITION_STEPS = 10
+# Tokens are words and runs of punctuation.
+TOKEN_PATTERN = r"[^\s\p{Punct}]+|\p{Punct}+"
+VARIETY_STEPS = 10
+# The penalty is this over the root of the number of examples, which is how chance effects shrink.
+LASSO_SCALE = 0.15
+FITTING_STEPS = 30
 
 
 @dataclass(frozen=True)
 class DomainClassifier:
     """A document's log score for each domain is ``biases`` plus its features' ``weights``."""
 
-    domains: Sequence[str]
     biases: Sequence[float]
-    weights: DataFrame
+    weights: Mapping[str, Sequence[float]]
 
     def posteriors(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``n_tokens`` and ``posterior``, an array in the order of ``domains``.
+        """``doc_id``, ``n_tokens`` and ``posterior``, an array in the order of the domains.
 
         A null or empty text has no tokens and is judged by its shape. Rows with one id are taken
         for copies of one document, and rows without an id are left out.
         """
-        features = _features(docs.where(F.isnotnull("doc_id")))
-        weighed = features.join(F.broadcast(self.weights), "feature", "left")
+        listed = F.from_json(F.lit(json.dumps(self.weights)), "map<string, array<double>>")
+        one_row = docs.sparkSession.range(1, numPartitions=1)
+        weights = one_row.select(F.explode(listed).alias("feature", "weights"))
+        each = F.posexplode("features").alias("position", "feature")
+        features = _with_features(docs.select("doc_id", "text").where(F.isnotnull("doc_id")))
+        weighed = features.select("doc_id", "n_tokens", each)
+        weighed = weighed.join(F.broadcast(weights), "feature", "left")
+
         copies = F.count_if(F.col("position") == 0)
         scores = [
             bias + F.coalesce(F.sum(F.col("weights")[domain]) / copies, F.lit(0.0))
@@ -60,63 +70,45 @@ def fit_domain_classifier(
 ) -> DomainClassifier:
     """Learn ``domains`` from the documents whose ``doc_id`` has such a ``domain`` in ``labels``.
 
-    At most ``max_labelled`` of them are used, chosen by a hash of the id. The model keeps its
-    ``max_features`` most telling features, which bounds what is broadcast. Other labels are
-    ignored, and without any label all domains are equally likely.
+    At most ``max_labelled`` of them are used, chosen by a hash of the id, and only their
+    ``max_features`` commonest features, which bounds the model. Other labels are ignored. A domain
+    without examples is never predicted, unless none has any: then all are equally likely.
     """
     usable = labels.select("doc_id", "domain").where(F.col("domain").isin(list(domains)))
     usable = usable.join(docs.select("doc_id"), "doc_id", "semi").distinct()
     chosen = stage(usable.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(max_labelled))
-    is_of = [F.col("domain") == domain for domain in domains]
-    sizes = chosen.agg(F.array(*map(F.count_if, is_of))).first()[0]
-
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    features = _features(examples.dropDuplicates(["doc_id", "domain"]), "domain")
-    counts = features.groupBy("feature").agg(F.array(*map(F.count_if, is_of)).alias("counts"))
-    rated = counts.withColumn("evidence", _evidence(sizes))
-    needed = min(MIN_EVIDENCE * (len(domains) - 1), sum(sizes) / 4)
-    telling = rated.where(F.col("evidence") > max(needed, MIN_TELLING_SHARE * sum(sizes)))
-    telling = telling.orderBy(F.desc("evidence"), "feature").limit(max_features)
-
-    rates = _smoothed_rates(sizes)
-    weights = F.array(*(F.log(rate) - F.log1p(-rate) for rate in rates)).alias("weights")
-    model = stage(telling.select("feature", "counts", weights))
-    all_absent = model.agg(F.array(*(F.sum(F.log1p(-rate)) for rate in rates))).first()[0]
-    biases = [log(size + 0.5) + (absent or 0) for size, absent in zip(sizes, all_absent)]
-    return DomainClassifier(tuple(domains), biases, model.drop("counts"))
-
-
-def _features(docs: DataFrame, *kept: str) -> DataFrame:
-    """One row for each document and ``feature``. Marks hold a space, so no word equals them."""
-    text = F.coalesce("text", F.lit(""))
-    words = F.array_remove(F.split(text, r"\s+"), "")
-    split = with_parsed(docs.select("doc_id", "text", *kept), "words", words)
-    split = with_parsed(split, "distinct", F.array_distinct("words"))
-    n_tokens = F.size("words").cast("long")
-    variety = F.floor(REPETITION_STEPS * F.size("distinct") / F.greatest(n_tokens, F.lit(1)))
+    seen = sorted(chosen.agg(F.collect_set("domain")).first()[0])
+    if len(seen) < 2:
+        return DomainClassifier([0.0 if name in seen or not seen else -inf for name in domains], {})
+
+    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").distinct()
+    label = (F.array_position(F.lit(seen), F.col("domain")) - 1).alias("label")
+    examples = stage(_with_features(examples).select("features", label))
+    counts = examples.select(F.explode("features").alias("feature")).groupBy("feature").count()
+    common = [row.feature for row in counts.orderBy(F.desc("count"), "feature").take(max_features)]
+    vectors = CountVectorizerModel.from_vocabulary(common, "features", "vector").transform(examples)
+    model = LogisticRegression(
+        featuresCol="vector",
+        family="multinomial",
+        regParam=LASSO_SCALE / sqrt(chosen.count()),
+        elasticNetParam=1.0,
+        maxIter=FITTING_STEPS,
+    ).fit(vectors)
+
+    def by_domain(values: Sequence[float], unseen: float) -> list[float]:
+        return [float(values[seen.index(name)]) if name in seen else unseen for name in domains]
+
+    columns = zip(common, model.coefficientMatrix.toArray().T, strict=True)
+    weights = {feature: by_domain(column, 0.0) for feature, column in columns if column.any()}
+    return DomainClassifier(by_domain(model.interceptVector, -inf), weights)
+
+
+def _with_features(docs: DataFrame) -> DataFrame:
+    """Add ``n_tokens`` and the array ``features``. Marks hold a space, so no token equals them."""
+    tokens = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(TOKEN_PATTERN), 0)
+    split = with_parsed(with_parsed(docs, "tokens", tokens), "distinct", F.array_distinct("tokens"))
+    n_tokens = F.size("tokens").cast("long")
+    variety = F.floor(VARIETY_STEPS * F.size("distinct") / F.greatest(n_tokens, F.lit(1)))
     length = F.floor(F.log2(n_tokens + 1))
     marks = F.array(F.concat(F.lit("length "), length), F.concat(F.lit("variety "), variety))
-    listed = split.select(
-        "doc_id", *kept, n_tokens.alias("n_tokens"), F.concat(marks, "distinct").alias("features")
-    )
-    each = F.posexplode("features").alias("position", "feature")
-    return listed.select("doc_id", *kept, "n_tokens", each)
-
-
-def _smoothed_rates(sizes: Sequence[int]) -> list[Column]:
-    """The share of each domain's documents with a feature, given one more of the average kind."""
-    counts = [F.col("counts")[domain] for domain in range(len(sizes))]
-    average = (sum(counts) + 0.5) / (sum(sizes) + 1)
-    return [(count + average) / (size + 1) for count, size in zip(counts, sizes)]
-
-
-def _evidence(sizes: Sequence[int]) -> Column:
-    """The G statistic of a feature's presence and absence against the domain."""
-    present = [F.col("counts")[domain] for domain in range(len(sizes))]
-    absent = [size - count for size, count in zip(sizes, present)]
-    cells = (
-        (seen, sum(row) * (size / max(sum(sizes), 1)))
-        for row in (present, absent)
-        for seen, size in zip(row, sizes)
-    )
-    return sum(F.when(seen > 0, 2 * seen * F.log(seen / due)).otherwise(0) for seen, due in cells)
+    return split.withColumns({"n_tokens": n_tokens, "features": F.concat(marks, "distinct")})

@@ -1,9 +1,9 @@
 """Mixing a corpus to target domain weights when documents belong to domains only in part.
 
 A document with ``n`` tokens, sampling rate ``r`` and posterior ``p`` is expected to add
-``r * n * p[d]`` tokens to domain ``d``. The rates minimise the squared misses of the domains' targets,
-each divided by the domain's supply of tokens, by accelerated projected gradient descent (Beck and
-Teboulle, 2009). The rates stay in their table; a step brings back only one sum for each domain.
+``r * n * p[d]`` tokens to domain ``d``. The rates minimise the squared misses of the domains'
+targets, each divided by the domain's supply of tokens, by accelerated projected gradient descent
+(Beck and Teboulle, 2009). The rates stay in their table; a step brings back one sum per domain.
 
 Everything here is DataFrame operations; no Python runs on the executors.
 """
@@ -34,7 +34,7 @@ def mix_to_weights(
     """``doc_id``, ``n_tokens``, ``posterior`` by domain, ``rate`` and ``copies`` of each document.
 
     A classifier learns the domains in ``weights`` from at most ``max_labelled`` rows of ``labels``
-    (``doc_id``, ``domain``). The mix has ``total_tokens`` words; by default as many as it can have
+    (``doc_id``, ``domain``). The mix has ``total_tokens``; by default as many as it can have
     before a domain runs short. ``copies`` is the rate rounded up or down by a hash of the id, so
     that its expectation is the rate.
 
