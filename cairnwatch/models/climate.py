@@ -33,13 +33,27 @@ CLUSTER_COUNTS = range(2, 9)
 ZONE_MEASURES = (*CORE_MEASURES, "precipitation")
 
 
+def fit_climate_models(
+    training: DataFrame,
+    counts: Sequence[int],
+    identity: str = "sample_id",
+    features: Sequence[str] = FEATURES,
+) -> list[PipelineModel]:
+    """For each of the counts, so many clusters of the standardised features, with their scaling.
+
+    Every seeded clustering is fitted here, so the same rows always give the same clusters.
+    """
+    with cached_for_fitting(training.select(identity, *features), [identity]) as rows:
+        scaler = fit_scaler(rows, features)
+        fits = (partial(climate_clusters(count).fit, scaler.transform(rows)) for count in counts)
+        return [with_scaling(scaler, model) for model in side_by_side(rows.sparkSession, fits)]
+
+
 def fit_climate_model(
     training: DataFrame, identity: str = "sample_id", features: Sequence[str] = FEATURES
 ) -> PipelineModel:
-    """Four clusters of the standardised features, with their scaling."""
-    with cached_for_fitting(training, [identity]) as rows:
-        scaler = fit_scaler(rows, features)
-        return with_scaling(scaler, climate_clusters().fit(scaler.transform(rows)))
+    """The four climate clusters."""
+    return fit_climate_models(training, [CLIMATE_CLUSTERS], identity, features)[0]
 
 
 def cluster_profiles(labelled: DataFrame, model: PipelineModel) -> DataFrame:
@@ -84,15 +98,8 @@ def refine_centres(
 def sweep_cluster_counts(samples: DataFrame, counts: Sequence[int] = CLUSTER_COUNTS) -> DataFrame:
     """Fit each number of clusters on the training rows, and rate it on all rows."""
     spark, split = samples.sparkSession, split_samples(samples)
-    scaled = fit_scaler(training_rows(split)).transform(split)
-    scaled = scaled.select(
-        "sample_id",
-        "is_test",
-        F.col("features").alias("vector"),
-        vector_to_array(F.col("features")).alias("features"),
-    )
-    with cached_for_fitting(scaled, ["sample_id"]) as rows:
-        trials = side_by_side(spark, (partial(_trial, rows, count) for count in sorted(counts)))
+    models = fit_climate_models(training_rows(split), sorted(counts))
+    trials = side_by_side(spark, (partial(_trial, split, model) for model in models))
     best = max(trials, key=lambda result: result[-1])
     return literal_rows(
         spark,
@@ -102,13 +109,14 @@ def sweep_cluster_counts(samples: DataFrame, counts: Sequence[int] = CLUSTER_COU
     )
 
 
-def _trial(rows: DataFrame, count: int) -> tuple:
+def _trial(rows: DataFrame, model: PipelineModel) -> tuple:
     """The number of clusters with its row count, centres, cost and silhouette."""
-    model = climate_clusters(count).setFeaturesCol("vector").fit(training_rows(rows))
-    centres = [centre.tolist() for centre in model.clusterCenters()]
-    rated = with_silhouette(with_nearest_centre(rows, centres), "cluster_id")
+    clusters = model.stages[-1]
+    centres = [centre.tolist() for centre in clusters.clusterCenters()]
+    scaled = model.transform(rows).select(vector_to_array(F.col("features")).alias("features"))
+    rated = with_silhouette(with_nearest_centre(scaled, centres), "cluster_id")
     size, cost, silhouette = rated.agg(F.count("*"), F.sum("cost"), F.avg("silhouette")).first()
-    return count, size, centres, cost, silhouette
+    return clusters.getK(), size, centres, cost, silhouette
 
 
 def climate_zones(events: DataFrame, huts: DataFrame) -> DataFrame:

@@ -38,6 +38,8 @@ TRAINING_SHARE = 0.8
 # Each task has its own tables of statistics to fill and send, which only pay off over many rows.
 MIN_ROWS_PER_FITTING_TASK = 2_000
 MAX_ROWS_PER_FITTING_TASK = 500_000
+# Between those two sizes, a table is divided among so many tasks.
+USUAL_FITTING_TASKS = 8
 
 
 def synthesize_samples(ids: DataFrame) -> DataFrame:
@@ -77,17 +79,17 @@ def reading_features(events: DataFrame, clock: datetime | None) -> DataFrame:
 def cached_for_fitting(
     rows: DataFrame, identity: Sequence[str], likeness: Sequence[str] = ()
 ) -> Iterator[DataFrame]:
-    """Cache the rows, spread over the cores, for the many passes that fitting takes.
+    """Cache the rows for the many passes that fitting takes.
 
-    Seeded sampling depends on where each row stands. Placing and ordering rows by ``identity``
-    makes a partition that is rebuilt after the loss of an executor draw the same sample again.
-    Within a partition, rows that are close in the ``likeness`` columns stand together.
+    Seeded sampling depends on where each row stands. Here that follows from the number of rows and
+    their ``identity`` alone, so any cluster, and a partition that is rebuilt after the loss of an
+    executor, draws the same sample. Rows that are close in the ``likeness`` columns stand together.
     """
-    size, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    size = rows.count()
     if not size:
         raise ValueError("There are no rows to fit a model on.")
-    busy_cores = min(cores, 1 + size // MIN_ROWS_PER_FITTING_TASK)
-    tasks = max(busy_cores, math.ceil(size / MAX_ROWS_PER_FITTING_TASK))
+    usual = min(USUAL_FITTING_TASKS, 1 + size // MIN_ROWS_PER_FITTING_TASK)
+    tasks = max(usual, math.ceil(size / MAX_ROWS_PER_FITTING_TASK))
     cached = rows.repartition(tasks, *identity).sortWithinPartitions(*likeness, *identity).persist()
     try:
         yield cached

@@ -10,21 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairnwatch.functions.risk import risk_class
-from cairnwatch.models.estimators import (
-    FOREST_ROW_ORDER,
-    climate_clusters,
-    risk_forest,
-    with_all_classes,
-    with_scaling,
-)
+from cairnwatch.models.classifier import fit_risk_model
+from cairnwatch.models.climate import fit_climate_model
 from cairnwatch.models.evaluation import with_silhouette
-from cairnwatch.models.features import (
-    cached_for_fitting,
-    fit_scaler,
-    reading_features,
-    split_samples,
-    training_rows,
-)
+from cairnwatch.models.features import reading_features, split_samples, training_rows
 from cairnwatch.models.store import CLIMATE, RISK, load_models, predict_risk, save_models
 from cairnwatch.operators.rows import spread
 from cairnwatch.session import side_by_side
@@ -36,14 +25,10 @@ log = logging.getLogger(__name__)
 
 
 def fit_models(training: DataFrame) -> dict[str, PipelineModel]:
-    """The risk classifier and the climate clustering by name. They share one scaling."""
-    estimators = {RISK: risk_forest(), CLIMATE: climate_clusters()}
-    with cached_for_fitting(training, ["sample_id"], FOREST_ROW_ORDER) as rows:
-        scaler = fit_scaler(rows)
-        scaled = with_all_classes(scaler.transform(rows))
-        fits = [partial(estimator.fit, scaled) for estimator in estimators.values()]
-        models = side_by_side(training.sparkSession, fits)
-    return {name: with_scaling(scaler, m) for name, m in zip(estimators, models, strict=True)}
+    """The risk classifier and the climate clustering by name."""
+    fits = {RISK: fit_risk_model, CLIMATE: fit_climate_model}
+    models = side_by_side(training.sparkSession, (partial(fit, training) for fit in fits.values()))
+    return dict(zip(fits, models, strict=True))
 
 
 def train_models(samples: DataFrame, model_dir: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from cairnwatch.functions.expressions_sql import observed
 from cairnwatch.models import climate
 from cairnwatch.models.evaluation import with_silhouette
 from cairnwatch.models.features import FEATURES, split_samples
+from cairnwatch.models.store import assign_cluster, load_models
 from cairnwatch.plans.readings_sql import NAMED_HUTS, NAMED_READINGS
 from cairnwatch.sources.tables import read_table
 from tests.builders import event, events, hut, huts, table
@@ -84,6 +86,17 @@ def test_profiles_add_up_to_all_samples(spark, rough_dir):
     assert np.mean(weights @ (means - values.mean(axis=0)) ** 2 / values.var(axis=0)) >= 0.22
 
 
+@pytest.mark.parametrize("cores", [1, 2])
+def test_profiles_describe_the_saved_clusters_on_any_machine(
+    spark, data_dir, model_dir, monkeypatch, cores
+):
+    split = split_samples(read_table(spark, data_dir, "training_samples"))
+    saved = assign_cluster(split, load_models(spark, model_dir).climate).groupBy("cluster_id")
+    monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+    profiles = climate.climate_cluster_profiles(spark, data_dir)
+    assert_rows(profiles.select("cluster_id", "samples"), rows_of(saved.count()))
+
+
 def test_zones_gather_huts_with_similar_weather(spark, data_dir):
     means = {f"mean_{name}": f"avg({observed(name)})" for name in climate.ZONE_MEASURES}
     sql = f"""
