@@ -1,13 +1,21 @@
 """Equi-joins for a large left side in which a few keys may hold most of the rows."""
 
 from collections.abc import Sequence
+from itertools import accumulate
+from urllib.parse import unquote
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairnwatch.operators.skew import hot_keys, key_hash
+from cairnwatch.sources.storage import Storage
 
 BROADCAST_BYTES = 64 * 2**20
+# A table drawn from more bytes of files than this is not worth measuring.
+MEASURED_FILE_BYTES = 4 * BROADCAST_BYTES
+
+_measured_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def lookup_join(
@@ -24,11 +32,19 @@ def lookup_join(
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within ``BROADCAST_BYTES`` and the session allows broadcasts."""
+    """Whether the table is within ``BROADCAST_BYTES`` and the session allows broadcasts.
+
+    Large files rule a table out unread, and any other is measured only the first time.
+    """
     if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= BROADCAST_BYTES
+    if table not in _measured_bytes:
+        sizes = (Storage(table.sparkSession, unquote(file)).size() for file in table.inputFiles())
+        if any(so_far > MEASURED_FILE_BYTES for so_far in accumulate(sizes)):
+            return False
+        size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+        _measured_bytes[table] = table.agg(size).first()[0] or 0
+    return _measured_bytes[table] <= BROADCAST_BYTES
 
 
 def salted_join(

@@ -52,14 +52,11 @@ def spread(scan: DataFrame, by: str | None = None) -> DataFrame:
     return deal_out(scan, by) if is_undersplit(scan) else scan
 
 
-def gather_by(rows: DataFrame, column: str, scan: DataFrame) -> DataFrame:
+def gather_by(rows: DataFrame, column: str) -> DataFrame:
     """Bring each value's rows together, so that a folder per value gets few files.
 
-    Rebalancing also splits a frequent value among many tasks. If the rows come from a tiny
-    ``scan``, though, it would leave all folders to one task.
+    A frequent value is split among as many tasks as its size calls for.
     """
-    if scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism:
-        return deal_out(rows, column)
     return rows.hint("rebalance", column)
 
 

@@ -129,7 +129,7 @@ def backfill_risk_history(
     readings = with_time(_at_huts(events, hut_directory(huts), "event_id"), clock)
     dated = readings.withColumn("event_date", utc_date("event_time"))
     # The shuffle and the sort come before scoring, while the rows are still narrow.
-    by_day = gather_by(dated, "event_date", events).sortWithinPartitions("event_date")
+    by_day = gather_by(dated, "event_date").sortWithinPartitions("event_date")
     records = _published(assess(by_day, scorer), ["event_id", "hut_id", "event_date"], clock)
     replace_partitions(records, "event_date").parquet(output)
     return events.sparkSession.read.schema(records.schema).parquet(output).select(records.columns)

@@ -1,5 +1,6 @@
 """Small files and folder checks on any file system that Spark can reach."""
 
+from collections.abc import Callable
 from contextlib import ExitStack
 from uuid import uuid4
 
@@ -22,10 +23,16 @@ class Storage:
         """Whether the name, or by default the root itself, exists."""
         return self._files.exists(self._locate(name))
 
-    def size(self, name: str) -> int:
-        """The bytes in a file or folder."""
+    def size(self, name: str = "") -> int:
+        """The bytes in a file or folder, by default in the root itself."""
         return self._files.getContentSummary(self._locate(name)).getLength()
 
+    def subfolders(self, name: str = "") -> list[str]:
+        """The names of the folders directly inside a folder, without hidden ones."""
+        entries = self._files.listStatus(self._locate(name))
+        names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
     def read_text(self, name: str) -> str:
         """The whole content of a small UTF-8 file."""
         stream = self._files.open(self._locate(name))
@@ -54,6 +61,15 @@ class Storage:
         """Make sure that the folder, or by default the root itself, exists."""
         self._files.mkdirs(self._locate(name))
 
+    def create_folder_once(self, name: str, write: Callable[[str], None]) -> None:
+        """Unless the folder exists, let ``write`` fill a hidden one that then takes its name."""
+        if self.exists(name):
+            return
+        draft = unique_name("_draft")
+        write(self.path(draft))
+        if not self._files.rename(self._locate(draft), self._locate(name)):
+            raise OSError(f"{self.path(name)} could not be created.")
+
     def create_temporary_folder(self, label: str, scope: ExitStack | None = None) -> str:
         """Create a new folder and return its path.
 

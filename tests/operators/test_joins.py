@@ -44,6 +44,14 @@ def test_only_a_table_of_measured_size_is_broadcast(lookup, monkeypatch):
     assert fits_broadcast(lookup.limit(0))
 
 
+def test_a_table_of_large_files_is_ruled_out_unread(lookup, tmp_path, monkeypatch):
+    folder = f"{tmp_path}/a table"
+    lookup.write.parquet(folder)
+    unreadable = lookup.sparkSession.read.parquet(folder).where(F.raise_error("read").isNull())
+    monkeypatch.setattr(joins, "MEASURED_FILE_BYTES", 100)
+    assert not fits_broadcast(unreadable)
+
+
 def test_unmatched_groups_are_those_of_an_anti_join(skewed, lookup):
     counts = skewed.groupBy("key").count()
     assert_rows(unmatched(counts, lookup, ["key"]), rows_of(counts.join(lookup, "key", "anti")))

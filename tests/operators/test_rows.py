@@ -1,5 +1,8 @@
 """Dealing rows out to tasks."""
 
+from collections import Counter
+from statistics import median
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,19 +17,14 @@ def days_and_tasks(spark, partitions):
     """Which tasks hold which days, when one day has half of the rows."""
     scan = spark.range(0, 40_000, 1, partitions)
     day = F.when(F.col("id") % 2 == 0, BUSY_DAY).otherwise(F.col("id") % 100)
-    gathered = gather_by(scan.withColumn("day", day), "day", scan)
+    gathered = gather_by(scan.withColumn("day", day), "day")
     return {place[1:] for place in rows_of(gathered, "id", "day", F.spark_partition_id())}
 
 
-def test_the_days_of_a_tiny_scan_go_whole_to_several_tasks(spark):
-    if spark.sparkContext.defaultParallelism == 1:
-        pytest.skip("There is only one core to use.")
-    places = days_and_tasks(spark, partitions=1)
-    assert len(places) == len({day for day, _ in places})
-    assert len({task for _, task in places}) > 1
-
-
-def test_a_busy_day_of_a_large_scan_is_split(spark):
-    with changed_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "40k"):
-        places = days_and_tasks(spark, partitions=4 * spark.sparkContext.defaultParallelism)
-    assert len({task for day, task in places if day == BUSY_DAY}) > 1
+@pytest.mark.parametrize("partitions", [2, 32])
+def test_only_a_busy_day_is_split_whatever_the_scan_s_size(spark, partitions):
+    with changed_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "60k"):
+        places = days_and_tasks(spark, partitions)
+    tasks_by_day = Counter(day for day, _ in places)
+    assert tasks_by_day[BUSY_DAY] > 1
+    assert median(tasks_by_day.values()) == 1
