@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairnwatch.functions.measures import DEFAULTS
 from cairnwatch.functions.risk import risk_class
 from cairnwatch.functions.text import name_key
 from cairnwatch.functions.times import parse_time
@@ -11,6 +12,8 @@ from cairnwatch.operators.rows import latest_per_key, with_parsed
 from cairnwatch.sources.tables import read_table
 
 TIME_ORDER = ("event_time", "event_id")
+# The columns of an archived event that jobs on timed readings use.
+TIMED_READING_INPUTS = ("event_id", "timestamp", "hut_name", *DEFAULTS, "received_at")
 
 
 def named_readings(events: DataFrame) -> DataFrame:

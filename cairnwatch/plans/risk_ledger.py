@@ -1,5 +1,6 @@
 """Risk records under a stable identity, so that replays and corrections replace them."""
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from cairnwatch.operators.rows import latest_per_key
 from cairnwatch.plans.readings import timed_readings
 from cairnwatch.plans.scoring import hut_directory, match_huts
 from cairnwatch.schemas import INSTANT, INT, LONG, TEXT, record
-from cairnwatch.sources.merge_table import MergeTable
+from cairnwatch.sources.merge_table import ARCHIVE_PERIOD, LIVE_PERIOD, MergeTable, by_period
 from cairnwatch.sources.replay import archived_loads
 from cairnwatch.sources.tables import read_table
 from cairnwatch.sources.workspace import run_folder
@@ -27,17 +28,19 @@ LEDGER_RECORD = record(
 )
 
 
-def risk_ledger(spark: SparkSession, output: str) -> MergeTable:
+def risk_ledger(spark: SparkSession, output: str, period: timedelta = LIVE_PERIOD) -> MergeTable:
     """The table with one record per name, instant and hut: that of the latest delivery."""
     latest = partial(latest_per_key, keys=IDENTITY, order=DELIVERY_ORDER)
-    return MergeTable(spark, output, LEDGER_RECORD, latest, cluster_by="event_time")
+    return MergeTable(spark, output, LEDGER_RECORD, latest, by_period("event_time", period))
 
 
-def upsert_risk_records(events: DataFrame, huts: DataFrame, output: str) -> None:
+def upsert_risk_records(
+    events: DataFrame, huts: DataFrame, output: str, period: timedelta = LIVE_PERIOD
+) -> None:
     """Merge a load of events into the ledger. Loads may come in any order, and more than once."""
     needed = ("name_key", "event_time", "risk_class", *DELIVERY_ORDER)
     records = match_huts(timed_readings(events).select(*needed), hut_directory(huts))
-    ledger = risk_ledger(events.sparkSession, output)
+    ledger = risk_ledger(events.sparkSession, output, period)
     ledger.merge(records.withColumnRenamed("risk_class", "weather_risk_index"))
 
 
@@ -45,5 +48,5 @@ def risk_record_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after the archive has been merged into it in three loads."""
     huts, output = read_table(spark, data_dir, "huts"), run_folder(spark, "risk-ledger")
     for load in archived_loads(spark, data_dir, "weather_events", loads=3):
-        upsert_risk_records(load, huts, output)
+        upsert_risk_records(load, huts, output, ARCHIVE_PERIOD)
     return risk_ledger(spark, output).read().drop("received_at")

@@ -20,15 +20,6 @@ JOB_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# Streaming state lives on disk instead of the heap, and a micro-batch saves only its changes.
-LARGE_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. ``settings`` take precedence over this module's."""

@@ -1,33 +1,51 @@
-"""Idempotent upserts into Parquet, for incremental loads and ``foreachBatch`` sinks."""
+"""Idempotent upserts into partitioned Parquet, for incremental loads and ``foreachBatch`` sinks."""
 
-from collections.abc import Callable
-from typing import Any
+from collections.abc import Callable, Iterable
+from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cairnwatch.functions.times import period_number
+from cairnwatch.operators.rows import gather_by
 from cairnwatch.sources.storage import unique_name
 from cairnwatch.sources.versions import VersionedFolder
+from cairnwatch.sources.workspace import stage, staging_scope
 
 Combine = Callable[[DataFrame], DataFrame]
 
-# A data folder's ``name``, how many ``loads`` it holds, and its ``bytes``.
-Folder = dict[str, Any]
+# A period should be about what one load covers: a live stream's batch, or months of an archive.
+LIVE_PERIOD = timedelta(hours=1)
+ARCHIVE_PERIOD = timedelta(days=28)
+BUCKETS = 16
 
-FOLDERS_PER_REWRITE = 4
-MAX_REWRITE_BYTES = 32 * 2**30
+
+class Partitioning(NamedTuple):
+    """The ``number`` of each row's partition. A table keeps the ``rule`` that it started with."""
+
+    rule: str
+    number: Column
+
+
+def by_period(instant: str, length: timedelta) -> Partitioning:
+    """One partition for each period of time."""
+    return Partitioning(f"{instant} by {length}", period_number(instant, length))
+
+
+def by_hash(key: str, buckets: int = BUCKETS) -> Partitioning:
+    """A fixed number of partitions, for tables without a time."""
+    return Partitioning(f"{key} in {buckets}", F.pmod(F.xxhash64(key), F.lit(buckets)))
 
 
 class MergeTable:
     """A table that takes in one load after another.
 
     ``combine`` reduces rows to one per key (the newest wins, counts add up, ...) and must not care
-    how they were split into loads. Without it rows are only appended.
-
-    A load is written to a folder of its own, so its cost does not depend on the table's size, and
-    reading combines the folders. Whenever four small folders cover equally many loads they are
-    rewritten as one, which keeps their number low. Rewritten rows are ordered by ``cluster_by``,
-    so that a filter on that column skips most files.
+    how they were split into loads. All rows of a key must lie in one partition. A load rewrites
+    the partitions that it touches and no others, and reading is a plain scan. Without ``combine``
+    rows are only appended, and nothing is rewritten.
     """
 
     def __init__(
@@ -36,19 +54,27 @@ class MergeTable:
         root: str,
         schema: StructType,
         combine: Combine | None = None,
-        cluster_by: str | None = None,
+        partitioning: Partitioning | None = None,
     ) -> None:
         self._spark = spark
         self._output = VersionedFolder(spark, root)
         self._schema = schema
         self._combine = combine
-        self._cluster_by = cluster_by
+        self._rule, self._number = partitioning or Partitioning("none", F.lit(0))
 
-    def read(self) -> DataFrame:
-        """What the table holds now."""
-        folders = self._output.current().content.get("folders", [])
-        rows = self._scan(folders)
-        return self._combined(rows) if len(folders) > 1 else rows
+    def read(self, partitions: Callable[[int], bool] | None = None) -> DataFrame:
+        """What the table holds now, in all partitions or in those whose number passes the test."""
+        stored = self._output.current().content.get("partitions", {})
+        chosen = (number for number in stored if partitions is None or partitions(int(number)))
+        return self._scan(folder for number in chosen for folder in stored[number])
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """What the table holds in the partitions that these rows would fall into."""
+        return self.read(self.partitions_of(rows).__contains__)
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The numbers of the partitions that the rows would fall into."""
+        return set(rows.agg(F.collect_set(self._number)).first()[0])
 
     def merge(self, rows: DataFrame, load_id: int | None = None) -> None:
         """Take in a load, all of it or none.
@@ -56,52 +82,35 @@ class MergeTable:
         ``load_id`` must rise from load to load; one that the table has seen is ignored, so a
         replayed micro-batch is not counted twice.
         """
-        self.merge_combined(self._combined(self._conformed(rows)), load_id)
-
-    def merge_combined(self, rows: DataFrame, load_id: int | None = None) -> None:
-        """Like ``merge`` for a load that has one row per key already, and so needs no shuffle."""
         version = self._output.current()
-        last_id = version.content.get("load_id", -1)
-        if load_id is not None and load_id <= last_id:
-            # A stateful stream only saves its state if the micro-batch is computed.
-            rows.write.format("noop").mode("append").save()
-            return
-        kept, absorbed = _due_for_rewrite(version.content.get("folders", []))
-        rows = self._conformed(rows)
-        if absorbed:
-            rows = self._clustered(self._combined(rows.unionByName(self._scan(absorbed))))
-        name = unique_name("rows")
-        rows.write.parquet(self._output.path(name))
-        loads = 1 + sum(folder["loads"] for folder in absorbed)
-        content = {
-            "load_id": last_id if load_id is None else load_id,
-            "folders": [*kept, {"name": name, "loads": loads, "bytes": self._output.size(name)}],
-        }
+        content = {"rule": self._rule, "load_id": -1, "partitions": {}} | version.content
+        if content["rule"] != self._rule:
+            raise ValueError(f"The table is partitioned as {content['rule']}, not {self._rule}.")
+        if load_id is not None:
+            if load_id <= content["load_id"]:
+                return
+            content["load_id"] = load_id
+
+        name, stored = unique_name("rows"), content["partitions"]
+        with staging_scope():
+            rows = self._conformed(rows)
+            if self._combine and stored:
+                rows = stage(self._combined(rows))
+                rows = rows.unionByName(self.read_near(rows))
+            placed = self._combined(rows).withColumn("partition", self._number)
+            writer = gather_by(placed, "partition").write.partitionBy("partition")
+            writer.parquet(self._output.path(name))
+        for folder in self._output.subfolders(name):
+            number = folder.removeprefix("partition=")
+            earlier = [] if self._combine else stored.get(number, [])
+            stored[number] = [*earlier, f"{name}/{folder}"]
         self._output.commit(version, content)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(self._schema.names).to(self._schema)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        if self._cluster_by is None:
-            return rows
-        # The other columns let a frequent value be divided among tasks.
-        return rows.orderBy(self._cluster_by, *rows.drop(self._cluster_by).columns)
-
     def _combined(self, rows: DataFrame) -> DataFrame:
         return self._combine(rows).select(self._schema.names) if self._combine else rows
 
-    def _scan(self, folders: list[Folder]) -> DataFrame:
-        paths = [self._output.path(folder["name"]) for folder in folders]
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-
-def _due_for_rewrite(folders: list[Folder]) -> tuple[list[Folder], list[Folder]]:
-    """The folders that stay, and the newest ones that are rewritten together with the next load."""
-    kept, absorbed, loads, peers = folders, [], 1, FOLDERS_PER_REWRITE - 1
-    while [folder["loads"] for folder in kept[-peers:]] == [loads] * peers:
-        wider = kept[-peers:] + absorbed
-        if sum(folder["bytes"] for folder in wider) > MAX_REWRITE_BYTES:
-            break
-        kept, absorbed, loads = kept[:-peers], wider, loads * FOLDERS_PER_REWRITE
-    return kept, absorbed
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*map(self._output.path, folders))

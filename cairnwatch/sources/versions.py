@@ -10,12 +10,14 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cairnwatch.sources.storage import Storage, unique_name
 
 MAIN_PART = "rows"
 
+_COMMITS = "_versions"
 _WRITE_OPTIONS = {"parquet": {}, "json": {"encoding": "UTF-8", "ignoreNullFields": "false"}}
 
 
@@ -26,20 +28,27 @@ class Version:
     number: int
     content: dict[str, Any]
 
+    def folders(self) -> list[str]:
+        """The data folders that it names: a merged table's partitions, or one for each part."""
+        if "partitions" in self.content:
+            return [name for names in self.content["partitions"].values() for name in names]
+        return [part["folder"] for part in self.content.values()]
+
 
 class VersionedFolder:
     """The commits of one output."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        self._spark = spark
         self._storage = Storage(spark, root)
 
     def path(self, name: str) -> str:
         """The full path of a data folder."""
         return self._storage.path(name)
 
-    def size(self, name: str) -> int:
-        """The bytes in a data folder."""
-        return self._storage.size(name)
+    def subfolders(self, name: str) -> list[str]:
+        """The names of the folders inside a data folder."""
+        return self._storage.subfolders(name)
 
     def current(self) -> Version:
         """The newest commit."""
@@ -50,6 +59,10 @@ class VersionedFolder:
                 number, step = number + step, step * 2
             else:
                 step //= 2
+        return self.version(number)
+
+    def version(self, number: int) -> Version:
+        """The commit of that number."""
         content = json.loads(self._storage.read_text(self._file(number))) if number else {}
         return Version(number, content)
 
@@ -59,9 +72,29 @@ class VersionedFolder:
         self._storage.create_text(self._file(version.number), json.dumps(content, indent=1))
         return version
 
+    def commits(self) -> DataFrame:
+        """A stream with the ``number`` of each commit."""
+        self._storage.create_folder(_COMMITS)
+        reader = self._spark.readStream.option("pathGlobFilter", "*.json")
+        number = F.substring_index("_metadata.file_name", ".", 1).cast("long")
+        return reader.text(self.path(_COMMITS), wholetext=True).select(number.alias("number"))
+
+    def superseded(self, versions_kept: int) -> list[str]:
+        """The data folders that older commits name and the newest ``versions_kept`` do not.
+
+        They may be removed once no job is reading them. A publication under way is never listed.
+        """
+        if versions_kept < 1:
+            raise ValueError("The newest version must be kept.")
+        newest, old, kept = self.current().number, set(), set()
+        for number in range(1, newest + 1):
+            names = kept if number > newest - versions_kept else old
+            names.update(self.version(number).folders())
+        return [self.path(name) for name in sorted(old - kept) if self._storage.exists(name)]
+
     @staticmethod
     def _file(number: int) -> str:
-        return f"_versions/{number:010d}.json"
+        return f"{_COMMITS}/{number:010d}.json"
 
 
 @dataclass(frozen=True)

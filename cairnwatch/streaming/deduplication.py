@@ -1,4 +1,8 @@
-"""Removing redelivered events, however late the copy comes."""
+"""Removing redelivered events, however late the copy comes.
+
+The stored readings are the only memory. A copy has its original's timestamp, so a micro-batch
+looks for originals only in the periods that its own readings name.
+"""
 
 from datetime import timedelta
 from functools import partial
@@ -9,52 +13,55 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from cairnwatch.functions.measures import observed
-from cairnwatch.functions.times import parse_time
+from cairnwatch.functions.times import parse_time, period_number
 from cairnwatch.plans.readings import named_readings
 from cairnwatch.schemas import DOUBLE, EVENT, LOCATION
-from cairnwatch.sources.merge_table import MergeTable
-from cairnwatch.sources.workspace import run_folder
-from cairnwatch.streaming.runner import for_each_batch, play_back, remembered
+from cairnwatch.sources.merge_table import (
+    ARCHIVE_PERIOD,
+    BUCKETS,
+    LIVE_PERIOD,
+    MergeTable,
+    Partitioning,
+)
+from cairnwatch.sources.workspace import run_folder, stage
+from cairnwatch.streaming.runner import for_each_batch, play_back
 
 READING = StructType([*(field for field in EVENT if field.name != "location"), *LOCATION])
 
+# Readings without a readable time are hashed into partitions that no period has.
+_FIRST_TIMELESS_PARTITION = 10**18
+
 
-def distinct_readings(spark: SparkSession, output: str) -> MergeTable:
+def distinct_readings(
+    spark: SparkSession, output: str, period: timedelta = LIVE_PERIOD
+) -> MergeTable:
     """Every reading once."""
-    return MergeTable(spark, output, READING)
+    timeless = _FIRST_TIMELESS_PARTITION + F.pmod(F.xxhash64(*READING.names), F.lit(BUCKETS))
+    number = F.coalesce(period_number(parse_time(F.col("timestamp")), period), timeless)
+    return MergeTable(spark, output, READING, None, Partitioning(f"timestamp by {period}", number))
 
 
-def first_deliveries(events: DataFrame, horizon: timedelta | None = None) -> DataFrame:
-    """The stream, in update mode, of the named events that equal none before them.
+def deduplicate_events(
+    events: DataFrame, output: str, period: timedelta = LIVE_PERIOD
+) -> DataStreamWriter:
+    """Append each named reading to ``distinct_readings`` when it first arrives.
 
     Texts must be equal exactly; null and NaN equal each other.
     """
-    fields = [observed(f.name).alias(f.name) if f.dataType == DOUBLE else f.name for f in READING]
-    readings = named_readings(events.select("*", "location.*")).select(
-        *fields, parse_time(F.col("timestamp")).alias("event_time"), "received_at"
-    )
-    # dropDuplicates would send every copy of a reading to one task. An aggregation folds copies
-    # before the shuffle, and a reading is new while it has been seen in only one micro-batch.
-    sightings = (
-        remembered(readings, horizon)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*READING.names, "event_time")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-    return sightings.where("is_new").select(READING.names)
+    table = distinct_readings(events.sparkSession, output, period)
 
+    def add_batch(readings: DataFrame, batch_id: int) -> None:
+        distinct = stage(readings.distinct())
+        table.merge(distinct.subtract(table.read_near(distinct)), batch_id)
 
-def deduplicate_events(
-    events: DataFrame, output: str, horizon: timedelta | None = None
-) -> DataStreamWriter:
-    """Append each reading to ``distinct_readings`` when it first arrives."""
-    table = distinct_readings(events.sparkSession, output)
-    writer = for_each_batch(first_deliveries(events, horizon), table.merge, output)
-    return writer.outputMode("update")
+    fields = [observed(f.name).alias(f.name) if f.dataType == DOUBLE else f.name for f in READING]
+    readings = named_readings(events.select("*", "location.*")).select(fields)
+    return for_each_batch(readings, add_batch, output)
 
 
 def stream_deduplicated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct readings after the archive was streamed in, with a stop on the way."""
     output = run_folder(spark, "distinct-readings")
-    play_back(spark, data_dir, "weather_events", partial(deduplicate_events, output=output))
+    job_for = partial(deduplicate_events, output=output, period=ARCHIVE_PERIOD)
+    play_back(spark, data_dir, "weather_events", job_for, columns=EVENT.names)
     return distinct_readings(spark, output).read()

@@ -2,9 +2,14 @@
 
 An alert is raised as soon as its reading arrives. If a straggler then slips in before it, the
 alert is corrected or withdrawn, so the table ends up the same in whatever order readings come.
+
+Readings that come in order need only their hut's latest class. The stored time line is read just
+for stragglers, from their period on.
 """
 
+from datetime import timedelta
 from functools import partial
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +18,21 @@ from pyspark.sql.streaming import DataStreamWriter
 from cairnwatch.operators.joins import lookup_join
 from cairnwatch.operators.ordered import closest, running
 from cairnwatch.operators.rows import latest_per_key, union_all
-from cairnwatch.plans.readings import TIME_ORDER, timed_readings
+from cairnwatch.plans.readings import TIME_ORDER, TIMED_READING_INPUTS, timed_readings
 from cairnwatch.schemas import INSTANT, INT, LONG, TEXT, record
-from cairnwatch.sources.merge_table import MergeTable
+from cairnwatch.sources.merge_table import (
+    ARCHIVE_PERIOD,
+    LIVE_PERIOD,
+    MergeTable,
+    by_hash,
+    by_period,
+)
 from cairnwatch.sources.workspace import run_folder, stage
+from cairnwatch.streaming.live_tables import newest_readings
 from cairnwatch.streaming.runner import for_each_batch, play_back
 from cairnwatch.streaming.windows import is_late
 
+CLASSED_READING = record(name_key=TEXT, event_time=INSTANT, event_id=LONG, risk_class=INT)
 STEP = record(
     event_id=LONG,
     name_key=TEXT,
@@ -29,15 +42,10 @@ STEP = record(
     revision=LONG,
 )
 
-# Each hut's time line ends with a marker at this second, later than any readable time. The
-# marker's previous class is therefore the hut's current one, however old that is.
-_END_OF_TIME = 10**12
-
-_last_revision = partial(latest_per_key, keys=["name_key", *TIME_ORDER], order=["revision"])
 
-
-def _step_table(spark: SparkSession, folder: str) -> MergeTable:
-    return MergeTable(spark, folder, STEP, _last_revision, cluster_by="event_time")
+def _step_table(spark: SparkSession, folder: str, period: timedelta = LIVE_PERIOD) -> MergeTable:
+    last_revision = partial(latest_per_key, keys=["name_key", *TIME_ORDER], order=["revision"])
+    return MergeTable(spark, folder, STEP, last_revision, by_period("event_time", period))
 
 
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:
@@ -46,33 +54,34 @@ def read_alerts(spark: SparkSession, output: str) -> DataFrame:
     return alerts.where(F.col("risk_class") > F.col("previous_class")).drop("revision")
 
 
-def raise_alerts(events: DataFrame, output: str) -> DataStreamWriter:
+def raise_alerts(
+    events: DataFrame, output: str, period: timedelta = LIVE_PERIOD
+) -> DataStreamWriter:
     """Keep the alerts in ``output`` up to date from a stream in which each event id comes once.
 
     Readings too late to act on are left out.
     """
-    alerts = _step_table(events.sparkSession, f"{output}/alerts")
-    time_line = _step_table(events.sparkSession, f"{output}/time_line")
+    spark, by_name = events.sparkSession, by_hash("name_key")
+    alerts = _step_table(spark, f"{output}/alerts", period)
+    time_line = _step_table(spark, f"{output}/time_line", period)
+    latest = MergeTable(spark, f"{output}/latest", CLASSED_READING, newest_readings, by_name)
 
     def add_batch(readings: DataFrame, batch_id: int) -> None:
-        changed = _changed_steps(stage(readings), time_line.read())
+        readings = stage(readings)
+        changed = _changed_steps(readings, _known_steps(readings, latest, time_line))
         changed = stage(changed.withColumn("revision", F.lit(batch_id)))
         is_or_was_alert = F.col("risk_class") > F.least("previous_class", "superseded_class")
-        # Alerts go first: after a crash between the two, the old time line gives them again.
-        alerts.merge_combined(changed.where(is_or_was_alert), batch_id)
-        time_line.merge_combined(changed, batch_id)
+        # In this order, a replay after a crash finds unchanged all that the missing merges need.
+        alerts.merge(changed.where(is_or_was_alert), batch_id)
+        time_line.merge(changed, batch_id)
+        latest.merge(readings, batch_id)
 
-    timely = timed_readings(events).where(~is_late()).select("name_key", *TIME_ORDER, "risk_class")
+    timely = timed_readings(events).where(~is_late()).select(CLASSED_READING.names)
     return for_each_batch(timely, add_batch, output)
 
 
-def _changed_steps(readings: DataFrame, time_line: DataFrame) -> DataFrame:
-    """The new readings with their previous class, and the stored steps for which that changes."""
-    reopened = _reopened_steps(readings, time_line)
-    # A row without a time sorts first. It stands for all that came before the reopened steps.
-    before_them = F.min_by("previous_class", F.struct(*TIME_ORDER))
-    openers = reopened.groupBy("name_key").agg(before_them.alias("risk_class"))
-    known = union_all([openers, reopened.withColumnRenamed("previous_class", "superseded_class")])
+def _changed_steps(readings: DataFrame, known: DataFrame) -> DataFrame:
+    """The new readings with their previous class, and the known steps for which that changes."""
     linked = running(
         union_all([stage(known), readings]),
         ["name_key"],
@@ -83,18 +92,32 @@ def _changed_steps(readings: DataFrame, time_line: DataFrame) -> DataFrame:
     return linked.where(F.isnotnull("event_time") & ~unchanged)
 
 
-def _reopened_steps(readings: DataFrame, time_line: DataFrame) -> DataFrame:
-    """For each hut with new readings, its stored steps from the first of them up to its marker."""
-    starts = stage(readings.groupBy("name_key").agg(F.min("event_time").alias("since")))
-    earliest = starts.agg(F.min(F.unix_micros("since"))).first()[0]
-    recent = time_line.where(F.col("event_time") >= F.timestamp_micros(F.lit(earliest).cast(LONG)))
-    stored = lookup_join(recent, starts, ["name_key"]).where(F.col("event_time") >= F.col("since"))
-    markers = starts.withColumn("event_time", F.timestamp_seconds(F.lit(_END_OF_TIME)))
-    return _last_revision(union_all([stored, markers]).drop("since"))
+def _known_steps(readings: DataFrame, latest: MergeTable, time_line: MergeTable) -> DataFrame:
+    """For each hut with new readings, its stored steps from the first of them on.
+
+    One more row has no time, so that it sorts first, and holds the class before all of these.
+    """
+    starts = readings.groupBy("name_key").agg(F.min("event_time").alias("since"))
+    starts = stage(starts.join(latest.read_near(readings), "name_key"))
+    is_reopened = F.col("event_time") >= F.col("since")
+    stragglers = starts.where(is_reopened).select("name_key", "since")
+    first = min(time_line.partitions_of(stragglers.toDF("name_key", "event_time")), default=inf)
+    recent = time_line.read(lambda partition: partition >= first)
+    reopened = lookup_join(recent, stragglers, ["name_key"]).where(is_reopened).drop("since")
+
+    before_them = F.min_by("previous_class", F.struct(*TIME_ORDER))
+    return union_all(
+        [
+            starts.where(~is_reopened).select("name_key", "risk_class"),
+            reopened.groupBy("name_key").agg(before_them.alias("risk_class")),
+            reopened.withColumnRenamed("previous_class", "superseded_class"),
+        ]
+    )
 
 
 def stream_risk_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts after the archive was streamed in, with a stop on the way."""
     output = run_folder(spark, "escalations")
-    play_back(spark, data_dir, "weather_events", partial(raise_alerts, output=output))
+    job_for = partial(raise_alerts, output=output, period=ARCHIVE_PERIOD)
+    play_back(spark, data_dir, "weather_events", job_for, columns=TIMED_READING_INPUTS)
     return read_alerts(spark, output)

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cairnwatch.operators.rows import latest_per_key
 from cairnwatch.plans.messages import announced_huts
-from cairnwatch.plans.readings import TIME_ORDER, timed_readings
+from cairnwatch.plans.readings import TIME_ORDER, TIMED_READING_INPUTS, timed_readings
 from cairnwatch.plans.scoring import fill_measures
 from cairnwatch.schemas import ANNOUNCED_HUT, DOUBLE, INSTANT, INT, LONG, TEXT, record
-from cairnwatch.sources.merge_table import MergeTable
+from cairnwatch.sources.merge_table import MergeTable, by_hash
 from cairnwatch.sources.workspace import run_folder
 from cairnwatch.streaming.runner import for_each_batch, play_back
 
@@ -31,7 +31,7 @@ newest_records = partial(latest_per_key, keys=["hut_id"], order=["record_time",
 
 def status_table(spark: SparkSession, output: str) -> MergeTable:
     """One row per hut name, from its newest reading. A late reading never replaces a newer one."""
-    return MergeTable(spark, output, HUT_STATUS, newest_readings)
+    return MergeTable(spark, output, HUT_STATUS, newest_readings, by_hash("name_key"))
 
 
 def track_hut_status(events: DataFrame, output: str) -> DataStreamWriter:
@@ -43,7 +43,7 @@ def track_hut_status(events: DataFrame, output: str) -> DataStreamWriter:
 
 def live_catalog(spark: SparkSession, output: str) -> MergeTable:
     """One row per hut id, from its newest record. Nothing is ever deleted."""
-    return MergeTable(spark, output, ANNOUNCED_HUT, newest_records)
+    return MergeTable(spark, output, ANNOUNCED_HUT, newest_records, by_hash("hut_id"))
 
 
 def track_catalog(messages: DataFrame, output: str) -> DataStreamWriter:
@@ -55,7 +55,8 @@ def track_catalog(messages: DataFrame, output: str) -> DataStreamWriter:
 def stream_hut_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status table after the archive was streamed in, with a stop on the way."""
     output = run_folder(spark, "status")
-    play_back(spark, data_dir, "weather_events", partial(track_hut_status, output=output))
+    job_for = partial(track_hut_status, output=output)
+    play_back(spark, data_dir, "weather_events", job_for, columns=TIMED_READING_INPUTS)
     return status_table(spark, output).read()
 
 

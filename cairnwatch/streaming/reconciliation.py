@@ -10,15 +10,16 @@ from pyspark.sql.types import BooleanType
 
 from cairnwatch.functions import json_text
 from cairnwatch.functions.rules import first_match
-from cairnwatch.functions.times import micros
+from cairnwatch.functions.times import micros, period_number
 from cairnwatch.operators.decoding import with_decoded
+from cairnwatch.operators.joins import lookup_join
 from cairnwatch.operators.ordered import lowest, total
 from cairnwatch.operators.rows import latest_per_key
 from cairnwatch.operators.sliding import trailing
 from cairnwatch.schemas import INSTANT, LONG, TEXT, record
 from cairnwatch.sources.brokers import WEATHER_TOPIC
 from cairnwatch.sources.lines import WEATHER_FILE
-from cairnwatch.sources.merge_table import MergeTable
+from cairnwatch.sources.merge_table import ARCHIVE_PERIOD, LIVE_PERIOD, MergeTable, by_period
 from cairnwatch.sources.replay import stream_table
 from cairnwatch.sources.workspace import run_folder, stage
 from cairnwatch.streaming.runner import drain, for_each_batch
@@ -26,18 +27,18 @@ from cairnwatch.streaming.runner import drain, for_each_batch
 DELIVERY_DEADLINE = timedelta(minutes=10)
 
 _EVENT_KEY = record(hut_name=TEXT, timestamp=TEXT)
-_SIGHTING = record(hut_name=TEXT, timestamp=TEXT, id=LONG, seen_at=LONG, is_line=BooleanType())
-_DELIVERY = record(line_id=LONG, deliveries=LONG, first_delivered_at=INSTANT)
+_SIGHTING = record(hut_name=TEXT, timestamp=TEXT, id=LONG, seen_at=INSTANT, is_line=BooleanType())
+_DELIVERY = record(line_id=LONG, seen_at=INSTANT, deliveries=LONG, first_delivered_at=INSTANT)
 
 
 def sightings_of_events(lines: DataFrame, messages: DataFrame) -> DataFrame:
     """Each time that an event, known by hut name and timestamp, was seen as a line or message."""
     as_lines = lines.where(F.col("file_name") == WEATHER_FILE).select(
-        "line_id", F.unix_micros("read_at"), F.lit(True), "line"
+        "line_id", "read_at", F.lit(True), "line"
     )
     value = json_text.utf8_text(F.col("value"))
     as_messages = messages.where(F.col("topic") == WEATHER_TOPIC).select(
-        "message_id", F.unix_micros("broker_time"), F.lit(False), value
+        "message_id", "broker_time", F.lit(False), value
     )
     texts = as_lines.union(as_messages).toDF("id", "seen_at", "is_line", "text")
     decoded = with_decoded(texts, "event", F.col("text"), _EVENT_KEY)
@@ -48,7 +49,7 @@ def count_deliveries(
     lines: DataFrame, messages: DataFrame, deadline: timedelta = DELIVERY_DEADLINE
 ) -> DataFrame:
     """For each sighting of a line, the messages with its event from then until the deadline."""
-    backwards = -F.col("seen_at")
+    backwards = -F.unix_micros("seen_at")
     counted = trailing(
         lines.withColumn("backwards", backwards),
         messages.withColumn("backwards", backwards),
@@ -60,52 +61,76 @@ def count_deliveries(
     )
     return counted.select(
         F.col("id").alias("line_id"),
+        "seen_at",
         F.zeroifnull("deliveries").alias("deliveries"),
-        F.timestamp_micros("first").alias("first_delivered_at"),
+        F.col("first").alias("first_delivered_at"),
     )
 
 
-def _delivery_table(spark: SparkSession, output: str) -> MergeTable:
+def _delivery_table(
+    spark: SparkSession, output: str, period: timedelta = LIVE_PERIOD
+) -> MergeTable:
     fullest = partial(latest_per_key, keys=["line_id"], order=["deliveries"])
-    return MergeTable(spark, f"{output}/deliveries", _DELIVERY, fullest)
+    by_reading = by_period("seen_at", period)
+    return MergeTable(spark, f"{output}/deliveries", _DELIVERY, fullest, by_reading)
 
 
 def reconcile_deliveries(
-    lines: DataFrame, messages: DataFrame, output: str, deadline: timedelta = DELIVERY_DEADLINE
+    lines: DataFrame,
+    messages: DataFrame,
+    output: str,
+    deadline: timedelta = DELIVERY_DEADLINE,
+    period: timedelta = LIVE_PERIOD,
 ) -> DataStreamWriter:
     """Keep each line's count of deliveries up to date, whichever stream is ahead and by how far.
 
-    A micro-batch recounts only the lines whose deadline overlaps its own span of time.
+    A micro-batch reads only the periods around its own sightings, recounts only the lines of its
+    own events, and writes only the counts that change.
     """
-    spark = lines.sparkSession
-    history = MergeTable(spark, f"{output}/sightings", _SIGHTING, cluster_by="seen_at")
-    deliveries = _delivery_table(spark, output)
-    seen_at, is_line, wait = F.col("seen_at"), F.col("is_line"), micros(deadline)
+    if period < deadline:
+        raise ValueError("A period must be at least as long as the deadline.")
+    spark, is_line = lines.sparkSession, F.col("is_line")
+    history = MergeTable(spark, f"{output}/history", _SIGHTING, None, by_period("seen_at", period))
+    deliveries = _delivery_table(spark, output, period)
 
     def add_batch(sightings: DataFrame, batch_id: int) -> None:
         sightings = stage(sightings)
-        first, last = sightings.agg(F.min(seen_at), F.max(seen_at)).first()
-        if first is None:
-            return
         history.merge(sightings, batch_id)
-        nearby = history.read().where(seen_at.between(first - wait, last + wait))
-        open_lines = nearby.where(is_line & (seen_at <= last))
-        counted = count_deliveries(open_lines, nearby.where(~is_line), deadline)
-        deliveries.merge_combined(counted, batch_id)
+        related = stage(_related(sightings, history, deadline))
+        counts = stage(count_deliveries(related.where(is_line), related.where(~is_line), deadline))
+        changed = counts.join(deliveries.read_near(counts), ["line_id", "deliveries"], "anti")
+        deliveries.merge(changed, batch_id)
 
     return for_each_batch(sightings_of_events(lines, messages), add_batch, output)
 
 
+def _related(sightings: DataFrame, history: MergeTable, deadline: timedelta) -> DataFrame:
+    """The stored lines whose count the sightings may change, and the messages that these may count.
+
+    Time is cut into blocks as long as the deadline. The lines lie in a sighting's own block or the
+    one before, and their messages up to one block later.
+    """
+    step, block = F.col("step"), period_number("seen_at", deadline).alias("block")
+    shifted = F.timestamp_micros(F.unix_micros("seen_at") + step.cast("long") * micros(deadline))
+    around = sightings.withColumn("step", F.explode(F.sequence(F.lit(-2), F.lit(2))))
+    around = around.withColumn("seen_at", shifted)
+    blocks = around.where(F.abs(step) <= 1).groupBy(*_EVENT_KEY.names, block)
+    blocks = stage(blocks.agg(F.some(step <= 0).alias("is_open")))
+    nearby = history.read_near(around).select("*", block)
+    matched = lookup_join(nearby, blocks, [*_EVENT_KEY.names, "block"])
+    return matched.where(F.col("is_open") | ~F.col("is_line")).select(_SIGHTING.names)
+
+
 def read_deliveries(spark: SparkSession, output: str) -> DataFrame:
     """Each line's deliveries so far, with a ``status`` of missing, delivered or duplicated."""
     count = F.col("deliveries")
     status = first_match({"missing": count == 0, "delivered": count == 1}, default="duplicated")
-    return _delivery_table(spark, output).read().withColumn("status", status)
+    return _delivery_table(spark, output).read().drop("seen_at").withColumn("status", status)
 
 
 def stream_delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fate of each archived weather line, after lines and messages were streamed in."""
     lines, messages = (stream_table(spark, data_dir, name) for name in ("tailed_lines", "messages"))
     output = run_folder(spark, "reconciliation")
-    drain(reconcile_deliveries(lines, messages, output))
+    drain(reconcile_deliveries(lines, messages, output, period=ARCHIVE_PERIOD))
     return read_deliveries(spark, output)

@@ -2,17 +2,12 @@
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cairnwatch.functions.times import micros
-from cairnwatch.schemas import TABLES
-from cairnwatch.session import LARGE_STATE_SETTINGS, set_defaults
 from cairnwatch.sources.replay import Feed, archived_loads
 from cairnwatch.sources.workspace import staging_scope
 
@@ -20,24 +15,6 @@ log = logging.getLogger(__name__)
 
 REPORT_SECONDS = 10
 
-# How far a sender's clock may run ahead without its readings being distrusted.
-CLOCK_TOLERANCE = timedelta(hours=1)
-
-
-def remembered(readings: DataFrame, horizon: timedelta | None) -> DataFrame:
-    """Prepare a stream of timed readings for an aggregation whose state may outgrow memory.
-
-    Without a ``horizon`` every reading counts, however late it comes. With one, Spark forgets old
-    state and may ignore readings that come later than that. Readings dated well after their
-    arrival are then left out too, since one of them would make all others look late.
-    """
-    set_defaults(readings.sparkSession, LARGE_STATE_SETTINGS)
-    if horizon is None:
-        return readings
-    ahead = F.unix_micros("event_time") - F.unix_micros("received_at")
-    credible = readings.where(F.zeroifnull(ahead) <= micros(CLOCK_TOLERANCE))
-    return credible.withWatermark("event_time", f"{micros(horizon + CLOCK_TOLERANCE)} microseconds")
-
 
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], output: str
@@ -68,15 +45,19 @@ def catch_up(query: StreamingQuery) -> None:
     query.processAllAvailable()
 
 
-def follow(job: DataStreamWriter) -> Counter[str]:
+def follow(job: DataStreamWriter, suppliers: Sequence[StreamingQuery] = ()) -> Counter[str]:
     """Run a stream until it ends, and log what it counted in each micro-batch.
 
-    Returns the totals of ``input_rows`` and of the counts that the job observes.
+    Returns the totals of ``input_rows`` and of the counts that the job observes. If one of the
+    ``suppliers`` of its input fails, so does this call.
     """
     totals, reported, ended = Counter(), -1, False
     with started(job) as query:
         while not ended:
             ended = query.awaitTermination(REPORT_SECONDS)
+            for supplier in suppliers:
+                if failure := supplier.exception():
+                    raise failure
             for batch in query.recentProgress:
                 if batch.batchId > reported and batch.numInputRows:
                     counts = {"input_rows": batch.numInputRows}
@@ -99,13 +80,15 @@ def play_back(
     table: str,
     job_for: Callable[[DataFrame], DataStreamWriter],
     loads: int = 2,
+    columns: Sequence[str] = ("*",),
 ) -> Counter[str]:
-    """Stream an archived table in order of arrival, stopping the job after each load."""
+    """Stream an archived table's columns in order of arrival, stopping the job after each load."""
     totals = Counter()
+    parts = [load.select(*columns) for load in archived_loads(spark, data_dir, table, loads)]
     with staging_scope():
-        feed = Feed(spark, TABLES[table])
+        feed = Feed(spark, parts[0].schema)
         job = job_for(feed.stream)
-        for load in archived_loads(spark, data_dir, table, loads):
+        for load in parts:
             feed.deliver(load)
             totals.update(drain(job))
     return totals

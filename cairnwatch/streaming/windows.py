@@ -13,13 +13,19 @@ from cairnwatch.functions.text import region_or_unknown
 from cairnwatch.functions.times import hour_start, micros
 from cairnwatch.operators.spells import merge_spells
 from cairnwatch.plans.hut_history import CONTINUITY_LIMIT
-from cairnwatch.plans.readings import named_huts, timed_readings
+from cairnwatch.plans.readings import TIMED_READING_INPUTS, named_huts, timed_readings
 from cairnwatch.schemas import DOUBLE, INSTANT, INT, LONG, TEXT, record
-from cairnwatch.sources.merge_table import MergeTable
+from cairnwatch.sources.merge_table import (
+    ARCHIVE_PERIOD,
+    LIVE_PERIOD,
+    MergeTable,
+    by_hash,
+    by_period,
+)
 from cairnwatch.sources.replay import stream_table
 from cairnwatch.sources.tables import read_table
 from cairnwatch.sources.workspace import run_folder, stage
-from cairnwatch.streaming.runner import drain, for_each_batch, play_back, remembered
+from cairnwatch.streaming.runner import drain, for_each_batch, play_back
 
 LATE_AFTER = timedelta(hours=2)
 
@@ -42,7 +48,9 @@ def is_late() -> Column:
     return F.unix_micros("received_at") - F.unix_micros("event_time") > micros(LATE_AFTER)
 
 
-def hourly_risk_table(spark: SparkSession, output: str) -> MergeTable:
+def hourly_risk_table(
+    spark: SparkSession, output: str, period: timedelta = LIVE_PERIOD
+) -> MergeTable:
     """Risk records per catalog region and clock hour, with the late ones counted apart."""
 
     def add_up(counts: DataFrame) -> DataFrame:
@@ -51,12 +59,14 @@ def hourly_risk_table(spark: SparkSession, output: str) -> MergeTable:
             F.max("worst_class").alias("worst_class"),
         )
 
-    return MergeTable(spark, output, HOURLY_RISK, add_up)
+    return MergeTable(spark, output, HOURLY_RISK, add_up, by_period("window_start", period))
 
 
-def count_hourly_risk(events: DataFrame, huts: DataFrame, output: str) -> DataStreamWriter:
+def count_hourly_risk(
+    events: DataFrame, huts: DataFrame, output: str, period: timedelta = LIVE_PERIOD
+) -> DataStreamWriter:
     """Keep ``hourly_risk_table`` up to date. A reading counts once for each hut of its name."""
-    table = hourly_risk_table(events.sparkSession, output)
+    table = hourly_risk_table(events.sparkSession, output, period)
     namesakes = stage(named_huts(huts).groupBy("name_key", "region").count())
     timely_class = F.when(~is_late(), F.col("risk_class"))
     counts = {
@@ -82,40 +92,35 @@ def count_hourly_risk(events: DataFrame, huts: DataFrame, output: str) -> DataSt
     return for_each_batch(readings, add_batch, output)
 
 
-def storm_table(spark: SparkSession, output: str) -> MergeTable:
-    """Each hut name's three-hour windows that hold a dangerous reading."""
+def window_table(spark: SparkSession, output: str, period: timedelta = LIVE_PERIOD) -> MergeTable:
+    """Each hut name's three-hour windows. Calm ones are stored too, as danger may come late."""
 
-    def newest(revisions: DataFrame) -> DataFrame:
-        # All three figures only grow as readings arrive.
-        figures = ("readings", "danger_readings", "max_wind_speed")
-        windows = revisions.groupBy("name_key", "window_start")
-        return windows.agg(*(F.max(name).alias(name) for name in figures))
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("name_key", "window_start").agg(
+            *(F.sum(name).alias(name) for name in ("readings", "danger_readings")),
+            F.max("max_wind_speed").alias("max_wind_speed"),
+        )
 
-    return MergeTable(spark, output, STORM_WINDOW, newest, cluster_by="window_start")
+    return MergeTable(spark, output, STORM_WINDOW, add_up, by_period("window_start", period))
 
 
-def stormy_windows(readings: DataFrame) -> DataFrame:
-    """Of the three-hour windows that start every hour, those with danger; batch or stream."""
-    return (
-        readings.groupBy("name_key", F.window("event_time", "3 hours", "1 hour"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.count_if(F.col("risk_class") == DANGER).alias("danger_readings"),
-            F.max(observed("wind_speed")).alias("max_wind_speed"),
-        )
-        .where(F.col("danger_readings") > 0)
-        .withColumn("window_start", F.col("window.start"))
-        .select(STORM_WINDOW.names)
-    )
+def read_storms(spark: SparkSession, output: str) -> DataFrame:
+    """The windows that hold a dangerous reading."""
+    return window_table(spark, output).read().where(F.col("danger_readings") > 0)
 
 
 def watch_storms(
-    events: DataFrame, output: str, horizon: timedelta | None = None
+    events: DataFrame, output: str, period: timedelta = LIVE_PERIOD
 ) -> DataStreamWriter:
-    """Keep ``storm_table`` up to date. Calm windows are remembered, as danger may come late."""
-    changed = stormy_windows(remembered(timed_readings(events), horizon))
-    table = storm_table(events.sparkSession, output)
-    return for_each_batch(changed, table.merge_combined, output).outputMode("update")
+    """Keep ``window_table`` up to date. A window starts every hour, so a reading lies in three."""
+    counts = timed_readings(events).select(
+        "name_key",
+        F.window("event_time", "3 hours", "1 hour").start.alias("window_start"),
+        F.lit(1).alias("readings"),
+        (F.col("risk_class") == DANGER).cast("long").alias("danger_readings"),
+        observed("wind_speed").alias("max_wind_speed"),
+    )
+    return for_each_batch(counts, window_table(events.sparkSession, output, period).merge, output)
 
 
 def session_table(spark: SparkSession, output: str) -> MergeTable:
@@ -124,7 +129,7 @@ def session_table(spark: SparkSession, output: str) -> MergeTable:
     def join_up(sessions: DataFrame) -> DataFrame:
         return merge_spells(sessions, ["name_key"], CONTINUITY_LIMIT, {"readings": F.sum})
 
-    return MergeTable(spark, output, SESSION, join_up)
+    return MergeTable(spark, output, SESSION, join_up, by_hash("name_key"))
 
 
 def track_sessions(events: DataFrame, output: str) -> DataStreamWriter:
@@ -141,16 +146,16 @@ def track_sessions(events: DataFrame, output: str) -> DataStreamWriter:
 def stream_region_hourly_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly counts after the archive was streamed in, with a stop on the way."""
     huts, output = read_table(spark, data_dir, "huts"), run_folder(spark, "hourly-risk")
-    job_for = partial(count_hourly_risk, huts=huts, output=output)
-    play_back(spark, data_dir, "weather_events", job_for)
+    job_for = partial(count_hourly_risk, huts=huts, output=output, period=ARCHIVE_PERIOD)
+    play_back(spark, data_dir, "weather_events", job_for, columns=TIMED_READING_INPUTS)
     return hourly_risk_table(spark, output).read()
 
 
 def stream_sliding_storm_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-hour windows with dangerous weather, after the archive was streamed in."""
     output = run_folder(spark, "storm-watch")
-    drain(watch_storms(stream_table(spark, data_dir, "weather_events"), output))
-    return storm_table(spark, output).read()
+    drain(watch_storms(stream_table(spark, data_dir, "weather_events"), output, ARCHIVE_PERIOD))
+    return read_storms(spark, output)
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

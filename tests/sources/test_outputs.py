@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cairnwatch import schemas
 from cairnwatch.operators.rows import latest_per_key
 from cairnwatch.schemas import LONG, TEXT, record
-from cairnwatch.sources.merge_table import MergeTable
+from cairnwatch.sources.merge_table import MergeTable, Partitioning, by_hash
 from cairnwatch.sources.tables import read_input
 from cairnwatch.sources.versions import VersionedFolder, current_snapshot, publish
 from cairnwatch.sources.workspace import shared_folder, stage, staging_scope
@@ -85,22 +85,30 @@ def test_inputs_may_be_published_json_lines_or_parquet(spark, tmp_path):
         assert_rows(read_input(spark, str(tmp_path / name), schemas.HUT), catalog)
 
 
-def test_loads_add_up_while_their_folders_stay_few(spark, tmp_path):
-    counts = MergeTable(spark, str(tmp_path), COUNT, add_up, cluster_by="key")
+def test_loads_add_up_and_reading_them_needs_no_shuffle(spark, tmp_path, capsys):
+    counts = MergeTable(spark, str(tmp_path), COUNT, add_up, by_hash("key"))
     assert_rows(counts.read(), [])
-    for load in range(17):
+    for load in range(6):
         counts.merge(table(spark, COUNT, [("a", 1), (None, load)]), load)
-    assert_rows(counts.read(), [("a", 17), (None, sum(range(17)))])
+    assert_rows(counts.read(), [("a", 6), (None, sum(range(6)))])
     assert len({path.parent for path in files_of(counts.read())}) == 2
+    counts.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
 
 
-def test_large_folders_are_never_rewritten(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("cairnwatch.sources.merge_table.MAX_REWRITE_BYTES", 100)
-    counts = MergeTable(spark, str(tmp_path), COUNT, add_up)
-    for _ in range(5):
-        counts.merge(table(spark, COUNT, [("a", 1)]))
-    assert_rows(counts.read(), [("a", 5)])
-    assert len({path.parent for path in files_of(counts.read())}) == 5
+def test_a_load_leaves_other_partitions_alone_and_supersedes_its_own(spark, tmp_path):
+    by_length = Partitioning("length", F.length("key"))
+    counts = MergeTable(spark, str(tmp_path), COUNT, add_up, by_length)
+    counts.merge(table(spark, COUNT, [("a", 1), ("b", 1), ("cc", 1)]))
+    (touched,), (untouched,) = (files_of(counts.read({number}.__contains__)) for number in (1, 2))
+    counts.merge(table(spark, COUNT, [("a", 1)]))
+    assert_rows(counts.read(), [("a", 2), ("b", 1), ("cc", 1)])
+    assert {touched, untouched} & set(files_of(counts.read())) == {untouched}
+
+    output = VersionedFolder(spark, str(tmp_path))
+    assert [output.superseded(kept) for kept in (1, 2)] == [[str(touched.parent)], []]
+    with pytest.raises(ValueError, match="partitioned as length"):
+        MergeTable(spark, str(tmp_path), COUNT, add_up, by_hash("key")).merge(counts.read())
 
 
 def test_a_replayed_or_failed_load_is_not_counted(spark, tmp_path):

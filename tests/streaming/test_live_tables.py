@@ -1,11 +1,12 @@
 """Tables that streams keep: the order of arrival, stops and crashes must not change them."""
 
 import random
-from datetime import timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
+from cairnwatch.sources.merge_table import ARCHIVE_PERIOD
 from cairnwatch.sources.tables import read_table
 from cairnwatch.streaming import deduplication, escalations, live_tables, reconciliation, windows
 from cairnwatch.streaming.deduplication_sql import STREAM_DEDUPLICATED_READINGS
@@ -26,6 +27,11 @@ LOADS = 4
 GALE, STORM = {"wind_speed": 60.0}, {"wind_speed": 90.0}
 
 
+def in_long_periods(job):
+    """Each of the loads below is strewn over the whole year."""
+    return partial(job, period=ARCHIVE_PERIOD)
+
+
 @pytest.fixture
 def stream_in_disorder(rough_dir, output):
     """Feed tables to a job in random order, with a restart after each load and one crash."""
@@ -57,14 +63,16 @@ def test_live_catalog(spark, stream_in_disorder, message_inbox, output, rough_di
 
 
 def test_distinct_readings(spark, stream_in_disorder, event_inbox, output, rough_dir):
-    stream_in_disorder(deduplication.deduplicate_events, weather_events=event_inbox)
+    job = in_long_periods(deduplication.deduplicate_events)
+    stream_in_disorder(job, weather_events=event_inbox)
     readings = deduplication.distinct_readings(spark, output).read()
     assert_matches_sql(readings, STREAM_DEDUPLICATED_READINGS, rough_dir)
 
 
 def test_hourly_risk(spark, stream_in_disorder, event_inbox, output, rough_dir):
     def job(events, folder):
-        return windows.count_hourly_risk(events, read_table(spark, rough_dir, "huts"), folder)
+        catalog = read_table(spark, rough_dir, "huts")
+        return windows.count_hourly_risk(events, catalog, folder, ARCHIVE_PERIOD)
 
     stream_in_disorder(job, weather_events=event_inbox)
     counts = windows.hourly_risk_table(spark, output).read()
@@ -72,8 +80,8 @@ def test_hourly_risk(spark, stream_in_disorder, event_inbox, output, rough_dir):
 
 
 def test_storm_watch(spark, stream_in_disorder, event_inbox, output, rough_dir):
-    stream_in_disorder(windows.watch_storms, weather_events=event_inbox)
-    storms = windows.storm_table(spark, output).read()
+    stream_in_disorder(in_long_periods(windows.watch_storms), weather_events=event_inbox)
+    storms = windows.read_storms(spark, output)
     assert_matches_sql(storms, STREAM_SLIDING_STORM_WATCH, rough_dir)
 
 
@@ -84,12 +92,12 @@ def test_reporting_sessions(spark, stream_in_disorder, event_inbox, output, roug
 
 
 def test_escalations(spark, stream_in_disorder, event_inbox, output, rough_dir):
-    stream_in_disorder(escalations.raise_alerts, weather_events=event_inbox)
+    stream_in_disorder(in_long_periods(escalations.raise_alerts), weather_events=event_inbox)
     assert_matches_sql(escalations.read_alerts(spark, output), STREAM_RISK_ESCALATIONS, rough_dir)
 
 
 def test_deliveries(spark, stream_in_disorder, line_inbox, message_inbox, output, rough_dir):
-    job = reconciliation.reconcile_deliveries
+    job = in_long_periods(reconciliation.reconcile_deliveries)
     stream_in_disorder(job, tailed_lines=line_inbox, messages=message_inbox)
     deliveries = reconciliation.read_deliveries(spark, output)
     assert_matches_sql(deliveries, STREAM_DELIVERY_RECONCILIATION, rough_dir)
@@ -125,14 +133,14 @@ def test_a_delivery_counts_from_reading_to_the_deadline(spark, line_inbox, messa
         assert_rows(reconciliation.read_deliveries(spark, output), [verdict])
 
 
-def test_a_horizon_bounds_what_deduplication_remembers(spark, event_inbox, output):
-    far_ahead = event(7, 10**6, received_at=START)
+def test_a_copy_is_recognised_however_late_and_whatever_its_time(spark, event_inbox, output):
+    far_ahead, timeless = event(7, 10**6, received_at=START), event(8, timestamp="noon")
     loads = [
-        [event(1, humidity=NAN), event(2, humidity=None), event(3, 600), far_ahead],
-        [event(4, 600), event(5, 590), event(6, 5)],
+        [event(1, humidity=NAN), event(3, 600), far_ahead, timeless],
+        [event(2, humidity=None), event(4, 600), event(6, 5), far_ahead, timeless],
     ]
     for load in loads:
         event_inbox.deliver(load)
-        drain(deduplication.deduplicate_events(event_inbox.stream, output, timedelta(hours=1)))
+        drain(deduplication.deduplicate_events(event_inbox.stream, output))
     kept = deduplication.distinct_readings(spark, output).read().select("timestamp")
-    assert_rows(kept, [(minute(at).isoformat(),) for at in (0, 590, 600)])
+    assert_rows(kept, [("noon",), *((minute(at).isoformat(),) for at in (0, 5, 600, 10**6))])
