@@ -7,7 +7,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType, VariantType
 
 # A text field of this name in a schema is null unless the parser met something that did not fit.
 COMPLAINT = "_complaint"
@@ -45,9 +45,9 @@ def opens_object(text: Column) -> Column:
     return text.rlike(r"\A\s*\{")
 
 
-def has_keys(text: Column) -> Column:
-    """True if a valid JSON text is an object with at least one key. Never null."""
-    return F.coalesce(text.rlike(r'\A\s*\{\s*"'), F.lit(False))
+def has_keys(value: Column) -> Column:
+    """True if a variant is an object with at least one key. Never null."""
+    return F.coalesce(F.to_json(value).startswith('{"'), F.lit(False))
 
 
 def items(text: Column) -> Column:
@@ -55,6 +55,16 @@ def items(text: Column) -> Column:
     return F.from_json(text, ArrayType(StringType()), _STANDARD_JSON)
 
 
+def unquoted_items(text: Column) -> Column:
+    """Like ``items``, but null for a string, whose content could otherwise pass for JSON."""
+    values = F.from_json(text, ArrayType(VariantType()), _STANDARD_JSON)
+
+    def unless_string(item: Column, value: Column) -> Column:
+        return F.when(F.to_json(value).startswith('"'), None).otherwise(item)
+
+    return F.zip_with(items(text), F.coalesce(values, F.array()), unless_string)
+
+
 def decode(text: Column, schema: StructType) -> Column:
     """The typed fields of a valid JSON object. A field declared as text receives raw JSON."""
     return F.from_json(text, schema, _STANDARD_JSON)

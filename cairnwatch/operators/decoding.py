@@ -37,7 +37,7 @@ def with_decoded_list(rows: DataFrame, name: str, text: Column, schema: StructTy
     bracketed = source.startswith("[") & source.endswith("]")
     inside = F.when(bracketed, F.substring(source, 2, F.length(source) - 2))
     lone = json_text.opens_object(source)
-    texts = F.when(lone, F.array(source)).otherwise(json_text.items(source))
+    texts = F.when(lone, F.array(source)).otherwise(json_text.unquoted_items(source))
     one_by_one = F.transform(texts, lambda entry: json_text.decode(entry, schema))
     entries = F.coalesce(
         F.transform("_objects", lambda entry: entry.dropFields("_marker")),

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, VariantType
 
 from cairnwatch.functions import json_text
 from cairnwatch.functions.measures import observed
@@ -18,14 +18,18 @@ from cairnwatch.functions.times import event_time_text
 from cairnwatch.operators.decoding import with_decoded_list
 from cairnwatch.operators.joins import lookup_join, unmatched
 from cairnwatch.operators.ordered import with_ordinal
+from cairnwatch.operators.rows import gather_by
 from cairnwatch.plans.catalog import BLOCKLIST, HTTP_OK, is_monitored
 from cairnwatch.schemas import DOUBLE, EVENT, LONG, POLLED_HUT, TEXT, record
+from cairnwatch.sources.storage import Storage
 from cairnwatch.sources.tables import read_json_lines, read_table, replace_partitions
-from cairnwatch.sources.versions import Snapshot, publish
+from cairnwatch.sources.versions import Snapshot, VersionedFolder, current_snapshot, publish
 from cairnwatch.sources.workspace import run_folder, stage
 
 BATCH_SIZE = 25
 HTTP_RATE_LIMITED = 429
+# The underscore hides the report from readers of the events.
+COVERAGE_FOLDER = "_coverage"
 
 # The weather service's name for each measure of an event.
 SERVICE_FIELDS = {
@@ -39,7 +43,7 @@ SERVICE_FIELDS = {
 
 COLLECTED_EVENT = StructType([*record(cycle_id=LONG, hut_id=LONG), *EVENT])
 
-_ENTRY = record(latitude=DOUBLE, longitude=DOUBLE, current=TEXT)
+_ENTRY = record(latitude=DOUBLE, longitude=DOUBLE, current=VariantType())
 _CURRENT = record(**dict.fromkeys(SERVICE_FIELDS.values(), DOUBLE))
 
 
@@ -96,7 +100,7 @@ def plan_requests(
 def distinct_answers(responses: DataFrame) -> DataFrame:
     """Each batch of each cycle once, with its ``entries``; null if the request failed.
 
-    An entry has a ``latitude``, a ``longitude`` and, as JSON text, the ``current`` weather.
+    An entry has a ``latitude``, a ``longitude`` and, as any JSON value, the ``current`` weather.
     """
     once = responses.dropDuplicates(["cycle_id", "batch_id"])
     body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
@@ -104,15 +108,17 @@ def distinct_answers(responses: DataFrame) -> DataFrame:
 
 
 def has_reading(entry: Column) -> Column:
-    """True if the entry's current weather has any key, even one with a null value."""
+    """True if the entry's current weather is an object with any key, even one of null value."""
     return json_text.has_keys(entry["current"])
 
 
 def decode_entries(answers: DataFrame) -> DataFrame:
-    """One row per entry, with its ``pos``, its fields and whether it ``has_reading``."""
+    """One row per entry, with its ``pos``, its numbers and whether it ``has_reading``."""
+    measures = json_text.decode(F.to_json("current"), _CURRENT)
     return (
         answers.select("*", F.posexplode("entries").alias("pos", "entry"))
         .select("*", "entry.*", has_reading(F.col("entry")).alias("has_reading"))
+        .withColumn("current", measures)
         .drop("entries", "entry")
     )
 
@@ -133,7 +139,7 @@ def collected_events(responses: DataFrame, polled: DataFrame, huts: DataFrame) -
     """One event for each paired entry that holds a reading. Missing measures stay null."""
     readings = paired_entries(responses, polled, huts).where("has_reading")
     current = F.col("current")
-    return readings.withColumn("current", json_text.decode(current, _CURRENT)).select(
+    return readings.select(
         "cycle_id",
         "hut_id",
         event_time_text("fetched_at").alias("timestamp"),
@@ -168,23 +174,48 @@ def coverage_by_cycle(responses: DataFrame, events: DataFrame, polled: DataFrame
 def write_cycles(events: DataFrame, cycles: DataFrame, output: str) -> None:
     """Write events as JSON lines in one folder per cycle, replacing only the given ``cycles``.
 
-    Files are always new, never appended to, because a file stream reads each file only once.
+    A file stream takes every new file for new events, so a cycle that has not changed is left
+    alone, and one that has gets new files.
     """
     fields = events.drop("cycle_id").columns
-    lines = events.select("cycle_id", json_text.encode(*fields).alias("line"))
-    # A cycle without events gets one blank line, or its folder would keep an earlier run's events.
-    idle = unmatched(cycles.select("cycle_id").distinct(), events, ["cycle_id"])
-    lines = lines.unionByName(idle.withColumn("line", F.lit("")))
-    replace_partitions(lines.hint("rebalance", "cycle_id"), "cycle_id").text(output)
+    lines = events.select("cycle_id", json_text.encode(*fields).alias("value"))
+    if Storage(events.sparkSession, output).exists():
+        lines = stage(lines)
+        answered = cycles.select("cycle_id").distinct()
+        stored = _digests(_stored_lines(cycles, output), "old").join(answered, "cycle_id")
+        digests = stage(_digests(lines, "new").join(stored, "cycle_id", "full"))
+        changed = digests.where(~F.equal_null("new", "old")).select("cycle_id")
+        lines = lookup_join(lines, changed, ["cycle_id"], "semi")
+        # Only CSV writes nothing at all for a null, so a cycle without events gets an empty file.
+        idle = digests.where(F.isnull("new")).select("cycle_id", F.lit(None).cast("string"))
+        replace_partitions(idle, "cycle_id").csv(output)
+    replace_partitions(gather_by(lines, "cycle_id"), "cycle_id").text(output)
 
 
 def collect_events(
     responses: DataFrame, polled: DataFrame, huts: DataFrame, output: str
 ) -> DataFrame:
-    """Write the events of the answered cycles, and return each cycle's coverage."""
-    events = stage(collected_events(responses, polled, huts))
-    write_cycles(events, responses, output)
-    return coverage_by_cycle(responses, events, polled)
+    """Write the events of the answered cycles; publish and return the coverage of all so far."""
+    spark, report = responses.sparkSession, f"{output}/{COVERAGE_FOLDER}"
+    write_cycles(collected_events(responses, polled, huts), responses, output)
+    coverage = coverage_by_cycle(responses, _stored_lines(responses, output), polled)
+    if VersionedFolder(spark, report).current().number:
+        earlier = unmatched(current_snapshot(spark, report).read(), responses, ["cycle_id"])
+        coverage = coverage.unionByName(earlier)
+    return publish(coverage, report, "json").read()
+
+
+def _stored_lines(cycles: DataFrame, output: str) -> DataFrame:
+    """The written lines from the first to the last of the cycles. No other folder is read."""
+    first, last = cycles.agg(F.min("cycle_id"), F.max("cycle_id")).first()
+    stored = cycles.sparkSession.read.text(output)
+    cycle = (F.col("cycle_id") if "cycle_id" in stored.columns else F.lit(None)).cast(LONG)
+    return stored.where(cycle.between(F.lit(first), F.lit(last))).withColumn("cycle_id", cycle)
+
+
+def _digests(lines: DataFrame, name: str) -> DataFrame:
+    """For each cycle, a number that depends on its lines but not on their order."""
+    return lines.groupBy("cycle_id").agg(F.sum(F.xxhash64("value").cast("decimal(28)")).alias(name))
 
 
 def read_collected_events(spark: SparkSession, output: str) -> DataFrame:
@@ -207,7 +238,6 @@ def weather_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_event_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events written for the stored weather answers; their coverage is published too."""
-    run = run_folder(spark, "collection")
-    coverage = collect_events(*collection_tables(spark, data_dir), f"{run}/events")
-    publish(coverage, f"{run}/coverage", "json")
-    return read_collected_events(spark, f"{run}/events")
+    output = run_folder(spark, "events")
+    collect_events(*collection_tables(spark, data_dir), output)
+    return read_collected_events(spark, output)

@@ -79,6 +79,18 @@ def test_events_and_skipped_huts_cover_every_poll_once(spark, polled, catalog):
     )
 
 
+def test_a_string_that_holds_json_is_no_reading(spark, polled, catalog):
+    quoted = {"current": json.dumps({"temperature_2m": 7})}
+    answers = responses(
+        spark,
+        (1, 0, 200, [quoted, reading(2), reading("3")]),
+        (2, 0, 200, [json.dumps(reading(7)), quoted, reading(4), {"current": [{"a": 1}]}]),
+    )
+    events = collection.collected_events(answers, polled, catalog)
+    expected = [(1, 1, 2.0), (1, 2, None), (2, 2, 4.0)]
+    assert_rows(events.select("cycle_id", "hut_id", "temperature"), expected)
+
+
 def test_rerunning_a_cycle_replaces_only_its_events(spark, polled, catalog, tmp_path):
     first_run = responses(spark, *((cycle, 0, 200, [reading(cycle)] * 2) for cycle in (1, 2, 3)))
     collection.collect_events(first_run, polled, catalog, str(tmp_path))
@@ -86,10 +98,11 @@ def test_rerunning_a_cycle_replaces_only_its_events(spark, polled, catalog, tmp_
 
     rerun = responses(spark, (2, 0, 200, [reading(20)]), (3, 0, 429, None))
     coverage = collection.collect_events(rerun, polled, catalog, str(tmp_path))
-    assert_rows(coverage, [(2, 1, 0, 1, 6, 1 / 6), (3, 1, 1, 0, 6, 0.0)])
+    assert_rows(coverage, [(1, 1, 0, 2, 6, 2 / 6), (2, 1, 0, 1, 6, 1 / 6), (3, 1, 1, 0, 6, 0.0)])
     stored = collection.read_collected_events(spark, str(tmp_path))
     assert sorted(rows_of(stored, "cycle_id", "temperature")) == [(1, 1), (1, 1), (2, 20)]
 
+    assert [file.stat().st_size for file in tmp_path.glob("cycle_id=3/part-*")] == [0]
     (new_file,) = set(tmp_path.glob("cycle_id=2/part-*")) - old_files
     assert '"hut_name":"Baità 0","region":"Unknown"' in new_file.read_text("utf-8")
     assert '"humidity":null' in new_file.read_text("utf-8")
