@@ -1,7 +1,8 @@
 """Topics, held by Kafka or in a shared folder.
 
-Messages go in with ``message_id``, ``topic`` and binary ``value``, and may bring a ``broker_time``
-and a ``tag`` that says where they came from. They come out with the fields of ``schemas.MESSAGE``.
+Messages go in with ``message_id``, ``topic`` and binary ``value``, and may bring a ``broker_time``,
+a ``tag`` that says where they came from, and a map of text ``headers``. They come out with the
+fields of ``schemas.MESSAGE``.
 """
 
 from collections.abc import Mapping
@@ -9,10 +10,10 @@ from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, MapType
 
 from cairnwatch.schemas import INSTANT, LONG, TEXT, record
 from cairnwatch.sources.storage import Storage
@@ -22,7 +23,12 @@ WEATHER_TOPIC = "meteo"
 
 # The topic comes last because it is stored in the folder name.
 _STORED_MESSAGE = record(
-    message_id=LONG, broker_time=INSTANT, tag=TEXT, value=BinaryType(), topic=TEXT
+    message_id=LONG,
+    broker_time=INSTANT,
+    tag=TEXT,
+    value=BinaryType(),
+    headers=MapType(TEXT, TEXT),
+    topic=TEXT,
 )
 _OFFSET_BITS = 48
 
@@ -52,10 +58,10 @@ class KafkaBroker:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def send(self, messages: DataFrame) -> None:
-        messages.select("topic", "value").write.format("kafka").options(**self.connection()).save()
+        kafka_records(messages).write.format("kafka").options(**self.connection()).save()
 
     def producer(self, messages: DataFrame) -> DataStreamWriter:
-        writer = messages.select("topic", "value").writeStream
+        writer = kafka_records(messages).writeStream
         return writer.format("kafka").options(**self.connection())
 
     def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
@@ -71,6 +77,12 @@ class KafkaBroker:
         return {"subscribe": topic, "startingOffsets": "latest", **self.connection()}
 
 
+def kafka_records(messages: DataFrame) -> DataFrame:
+    """Messages as Kafka's writer takes them. The value stays as it is."""
+    headers = F.map_entries("headers").cast("array<struct<key: string, value: binary>>")
+    return _stored(messages).select("topic", "value", headers.alias("headers"))
+
+
 def kafka_messages(records: DataFrame) -> DataFrame:
     """Kafka's records as messages. Partition and offset make an id that is unique in the topic."""
     position = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")
@@ -119,7 +131,13 @@ def open_broker(address: str) -> Broker:
     return FolderBroker(address)
 
 
+def header(name: str) -> Column:
+    """A stored message's header, or null."""
+    return F.try_element_at("headers", F.lit(name))
+
+
 def _stored(messages: DataFrame) -> DataFrame:
-    optional = {"broker_time": F.current_timestamp(), "tag": F.lit(None).cast("string")}
+    empty = {name: F.lit(None).cast(_STORED_MESSAGE[name].dataType) for name in ("tag", "headers")}
+    optional = {"broker_time": F.current_timestamp(), **empty}
     absent = {name: value for name, value in optional.items() if name not in messages.columns}
     return messages.withColumns(absent).select(_STORED_MESSAGE.names)

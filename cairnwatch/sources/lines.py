@@ -8,16 +8,17 @@ WEATHER_FILE = "weather.json"
 
 
 def tail_lines(spark: SparkSession, folder: str, file_name: str, **options: str) -> DataFrame:
-    """Stream the lines of every new file below ``folder`` as lines of the feed ``file_name``.
+    """Stream every line of every new file below ``folder`` as a line of the feed ``file_name``.
 
     Each file is read once, so writers must add files rather than append to them. Plain text has
-    no line numbers, so ``line_id`` is a hash of the file and the line, which repeated lines share.
+    no line numbers, so each line, a repeated one too, draws a ``line_id`` of its own; it is fixed
+    once the line is stored. ``origin`` is the name of the folder that holds the file.
     """
     files = spark.readStream.options(recursiveFileLookup="true", **options).text(folder)
-    # An empty line only marks a cycle without events.
-    return files.where(F.col("value") != "").select(
-        F.xxhash64("_metadata.file_path", "value").alias("line_id"),
+    return files.select(
+        F.xxhash64("_metadata.file_path", F.uuid()).alias("line_id"),
         F.lit(file_name).alias("file_name"),
         F.current_timestamp().alias("read_at"),
         F.col("value").alias("line"),
+        F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("origin"),
     )

@@ -7,15 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cairnwatch.models.training import freshly_trained
 from cairnwatch.plans.collection import collected_events, collection_tables, write_cycles
 from cairnwatch.sources.brokers import WEATHER_TOPIC, Broker, FolderBroker
 from cairnwatch.sources.lines import WEATHER_FILE, tail_lines
-from cairnwatch.sources.replay import stream_table
 from cairnwatch.sources.risk_stores import ParquetStore, RiskStore
-from cairnwatch.sources.tables import ARCHIVE_CLOCK, read_table
-from cairnwatch.sources.workspace import run_folder, stage
-from cairnwatch.streaming.runner import catch_up, drain, started
+from cairnwatch.sources.tables import ARCHIVE_CLOCK
+from cairnwatch.sources.workspace import run_folder
+from cairnwatch.streaming.runner import drain, started
 from cairnwatch.streaming.scoring import score_messages
 from cairnwatch.streaming.shipping import ship_lines
 
@@ -28,11 +26,14 @@ def advise_from_responses(
     model_dir: str | None = None,
     clock: datetime | None = None,
 ) -> ParquetStore:
-    """Collect, ship and score stored weather answers. Each stage writes to ``output``."""
+    """Collect, ship and score stored weather answers. Each stage writes to ``output``.
+
+    Running it again adds records only for cycles that are new or have changed.
+    """
     spark = responses.sparkSession
     broker, store = FolderBroker(f"{output}/topics"), ParquetStore(f"{output}/records")
 
-    events = stage(collected_events(responses, polled, huts).drop("hut_id"))
+    events = collected_events(responses, polled, huts).drop("hut_id")
     write_cycles(events, responses, f"{output}/events")
 
     lines = tail_lines(spark, f"{output}/events", WEATHER_FILE)
@@ -73,19 +74,3 @@ def responses_to_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     output = run_folder(spark, "advice")
     store = advise_from_responses(*collection_tables(spark, data_dir), output, clock=ARCHIVE_CLOCK)
     return store.read(spark).drop("message_id", "climate_cluster")
-
-
-def live_broker_to_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A rehearsal of the live deployment on the archived lines, with folders for both services.
-
-    It returns the documents that the search index would receive. For the real thing, give
-    ``relay`` a ``KafkaBroker`` and a ``SearchIndex``, as the ``relay`` command does.
-    """
-    run = run_folder(spark, "relay")
-    broker, store = FolderBroker(f"{run}/topics"), ParquetStore(f"{run}/records")
-    lines, huts = stream_table(spark, data_dir, "tailed_lines"), read_table(spark, data_dir, "huts")
-    model_dir = freshly_trained(spark, data_dir)
-    with relay(lines, huts, broker, store, f"{run}/progress", model_dir, ARCHIVE_CLOCK) as queries:
-        for query in queries:
-            catch_up(query)
-    return store.read(spark)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cairnwatch.functions.times import record_time
+from cairnwatch.functions.times import event_time_text, record_time
 from cairnwatch.operators.decoding import with_decoded
 from cairnwatch.schemas import TEXT, record
 from cairnwatch.sources.brokers import CATALOG_TOPIC, WEATHER_TOPIC, Broker, FolderBroker
@@ -41,7 +41,8 @@ def route_lines(
 ) -> DataFrame:
     """Turn the lines of routed files into messages, unchanged even if they are not JSON.
 
-    Over-long lines are skipped and counted in the observed metric ``shipping.over_long``.
+    The record time, and the lines' ``origin`` if they have one, travel as headers. Over-long lines
+    are skipped and counted in the observed metric ``shipping.over_long``.
     """
     route_of = F.map_from_arrays(
         F.lit(list(routes)), F.lit([[route.tag, route.topic] for route in routes.values()])
@@ -52,12 +53,17 @@ def route_lines(
         routed = routed.observe("shipping", F.count_if(over_long).alias("over_long"))
         routed = routed.where(~over_long)
     route = route_of[F.col("file_name")]
-    return with_decoded(routed, "fields", F.col("line"), record(ingestion_time=TEXT)).select(
+    recorded_at = record_time(F.col("fields.ingestion_time"), F.col("read_at"))
+    origin = [F.lit("origin"), "origin"] if "origin" in lines.columns else []
+    headers = F.create_map(F.lit("record_time"), event_time_text("broker_time"), *origin)
+    decoded = with_decoded(routed, "fields", F.col("line"), record(ingestion_time=TEXT))
+    return decoded.withColumn("broker_time", recorded_at).select(
         F.col("line_id").alias("message_id"),
         route[0].alias("tag"),
         route[1].alias("topic"),
-        record_time(F.col("fields.ingestion_time"), F.col("read_at")).alias("broker_time"),
+        "broker_time",
         F.col("line").cast("binary").alias("value"),
+        headers.alias("headers"),
     )
 
 
