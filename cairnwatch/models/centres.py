@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,22 @@ def with_nearest_centre(rows: DataFrame, centres: Centres) -> DataFrame:
     return measured.withColumn("cluster_id", nearest.cast("int")).drop("distances")
 
 
+def with_moved_centres(model: PipelineModel, centres: Centres) -> PipelineModel:
+    """A model that scales like a fitted clustering, but assigns rows to these centres instead."""
+    assembler, scaler, _ = model.stages
+    scaled = [
+        f"({name} - {float(mean)}D) / {float(deviation)}D" if deviation else "0D"
+        for name, mean, deviation in zip(assembler.getInputCols(), scaler.mean, scaler.std)
+    ]
+    to_centres = (
+        " + ".join(f"pow({value} - {float(at)}D, 2)" for value, at in zip(scaled, centre))
+        for centre in centres
+    )
+    ranked = ", ".join(f"struct({cost}, {number})" for number, cost in enumerate(to_centres))
+    statement = f"SELECT *, array_min(array({ranked})).col2 AS cluster_id FROM __THIS__"
+    return PipelineModel([SQLTransformer(statement=statement)])
+
+
 def mean_features(dimensions: int) -> Column:
     """An aggregate for the centre of a group."""
     return F.array(*(F.avg(F.col("features")[axis]) for axis in range(dimensions)))

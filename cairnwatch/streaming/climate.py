@@ -1,22 +1,22 @@
 """Streaming k-means: climate clusters that follow the readings while old seasons fade."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType
 
 from cairnwatch.functions.times import micros, utc_hour
-from cairnwatch.models.centres import with_nearest_centre
+from cairnwatch.models.centres import with_moved_centres, with_nearest_centre
 from cairnwatch.models.climate import fit_climate_model
 from cairnwatch.models.features import FEATURES, split_samples, training_rows
+from cairnwatch.models.store import CLIMATE, assign_cluster, save_models
 from cairnwatch.operators.rows import literal_rows
-from cairnwatch.plans.readings import timed_readings
+from cairnwatch.plans.readings import TIMED_READING_INPUTS, timed_readings
 from cairnwatch.plans.scoring import fill_measures
 from cairnwatch.schemas import DOUBLE, INSTANT, INT, LONG, record
 from cairnwatch.sources.merge_table import MergeTable
@@ -26,10 +26,6 @@ from cairnwatch.streaming.runner import for_each_batch, play_back
 
 HALF_LIFE = timedelta(days=30)
 
-# A cluster with less than this share of the heaviest one's weight has died out.
-DYING_SHARE = 0.001
-_SPLIT_OFFSET = 1e-6
-
 # ``centre`` is in standardised units; the columns named after the features give it in plain ones.
 CLUSTER_UPDATE = record(
     batch_id=LONG,
@@ -47,7 +43,7 @@ class Cluster:
     """A centre, the faded number of readings behind it, and how many the last batch brought."""
 
     centre: list[float]
-    weight: float = 0.0
+    weight: float
     readings: int = 0
 
 
@@ -57,36 +53,48 @@ def cluster_history(spark: SparkSession, output: str) -> MergeTable:
 
 
 def adapt_clusters(
-    events: DataFrame, model: PipelineModel, output: str, half_life: timedelta = HALF_LIFE
+    events: DataFrame,
+    training: DataFrame,
+    output: str,
+    model_dir: str,
+    half_life: timedelta = HALF_LIFE,
 ) -> DataStreamWriter:
-    """Start from a climate model's centres and move them with each micro-batch of events.
+    """Start from the training rows' clusters and move them with each micro-batch of events.
 
-    A centre is the mean of the readings it was nearest to, each weighing half as much for every
-    ``half_life`` of age. The model's scaling stays fixed, so centres remain comparable over time.
+    A centre is the mean of its training rows and of the readings it was nearest to, each weighing
+    half as much for every ``half_life`` of age; the training rows are as old as the first reading.
+    A cluster without readings stays where it is. The scaling stays fixed, so centres remain
+    comparable over time. Each update is saved in ``model_dir``, from where scoring can take it up.
     """
-    spark = events.sparkSession
+    spark, model = events.sparkSession, fit_climate_model(training)
     assembler, scaler, trained = model.stages
     history = cluster_history(spark, output)
-    start = [Cluster(centre.tolist()) for centre in trained.clusterCenters()]
+    sizes = dict(assign_cluster(training, model).groupBy("cluster_id").count().collect())
+    start = [
+        Cluster(centre.tolist(), float(sizes.get(number, 0)))
+        for number, centre in enumerate(trained.clusterCenters())
+    ]
     plain_units = {
         name: F.col("centre")[axis] * float(scaler.std[axis]) + float(scaler.mean[axis])
         for axis, name in enumerate(FEATURES)
     }
 
+    def last_update() -> list[Row]:
+        updates = history.read().withColumn("at", F.unix_micros("as_of")).drop("as_of")
+        return updates.orderBy(F.desc("batch_id"), "cluster_id").take(len(start))
+
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         batch = stage(batch)
-        newest = batch.agg(F.max("at")).first()[0]
+        oldest, newest = batch.agg(F.min("at"), F.max("at")).first()
         if newest is None:
             return
-        updates = history.read().withColumn("at", F.unix_micros("as_of")).drop("as_of")
-        saved = updates.orderBy(F.desc("batch_id"), "cluster_id").take(len(start))
-        now = max([newest, *(row.at for row in saved)])
-        faded = [
-            Cluster(row.centre, row.weight * 0.5 ** ((now - row.at) / micros(half_life)))
-            for row in saved
-        ]
+        saved = last_update()
+        then = saved[0].at if saved else oldest
+        now = max(newest, then)
+        fading = 0.5 ** ((now - then) / micros(half_life))
+        faded = [Cluster(cluster.centre, cluster.weight * fading) for cluster in saved or start]
         weighed = batch.withColumn("weight", F.pow(0.5, (now - F.col("at")) / micros(half_life)))
-        clusters = _revive(_absorb(faded or start, weighed))
+        clusters = _absorb(faded, weighed)
         update = literal_rows(
             spark,
             [(batch_id, n, c.readings, c.weight, c.centre) for n, c in enumerate(clusters)],
@@ -94,6 +102,9 @@ def adapt_clusters(
         )
         as_of = F.timestamp_micros(F.lit(now))
         history.merge(update.withColumns({"as_of": as_of, **plain_units}), batch_id)
+        # The history ignores a replayed batch, so it alone knows the true centres.
+        adapted = with_moved_centres(model, [cluster.centre for cluster in last_update()])
+        save_models(spark, model_dir, {CLIMATE: adapted}, {"batch_id": batch_id})
 
     readings = fill_measures(timed_readings(events)).withColumn("hour", utc_hour("event_time"))
     # A sender whose clock runs ahead must not make everything else look old.
@@ -119,23 +130,10 @@ def _absorb(clusters: list[Cluster], points: DataFrame) -> list[Cluster]:
     return updated
 
 
-def _revive(clusters: list[Cluster]) -> list[Cluster]:
-    """Let each cluster that has died out take over half of the heaviest one."""
-    clusters = list(clusters)
-    for number, cluster in enumerate(clusters):
-        donor = max(range(len(clusters)), key=lambda other: clusters[other].weight)
-        heaviest = clusters[donor]
-        if cluster.weight < DYING_SHARE * heaviest.weight:
-            for half, offset in ((donor, -_SPLIT_OFFSET), (number, _SPLIT_OFFSET)):
-                centre = [at + offset for at in heaviest.centre]
-                clusters[half] = replace(clusters[half], centre=centre, weight=heaviest.weight / 2)
-    return clusters
-
-
 def stream_climate_cluster_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the trained clusters move as the archive's year is streamed in, in five loads."""
-    samples = split_samples(read_table(spark, data_dir, "training_samples"))
-    model, output = fit_climate_model(training_rows(samples)), run_folder(spark, "climate")
-    job_for = partial(adapt_clusters, model=model, output=output)
-    play_back(spark, data_dir, "weather_events", job_for, loads=5)
+    training = training_rows(split_samples(read_table(spark, data_dir, "training_samples")))
+    output, model_dir = run_folder(spark, "climate"), run_folder(spark, "models")
+    job_for = partial(adapt_clusters, training=training, output=output, model_dir=model_dir)
+    play_back(spark, data_dir, "weather_events", job_for, loads=5, columns=TIMED_READING_INPUTS)
     return cluster_history(spark, output).read()

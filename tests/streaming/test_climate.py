@@ -1,11 +1,15 @@
 """Climate clusters that follow the stream."""
 
+import shutil
 from datetime import timedelta
 
+import numpy as np
 import pytest
 
-from cairnwatch.models.store import load_models
+from cairnwatch.models.features import FEATURES, split_samples, training_rows
+from cairnwatch.models.store import assign_cluster, load_models
 from cairnwatch.plans.readings_sql import TIMED_READINGS
+from cairnwatch.sources.tables import read_table
 from cairnwatch.streaming.climate import (
     adapt_clusters,
     cluster_history,
@@ -13,31 +17,61 @@ from cairnwatch.streaming.climate import (
 )
 from cairnwatch.streaming.runner import drain
 from tests.builders import event
-from tests.comparison import sql_rows
+from tests.comparison import rows_of, sql_rows
 from tests.streaming.crashes import lose_last_commit
 
 
-def test_older_readings_weigh_less(spark, event_inbox, model_dir, output):
-    model = load_models(spark, model_dir).climate
+def nearest(points, centres):
+    return ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
 
-    def restart():
-        drain(adapt_clusters(event_inbox.stream, model, output, half_life=timedelta(hours=1)))
 
-    event_inbox.deliver([event(number, temperature=-10.0) for number in range(8)])
-    restart()
+def test_trained_centres_adapt_and_reach_scoring(spark, event_inbox, data_dir, model_dir, tmp_path):
+    models, output = str(shutil.copytree(model_dir, tmp_path / "models")), f"{tmp_path}/output"
+    training = training_rows(split_samples(read_table(spark, data_dir, "training_samples")))
+    _, scaler, trained = load_models(spark, models).climate.stages
+    job = adapt_clusters(event_inbox.stream, training, output, models, timedelta(hours=1))
+
+    def scaled(rows):
+        return (np.array(rows, float) - scaler.mean.toArray()) / scaler.std.toArray()
+
+    def assert_state(batch_id):
+        state = cluster_history(spark, output).read().where(f"batch_id = {batch_id}")
+        stored = rows_of(state.orderBy("cluster_id"), "centre", "weight")
+        assert np.array([centre for centre, _ in stored]) == pytest.approx(centres)
+        assert [weight for _, weight in stored] == pytest.approx(weights)
+
+    def absorb(point, weight, judged_by):
+        (cluster,) = nearest(scaled([point]), judged_by)
+        weights[cluster] += weight
+        centres[cluster] += (scaled(point) - centres[cluster]) * weight / weights[cluster]
+
+    start = np.array(trained.clusterCenters())
+    centres = start.copy()
+    weights = np.bincount(nearest(scaled(rows_of(training, *FEATURES)), start)).astype(float)
+
+    event_inbox.deliver([event(0)])
+    drain(job)
     lose_last_commit(f"{output}/_progress")
-    restart()
-    event_inbox.deliver([event(8 + number, 120, temperature=20.0) for number in range(4)])
-    restart()
-
-    history = cluster_history(spark, output).read().toArrow().to_pandas()
-    history["warmth"] = history.weight * history.temperature
-    totals = history.groupby("batch_id")[["readings", "weight", "warmth"]].sum()
-    assert sorted(history.cluster_id) == [0, 0, 1, 1, 2, 2, 3, 3]
-    assert list(totals.readings) == [8, 4]
-    assert list(totals.weight) == pytest.approx([8, 8 / 4 + 4])
-    assert list(totals.warmth / totals.weight) == pytest.approx([-10, 10])
-    assert (history.weight > 0).all()
+    drain(job)
+    absorb([10, 50, 10, 0, 1, 8], 1, start)
+    assert_state(0)
+    *unmoved, moved = sorted(np.linalg.norm(centres - start, axis=1))
+    assert unmoved == [0, 0, 0]
+    assert 0 < moved < 0.01
+
+    frosts = [event(number, 120, temperature=-14.0) for number in range(2, 1002)]
+    event_inbox.deliver([event(1, 60, wind_speed=110.0), *frosts])
+    drain(job)
+    weights /= 4
+    before = centres.copy()
+    absorb([10, 50, 110, 0, 1, 9], 0.5, before)
+    absorb([-14, 50, 10, 0, 1, 10], len(frosts), before)
+    assert_state(1)
+
+    scored = assign_cluster(training, load_models(spark, models).climate)
+    rows = np.array(rows_of(scored, *FEATURES, "cluster_id"))
+    points, clusters = scaled(rows[:, :-1]), list(rows[:, -1])
+    assert clusters == list(nearest(points, centres)) != list(nearest(points, start))
 
 
 def test_every_archived_reading_reaches_one_cluster(spark, tiny_dir):
