@@ -127,4 +127,6 @@ TABLES = {
     "tailed_lines": TAILED_LINE,
     "messages": MESSAGE,
     "training_samples": TRAINING_SAMPLE,
+    "hut_editions": StructType([*HUT, *record(published_at=INSTANT)]),
+    "training_editions": StructType([*TRAINING_SAMPLE, *record(published_at=INSTANT)]),
 }

@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from cairnwatch.models.store import load_models
+from cairnwatch.models.features import split_samples, training_rows
+from cairnwatch.models.store import load_models, save_models
+from cairnwatch.models.training import fit_models, freshly_trained
+from cairnwatch.plans.catalog import publish_catalog
 from cairnwatch.plans.messages import decode_readings
 from cairnwatch.plans.scoring import hut_directory, risk_records
-from cairnwatch.schemas import LONG, STORED_RISK_RECORD, record
+from cairnwatch.schemas import LONG, MESSAGE, STORED_RISK_RECORD, record
 from cairnwatch.sources.merge_table import MergeTable
+from cairnwatch.sources.replay import Feed
+from cairnwatch.sources.tables import ARCHIVE_CLOCK, read_table
 from cairnwatch.sources.versions import VersionedFolder, current_snapshot
-from cairnwatch.streaming.runner import for_each_batch
+from cairnwatch.sources.workspace import run_folder
+from cairnwatch.streaming.runner import catch_up, for_each_batch, started
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +31,7 @@ VERSIONED_RISK_RECORD = StructType(
 
 def versioned_records(spark: SparkSession, output: str) -> MergeTable:
     """The risk records, each with the versions of the models and catalog that made it."""
-    return MergeTable(spark, output, VERSIONED_RISK_RECORD, cluster_by="event_time")
+    return MergeTable(spark, output, VERSIONED_RISK_RECORD)
 
 
 def score_with_newest(
@@ -37,19 +43,23 @@ def score_with_newest(
 ) -> DataStreamWriter:
     """Score each micro-batch with the models and catalog that are published when it starts.
 
-    Looking for a new version is cheap; the models are only loaded again when there is one.
+    Looking for a new version is cheap. Models are loaded, and a catalog is parsed and measured,
+    only once for each version.
     """
     spark = messages.sparkSession
     table = versioned_records(spark, output)
-    models = load_models(spark, model_dir)
+    models, catalog = load_models(spark, model_dir), current_snapshot(spark, catalog_dir)
+    directory = hut_directory(catalog.read()).persist()
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        nonlocal models
+        nonlocal models, catalog, directory
         if VersionedFolder(spark, model_dir).current().number != models.version:
             models = load_models(spark, model_dir)
             log.info("Batch %d takes up models %d", batch_id, models.version)
-        catalog = current_snapshot(spark, catalog_dir)
-        directory = hut_directory(catalog.read())
+        if (newest := current_snapshot(spark, catalog_dir)).version != catalog.version:
+            directory.unpersist()
+            catalog, directory = newest, hut_directory(newest.read()).persist()
+            log.info("Batch %d takes up catalog %d", batch_id, catalog.version.number)
         records = risk_records(decode_readings(batch), directory, "message_id", models.score, clock)
         marked = records.withColumnRenamed("processed_at", "@timestamp").withColumns(
             {
@@ -60,3 +70,40 @@ def score_with_newest(
         table.merge(marked, batch_id)
 
     return for_each_batch(messages, score, output)
+
+
+def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived messages, scored by one stream that runs on as new editions are published.
+
+    Each edition of the labelled rows retrains both models, and each edition of the catalog replaces
+    the last. A message that arrives at the very moment of a publication gets the new version.
+    """
+    run, model_dir = run_folder(spark, "model-swap"), freshly_trained(spark, data_dir)
+    catalog_dir, output = f"{run}/catalog", f"{run}/records"
+    publish_catalog(read_table(spark, data_dir, "huts"), catalog_dir)
+
+    def retrain(samples: DataFrame) -> None:
+        save_models(spark, model_dir, fit_models(training_rows(split_samples(samples))), report={})
+
+    publishers = {
+        "hut_editions": lambda huts: publish_catalog(huts.dropDuplicates(["hut_id"]), catalog_dir),
+        "training_editions": retrain,
+    }
+    published_at, arrived_at = F.unix_micros("published_at"), F.unix_micros("broker_time")
+    publications = sorted(
+        (moment, name)
+        for name in publishers
+        for (moment,) in read_table(spark, data_dir, name).select(published_at).distinct().collect()
+    )
+
+    waiting, feed = read_table(spark, data_dir, "messages"), Feed(spark, MESSAGE)
+    job = score_with_newest(feed.stream, catalog_dir, model_dir, output, ARCHIVE_CLOCK)
+    with started(job) as query:
+        for moment, name in publications:
+            feed.deliver(waiting.where(arrived_at < moment))
+            waiting = waiting.where(arrived_at >= moment)
+            catch_up(query)
+            publishers[name](read_table(spark, data_dir, name).where(published_at == moment))
+        feed.deliver(waiting)
+        catch_up(query)
+    return versioned_records(spark, output).read().withColumnRenamed("@timestamp", "processed_at")

@@ -20,7 +20,7 @@ REQUIRED = {
     "training_samples": ("sample_id",),
 }
 IDS = {"response_id", "hut_id", "event_id", "line_id", "message_id", "sample_id"}
-UNTOUCHED = ("region_boxes", "polled_huts")
+UNTOUCHED = ("region_boxes", "polled_huts", "hut_editions", "training_editions")
 
 # A third of the rows get the first row's value in this column.
 HOT_COLUMNS = {"weather_events": "hut_name", "huts": "region", "map_responses": "request_id"}

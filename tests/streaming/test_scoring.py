@@ -3,18 +3,23 @@
 import json
 import shutil
 from collections import Counter
+from unittest.mock import patch
 
-from cairnwatch.models.store import CLIMATE, load_models, save_models
+from pyspark.sql import functions as F
+
+from cairnwatch.models.classifier import fit_risk_model
+from cairnwatch.models.features import synthesize_samples
+from cairnwatch.models.store import RISK, load_models, save_models
 from cairnwatch.plans.catalog import publish_catalog
 from cairnwatch.plans.messages import decode_readings
-from cairnwatch.plans.messages_sql import LINE_DOCUMENTS
+from cairnwatch.plans.messages_sql import DECODED_READINGS
 from cairnwatch.plans.scoring import hut_directory, risk_records
 from cairnwatch.sources.brokers import FolderBroker
 from cairnwatch.sources.replay import stream_table
 from cairnwatch.sources.risk_stores import ParquetStore
 from cairnwatch.sources.tables import ARCHIVE_CLOCK, read_table
-from cairnwatch.streaming.end_to_end import live_broker_to_search_index, relay
-from cairnwatch.streaming.model_swap import score_with_newest, versioned_records
+from cairnwatch.streaming import model_swap
+from cairnwatch.streaming.end_to_end import relay
 from cairnwatch.streaming.runner import catch_up, drain, started
 from cairnwatch.streaming.scoring import risk_scoring_stream, score_messages
 from cairnwatch.streaming.scoring_sql import RISK_STREAM_RESTART
@@ -38,7 +43,7 @@ def test_shipping_resumes_without_losing_or_repeating_a_line(spark, line_inbox,
     for _ in range(2):
         drain(ship_lines(line_inbox.stream, broker, progress, routes))
     assert_rows(
-        broker.read(spark, "one", "two"),
+        broker.read(spark, "one", "two").drop("headers"),
         [
             (1, minute(-60), "first", stamped.encode(), "one"),
             (3, START, "second", longest.encode(), "two"),
@@ -91,21 +96,26 @@ def test_models_change_nothing_but_the_verdict(spark, tiny_dir):
 def test_a_running_stream_takes_up_new_versions(spark, message_inbox, model_dir, tmp_path, output):
     models, catalog = str(shutil.copytree(model_dir, tmp_path / "models")), f"{tmp_path}/catalog"
     publish_catalog(huts(spark, [hut(7)]), catalog)
-    with started(score_with_newest(message_inbox.stream, catalog, models, output)) as query:
+    all_safe = synthesize_samples(spark.range(50).toDF("sample_id")).withColumn("label", F.lit(0))
+    with (
+        patch.object(model_swap, "hut_directory", wraps=hut_directory) as preparing,
+        started(model_swap.score_with_newest(message_inbox.stream, catalog, models, output)) as job,
+    ):
 
         def score(message_id):
-            message_inbox.deliver([message(message_id, READING)])
-            catch_up(query)
+            message_inbox.deliver([message(message_id, READING | {"wind_speed": 110})])
+            catch_up(job)
 
         score(1)
         publish_catalog(huts(spark, [hut(8)]), catalog)
         score(2)
-        save_models(spark, models, {CLIMATE: load_models(spark, models).climate}, report={})
+        save_models(spark, models, {RISK: fit_risk_model(all_safe)}, report={})
         score(3)
-    records = versioned_records(spark, output).read()
+    assert preparing.call_count == 2
+    records = model_swap.versioned_records(spark, output).read()
     assert_rows(
-        records.select("message_id", "hut_id", "model_version", "catalog_version"),
-        [(1, 7, 1, 1), (2, 8, 1, 2), (3, 8, 2, 2)],
+        records.select("hut_id", "weather_risk_index", "model_version", "catalog_version"),
+        [(7, 2, 1, 1), (8, 2, 1, 2), (8, 0, 2, 2)],
     )
 
 
@@ -121,11 +131,16 @@ def test_the_relay_carries_lines_to_the_store(spark, line_inbox, tmp_path):
     assert_rows(store.read(spark).select("message_id", "hut_id", "temperature"), [(1, 7, 12.0)])
 
 
-def test_the_rehearsal_scores_every_shipped_weather_line(spark, tiny_dir):
-    shipped = f"""
-    SELECT line_id AS message_id
-    FROM {LINE_DOCUMENTS}
-    WHERE file_name = 'weather.json' AND strlen(line) <= 32768
-        AND coalesce(document->>'hut_name', document->>'station_name') IS NOT NULL"""
-    documents = live_broker_to_search_index(spark, tiny_dir)
-    assert_matches_sql(documents.select("message_id").distinct(), shipped, tiny_dir)
+def test_each_message_is_scored_with_the_editions_of_its_time(spark, tiny_dir):
+    def version(editions):
+        published = f"FROM {editions} WHERE published_at <= messages.broker_time"
+        return f"1 + (SELECT count(DISTINCT published_at) {published})"
+
+    versions = f"""
+    SELECT message_id, {version("training_editions")} AS model_version,
+        {version("hut_editions")} AS catalog_version
+    FROM messages SEMI JOIN ({DECODED_READINGS}) USING (message_id)"""
+    records = model_swap.stream_model_swap(spark, tiny_dir)
+    scorings = records.select("message_id", "model_version", "catalog_version").distinct()
+    assert_matches_sql(scorings, versions, tiny_dir)
+    assert records.count() == records.select("message_id", "hut_id").distinct().count()
