@@ -25,6 +25,8 @@ COMMANDS = (
     commands.relay,
     commands.advise,
     commands.backfill,
+    commands.retain,
+    commands.list_superseded,
     commands.upsert,
     commands.track,
     commands.deduplicate,
@@ -50,7 +52,7 @@ OPTIONS = {
     "polled": {"help": "the output of plan-requests that the answers belong to"},
     "events": {"help": "the archive of weather events"},
     "weather_lines": {"help": "a folder or pattern in which files of events appear"},
-    "catalog_lines": {"help": "a folder or pattern in which files of hut records appear"},
+    "catalog_lines": {"help": "a published catalog whose versions are to be shipped too"},
     "broker": {"help": "kafka://HOST:PORT[?OPTION=VALUE&...], or a folder of topics"},
     "store": {"help": "elasticsearch://HOST[/INDEX][?OPTION=VALUE&...], or a Parquet folder"},
     "progress": {"help": "the folder in which the stream keeps its place"},
@@ -59,7 +61,11 @@ OPTIONS = {
     "models": {"help": "the folder of saved models; where optional, the risk rule stands in"},
     "clock": {"help": "an ISO 8601 time to use as now", "type": datetime.fromisoformat},
     "test_from": {"help": "hold out readings from this time on", "type": datetime.fromisoformat},
-    "horizon": {"help": "hours to wait for late readings; by default for ever", "type": hours},
+    "period": {"help": "hours in each of the table's partitions (default: 1)", "type": hours},
+    "interval": {"help": "the least seconds from one micro-batch to the next", "type": int},
+    "history": {"help": "the output of backfill"},
+    "days_kept": {"help": "days for which records stay (default: %(default)s)", "type": int},
+    "versions_kept": {"help": "versions that stay readable (default: %(default)s)", "type": int},
     "table": {"help": "the live table to keep", "choices": commands.LIVE_TABLES},
     "season_from_clock": {"help": "use today's sunset, not the reading's", "action": "store_true"},
     "once": {"help": "catch up with what has arrived, then stop", "action": "store_true"},

@@ -4,11 +4,12 @@ A command's parameters are its command-line options, and its docstring is its he
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cairnwatch import schemas
 from cairnwatch.models.classifier import retrain_on_archive
@@ -16,18 +17,20 @@ from cairnwatch.models.features import synthesize_samples
 from cairnwatch.models.store import load_models, model_report
 from cairnwatch.models.training import train_models
 from cairnwatch.plans import catalog as catalog_jobs
-from cairnwatch.plans import collection, scoring
+from cairnwatch.plans import collection, retention, scoring
 from cairnwatch.plans.messages import replay_events
 from cairnwatch.plans.risk_ledger import upsert_risk_records
 from cairnwatch.queries import QUERIES
 from cairnwatch.sources.brokers import WEATHER_TOPIC, open_broker
-from cairnwatch.sources.lines import CATALOG_FILE, WEATHER_FILE, tail_lines
+from cairnwatch.sources.lines import WEATHER_FILE, tail_lines
+from cairnwatch.sources.merge_table import LIVE_PERIOD
 from cairnwatch.sources.regions import italian_region_boxes
 from cairnwatch.sources.replay import paced_reader
 from cairnwatch.sources.risk_stores import open_store
 from cairnwatch.sources.tables import read_input
-from cairnwatch.sources.versions import publish
+from cairnwatch.sources.versions import VersionedFolder, publish
 from cairnwatch.streaming import deduplication, end_to_end, escalations, live_tables, windows
+from cairnwatch.streaming.catalog_feed import following_catalog
 from cairnwatch.streaming.model_swap import score_with_newest
 from cairnwatch.streaming.runner import drain, follow
 from cairnwatch.streaming.scoring import score_messages
@@ -97,7 +100,7 @@ def plan_requests(
 def collect(
     spark: SparkSession, weather_responses: str, polled: str, catalog: str, output: str
 ) -> None:
-    """Turn stored weather answers into events, as JSON lines in one folder per cycle."""
+    """Turn stored weather answers into events, one folder per cycle, and publish their coverage."""
     inputs = _collection_inputs(spark, weather_responses, polled, catalog)
     _show(collection.collect_events(*inputs, output).orderBy("cycle_id", ascending=False))
 
@@ -111,8 +114,8 @@ def ship(
     once: bool = False,
 ) -> None:
     """Follow the collectors' files and send each new line to its topic."""
-    lines = _lines(spark, weather_lines, catalog_lines)
-    _run(ship_lines(lines, open_broker(broker), progress), once)
+    with _lines(spark, weather_lines, catalog_lines, progress) as (lines, suppliers):
+        _run(ship_lines(lines, open_broker(broker), progress), once, suppliers)
 
 
 def train(
@@ -145,12 +148,14 @@ def score(
     models: str | None = None,
     clock: datetime | None = None,
     season_from_clock: bool = False,
+    interval: int = 0,
     once: bool = False,
 ) -> None:
     """Turn the weather topic's messages into risk records."""
     messages = open_broker(broker).subscribe(spark, WEATHER_TOPIC)
     huts, sink = _huts(spark, catalog), open_store(store)
-    _run(score_messages(messages, huts, sink, progress, models, clock, season_from_clock), once)
+    job = score_messages(messages, huts, sink, progress, models, clock, season_from_clock)
+    _run(job.trigger(processingTime=f"{interval} seconds"), once)
 
 
 def score_newest(
@@ -178,8 +183,11 @@ def relay(
     models: str | None = None,
 ) -> None:
     """Run shipping and scoring in one application until either fails."""
-    lines, huts = _lines(spark, weather_lines, catalog_lines), _huts(spark, catalog)
-    with end_to_end.relay(lines, huts, open_broker(broker), open_store(store), progress, models):
+    huts = _huts(spark, catalog)
+    with (
+        _lines(spark, weather_lines, catalog_lines, progress) as (lines, _),
+        end_to_end.relay(lines, huts, open_broker(broker), open_store(store), progress, models),
+    ):
         spark.streams.awaitAnyTermination()
 
 
@@ -211,10 +219,28 @@ def backfill(
     scoring.backfill_risk_history(archive, _huts(spark, catalog), output, clock, scorer)
 
 
-def upsert(spark: SparkSession, events: str, catalog: str, output: str) -> None:
+def retain(
+    spark: SparkSession,
+    history: str,
+    output: str,
+    days_kept: int = retention.DAYS_KEPT,
+    clock: datetime | None = None,
+) -> None:
+    """Fold the risk history's old days into summaries, and list the folders that may now go."""
+    print(*retention.expire_days(spark, history, output, days_kept, clock), sep="\n")
+
+
+def list_superseded(spark: SparkSession, output: str, versions_kept: int = 1) -> None:
+    """List the folders of a versioned output that its newest versions no longer use."""
+    print(*VersionedFolder(spark, output).superseded(versions_kept), sep="\n")
+
+
+def upsert(
+    spark: SparkSession, events: str, catalog: str, output: str, period: timedelta = LIVE_PERIOD
+) -> None:
     """Merge archived events into the risk ledger, where a correction replaces its record."""
     archive = read_input(spark, events, schemas.ARCHIVED_EVENT)
-    upsert_risk_records(archive, _huts(spark, catalog), output)
+    upsert_risk_records(archive, _huts(spark, catalog), output, period)
 
 
 def track(spark: SparkSession, table: str, events: str, output: str, once: bool = False) -> None:
@@ -226,22 +252,22 @@ def deduplicate(
     spark: SparkSession,
     events: str,
     output: str,
-    horizon: timedelta | None = None,
+    period: timedelta = LIVE_PERIOD,
     once: bool = False,
 ) -> None:
     """Keep each reading once as files are added to the event archive."""
-    _run(deduplication.deduplicate_events(_event_stream(spark, events), output, horizon), once)
+    _run(deduplication.deduplicate_events(_event_stream(spark, events), output, period), once)
 
 
 def watch_storms(
     spark: SparkSession,
     events: str,
     output: str,
-    horizon: timedelta | None = None,
+    period: timedelta = LIVE_PERIOD,
     once: bool = False,
 ) -> None:
     """Keep each hut's dangerous three-hour windows as files are added to the event archive."""
-    _run(windows.watch_storms(_event_stream(spark, events), output, horizon), once)
+    _run(windows.watch_storms(_event_stream(spark, events), output, period), once)
 
 
 def replay(spark: SparkSession, events: str, broker: str) -> None:
@@ -280,13 +306,21 @@ def _event_stream(spark: SparkSession, folder: str) -> DataFrame:
     return paced_reader(spark).schema(schemas.ARCHIVED_EVENT).parquet(folder)
 
 
-def _lines(spark: SparkSession, weather: str, catalog: str | None) -> DataFrame:
+@contextmanager
+def _lines(
+    spark: SparkSession, weather: str, catalog: str | None, progress: str
+) -> Iterator[tuple[DataFrame, list[StreamingQuery]]]:
+    """The stream of the collectors' lines, and the queries that keep it supplied."""
     lines = tail_lines(spark, weather, WEATHER_FILE)
-    return lines.union(tail_lines(spark, catalog, CATALOG_FILE)) if catalog else lines
+    if catalog is None:
+        yield lines, []
+        return
+    with following_catalog(spark, catalog, progress) as (hut_lines, follower):
+        yield lines.union(hut_lines), [follower]
 
 
-def _run(job: DataStreamWriter, once: bool) -> None:
-    print(json.dumps(drain(job) if once else follow(job)))
+def _run(job: DataStreamWriter, once: bool, suppliers: Sequence[StreamingQuery] = ()) -> None:
+    print(json.dumps(drain(job) if once else follow(job, suppliers)))
 
 
 def _show(report: DataFrame) -> None:

@@ -16,6 +16,7 @@ from cairnwatch.plans import (
     matching,
     messages,
     neighbours,
+    retention,
     risk_ledger,
     risk_reports,
     scoring,
@@ -24,10 +25,12 @@ from cairnwatch.plans import (
 )
 from cairnwatch.streaming import climate as streaming_climate
 from cairnwatch.streaming import (
+    catalog_feed,
     deduplication,
     end_to_end,
     escalations,
     live_tables,
+    model_swap,
     reconciliation,
     shipping,
     windows,
@@ -54,6 +57,7 @@ _ALL = (
     messages.message_quarantine,
     messages.catalog_file_load,
     risk_ledger.risk_record_upsert,
+    retention.risk_history_retention,
     matching.reading_hut_resolution,
     matching.readings_with_catalog_as_of,
     matching.namesake_fanout,
@@ -96,7 +100,7 @@ _ALL = (
     streaming_scoring.risk_scoring_stream,
     streaming_scoring.risk_stream_restart,
     end_to_end.responses_to_advice,
-    end_to_end.live_broker_to_search_index,
+    catalog_feed.catalog_publication_to_topic,
     deduplication.stream_deduplicated_readings,
     live_tables.stream_hut_status,
     live_tables.stream_catalog_upsert,
@@ -105,6 +109,7 @@ _ALL = (
     windows.stream_reporting_sessions,
     escalations.stream_risk_escalations,
     reconciliation.stream_delivery_reconciliation,
+    model_swap.stream_model_swap,
     streaming_climate.stream_climate_cluster_updates,
     training.model_training,
     training.saved_model_batch_scoring,

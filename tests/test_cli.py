@@ -7,9 +7,12 @@ import pytest
 
 from cairnwatch import cli
 from cairnwatch.plans.catalog_sql import HUT_CATALOG_FROM_EXTRACT, HUTS_PER_REGION
+from cairnwatch.plans.collection import COVERAGE_FOLDER
+from cairnwatch.plans.collection_audit_sql import CYCLE_COVERAGE
 from cairnwatch.plans.collection_sql import WEATHER_REQUEST_PLAN
 from cairnwatch.plans.risk_ledger import risk_ledger
 from cairnwatch.plans.risk_ledger_sql import RISK_RECORD_UPSERT
+from cairnwatch.sources.brokers import CATALOG_TOPIC, FolderBroker
 from cairnwatch.sources.replay import archived_loads
 from cairnwatch.sources.risk_stores import ParquetStore
 from cairnwatch.sources.versions import current_snapshot
@@ -57,7 +60,14 @@ def test_from_requests_to_risk_records(spark, run, tiny_dir, tmp_path):
     assert_matches_sql(requests, WEATHER_REQUEST_PLAN, tiny_dir)
 
     run(f"collect {ANSWERS} {CATALOG} --output {{out}}/events")
-    run("ship --weather-lines {out}/events --broker {out}/topics --progress {out}/shipping --once")
+    coverage = current_snapshot(spark, f"{tmp_path}/events/{COVERAGE_FOLDER}").read()
+    assert_matches_sql(coverage, CYCLE_COVERAGE, tiny_dir)
+
+    run(f"import-catalog --extract {{data}}/map_nodes.parquet {BOXES} --output {{out}}/huts")
+    lines = "--weather-lines {out}/events --catalog-lines {out}/huts"
+    run(f"ship {lines} --broker {{out}}/topics --progress {{out}}/shipping --once")
+    shipped = FolderBroker(f"{tmp_path}/topics").read(spark, CATALOG_TOPIC)
+    assert shipped.count() == current_snapshot(spark, f"{tmp_path}/huts").read().count()
     run(f"{SCORE} {CLOCK} --once")
     records = ParquetStore(f"{tmp_path}/risk").read(spark).drop("message_id", "climate_cluster")
     assert_matches_sql(records, RESPONSES_TO_ADVICE, tiny_dir)
@@ -79,7 +89,7 @@ def test_tables_follow_a_growing_archive(spark, run, tiny_dir, tmp_path):
     for load in archived_loads(spark, tiny_dir, "weather_events", loads=2):
         load.write.mode("append").parquet(f"{tmp_path}/archive")
         run("track --table hut-status --events {out}/archive --output {out}/status --once")
-        run(f"upsert --events {{out}}/archive {CATALOG} --output {{out}}/ledger")
+        run(f"upsert --events {{out}}/archive {CATALOG} --output {{out}}/ledger --period 720")
     statuses = status_table(spark, f"{tmp_path}/status").read()
     assert_matches_sql(statuses, STREAM_HUT_STATUS, tiny_dir)
     ledger = risk_ledger(spark, f"{tmp_path}/ledger").read()
