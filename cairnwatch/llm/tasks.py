@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from io import BytesIO
 from pathlib import Path
+from threading import Lock
 from uuid import uuid4
 from zipfile import ZipFile
 
@@ -23,12 +24,19 @@ Batches = Iterator[pa.RecordBatch]
 BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20)}
 CODE_ARCHIVE = "cairnwatch-code.zip"
 
+_sending_code = Lock()
+
 
 def prepare_workers(spark: SparkSession) -> None:
     """Bound the batches that Python workers get, and send them this library once."""
     set_defaults(spark, BATCH_SETTINGS)
-    if any(path.endswith(CODE_ARCHIVE) for path in spark.sparkContext.listFiles):
-        return
+    with _sending_code:
+        if not any(path.endswith(CODE_ARCHIVE) for path in spark.sparkContext.listFiles):
+            _send_code(spark)
+
+
+def _send_code(spark: SparkSession) -> None:
+    """The archive lies in the shared folder, from where a replaced executor can fetch it too."""
     package, content = Path(__file__).parents[1], BytesIO()
     with ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in package.rglob("*.py"):

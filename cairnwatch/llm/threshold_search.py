@@ -32,7 +32,8 @@ def exact_top_k(
     long if both hold integers. A query never matches its own id, gets all rows if there are fewer
     than ``k``, and prefers the smaller id in a tie. Rows without an id, and vectors that are null
     or hold a null or non-finite number, take no part. Short vectors count as filled up with zeros,
-    and a repeated id counts once, with its greatest vector.
+    and a repeated id counts once, with its greatest vector. Integers so large that a score might
+    not fit in a long are refused rather than ranked wrongly.
     """
     return search_tiles(usable_vectors(rows), usable_vectors(queries), k, _search_shard, tile_side)
 
