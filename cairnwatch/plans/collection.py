@@ -20,7 +20,7 @@ from cairnwatch.operators.joins import lookup_join, unmatched
 from cairnwatch.operators.ordered import with_ordinal
 from cairnwatch.operators.rows import gather_by
 from cairnwatch.plans.catalog import BLOCKLIST, HTTP_OK, is_monitored
-from cairnwatch.schemas import DOUBLE, EVENT, LONG, POLLED_HUT, TEXT, record
+from cairnwatch.schemas import DOUBLE, EVENT, LONG, POLLED_HUT, record
 from cairnwatch.sources.storage import Storage
 from cairnwatch.sources.tables import read_json_lines, read_table, replace_partitions
 from cairnwatch.sources.versions import Snapshot, VersionedFolder, current_snapshot, publish
