@@ -34,19 +34,21 @@ _DIGIT_NAME = rf"(?:{'|'.join(DIGITS)})\b"
 _OPEN, _CLOSE = r" {0,2}[\[({<_] ?", r" ?[\])}>_] {0,2}"
 _MARKED_DOT = rf"{_OPEN}(?:dot|punkt|point|punto|\.){_CLOSE}"
 _LABEL = r"[a-z0-9-]{1,63}+"
-# A bare "at" is everyday English too. It counts only before a domain that is itself disguised.
+# A bare "at" is everyday English too. It counts only before one of the following domains.
 _DISGUISED_DOMAIN = (
     rf"(?!(?:the|an?) dot )(?:{_LABEL}(?:\.| dot )){{0,8}}{_LABEL}(?:{_MARKED_DOT}| dot "
     r"(?:com|org|net|edu|gov|info|biz|example|io|co|eu|us|uk|ca|au|de|ch|fr|es|it|nl|ru|cn|jp)\b)"
 )
+_MAIL_DOMAIN = r"(?:[a-z]{0,9}mail[0-9]{0,3}|yahoo|outlook|icloud|aol|gmx|proton)\.[a-z]"
 _SIGNS = {"at": "@", "dot": ".", "plus": "+"}
 
 UNUSUAL_CHARACTER = re.compile(r"[^\x00-\x7f\xc0-\xff]")
 SPELLED_NUMBER = re.compile(rf"\b{_DIGIT_NAME}(?:(?:, |[ -]){_DIGIT_NAME})*+")
 SPELLED_SIGN = re.compile(
-    r"(?=[ \[({<_p])"
-    rf"(?:(?P<at>{_OPEN}(?:at|arroba|arobase|@){_CLOSE}| @ | at (?={_DISGUISED_DOMAIN}))"
-    rf"|(?P<dot>{_MARKED_DOT}| dot |(?<=[0-9]) (?:punkt|point|punto|\.) (?=[0-9]))"
+    r"(?=[ \[({<_&%p])"
+    rf"(?:(?P<at>{_OPEN}(?:at|arroba|arobase|@){_CLOSE}|&#64;|%40| @ "
+    rf"| at (?={_DISGUISED_DOMAIN}|{_MAIL_DOMAIN}))"
+    rf"|(?P<dot>{_MARKED_DOT}|&#46;| dot |(?<=[0-9]) (?:punkt|point|punto|\.) (?=[0-9]))"
     r"|(?P<plus>\bplus ?(?=[0-9])))"
 )
 

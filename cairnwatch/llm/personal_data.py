@@ -84,6 +84,8 @@ DETECTORS = {
     "phone": Detector(r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, r"\+"),
 }
 KINDS = tuple(DETECTORS)
+# Without a country code a number could be anything, unless someone took the trouble to spell it.
+LOCAL_PHONE = Detector(r"[0-9](?:[ ().-]{0,2}[0-9])++", _is_phone, "[0-9]")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -100,8 +102,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def find_spans(text: str) -> list[Span]:
     """The identifiers in one text. A disguised one may overlap or contain a plain one."""
     plain, normalised = set(_detect(text)), Normalised(text)
-    unmasked = _detect(normalised.text) if normalised.had_disguises else ()
-    traced = {(kind, *normalised.source_span(start, end)) for kind, start, end in unmasked}
+    traced = set(_unmask(text, normalised)) if normalised.had_disguises else set()
     spans = [Span(*place, disguised=place not in plain) for place in plain | traced]
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
@@ -110,6 +111,18 @@ def _detect(text: str) -> Iterator[tuple[str, int, int]]:
     return ((kind, *span) for kind, detector in DETECTORS.items() for span in detector.find(text))
 
 
+def _unmask(source: str, normalised: Normalised) -> Iterator[tuple[str, int, int]]:
+    """The identifiers in the normalised text, at their places in the source."""
+    claimed = bytearray(len(normalised.text))
+    for kind, start, end in _detect(normalised.text):
+        claimed[start:end] = b"\1" * (end - start)
+        yield kind, *normalised.source_span(start, end)
+    for span in LOCAL_PHONE.find(normalised.text):
+        start, end = normalised.source_span(*span)
+        if not any(claimed[slice(*span)]) and any(map(str.isalpha, source[start:end])):
+            yield "phone", start, end
+
+
 def _redact(text: str, spans: Sequence[Span]) -> str:
     pieces, position = [], 0
     for span in spans:

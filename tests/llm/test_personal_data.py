@@ -31,7 +31,7 @@ PLAIN_RULES = {
     "card": (r"[0-9]([ -]?[0-9])+", lambda f: 14 <= len(digits(f)) <= 19 and passes_luhn(f)),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 10 <= len(digits(found)) <= 15),
 }
-FRAGMENTS = [*"a_@.-+( 019", "255", "256", "b.c", "10.0.", "4111 1111 ", "+49 30 ", "one", "​"]
+FRAGMENTS = [*"a_@.-+( 019", "255", "256", "b.c", "10.0.", "4111 1111 ", "+49 30 ", "one", "\u200b"]
 
 
 def plain_spans(text):
@@ -61,20 +61,23 @@ def test_a_match_may_start_where_the_last_one_ended():
         ("email", "Anna dot Berg AT mail dot example DOT com"),
         ("email", "anna(at)example.org"),
         ("email", "anna @ example.org"),
+        ("email", "anna at mail2.example.org"),
+        ("email", "anna&#64;example&#46;org"),
         ("email", "аnnа@еxample.оrg"),
         ("email", "ａｎｎａ＠ｅｘａｍｐｌｅ．ｏｒｇ"),
-        ("email", "ﬁona@​example­.org"),
+        ("email", "ﬁona@\u200bexample\xad.org"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot 17"),
         ("card", "four one one one 1111 1111 one-one-one-one"),
         ("card", "٤١١١ ١١١١ ١١١١ ١١١١"),
         ("phone", "plus one two oh two five five five zero one four three"),
+        ("phone", "two oh two, five five five 0143"),
         ("phone", "+vier neun drei null eins zwei drei vier fünf sechs"),
-        ("phone", "+1 202‑555–0143"),
+        ("phone", "+1\xa0202‑555–0143"),
     ],
 )
 def test_a_disguised_identifier_is_traced_to_its_source_characters(kind, disguise):
-    text = f"İ 🏔 ﬂy​ [dot] seven, then {disguise}; nine ½."
+    text = f"İ 🏔 ﬂy\u200b [dot] seven, then {disguise}; nine ½."
     (span,) = find_spans(text)
     assert (span.kind, text[span.start : span.end], span.disguised) == (kind, disguise, True)
 
@@ -85,14 +88,14 @@ def test_a_disguised_identifier_is_traced_to_its_source_characters(kind, disguis
         "We met at noon. Maps are at example.org.",
         "Look at the dot com years, or at that dot over there.",
         "One, two, three, four: version 1.2.3 and 999.1.1.1 and 4111 1111 1111 1112.",
-        "Un refuge, un lac, un col. Горы и реки. +1 202",
+        "Un refuge, un lac, un col. Горы и реки. +1 202, order 2025550143, one",
     ],
 )
 def test_clean_text_has_no_spans(text):
     assert find_spans(text) == []
 
 
-@pytest.mark.parametrize("run", ["a", "1", " ", "one ", "a.", "x at ", "+1 (", "[", "​"])
+@pytest.mark.parametrize("run", ["a", "1", " ", "one ", "a.", "x at ", "+1 (", "[", "\u200b"])
 def test_long_runs_are_searched_to_their_end_in_linear_time(run):
     text = f"{run * 100_000}! anna@example.org 192.0.2.1"
     assert [span.kind for span in find_spans(text)] == ["email", "ip"]
