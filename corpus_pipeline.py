@@ -1,8 +1,11 @@
 """From raw documents to token ids: language, near copies, personal data, mixing and encoding.
 
 Each stage takes what the one before it kept. All but the last return the columns of the documents.
+Run it with ``spark-submit corpus_pipeline.py FOLDER OUTPUT``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from cairnwatch.llm.tables import (
     read_domain_labels,
 )
 from cairnwatch.operators.joins import lookup_join
+from cairnwatch.session import get_session
 from cairnwatch.sources.workspace import stage
 
 # Prose in a learned language scores about 0.9, and text in a script that none of them uses 0.
@@ -94,3 +98,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for function in earlier:
         docs = stage(function(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline on the folder that the command line names."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(get_session(), arguments.folder).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
