@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cairnwatch.llm.linked_groups import LINK_SCHEMA, as_stars
 from cairnwatch.llm.shingles import are_similar, intersection_sizes, shingle_sets
 from cairnwatch.llm.tasks import list_array, map_groups, offsets_of, with_fields
-from cairnwatch.operators.joins import lookup_join
+from cairnwatch.operators.joins import salted_join
 from cairnwatch.sources.workspace import stage
 
 # A block holds about this many bytes, each document counting with a surcharge for its comparisons.
@@ -52,7 +52,7 @@ def _unsettled(members: DataFrame) -> DataFrame:
     leader = F.min_by("group", F.struct(-F.col("count"), "group"))
     regions = parts.agg(leader.alias("leader"), F.count("*").alias("groups"))
     mixed = stage(regions.where(F.col("groups") > 1).select("region", "leader"))
-    return lookup_join(members, mixed, ["region"]).drop("region").distinct()
+    return salted_join(members, mixed, ["region"]).drop("region").distinct()
 
 
 def _contested(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -71,7 +71,7 @@ def _contested(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         "doc_id", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
     )
     spread = shingles.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("spread"))
-    shared = lookup_join(shingles, stage(spread.where("spread").drop("spread")), ["shingle"])
+    shared = salted_join(shingles, stage(spread.where("spread").drop("spread")), ["shingle"])
     needed = F.col("size").cast("long") * threshold.numerator
     enough = F.col("count") * threshold.denominator >= needed
     return shared.groupBy("doc_id", "size").count().where(enough).select("doc_id")
@@ -91,7 +91,7 @@ def _tiles(docs: DataFrame, block_bytes: int) -> DataFrame:
     )
     outer, inner, block = F.col("outer"), F.col("inner"), F.col("block")
     dealt = F.pmod(F.xxhash64("doc_id"), F.when(outside, outer).otherwise(inner))
-    blocks = lookup_join(docs, stage(counts.where(outer > 0)), ["leader"])
+    blocks = salted_join(docs, stage(counts.where(outer > 0)), ["leader"])
     blocks = blocks.withColumn("block", dealt + F.when(outside, 0).otherwise(outer))
 
     def tile(other: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cairnwatch.llm.tasks import Batches, map_batches
 from cairnwatch.operators.components import connected_components
-from cairnwatch.operators.joins import lookup_join
+from cairnwatch.operators.joins import salted_join
 from cairnwatch.sources.workspace import stage
 
 LINK_SCHEMA = "doc_id long, other_id long"
@@ -29,7 +29,7 @@ def smallest_reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -
         return stage(stars)
     members = stage(connected_components(stars.toDF("node", "neighbour")))
     names = stage(members.groupBy("component").agg(F.min("node").alias("other_id")))
-    named = lookup_join(members, names, ["component"])
+    named = salted_join(members, names, ["component"])
     return stage(named.select(F.col("node").alias("doc_id"), "other_id"))
 
 

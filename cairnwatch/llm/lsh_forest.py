@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cairnwatch.llm.shingles import SHINGLES_AT_ONCE, WORD_MULTIPLIER
 from cairnwatch.llm.tasks import Batches, map_batches
-from cairnwatch.operators.joins import lookup_join
+from cairnwatch.operators.joins import salted_join
 from cairnwatch.operators.rows import top_per_key
 from cairnwatch.sources.workspace import stage
 
@@ -59,7 +59,7 @@ def shared_places(signed: DataFrame) -> DataFrame:
     places = places.toDF("doc_id", "region", "path")
     sizes = places.groupBy("region").count().where(F.col("count") > 1)
     shared = stage(sizes.select("region", (F.col("count") > LEAF_SIZE).alias("crowded")))
-    return lookup_join(places, shared, ["region"])
+    return salted_join(places, shared, ["region"])
 
 
 def candidate_pairs(places: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from cairnwatch.llm.linked_groups import LINK_SCHEMA, smallest_reachable
 from cairnwatch.llm.lsh_forest import candidate_pairs, forest_places, shared_places, tree_count
 from cairnwatch.llm.shingles import are_similar, shingle_sets
 from cairnwatch.llm.tasks import Batches, list_array, map_batches, readable_text, with_fields
-from cairnwatch.operators.joins import lookup_join
+from cairnwatch.operators.joins import lookup_join, salted_join
 from cairnwatch.sources.workspace import stage
 
 SIGNED_SCHEMA = "n_shingles long, digest binary, regions array<long>, paths array<long>"
@@ -55,7 +55,7 @@ def near_duplicates(
 
     name = F.coalesce("other_id", "doc_id").alias("name")
     names = stage(distinct.join(groups, "doc_id", "left").select("digest", name))
-    named = lookup_join(signed.select("doc_id", "n_shingles", "digest"), names, ["digest"], "left")
+    named = salted_join(signed.select("doc_id", "n_shingles", "digest"), names, ["digest"], "left")
     component = F.when(takes_part, F.col("name")).otherwise(F.col("doc_id"))
     kept = component.eqNullSafe(F.col("doc_id"))
     return named.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
