@@ -51,9 +51,10 @@ def remove_repeats(
     texts = docs.select(piece.alias("piece"), content.alias("content"))
     anchor_lengths = sorted({window // 4 + 1, window - window // 25, window})
     pieces = texts.withColumn("copied", F.lit(False))
-    spans = _repeated_spans(pieces, window, anchor_lengths, bucket_bytes)
+    spans = _repeated_spans(pieces, window, anchor_lengths, bucket_bytes).groupBy("piece")
+    removed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")
 
-    marked = lookup_join(texts, stage(_maximal_spans(spans)), ["piece"], "left")
+    marked = lookup_join(texts, stage(spans.agg(removed)), ["piece"], "left")
     marked = marked.withColumn("removed", F.coalesce("removed", F.array()))
     n_bytes = F.octet_length("content").cast("long").alias("n_bytes")
     return marked.select("piece.doc_id", n_bytes, "removed", _kept_bytes().alias("kept"))
@@ -62,7 +63,7 @@ def remove_repeats(
 def _repeated_spans(
     pieces: DataFrame, window: int, anchor_lengths: Sequence[int], bucket_bytes: int
 ) -> DataFrame:
-    """``piece``, ``start`` and ``end`` of spans that cover all repeated windows and nothing else.
+    """``piece``, ``start`` and ``end`` of the maximal spans that repeated windows cover.
 
     ``pieces`` has ``content``; one that is ``copied`` stands for several equal ones.
     """
@@ -92,8 +93,8 @@ def _repeated_spans(
         inner = inner.unionByName(_repeated_spans(finer, window, longer, bucket_bytes))
 
     found = salted_join(places, stage(inner).toDF("digest", "from", "to"), ["digest"])
-    start = F.col("start")
-    return found.select("piece", start + F.col("from"), start + F.col("to")).toDF(*inner.columns)
+    start, end = (F.col("start") + F.col(name) for name in ("from", "to"))
+    return _maximal_spans(found.select("piece", start.alias("start"), end.alias("end")))
 
 
 def _with_shared_anchor(places: DataFrame) -> DataFrame:
@@ -123,14 +124,12 @@ def _sorted_repeats(segments: DataFrame, window: int, bucket_bytes: int) -> Data
 
 
 def _maximal_spans(spans: DataFrame) -> DataFrame:
-    """Join the spans of each piece that overlap or touch, and list them as ``removed``."""
+    """Join the spans of each piece that overlap or touch."""
     in_order = Window.partitionBy("piece").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     runs = spans.withColumn("opens", F.col("start") > reach)
     runs = runs.withColumn("run", F.count_if("opens").over(in_order)).groupBy("piece", "run")
-    span = F.struct(F.min("start").alias("start"), F.max("end").alias("end"))
-    removed = F.sort_array(F.collect_list("span")).alias("removed")
-    return runs.agg(span.alias("span")).groupBy("piece").agg(removed)
+    return runs.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
 
 
 def _kept_bytes() -> Column:
