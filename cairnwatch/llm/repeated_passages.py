@@ -107,10 +107,12 @@ def _with_shared_anchor(places: DataFrame) -> DataFrame:
 def _with_content(variants: DataFrame, pieces: DataFrame) -> DataFrame:
     """Each variant as a piece of its own, named by its digest and cut from one of its sources."""
     request = F.struct("digest", "anchor", "copied", "source.start", "length")
-    requests = variants.groupBy("source.piece").agg(F.collect_list(request).alias("requests"))
-    sources = pieces.drop("copied").join(requests, "piece").select("content", F.inline("requests"))
-    content = F.substring("content", F.col("start") + 1, F.col("length")).alias("content")
-    return sources.select(F.col("digest").alias("piece"), "anchor", "copied", content)
+    requests = variants.groupBy("source.piece").agg(F.collect_list(request).alias("request"))
+    sources = pieces.drop("copied").join(requests, "piece")
+    contents = _slices(F.col("request.start"), F.col("request.length")).alias("content")
+    return sources.select(F.inline(F.arrays_zip("request", contents))).select(
+        F.col("request.digest").alias("piece"), "request.anchor", "request.copied", "content"
+    )
 
 
 def _sorted_repeats(segments: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
@@ -136,11 +138,23 @@ def _kept_bytes() -> Column:
     """The ``content`` before, between and after the ``removed`` spans."""
     starts = F.array_prepend("removed.end", F.lit(0).cast("long"))
     ends = F.array_append("removed.start", F.octet_length("content").cast("long"))
-    parts = F.zip_with(starts, ends, lambda at, end: F.substring("content", at + 1, end - at))
+    parts = _slices(starts, F.zip_with(starts, ends, lambda start, end: end - start))
     # Casts between strings and binaries leave the bytes alone, whether or not they are UTF-8.
     return F.array_join(parts.cast("array<string>"), "").cast("binary")
 
 
+def _slices(starts: Column, lengths: Column) -> Column:
+    """The given stretches of ``content``.
+
+    Each mention of a binary column copies it, so it is bound once, as the only item of an array.
+    """
+
+    def cut(content: Column) -> Column:
+        return F.zip_with(starts, lengths, lambda at, length: F.substring(content, at + 1, length))
+
+    return F.transform(F.array("content"), cut)[0]
+
+
 def _cut(batches: Batches, window: int, anchor_length: int) -> Batches:
     for pieces in batches:
         rows, found, digests = [], [], []
