@@ -34,9 +34,9 @@ def mix_to_weights(
     """``doc_id``, ``n_tokens``, ``posterior`` by domain, ``rate`` and ``copies`` of each document.
 
     A classifier learns the domains in ``weights`` from at most ``max_labelled`` rows of ``labels``
-    (``doc_id``, ``domain``). The mix has ``total_tokens``; by default as many as it can have
-    before a domain runs short. ``copies`` is the rate rounded up or down by a hash of the id, so
-    that its expectation is the rate.
+    (``doc_id``, ``domain``). The mix has ``total_tokens``; by default as many as use the domain of
+    the largest weight once. ``copies`` is the rate rounded up or down by a hash of the id, so that
+    its expectation is the rate.
 
     Targets that cannot be met, within ``max_rate`` or at all, are approached as closely as
     possible. A null or empty text has no tokens but still gets a rate. Rows with one id give one
@@ -48,7 +48,7 @@ def mix_to_weights(
     members = stage(fit_domain_classifier(docs, labels, domains, max_labelled).posteriors(docs))
     shares = [weight / sum(weights.values()) for weight in weights.values()]
     if total_tokens is None:
-        total_tokens = _largest_mix(members, shares)
+        total_tokens = _natural_size(members, shares)
     rated = fit_rates(members, [share * total_tokens for share in shares], max_rate)
 
     posterior = F.map_from_arrays(F.lit(domains), "posterior").alias("posterior")
@@ -60,14 +60,15 @@ def fit_rates(
     members: DataFrame,
     targets: Sequence[float],
     max_rate: float = inf,
-    tolerance: float = 1e-4,
+    tolerance: float = 2e-3,
     max_steps: int = 200,
 ) -> DataFrame:
     """Add the ``rate`` of each row with ``n_tokens`` and a ``posterior`` array.
 
-    Descent starts from one rate for all. It stops when a step brings the misses closer to zero
-    by less than ``tolerance`` of the targets' sum. Scaling each row's gradient by its tokens makes
-    1 a safe step size on any data, and moves documents with equal posteriors alike.
+    Descent starts from one rate for all. It stops when the totals have settled within ``tolerance``
+    of the targets, or a step changes them by less than that share of what they still miss. Dividing
+    each row's gradient by its tokens makes 1 a safe step size on any data, and moves documents with
+    equal posteriors alike.
     """
     supplies = _expected_tokens(members, F.lit(1.0), len(targets))
     even_rate = F.lit(min(max_rate, sum(targets) / sum(supplies) if any(supplies) else 1.0))
@@ -75,7 +76,8 @@ def fit_rates(
     totals = [inf] * len(targets)
     for step in range(max_steps):
         earlier, totals = totals, _expected_tokens(state, F.col("_ahead"), len(targets))
-        if sum(abs(now - then) for now, then in zip(totals, earlier)) <= tolerance * sum(targets):
+        miss, change = _distance(totals, targets), _distance(totals, earlier)
+        if max(miss, change) <= tolerance * sum(targets) or change <= tolerance * miss:
             break
         gradient = sum(
             F.col("posterior")[domain] * ((total - target) / max(supply, 1.0))
@@ -90,21 +92,25 @@ def fit_rates(
     return state.drop("_ahead", "_moved")
 
 
+def _distance(totals: Sequence[float], others: Sequence[float]) -> float:
+    return sum(abs(total - other) for total, other in zip(totals, others, strict=True))
+
+
 def _expected_tokens(members: DataFrame, rate: Column, domains: int) -> list[float]:
     """How many tokens of each domain these rates are expected to give."""
     sums = (F.sum(rate * F.col("n_tokens") * F.col("posterior")[d]) for d in range(domains))
     return [total or 0.0 for total in members.agg(F.array(*sums).alias("totals")).first()[0]]
 
 
-def _largest_mix(members: DataFrame, shares: Sequence[float]) -> float:
-    """The most tokens with these shares that need no more of a domain than there is.
+def _natural_size(members: DataFrame, shares: Sequence[float]) -> float:
+    """The tokens of a mix that uses its leading domain's documents once.
 
-    A domain that is not the likeliest for any document counts as absent, and sets no limit.
+    A domain's documents are those for which it is the likeliest. Of the domains that have any, the
+    one with the largest share leads, so that a scarce minor domain never shrinks the mix.
     """
     posterior, tokens = F.col("posterior"), F.col("n_tokens")
-    limits = (
-        F.when(F.some(posterior[d] == F.array_max(posterior)), F.sum(tokens * posterior[d]) / share)
-        for d, share in enumerate(shares)
-        if share
-    )
-    return members.where(tokens > 0).agg(F.array_min(F.array(*limits))).first()[0] or 0.0
+    own = (F.when(posterior[d] == F.array_max(posterior), tokens) for d in range(len(shares)))
+    held = members.agg(*map(F.sum, own)).first()
+    present = ((share, count) for share, count in zip(shares, held) if share and count)
+    share, count = max(present, default=(1, 0))
+    return count / share

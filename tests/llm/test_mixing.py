@@ -63,12 +63,19 @@ def test_odd_rows_get_posteriors_and_rates(spark):
 
 
 def test_without_labels_or_documents(spark):
-    no_labels, weights = table(spark, LABEL, []), {"a": 1, "b": 1}
-    found = mix_to_weights(documents(spark, ["x y", "z"]), no_labels, weights)
+    no_labels, weights = table(spark, LABEL, []), {"a": 9, "b": 1}
+    found = mix_to_weights(documents(spark, ["x y", "z"]), no_labels, weights, max_rate=1.0)
     assert_rows(found.select("posterior.a", "rate", "copies"), [(0.5, 1.0, 1)] * 2)
     assert_rows(mix_to_weights(documents(spark, []), no_labels, weights), [])
 
 
+def test_a_scarce_minor_domain_does_not_thin_out_the_main_one(spark):
+    docs = documents(spark, ["price tax"] * 2 + [f"{prose(50, n)} snow" for n in range(40)])
+    labels = table(spark, LABEL, [(n, "money" if n < 2 else "weather") for n in range(42)])
+    found = mix_to_weights(docs, labels, {"weather": 0.8, "money": 0.2}, max_rate=1.0)
+    assert min(rate for (rate,) in rows_of(found, "rate")) > 0.99
+
+
 def test_held_out_documents_get_their_domain(spark, data_root):
     data_dir, domains = str(data_root / "sf0.1"), list(DOMAIN_WEIGHTS)
     docs = read_corpus_table(spark, data_dir, "documents")
