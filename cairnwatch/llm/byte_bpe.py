@@ -55,10 +55,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode_batch(texts: pa.Array) -> Sequence[pa.Array]:
-        encode_piece, splitter = _encoder(shared.value).encode_piece, regex.compile(pattern)
-        packed = [b"".join(map(encode_piece, splitter.findall(text))) for text in texts.to_pylist()]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return [list_array(ids, offsets_of([len(row) // ids.itemsize for row in packed]))]
+        return [_encoded(texts, shared.value, pattern)]
 
     return with_fields(docs, encode_batch, readable_text(), "token_ids array<int>")
 
@@ -68,18 +65,43 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     The result is null if the list is null, or holds a null or an unknown id.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(pa.array(vocabulary, pa.binary()))
+    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
     def decode_batch(lists: pa.Array) -> Sequence[pa.Array]:
-        ids = lists.values
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(shared.value)))
-        tokens = shared.value.take(pc.if_else(known, ids, None))
-        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens), b"")
-        return [pc.if_else(lists.is_valid(), joined, None)]
+        return [_decoded(lists, shared.value)]
 
     return with_fields(rows, decode_batch, F.col("token_ids"), "decoded binary")
 
 
+def encode_and_decode(
+    docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """Like ``decode`` after ``encode``, but with one Python worker for each task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def both_ways(texts: pa.Array) -> Sequence[pa.Array]:
+        lists = _encoded(texts, shared.value, pattern)
+        return [lists, _decoded(lists, shared.value)]
+
+    return with_fields(docs, both_ways, readable_text(), "token_ids array<int>, decoded binary")
+
+
+def _encoded(texts: pa.Array, vocabulary: Vocabulary, pattern: str) -> pa.ListArray:
+    encode_piece, splitter = _encoder(vocabulary).encode_piece, regex.compile(pattern)
+    pieces = (splitter.findall(text, concurrent=False) for text in texts.to_pylist())
+    packed = [b"".join(map(encode_piece, each)) for each in pieces]
+    ids = np.frombuffer(b"".join(packed), np.int32)
+    return list_array(ids, offsets_of([len(row) // ids.itemsize for row in packed]))
+
+
+def _decoded(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    ids = lists.values
+    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(vocabulary)))
+    tokens = pa.array(vocabulary, pa.binary()).take(pc.if_else(known, ids, None))
+    joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens), b"")
+    return pc.if_else(lists.is_valid(), joined, None)
+
+
 class PieceEncoder:
     """Encodes single pieces. Bytes are held as Latin-1 text, which the automaton can search."""
 

@@ -91,10 +91,9 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoding."""
-    vocabulary = byte_bpe.read_vocabulary()
-    encoded = byte_bpe.encode(read_corpus_table(spark, data_dir, "documents"), vocabulary)
+    docs = read_corpus_table(spark, data_dir, "documents")
     listed = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return byte_bpe.decode(encoded, vocabulary).select(
+    return byte_bpe.encode_and_decode(docs, byte_bpe.read_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(listed, 256).alias("ids_sha256"),

@@ -69,8 +69,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, and whether decoding them gives its text back. Null is empty."""
-    vocabulary = byte_bpe.read_vocabulary()
-    encoded = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary)
+    encoded = byte_bpe.encode_and_decode(docs, byte_bpe.read_vocabulary())
     round_trip = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     return encoded.select(

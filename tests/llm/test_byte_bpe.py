@@ -80,9 +80,10 @@ def test_a_huge_piece_takes_linear_work(vocabulary, encoder):
 
 def test_odd_and_repeated_texts_make_the_round_trip(spark, vocabulary, merging):
     docs = documents(spark, ODD_TEXTS)
-    result = byte_bpe.decode(byte_bpe.encode(docs.union(docs), vocabulary), vocabulary)
+    in_two_steps = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary)
+    result = in_two_steps.union(byte_bpe.encode_and_decode(docs.union(docs), vocabulary))
     expected = [(n, merging(text or ""), (text or "").encode()) for n, text in enumerate(ODD_TEXTS)]
-    assert sorted(rows_of(result, "doc_id", "token_ids", "decoded")) == sorted(2 * expected)
+    assert sorted(rows_of(result, "doc_id", "token_ids", "decoded")) == sorted(3 * expected)
 
 
 def test_unknown_and_missing_ids_decode_to_null(spark, vocabulary):
