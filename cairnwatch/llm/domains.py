@@ -8,7 +8,7 @@ is not misled by the many words that go together, such as those of one language.
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from math import inf, sqrt
+from math import ceil, inf, sqrt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -24,6 +24,8 @@ VARIETY_STEPS = 10
 # The penalty is this over the root of the number of examples, which is how chance effects shrink.
 LASSO_SCALE = 0.15
 FITTING_STEPS = 30
+# In every step each task sends a whole gradient, which only pays off over many examples.
+EXAMPLES_PER_TASK = 5000
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,7 @@ def fit_domain_classifier(
     usable = labels.select("doc_id", "domain").where(F.col("domain").isin(list(domains)))
     usable = usable.join(docs.select("doc_id"), "doc_id", "semi").distinct()
     chosen = stage(usable.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(max_labelled))
-    seen = sorted(chosen.agg(F.collect_set("domain")).first()[0])
+    size, seen = chosen.agg(F.count("*"), F.sort_array(F.collect_set("domain"))).first()
     if len(seen) < 2:
         return DomainClassifier([0.0 if name in seen or not seen else -inf for name in domains], {})
 
@@ -90,10 +92,10 @@ def fit_domain_classifier(
     model = LogisticRegression(
         featuresCol="vector",
         family="multinomial",
-        regParam=LASSO_SCALE / sqrt(chosen.count()),
+        regParam=LASSO_SCALE / sqrt(size),
         elasticNetParam=1.0,
         maxIter=FITTING_STEPS,
-    ).fit(vectors)
+    ).fit(vectors.coalesce(ceil(size / EXAMPLES_PER_TASK)))
 
     def by_domain(values: Sequence[float], unseen: float) -> list[float]:
         return [float(values[seen.index(name)]) if name in seen else unseen for name in domains]
