@@ -28,8 +28,8 @@ from cairnwatch.llm.vector_tiles import (
 HALF_WINDOW = 1.4
 FIRST_RADIUS = 0.5
 RADIUS_GROWTH = 2
-# So many of a shard's arrays fit in a processor's cache.
-ARRAYS_AT_ONCE = 16
+# A sorted array is read in so many equal pages, and a window takes every page that it touches.
+PAGES = 256
 
 
 def approximate_top_k(
@@ -78,7 +78,8 @@ class ProjectionArrays:
         values = self._directions @ lifted.T
         order = np.argsort(values, axis=1)
         self._sorted = np.take_along_axis(values, order, axis=1)
-        self._places = np.argsort(order, axis=1).astype(np.min_scalar_type(len(vectors)))
+        self._page_size = ceil(len(vectors) / PAGES)
+        self._before_page = np.stack([self._page_sets(array) for array in order])
         self.verified = 0
 
     def top(self, queries: np.ndarray, k: int, threshold: int) -> list[Matches]:
@@ -91,7 +92,8 @@ class ProjectionArrays:
         while len(searching):
             starts = self._places_of(centres[:, searching] - HALF_WINDOW * radii, "left")
             ends = self._places_of(centres[:, searching] + HALF_WINDOW * radii, "right")
-            for query, start, end in zip(searching, starts, ends):
+            pages = starts // self._page_size, -(-ends // self._page_size)
+            for query, start, end in zip(searching, *pages):
                 collisions = self._collisions(start, end)
                 # The k likeliest are always verified, which tells how wide the search must get.
                 needed = min(threshold, np.partition(collisions, -k)[-k])
@@ -112,16 +114,19 @@ class ProjectionArrays:
     def _places_of(self, values: np.ndarray, side: str) -> np.ndarray:
         """For each query, where its value falls in each array."""
         places = [np.searchsorted(array, row, side) for array, row in zip(self._sorted, values)]
-        return np.array(places, self._places.dtype).T
+        return np.array(places).T
+
+    def _page_sets(self, order: np.ndarray) -> np.ndarray:
+        """For the start of each page of an array, and its end: the vectors before it, as bits."""
+        pages = (np.argsort(order) // self._page_size).astype(np.int16)
+        return np.packbits(pages < np.arange(PAGES + 1, dtype=np.int16)[:, None], axis=1)
 
     def _collisions(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """In how many of the windows each vector lies. Places before a start wrap around."""
-        counts = np.zeros(len(self._vectors), np.int32)
-        for first in range(0, len(starts), ARRAYS_AT_ONCE):
-            arrays = slice(first, first + ARRAYS_AT_ONCE)
-            inside = self._places[arrays] - starts[arrays, None] < (ends - starts)[arrays, None]
-            counts += inside.view(np.uint8).sum(axis=0, dtype=np.uint8)
-        return counts
+        """In how many arrays each vector lies between the given pages."""
+        arrays = np.arange(len(starts))
+        windows = self._before_page[arrays, starts] ^ self._before_page[arrays, ends]
+        counts = np.unpackbits(windows, axis=1).sum(axis=0, dtype=np.min_scalar_type(len(arrays)))
+        return counts[: len(self._vectors)].astype(np.int32)
 
 
 def _directed(rows: DataFrame) -> DataFrame:

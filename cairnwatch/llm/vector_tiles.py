@@ -47,18 +47,19 @@ def search_tiles(
     vectors = vectors.unionByName(queries.withColumn("is_query", F.lit(True)))
     sizes = vectors.agg(F.count_if(~is_query), F.count_if(is_query), F.max(F.size("embedding")))
     row_count, query_count, dimensions = sizes.first()
+    shards, blocks = (max(1, ceil(count / tile_side)) for count in (row_count, query_count))
 
     distinct = vectors.groupBy("is_query", "vec_id").agg(F.max("embedding").alias("embedding"))
-    tiled = distinct.withColumn("shard", _parts(~is_query, ceil(row_count / tile_side)))
-    tiled = tiled.withColumn("block", _parts(is_query, ceil(query_count / tile_side)))
-    # A tile is much work for its bytes. Naming a number keeps tiles from being merged by size.
-    tiles = max(1, ceil(row_count / tile_side) * ceil(query_count / tile_side))
-    tasks = min(2 * tiles, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tiled = distinct.withColumn("shard", _parts(~is_query, shards))
+    tiled = tiled.withColumn("block", _parts(is_query, blocks))
+    # A tile is much work for its bytes, so tiles are dealt out evenly and never merged by size.
+    tasks = min(shards * blocks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    task = ((F.col("shard") * blocks + F.col("block")) % tasks).cast("int")
 
     score_type = vectors.schema["embedding"].dataType.elementType.simpleString()
     found = map_groups(
-        tiled.repartition(tasks, "shard", "block"),
-        ["shard", "block"],
+        tiled.withColumn("task", task).repartitionById(tasks, "task"),
+        ["task", "shard", "block"],
         partial(_search_tile, search=search, k=k, dimensions=dimensions or 1),
         f"query_id long, vec_id long, score {score_type}",
     )
@@ -83,7 +84,6 @@ def inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
 
 def _parts(is_dealt: Column, count: int) -> Column:
     """One of ``count`` parts for the vectors that are dealt out, and every part for the others."""
-    count = max(count, 1)
     own = F.array(F.pmod(F.xxhash64("vec_id"), F.lit(count)))
     return F.explode(F.when(is_dealt, own).otherwise(F.sequence(F.lit(0), F.lit(count - 1))))
 

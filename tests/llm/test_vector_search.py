@@ -96,3 +96,11 @@ def test_the_queries_agree_with_brute_force(spark, tiny_dir):
     exact = exact_neighbours(spark, tiny_dir)
     assert [kind for _, kind in exact.dtypes] == ["bigint", "int", "bigint", "bigint"]
     assert_rows(exact, brute_force(whole, 50, 5))
+
+
+def test_tiles_are_shuffled_once_and_nothing_is_joined(spark, capsys):
+    rows = embeddings(spark, {number: [1.0] for number in range(9)})
+    exact_top_k(rows, rows, 1, tile_side=3).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 3
+    assert "Join" not in plan
