@@ -9,9 +9,9 @@ gives up on each position at most once, which makes it linear in the length of t
 import os
 from array import array
 from base64 import b64decode
-from collections.abc import Sequence
+from collections.abc import Callable, Hashable, Sequence
 from functools import lru_cache
-from itertools import pairwise
+from itertools import islice, pairwise
 from math import inf
 from pathlib import Path
 
@@ -102,6 +102,24 @@ def _decoded(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
     return pc.if_else(lists.is_valid(), joined, None)
 
 
+class Memo(dict):
+    """A function's results, in half the memory of an LRU cache.
+
+    When it is full it forgets its newer half: frequent arguments are mostly among the first seen.
+    """
+
+    def __init__(self, function: Callable, size: int) -> None:
+        self._function, self._size = function, size
+
+    def __missing__(self, argument: Hashable):
+        if len(self) >= self._size:
+            older = list(islice(self.items(), self._size // 2))
+            self.clear()
+            self.update(older)
+        self[argument] = result = self._function(argument)
+        return result
+
+
 class PieceEncoder:
     """Encodes single pieces. Bytes are held as Latin-1 text, which the automaton can search."""
 
@@ -114,8 +132,8 @@ class PieceEncoder:
             prefixes = (token[:end] for end in range(len(token) - 1, 0, -1))
             self._shorter[token] = next(filter(self._ranks.__contains__, prefixes), "")
         self._automaton.make_automaton()
-        self._compatible = lru_cache(REMEMBERED_PAIRS)(self._survive_merging)
-        self.encode_piece = lru_cache(REMEMBERED_PIECES)(self._packed_ids)
+        self._compatible = Memo(self._survive_merging, REMEMBERED_PAIRS)
+        self.encode_piece = Memo(self._packed_ids, REMEMBERED_PIECES).__getitem__
 
     def _packed_ids(self, piece: str) -> bytes:
         """The piece's ids as 32-bit integers."""
@@ -135,21 +153,21 @@ class PieceEncoder:
                 position -= len(tokens.pop())
                 continue
             untried[position] = self._shorter[token]
-            if not tokens or self._compatible(tokens[-1], token):
+            if not tokens or self._compatible[tokens[-1], token]:
                 tokens.append(token)
                 position += len(token)
         return tokens
 
-    def _survive_merging(self, left: str, right: str) -> bool:
+    def _survive_merging(self, pair: tuple[str, str]) -> bool:
         """Whether merging the bytes of both tokens, lowest rank first, ends in these two."""
-        parts = list(left + right)
+        parts = list("".join(pair))
         while len(parts) > 1:
             ranks = [self._ranks.get(first + second, inf) for first, second in pairwise(parts)]
             if (lowest := min(ranks)) == inf:
                 break
             at = ranks.index(lowest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == [left, right]
+        return tuple(parts) == pair
 
 
 @lru_cache(1)

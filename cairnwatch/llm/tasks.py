@@ -69,7 +69,10 @@ def with_fields(
     names, result = fields.names, f"_{uuid4().hex}"
 
     def compute(values: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(function(values), names)
+        columns = pa.StructArray.from_arrays(function(values), names)
+        # Workers outlive their tasks, and Arrow would keep the most that they ever needed.
+        pa.default_memory_pool().release_unused()
+        return columns
 
     computed = with_parsed(rows, result, F.arrow_udf(compute, fields)(value))
     return computed.withColumns({name: F.col(result)[name] for name in names}).drop(result)

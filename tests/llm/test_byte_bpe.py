@@ -73,6 +73,12 @@ def test_the_longest_match_is_given_up_where_merging_would_not_reach_it():
         assert ids_of(encoder, piece) == merging(piece)
 
 
+def test_a_memo_stays_bounded_and_right():
+    doubles = byte_bpe.Memo(lambda number: 2 * number, size=4)
+    assert [doubles[number % 9] for number in range(30)] == [2 * (n % 9) for n in range(30)]
+    assert len(doubles) <= 4
+
+
 def test_a_huge_piece_takes_linear_work(vocabulary, encoder):
     piece = "".join(random.Random(0).choices("ab", k=300_000))
     assert b"".join(vocabulary[number] for number in ids_of(encoder, piece)) == piece.encode()
