@@ -30,6 +30,8 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_PIECES = 2**18
 REMEMBERED_PAIRS = 2**18
+# Longer pieces hardly ever recur, and remembering them would take memory without bound.
+LONGEST_REMEMBERED_PIECE = 32
 
 Vocabulary = tuple[bytes, ...]
 
@@ -106,12 +108,15 @@ class Memo(dict):
     """A function's results, in half the memory of an LRU cache.
 
     When it is full it forgets its newer half: frequent arguments are mostly among the first seen.
+    It keeps only the arguments that it ``admits``; the others are computed each time.
     """
 
-    def __init__(self, function: Callable, size: int) -> None:
-        self._function, self._size = function, size
+    def __init__(self, function: Callable, size: int, admits: Callable = lambda _: True) -> None:
+        self._function, self._size, self._admits = function, size, admits
 
     def __missing__(self, argument: Hashable):
+        if not self._admits(argument):
+            return self._function(argument)
         if len(self) >= self._size:
             older = list(islice(self.items(), self._size // 2))
             self.clear()
@@ -133,7 +138,9 @@ class PieceEncoder:
             self._shorter[token] = next(filter(self._ranks.__contains__, prefixes), "")
         self._automaton.make_automaton()
         self._compatible = Memo(self._survive_merging, REMEMBERED_PAIRS)
-        self.encode_piece = Memo(self._packed_ids, REMEMBERED_PIECES).__getitem__
+        self.encode_piece = Memo(
+            self._packed_ids, REMEMBERED_PIECES, lambda text: len(text) <= LONGEST_REMEMBERED_PIECE
+        ).__getitem__
 
     def _packed_ids(self, piece: str) -> bytes:
         """The piece's ids as 32-bit integers."""

@@ -79,6 +79,13 @@ def test_a_memo_stays_bounded_and_right():
     assert len(doubles) <= 4
 
 
+def test_only_short_pieces_are_remembered(encoder):
+    assert encoder.encode_piece(" glacier") is encoder.encode_piece(" glacier")
+    first, second = (encoder.encode_piece("glacier" * 100) for _ in range(2))
+    assert first == second
+    assert first is not second
+
+
 def test_a_huge_piece_takes_linear_work(vocabulary, encoder):
     piece = "".join(random.Random(0).choices("ab", k=300_000))
     assert b"".join(vocabulary[number] for number in ids_of(encoder, piece)) == piece.encode()
