@@ -10,7 +10,7 @@ import os
 from array import array
 from base64 import b64decode
 from collections.abc import Callable, Hashable, Sequence
-from functools import lru_cache
+from functools import cached_property
 from itertools import islice, pairwise
 from math import inf
 from pathlib import Path
@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairnwatch.llm.tasks import list_array, offsets_of, readable_text, with_fields
@@ -54,10 +54,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN
     A null or empty text has no tokens, and the names of special tokens are ordinary text. Every
     row is encoded where it lies, repeated ones too.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    codec = BatchCodec(docs.sparkSession, vocabulary, pattern)
 
     def encode_batch(texts: pa.Array) -> Sequence[pa.Array]:
-        return [_encoded(texts, shared.value, pattern)]
+        return [codec.encode(texts)]
 
     return with_fields(docs, encode_batch, readable_text(), "token_ids array<int>")
 
@@ -67,10 +67,10 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     The result is null if the list is null, or holds a null or an unknown id.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    codec = BatchCodec(rows.sparkSession, vocabulary)
 
     def decode_batch(lists: pa.Array) -> Sequence[pa.Array]:
-        return [_decoded(lists, shared.value)]
+        return [codec.decode(lists)]
 
     return with_fields(rows, decode_batch, F.col("token_ids"), "decoded binary")
 
@@ -79,29 +79,46 @@ def encode_and_decode(
     docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN
 ) -> DataFrame:
     """Like ``decode`` after ``encode``, but with one Python worker for each task instead of two."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    codec = BatchCodec(docs.sparkSession, vocabulary, pattern)
 
     def both_ways(texts: pa.Array) -> Sequence[pa.Array]:
-        lists = _encoded(texts, shared.value, pattern)
-        return [lists, _decoded(lists, shared.value)]
+        lists = codec.encode(texts)
+        return [lists, codec.decode(lists)]
 
     return with_fields(docs, both_ways, readable_text(), "token_ids array<int>, decoded binary")
 
 
-def _encoded(texts: pa.Array, vocabulary: Vocabulary, pattern: str) -> pa.ListArray:
-    encode_piece, splitter = _encoder(vocabulary).encode_piece, regex.compile(pattern)
-    pieces = (splitter.findall(text, concurrent=False) for text in texts.to_pylist())
-    packed = [b"".join(map(encode_piece, each)) for each in pieces]
-    ids = np.frombuffer(b"".join(packed), np.int32)
-    return list_array(ids, offsets_of([len(row) // ids.itemsize for row in packed]))
+class BatchCodec:
+    """Encodes and decodes batches in the workers, each of which builds its own tables once."""
 
+    def __init__(
+        self, spark: SparkSession, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN
+    ) -> None:
+        self._vocabulary = spark.sparkContext.broadcast(vocabulary)
+        self._splitter = regex.compile(pattern)
 
-def _decoded(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
-    ids = lists.values
-    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(vocabulary)))
-    tokens = pa.array(vocabulary, pa.binary()).take(pc.if_else(known, ids, None))
-    joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens), b"")
-    return pc.if_else(lists.is_valid(), joined, None)
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        pieces = (self._splitter.findall(text, concurrent=False) for text in texts.to_pylist())
+        packed = [b"".join(map(self._encoder.encode_piece, each)) for each in pieces]
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        return list_array(ids, offsets_of([len(row) // ids.itemsize for row in packed]))
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids; null unless all of them are known."""
+        ids = lists.values
+        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens)))
+        tokens = self._tokens.take(pc.if_else(known, ids, None))
+        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens), b"")
+        return pc.if_else(lists.is_valid(), joined, None)
+
+    @cached_property
+    def _encoder(self) -> "PieceEncoder":
+        return PieceEncoder(self._vocabulary.value)
+
+    @cached_property
+    def _tokens(self) -> pa.Array:
+        return pa.array(self._vocabulary.value, pa.binary())
 
 
 class Memo(dict):
@@ -175,9 +192,3 @@ class PieceEncoder:
             at = ranks.index(lowest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return tuple(parts) == pair
-
-
-@lru_cache(1)
-def _encoder(vocabulary: Vocabulary) -> PieceEncoder:
-    """A worker keeps its encoder, with all that it remembers, from task to task."""
-    return PieceEncoder(vocabulary)

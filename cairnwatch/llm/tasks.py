@@ -1,5 +1,6 @@
 """Running NumPy and Arrow code inside Spark tasks, on batches of bounded size."""
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
 from io import BytesIO
 from pathlib import Path
@@ -25,6 +26,8 @@ BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20)}
 CODE_ARCHIVE = "cairnwatch-code.zip"
 
 _sending_code = Lock()
+# In a worker: the function that it ran last, by its name.
+_resident: dict[str, Callable] = {}
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -49,7 +52,7 @@ def _send_code(spark: SparkSession) -> None:
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """The rows that ``function`` makes of each partition's batches."""
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(kept_by_worker(function), schema)
 
 
 def map_groups(
@@ -57,7 +60,7 @@ def map_groups(
 ) -> DataFrame:
     """The rows that ``function`` makes of each group. The caller bounds the groups' size."""
     prepare_workers(rows.sparkSession)
-    return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
+    return rows.groupBy(*keys).applyInArrow(kept_by_worker(function), schema)
 
 
 def with_fields(
@@ -66,18 +69,40 @@ def with_fields(
     """Add the columns of ``schema``, which ``function`` computes from each batch of ``value``."""
     prepare_workers(rows.sparkSession)
     fields = StructType.fromDDL(schema)
-    names, result = fields.names, f"_{uuid4().hex}"
+    names, result, kept = fields.names, f"_{uuid4().hex}", kept_by_worker(function)
 
     def compute(values: pa.Array) -> pa.Array:
-        columns = pa.StructArray.from_arrays(function(values), names)
-        # Workers outlive their tasks, and Arrow would keep the most that they ever needed.
-        pa.default_memory_pool().release_unused()
+        columns = pa.StructArray.from_arrays(kept(values), names)
+        _release_unused_memory()
         return columns
 
     computed = with_parsed(rows, result, F.arrow_udf(compute, fields)(value))
     return computed.withColumns({name: F.col(result)[name] for name in names}).drop(result)
 
 
+def kept_by_worker[A, R](function: Callable[[A], R]) -> Callable[[A], R]:
+    """Let a worker keep its first copy of ``function``, and what that remembers, for later tasks.
+
+    Workers outlive jobs, so the copy is dropped as soon as the worker is given another function.
+    """
+    name = uuid4().hex
+    return lambda argument: _resident_copy(name, function)(argument)
+
+
+def _resident_copy(name: str, function: Callable) -> Callable:
+    if name not in _resident:
+        _resident.clear()
+        gc.collect()
+        _release_unused_memory()
+    return _resident.setdefault(name, function)
+
+
+def _release_unused_memory() -> None:
+    """Arrow's allocator and the system's would each keep the most that they ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def readable_text() -> Column:
     """``text`` as Python can take it: null is empty, and broken UTF-8 is U+FFFD."""
     return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
