@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairnwatch.llm.ngram_counts import BOUNDARY, Block, encode_corpus, read_totals
+from cairnwatch.llm.ngram_counts import BOUNDARY, HEAD_WORDS, Block, encode_corpus, read_totals
 from cairnwatch.llm.tasks import readable_text
 
 RESULT_SCHEMA = (
@@ -24,7 +24,7 @@ def cross_entropy_difference(
     order: int = 2,
     prior_weight: float = 100.0,
     min_count: int = 2,
-    min_share: float = 5e-7,
+    head_words: int = HEAD_WORDS,
 ) -> DataFrame:
     """``doc_id``, ``n_tokens``, both models' entropies and their difference for each row.
 
@@ -32,45 +32,52 @@ def cross_entropy_difference(
     ``target_entropy`` and ``background_entropy`` are in bits for each token, and ``score`` is the
     mean of each token's loss under the first model less its loss under the second.
 
-    The vocabulary holds the words that occur ``min_count`` times in the target and make up
-    ``min_share`` of it; all others count as one unknown word. Each n-gram length is smoothed
-    towards the next shorter as if that had been seen ``prior_weight`` times. A row's own n-grams
-    are taken out of the counts that judge it, so being in the target earns it nothing.
+    The vocabulary holds every word that occurs ``min_count`` times in the target; all others count
+    as one unknown word. At most ``head_words`` of it are broadcast, which changes no result. Each
+    n-gram length is smoothed towards the next shorter as if that had been seen ``prior_weight``
+    times. A row's own n-grams are taken out of the counts that judge it, so being in the target
+    earns it nothing.
 
     A null or empty text has only the closing token. Repeated rows count each time and score alike.
     A null ``in_target`` is false, and with no target at all every score is 0.
     """
-    if order < 2 or prior_weight <= 0 or min_share <= 0:
-        raise ValueError("order must be at least 2, and prior_weight and min_share positive.")
+    if order < 2 or prior_weight <= 0 or head_words <= 0:
+        raise ValueError("order must be at least 2, and prior_weight and head_words positive.")
     flag = F.coalesce(in_target, F.lit(False)).alias("in_target")
     texts = docs.select(F.col("doc_id").cast("long"), readable_text(), flag)
-    corpus = encode_corpus(texts, min_count, min_share)
-    word_counts = docs.sparkSession.sparkContext.broadcast(corpus.word_counts)
+    corpus = encode_corpus(texts, min_count, head_words)
+    radix, vocabulary_size, sizes = corpus.radix, corpus.vocabulary_size, corpus.sizes
 
-    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _score_block(Block.read(block), answers, word_counts.value, order, prior_weight)
+    def score(row: pa.Table, answers: pa.Table) -> pa.Table:
+        block = Block.read(row)
+        keys, slots = block.ngrams(order, radix)
+        counts = read_totals(answers, keys)
+        return _score_block(block, counts, slots, sizes, vocabulary_size, prior_weight)
 
     totals = corpus.ngram_totals(order).groupBy("block")
     return corpus.blocks.groupBy("block").cogroup(totals).applyInArrow(score, RESULT_SCHEMA)
 
 
 def _score_block(
-    block: Block, answers: pa.Table, word_counts: np.ndarray, order: int, prior_weight: float
+    block: Block,
+    counts: np.ndarray,
+    slots: np.ndarray,
+    corpus_sizes: tuple[int, int],
+    vocabulary_size: int,
+    prior_weight: float,
 ) -> pa.Table:
-    radix = word_counts.shape[1]
-    keys, slots = block.ngrams(order, radix)
-    # By n-gram length: the corpus's counts, which of them ends at each token, and its own share.
-    lengths = [(word_counts, block.words), *zip([read_totals(answers, keys)] * len(slots), slots)]
-    lengths = [(counts, ending, _own_counts(block.owners, ending)) for counts, ending in lengths]
-    n_tokens, corpus_sizes = np.bincount(block.owners), word_counts.sum(axis=1)
+    # By n-gram length: which of the corpus's counts ends at each token, and its own share.
+    lengths = [(ending, _own_counts(block.owners, ending)) for ending in slots]
+    # A block's last token is a boundary, of which every document has one.
+    n_tokens, n_documents = np.bincount(block.owners), counts[:, slots[0, -1]]
     opens = np.roll(block.words == BOUNDARY, 1)
 
     def losses(model: int, is_counted: np.ndarray | bool) -> np.ndarray:
         scale = corpus_sizes[0] / max(corpus_sizes[model], 1)
-        other_documents = word_counts[model, BOUNDARY] - is_counted
+        other_documents = n_documents[model] - is_counted
         context = corpus_sizes[model] - n_tokens[block.owners] * is_counted
-        probability, weight = 1 / (radix - 1), radix - 1
-        for counts, ending, own in lengths:
+        probability, weight = 1 / vocabulary_size, vocabulary_size
+        for ending, own in lengths:
             seen = counts[model][ending] - own * is_counted
             probability = (scale * seen + weight * probability) / (scale * context + weight)
             context, weight = np.where(opens, other_documents, np.roll(seen, 1)), prior_weight

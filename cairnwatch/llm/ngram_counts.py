@@ -4,6 +4,9 @@ The count tables grow with the corpus, so they are never gathered anywhere. Docu
 blocks of word numbers. Each block counts its own n-grams and sends the counts to shards, which add
 them up and answer with the totals. A frequent n-gram thus costs its shard one entry for each block,
 not one for each occurrence.
+
+The vocabulary grows too. Only a head of frequent words is broadcast, and each block asks the shards
+for the numbers of its other words.
 """
 
 from dataclasses import dataclass
@@ -25,6 +28,7 @@ from cairnwatch.sources.workspace import stage
 # Word numbers start at 1, so that n-grams of different lengths never have the same key.
 BOUNDARY, UNKNOWN, FIRST_WORD = 1, 2, 3
 NGRAMS_PER_SHARD = 2**20
+HEAD_WORDS = 2_000_000
 BLOCK_SCHEMA = "doc_ids array<long>, in_target array<boolean>, words binary"
 
 
@@ -46,58 +50,61 @@ class Block(NamedTuple):
         return cls(row["doc_ids"][0].values, words, owners, in_target[owners])
 
     def ngrams(self, order: int, radix: int) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct keys of 2 to ``order`` words, and by length which one ends at each word.
+        """The distinct keys of 1 to ``order`` words, and by length which one ends at each word.
 
-        Every document counts as preceded by boundaries.
+        Every document counts as preceded by boundaries. Where the numbers of so many words do not
+        fit one key, the key is a hash of them.
         """
         opens = np.roll(self.words == BOUNDARY, 1)
         keys, earlier = [self.words], self.words
         for distance in range(1, order):
             earlier = np.where(opens, BOUNDARY, np.roll(earlier, 1))
-            keys.append(keys[-1] + earlier * radix**distance)
-        return np.unique(np.stack(keys[1:]), return_inverse=True)
+            if radix ** (distance + 1) < 2**63:
+                keys.append(keys[-1] + earlier * radix**distance)
+            else:
+                keys.append(_pair_hashes(keys[-1], earlier))
+        return np.unique(np.stack(keys), return_inverse=True)
 
 
 @dataclass(frozen=True)
 class EncodedCorpus:
-    """Stored ``blocks``, and each word number's count in the target (row 0) and in all (row 1)."""
+    """Stored ``blocks`` of word numbers below ``radix``. Not every such number is in use."""
 
     blocks: DataFrame
-    word_counts: np.ndarray
+    radix: int
+    # ``BOUNDARY`` and ``UNKNOWN`` count as words.
+    vocabulary_size: int
+    # The number of tokens in the target and in all.
+    sizes: tuple[int, int]
 
     def ngram_totals(self, order: int, ngrams_per_shard: int = NGRAMS_PER_SHARD) -> DataFrame:
         """For each ``block``, the rows from which ``read_totals`` takes its n-grams' counts."""
-        radix = self.word_counts.shape[1]
-        if radix**order >= 2**63:
-            raise ValueError(f"{radix} words are too many for n-grams of {order}.")
-        spark = self.blocks.sparkSession
-        shards = max(
-            ceil(self.word_counts[1].sum() * (order - 1) / ngrams_per_shard),
-            int(spark.conf.get("spark.sql.shuffle.partitions")),
-        )
+        shards = _shard_count(self.blocks, self.sizes[1] * (order - 1), ngrams_per_shard)
         counts = "block long, shard long, target binary, total binary"
-        send = partial(_block_counts, order=order, radix=radix, shards=shards)
+        send = partial(_block_counts, order=order, radix=self.radix, shards=shards)
         sent = map_batches(self.blocks, send, f"{counts}, gaps binary")
         return map_groups(sent, ["shard"], _add_up, counts).withColumn("shards", F.lit(shards))
 
 
-def encode_corpus(texts: DataFrame, min_count: int, min_share: float) -> EncodedCorpus:
+def encode_corpus(texts: DataFrame, min_count: int, head_words: int = HEAD_WORDS) -> EncodedCorpus:
     """Number the words of ``doc_id``, ``text`` and ``in_target`` by the target's vocabulary.
 
-    The vocabulary cannot have more than ``1 / min_share`` words, which makes it safe to broadcast.
+    Every word that the target holds ``min_count`` times gets a number of its own. At most
+    ``head_words`` of them are broadcast.
     """
-    vocabulary = _vocabulary(texts.where("in_target").select("text"), min_count, min_share)
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-    encoded = map_batches(texts, lambda batches: _encode(batches, shared.value), BLOCK_SCHEMA)
-    blocks = stage(encoded.withColumn("block", F.monotonically_increasing_id()))
+    vocabulary = _vocabulary(texts.where("in_target").select("text"), min_count)
+    size, occurrences = vocabulary.agg(F.count("*"), F.sum("count")).first()
+    frequent = vocabulary.where(F.col("count") >= (occurrences or 0) / head_words).toArrow()
+    head = frequent.sort_by([("count", "descending"), ("word", "ascending")])["word"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(head)
+    schema = f"{BLOCK_SCHEMA}, rare array<long>, n_rare long"
+    encoded = map_batches(texts, lambda batches: _encode(batches, shared.value), schema)
+    drafts = stage(encoded.withColumn("block", F.monotonically_increasing_id()))
 
-    radix = FIRST_WORD + len(vocabulary)
-    count = partial(_count_numbers, radix=radix)
-    counted = map_batches(blocks, count, "word long, target long, total long")
-    words, *sums = counted.groupBy("word").sum("target", "total").toArrow().columns
-    word_counts = np.zeros((2, radix), np.int64)
-    word_counts[:, words.to_numpy()] = [column.to_numpy() for column in sums]
-    return EncodedCorpus(blocks, word_counts)
+    blocks = stage(_number_rare_words(drafts, vocabulary, FIRST_WORD + len(head)))
+    extent = blocks.agg(F.max("radix"), F.sum("target"), F.sum("total"))
+    radix, target, total = (value or 0 for value in extent.first())
+    return EncodedCorpus(blocks, radix, FIRST_WORD - 1 + size, (target, total))
 
 
 def read_totals(answers: pa.Table, keys: np.ndarray) -> np.ndarray:
@@ -109,13 +116,11 @@ def read_totals(answers: pa.Table, keys: np.ndarray) -> np.ndarray:
     return totals
 
 
-def _vocabulary(target: DataFrame, min_count: int, min_share: float) -> np.ndarray:
-    """The hashes of the words that are frequent enough, the most frequent first."""
+def _vocabulary(target: DataFrame, min_count: int) -> DataFrame:
+    """The hash, ``word``, and the ``count`` of each word that occurs ``min_count`` times."""
     partial_counts = map_batches(target, _count_hashes, "word long, count long")
-    counts = stage(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-    least = F.greatest(F.lit(min_count), counts.agg(F.sum("count")).scalar() * min_share)
-    frequent = counts.where(F.col("count") >= least).toArrow()
-    return frequent.sort_by([("count", "descending"), ("word", "ascending")])["word"].to_numpy()
+    counts = partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
+    return stage(counts.where(F.col("count") >= min_count))
 
 
 def _count_hashes(batches: Batches) -> Batches:
@@ -124,28 +129,84 @@ def _count_hashes(batches: Batches) -> Batches:
         yield pa.record_batch({"word": words, "count": counts})
 
 
-def _encode(batches: Batches, vocabulary: np.ndarray) -> Batches:
-    order = np.argsort(vocabulary)
-    known, numbers = vocabulary[order], np.append(order + FIRST_WORD, UNKNOWN)
+def _encode(batches: Batches, head: np.ndarray) -> Batches:
+    """Blocks that number the words outside ``head`` by their own list of ``rare`` hashes."""
+    order = np.argsort(head)
+    known, numbers = head[order], np.append(order + FIRST_WORD, UNKNOWN)
     for batch in batches:
         hashes, offsets = hashed_words(batch["text"])
         spellings = pa.array(hashes).dictionary_encode()
-        words = numbers[positions_in(known, spellings.dictionary.to_numpy())]
+        distinct = spellings.dictionary.to_numpy()
+        words = numbers[positions_in(known, distinct)]
+        rare, places = np.unique(distinct[words == UNKNOWN], return_inverse=True)
+        words[words == UNKNOWN] = FIRST_WORD + len(head) + places
         words = np.insert(words[spellings.indices.to_numpy()], offsets[1:], BOUNDARY)
         whole = offsets_of([len(batch)])
-        doc_ids, in_target = (list_array(batch[name], whole) for name in ("doc_id", "in_target"))
-        packed = pack(words, offsets_of([len(words)]))
-        yield pa.record_batch({"doc_ids": doc_ids, "in_target": in_target, "words": packed})
-
-
-def _count_numbers(batches: Batches, radix: int) -> Batches:
-    counts = np.zeros((2, radix), np.int64)
+        docs = {"doc_ids": batch["doc_id"], "in_target": batch["in_target"]}
+        block = {name: list_array(values, whole) for name, values in docs.items()}
+        block["words"] = pack(words, offsets_of([len(words)]))
+        listed = list_array(rare, offsets_of([len(rare)]))
+        yield pa.record_batch({**block, "rare": listed, "n_rare": [len(rare)]})
+
+
+def _number_rare_words(drafts: DataFrame, vocabulary: DataFrame, first_rare: int) -> DataFrame:
+    """Replace each block's own numbers, from ``first_rare`` on, by those that all blocks share."""
+    shards = _shard_count(drafts, drafts.agg(F.sum("n_rare")).first()[0] or 0, NGRAMS_PER_SHARD)
+    dealt = "shard long, hashes array<long>"
+    ask, deal = (partial(function, shards=shards) for function in (_ask, _deal_vocabulary))
+    asked = map_batches(drafts.select("block", "rare"), ask, f"block long, {dealt}")
+    known = map_batches(vocabulary.select("word"), deal, dealt)
+    by_shard = asked.groupBy("shard").cogroup(known.groupBy("shard"))
+    look_up = partial(_look_up, first_rare=first_rare, shards=shards)
+    answers = by_shard.applyInArrow(look_up, "block long, shard long, numbers binary")
+    by_block = drafts.drop("rare", "n_rare").groupBy("block").cogroup(answers.groupBy("block"))
+    schema = f"{BLOCK_SCHEMA}, block long, radix long, target long, total long"
+    return by_block.applyInArrow(partial(_renumber, first_rare=first_rare), schema)
+
+
+def _ask(batches: Batches, shards: int) -> Batches:
     for row in _rows(batches):
-        block = Block.read(row)
-        counts[0] += np.bincount(block.words[block.in_target], minlength=radix)
-        counts[1] += np.bincount(block.words, minlength=radix)
-    words = np.flatnonzero(counts[1])
-    yield pa.record_batch({"word": words, "target": counts[0, words], "total": counts[1, words]})
+        dealt = _deal(row["rare"][0].values.to_numpy(), shards)
+        yield dealt.add_column(0, "block", pa.repeat(row["block"][0], len(dealt)))
+
+
+def _deal_vocabulary(batches: Batches, shards: int) -> Batches:
+    return (_deal(np.sort(batch["word"].to_numpy()), shards) for batch in batches)
+
+
+def _deal(hashes: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Divide ascending hashes among the shards by range, which keeps them in their order."""
+    reached, sizes = Tally.of(((hashes >> 32) + 2**31) * shards >> 32)
+    return pa.record_batch({"shard": reached, "hashes": list_array(hashes, offsets_of(sizes))})
+
+
+def _look_up(asked: pa.Table, known: pa.Table, first_rare: int, shards: int) -> pa.Table:
+    """The shards take turns in using up numbers, so none needs to know the others' sizes."""
+    words = np.sort(known["hashes"].combine_chunks().flatten().to_numpy())
+    lists = asked["hashes"].combine_chunks()
+    ranks = positions_in(words, lists.flatten().to_numpy())
+    first = first_rare + asked["shard"][0].as_py() if len(asked) else first_rare
+    numbers = np.where(ranks < len(words), first + ranks * shards, UNKNOWN)
+    packed = pack(numbers, offsets_of(lists.value_lengths().to_numpy()))
+    return pa.table({"block": asked["block"], "shard": asked["shard"], "numbers": packed})
+
+
+def _renumber(draft: pa.Table, answers: pa.Table, first_rare: int) -> pa.Table:
+    block, numbers = Block.read(draft), np.arange(first_rare)
+    if len(answers):
+        numbers = np.append(numbers, unpack(answers.sort_by("shard")["numbers"])[0])
+    words = numbers[block.words]
+    return pa.table(
+        {
+            "doc_ids": draft["doc_ids"],
+            "in_target": draft["in_target"],
+            "words": pack(words, offsets_of([len(words)])),
+            "block": draft["block"],
+            "radix": [words.max() + 1],
+            "target": [block.in_target.sum()],
+            "total": [len(words)],
+        }
+    )
 
 
 def _block_counts(batches: Batches, order: int, radix: int, shards: int) -> Batches:
@@ -178,6 +239,22 @@ def _add_up(sent: pa.Table) -> pa.Table:
     return pa.table({"block": sent["block"], "shard": sent["shard"], **totals})
 
 
+def _shard_count(rows: DataFrame, entries: int, entries_per_shard: int) -> int:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(ceil(entries / entries_per_shard), partitions)
+
+
+def _pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A 63-bit hash of each pair, by the mixing steps of SplitMix64."""
+    mixed = np.zeros(len(first), np.uint64)
+    for part in (first, second):
+        mixed += part.astype(np.uint64)
+        mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+        mixed = (mixed ^ mixed >> 27) * np.uint64(0x94D049BB133111EB)
+        mixed ^= mixed >> 31
+    return (mixed >> 1).astype(np.int64)
+
+
 def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The stable order that groups the keys by shard, and each key's shard."""
     mixed = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 32

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cairnwatch.llm.cross_entropy import cross_entropy_difference
+from cairnwatch.llm.ngram_counts import HEAD_WORDS
 from cairnwatch.llm.queries import target_likeness
 from cairnwatch.llm.tasks import offsets_of
 from cairnwatch.llm.varints import pack, unpack
@@ -78,6 +79,28 @@ def test_scores_equal_those_of_models_counted_without_the_document(spark, order)
     assert [score < 0 for *_, score in expected[10:16]] == [False, True] * 3
 
 
+def test_a_word_seen_twice_is_known_however_large_the_target(spark):
+    texts = ["scree", "talus", "scree", "scree", *["c " * 450_000] * 10]
+    found = cross_entropy_difference(documents(spark, texts), F.col("doc_id") >= 2)
+    # The target has 12 documents, and four words: c, scree, the unknown and the closing one.
+    word, closing = ((count + 1) / (4_500_014 + 4) for count in (2, 12))
+    losses = [-log2((2 + 100 * word) / (12 + 100)), -log2((2 + 100 * closing) / (2 + 100))]
+    entropies = dict(rows_of(found, "doc_id", "target_entropy"))
+    assert entropies[0] == pytest.approx(fmean(losses))
+    assert entropies[0] < entropies[1]
+
+
+@pytest.mark.parametrize(("order", "head_words"), [(2, 1), (3, 40), (12, HEAD_WORDS)])
+def test_scores_depend_neither_on_the_head_nor_on_the_width_of_keys(spark, order, head_words):
+    ranks = np.random.default_rng(0).zipf(1.2, (12, 80)) % 150
+    texts = [*(" ".join(f"w{rank}" for rank in each) for each in ranks), None, "", "w1", "w1 w1"]
+    texts += texts[:2]
+    docs, in_target = documents(spark, texts), F.col("doc_id") < 8
+    with changed_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "2"):
+        found = cross_entropy_difference(docs, in_target, order, PRIOR_WEIGHT, 2, head_words)
+    assert_rows(found, list(brute_force(texts, range(8), order)))
+
+
 def test_without_a_target_or_documents(spark):
     found = cross_entropy_difference(documents(spark, ["a b a", "c " * 500_000]), F.lit(False))
     assert_rows(found.select("n_tokens", "score"), [(4, 0.0), (500_001, 0.0)])
