@@ -10,9 +10,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil, inf, sqrt
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cairnwatch.operators.rows import with_parsed
@@ -26,6 +27,10 @@ LASSO_SCALE = 0.15
 FITTING_STEPS = 30
 # In every step each task sends a whole gradient, which only pays off over many examples.
 EXAMPLES_PER_TASK = 5000
+# So many features enter the model at a time; any others that it needs enter at the next fit.
+FEATURES_PER_FIT = 20_000
+# Features whose slope reaches this share of the penalty enter early, which saves fits.
+ENTRY_SHARE = 0.8
 
 
 @dataclass(frozen=True)
@@ -68,13 +73,12 @@ def fit_domain_classifier(
     labels: DataFrame,
     domains: Sequence[str],
     max_labelled: int = 20_000,
-    max_features: int = 20_000,
 ) -> DomainClassifier:
     """Learn ``domains`` from the documents whose ``doc_id`` has such a ``domain`` in ``labels``.
 
-    At most ``max_labelled`` of them are used, chosen by a hash of the id, and only their
-    ``max_features`` commonest features, which bounds the model. Other labels are ignored. A domain
-    without examples is never predicted, unless none has any: then all are equally likely.
+    At most ``max_labelled`` of them are used, chosen by a hash of the id. Each of their features,
+    however rare, can get a weight. Other labels are ignored. A domain without examples is never
+    predicted, unless none has any: then all are equally likely.
     """
     usable = labels.select("doc_id", "domain").where(F.col("domain").isin(list(domains)))
     usable = usable.join(docs.select("doc_id"), "doc_id", "semi").distinct()
@@ -86,25 +90,64 @@ def fit_domain_classifier(
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").distinct()
     label = (F.array_position(F.lit(seen), F.col("domain")) - 1).alias("label")
     examples = stage(_with_features(examples).select("features", label))
-    counts = examples.select(F.explode("features").alias("feature")).groupBy("feature").count()
-    common = [row.feature for row in counts.orderBy(F.desc("count"), "feature").take(max_features)]
-    vectors = CountVectorizerModel.from_vocabulary(common, "features", "vector").transform(examples)
-    model = LogisticRegression(
-        featuresCol="vector",
-        family="multinomial",
-        regParam=LASSO_SCALE / sqrt(size),
-        elasticNetParam=1.0,
-        maxIter=FITTING_STEPS,
-    ).fit(vectors.coalesce(ceil(size / EXAMPLES_PER_TASK)))
+    features, model = _fit_lasso(examples, LASSO_SCALE / sqrt(size))
 
     def by_domain(values: Sequence[float], unseen: float) -> list[float]:
         return [float(values[seen.index(name)]) if name in seen else unseen for name in domains]
 
-    columns = zip(common, model.coefficientMatrix.toArray().T, strict=True)
+    columns = zip(features, model.coefficientMatrix.toArray().T, strict=True)
     weights = {feature: by_domain(column, 0.0) for feature, column in columns if column.any()}
     return DomainClassifier(by_domain(model.interceptVector, -inf), weights)
 
 
+def _fit_lasso(examples: DataFrame, penalty: float) -> tuple[list[str], LogisticRegressionModel]:
+    """A lasso over all features, and the features that its columns stand for.
+
+    A feature's best weight is zero unless the loss's slope along it exceeds the penalty. So the
+    steepest are taken in and the model is fitted again, until no feature outside it is that steep.
+    """
+    sizes = [size for _, size in sorted(examples.groupBy("label").count().collect())]
+    size = sum(sizes)
+    regression = LogisticRegression(
+        featuresCol="vector",
+        family="multinomial",
+        regParam=penalty,
+        elasticNetParam=1.0,
+        maxIter=FITTING_STEPS,
+    )
+    features = []
+    steepest = _steepest(examples, F.lit([each / size for each in sizes]), sizes, features)
+    while not features or (steepest and steepest[0].slope > penalty):
+        entering = [row for row in steepest if row.slope > ENTRY_SHARE * penalty] or steepest[:1]
+        features += [row.feature for row in entering]
+        vectorizer = CountVectorizerModel.from_vocabulary(features, "features", "vector")
+        vectors = vectorizer.transform(examples)
+        model = regression.fit(vectors.coalesce(ceil(size / EXAMPLES_PER_TASK)))
+        judged = model.transform(vectors)
+        steepest = _steepest(judged, vector_to_array("probability"), sizes, features)
+    return features, model
+
+
+def _steepest(
+    examples: DataFrame, posterior: Column, sizes: Sequence[int], taken: Sequence[str]
+) -> list[Row]:
+    """The ``feature`` and ``slope`` of the steepest features not yet ``taken``, in that order.
+
+    Slopes are for each standard deviation of the feature, as the penalty is.
+    """
+    size, labels = sum(sizes), range(len(sizes))
+    misses = [(F.col("label") == label).cast("int") - F.col("posterior")[label] for label in labels]
+    judged = with_parsed(examples, "posterior", posterior)
+    each = judged.select(F.explode("features").alias("feature"), "label", "posterior")
+    spread = F.sqrt(F.count("*") * (size - F.count("*")) / (size * (size - 1)))
+    pull = F.greatest(*(F.abs(F.sum(miss)) for miss in misses)) / size
+    slope = F.coalesce(F.try_divide(pull, spread), F.lit(0.0)).alias("slope")
+    listed = F.explode(F.from_json(F.lit(json.dumps(taken)), "array<string>")).alias("feature")
+    inside = examples.sparkSession.range(1, numPartitions=1).select(listed)
+    outside = each.join(F.broadcast(inside), "feature", "anti").groupBy("feature").agg(slope)
+    return outside.orderBy(F.desc("slope"), "feature").take(FEATURES_PER_FIT)
+
+
 def _with_features(docs: DataFrame) -> DataFrame:
     """Add ``n_tokens`` and the array ``features``. Marks hold a space, so no token equals them."""
     tokens = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(TOKEN_PATTERN), 0)

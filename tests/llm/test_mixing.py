@@ -76,6 +76,24 @@ def test_a_scarce_minor_domain_does_not_thin_out_the_main_one(spark):
     assert min(rate for (rate,) in rows_of(found, "rate")) > 0.99
 
 
+def test_a_rare_telling_word_is_weighed_among_many_commoner_ones(spark):
+    filler = " ".join(f"w{n}" for n in range(21_000))
+    docs = documents(spark, [f"{filler} {'tax' if n < 4 else 'w0'}" for n in range(12)])
+    labels = table(spark, LABEL, [(n, "money" if n < 4 else "weather") for n in range(1, 11)])
+    model = fit_domain_classifier(docs, labels, ["weather", "money"])
+    found = dict(rows_of(model.posteriors(docs), "doc_id", "posterior"))
+    assert found[0][1] > 0.8 > 0.2 > found[11][1]
+
+
+def test_features_left_over_from_one_fit_enter_the_next(spark, monkeypatch):
+    monkeypatch.setattr("cairnwatch.llm.domains.FEATURES_PER_FIT", 2)
+    docs = documents(spark, ["tax", "snow", "price", "ice"] * 5)
+    labels = table(spark, LABEL, [(n, "weather" if n % 2 else "money") for n in range(20)])
+    model = fit_domain_classifier(docs, labels, ["money", "weather"])
+    found = rows_of(model.posteriors(docs), "doc_id", "posterior")
+    assert all(posterior[doc_id % 2] > 0.8 for doc_id, posterior in found)
+
+
 def test_held_out_documents_get_their_domain(spark, data_root):
     data_dir, domains = str(data_root / "sf0.1"), list(DOMAIN_WEIGHTS)
     docs = read_corpus_table(spark, data_dir, "documents")
