@@ -12,9 +12,8 @@ from cairnwatch.functions.measures import DEFAULTS, observed
 from cairnwatch.functions.risk import risk_class
 from cairnwatch.functions.times import HOUR, clock_time, hour_start, utc_hour
 from cairnwatch.models.classifier import RECENT_WEEKS_START
-from cairnwatch.models.estimators import FOREST_ROW_ORDER, risk_forest, with_all_classes
+from cairnwatch.models.estimators import cached_for_forest, risk_forest, with_all_classes
 from cairnwatch.models.evaluation import accuracy
-from cairnwatch.models.features import cached_for_fitting
 from cairnwatch.plans.readings import timed_readings
 from cairnwatch.sources.tables import read_table
 from cairnwatch.sources.versions import Snapshot, publish
@@ -76,14 +75,13 @@ def hourly_outlook(readings: DataFrame) -> DataFrame:
 
 def fit_forecaster(examples: DataFrame) -> PipelineModel:
     """A model from an hour's predictors to its ``next_class``."""
-    forest = risk_forest().setParams(
-        numTrees=FORECAST_TREES, maxDepth=FORECAST_DEPTH, minInstancesPerNode=ROWS_PER_LEAF
-    )
     assembler = VectorAssembler(inputCols=PREDICTORS, outputCol="features")
-    pipeline = Pipeline(stages=[assembler, forest])
     labelled = examples.withColumnRenamed("next_class", "label")
-    with cached_for_fitting(labelled, ["name_key", "hour_start"], FOREST_ROW_ORDER) as rows:
-        return pipeline.fit(with_all_classes(rows))
+    with cached_for_forest(labelled, ["name_key", "hour_start"]) as rows:
+        forest = risk_forest(rows).setParams(
+            numTrees=FORECAST_TREES, maxDepth=FORECAST_DEPTH, minInstancesPerNode=ROWS_PER_LEAF
+        )
+        return Pipeline(stages=[assembler, forest]).fit(with_all_classes(rows))
 
 
 def forecast_next_hour(events: DataFrame, output: str, test_from: datetime) -> Snapshot:
