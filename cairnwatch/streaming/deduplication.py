@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from cairnwatch.functions.measures import observed
 from cairnwatch.functions.times import parse_time, period_number
+from cairnwatch.operators.joins import lookup_join
 from cairnwatch.plans.readings import named_readings
 from cairnwatch.schemas import DOUBLE, EVENT, LOCATION
 from cairnwatch.sources.merge_table import (
@@ -41,6 +42,21 @@ def distinct_readings(
     return MergeTable(spark, output, READING, None, Partitioning(f"timestamp by {period}", number))
 
 
+def unseen_rows(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct rows of ``arrived`` that are not among the ``stored`` ones.
+
+    Only hashes are shuffled at first. A row whose hash occurs once is new; the others are compared
+    in full, so different rows with one hash all stay.
+    """
+    hashed = F.xxhash64(*arrived.columns).alias("hash")
+    new, old = (rows.select(*arrived.columns, hashed) for rows in (arrived, stored))
+    counts = new.union(old).groupBy("hash").count()
+    repeated = stage(counts.where(F.col("count") > 1).select("hash"))
+    doubtful, originals = (lookup_join(rows, repeated, ["hash"], "semi") for rows in (new, old))
+    single = lookup_join(new, repeated, ["hash"], "anti")
+    return single.unionByName(doubtful.subtract(originals)).select(arrived.columns)
+
+
 def deduplicate_events(
     events: DataFrame, output: str, period: timedelta = LIVE_PERIOD
 ) -> DataStreamWriter:
@@ -51,8 +67,8 @@ def deduplicate_events(
     table = distinct_readings(events.sparkSession, output, period)
 
     def add_batch(readings: DataFrame, batch_id: int) -> None:
-        distinct = stage(readings.distinct())
-        table.merge(distinct.subtract(table.read_near(distinct)), batch_id)
+        arrived = stage(readings)
+        table.merge(unseen_rows(arrived, table.read_near(arrived)), batch_id)
 
     fields = [observed(f.name).alias(f.name) if f.dataType == DOUBLE else f.name for f in READING]
     readings = named_readings(events.select("*", "location.*")).select(fields)
