@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from cairnwatch.llm.domains import fit_domain_classifier
@@ -94,6 +95,21 @@ def test_features_left_over_from_one_fit_enter_the_next(spark, monkeypatch):
     assert all(posterior[doc_id % 2] > 0.8 for doc_id, posterior in found)
 
 
+def test_the_steps_of_a_fit_read_stored_vectors_without_the_vocabulary(spark, monkeypatch, capsys):
+    fit = LogisticRegression.fit
+
+    def explained(regression, rows):
+        rows.explain()
+        return fit(regression, rows)
+
+    monkeypatch.setattr(LogisticRegression, "fit", explained)
+    labels = table(spark, LABEL, [(n, "weather" if n % 2 else "money") for n in range(10)])
+    fit_domain_classifier(documents(spark, ["tax", "snow"] * 5), labels, ["money", "weather"])
+    plan = capsys.readouterr().out
+    assert "FileScan parquet [vector" in plan
+    assert "UDF" not in plan
+
+
 def test_held_out_documents_get_their_domain(spark, data_root):
     data_dir, domains = str(data_root / "sf0.1"), list(DOMAIN_WEIGHTS)
     docs = read_corpus_table(spark, data_dir, "documents")
