@@ -1,5 +1,7 @@
 """Domain posteriors on held-out labels, and rates against the conditions for an optimum."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
@@ -9,6 +11,7 @@ from cairnwatch.llm.domains import fit_domain_classifier
 from cairnwatch.llm.mixing import fit_rates, mix_to_weights
 from cairnwatch.llm.queries import domain_mixture
 from cairnwatch.llm.tables import DOMAIN_WEIGHTS, read_corpus_table, read_domain_labels
+from cairnwatch.operators.joins import unmatched
 from tests.builders import table
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpora import documents, prose
@@ -23,6 +26,16 @@ def fitted(spark, members, targets, **options):
     return map(np.array, zip(*rows_of(rated), strict=True))
 
 
+def watch(rows):
+    """A weak reference to the table's plan, aged so that no minor collection clears it."""
+    jvm = rows.sparkSession._jvm
+    reference = jvm.java.lang.ref.WeakReference(rows._jdf)
+    jvm.System.gc()
+    # Python tells the JVM once a second which objects it has let go.
+    time.sleep(1.2)
+    return reference
+
+
 def test_hard_membership_gives_each_domain_its_target_over_its_supply(spark):
     members = [(100, [1.0, 0.0]), (300, [1.0, 0.0]), (50, [0.0, 1.0]), (0, [0.0, 1.0])]
     *_, rates = fitted(spark, members, [100, 150])
@@ -110,6 +123,41 @@ def test_the_steps_of_a_fit_read_stored_vectors_without_the_vocabulary(spark, mo
     assert "UDF" not in plan
 
 
+def test_the_driver_lets_go_of_earlier_fits(spark, monkeypatch):
+    fit, watched, first_is_held = LogisticRegression.fit, [], []
+
+    def recorded(regression, rows):
+        if watched:
+            first_is_held.append(not watched[0].refersTo(None))
+            time.sleep(1.2)
+        else:
+            watched.append(watch(rows))
+        return fit(regression, rows)
+
+    monkeypatch.setattr(LogisticRegression, "fit", recorded)
+    monkeypatch.setattr("cairnwatch.llm.domains.FEATURES_PER_FIT", 1)
+    docs = documents(spark, ["tax", "snow", "price", "ice", "debt", "hail"] * 4)
+    labels = table(spark, LABEL, [(n, "weather" if n % 2 else "money") for n in range(24)])
+    fit_domain_classifier(docs, labels, ["money", "weather"])
+    assert len(first_is_held) >= 2
+    assert not first_is_held[-1]
+
+
+def test_slopes_are_summed_without_shuffling_the_features_again(spark, monkeypatch, capsys):
+    plans = []
+
+    def explained(slopes, taken, keys):
+        slopes.explain()
+        plans.append(capsys.readouterr().out)
+        return unmatched(slopes, taken, keys)
+
+    monkeypatch.setattr("cairnwatch.llm.domains.unmatched", explained)
+    labels = table(spark, LABEL, [(n, "weather" if n % 2 else "money") for n in range(10)])
+    fit_domain_classifier(documents(spark, ["tax", "snow"] * 5), labels, ["money", "weather"])
+    assert len(plans) == 2
+    assert not any("hashpartitioning" in plan.partition("InMemoryRelation")[0] for plan in plans)
+
+
 def test_held_out_documents_get_their_domain(spark, data_root):
     data_dir, domains = str(data_root / "sf0.1"), list(DOMAIN_WEIGHTS)
     docs = read_corpus_table(spark, data_dir, "documents")
