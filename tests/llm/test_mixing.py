@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from cairnwatch.llm.domains import fit_domain_classifier
 from cairnwatch.llm.mixing import fit_rates, mix_to_weights
 from cairnwatch.llm.queries import domain_mixture
-from cairnwatch.llm.tables import DOMAIN_WEIGHTS, read_corpus_table, read_domain_labels
+from cairnwatch.llm.tables import DOMAIN_WEIGHTS, SCHEMAS, read_corpus_table, read_domain_labels
 from cairnwatch.operators.joins import unmatched
+from corpus_pipeline import mix_domains
 from tests.builders import table
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpora import documents, prose
@@ -143,6 +144,16 @@ def test_the_driver_lets_go_of_earlier_fits(spark, monkeypatch):
     assert not first_is_held[-1]
 
 
+def test_the_mixing_stage_lets_go_of_what_earlier_stages_left(spark, tmp_path):
+    labels = table(spark, SCHEMAS["labels"], [(n, n % 2, 0) for n in range(10)])
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    rows = [(n, "snow" if n % 2 else "debt", "en", "web", 4) for n in range(10)]
+    left_over = watch(spark.range(10))
+    mixed = mix_domains(spark, table(spark, SCHEMAS["documents"], rows), str(tmp_path))
+    assert left_over.refersTo(None)
+    assert_rows(mixed.where("text = 'snow'"), rows[1::2])
+
+
 def test_slopes_are_summed_without_shuffling_the_features_again(spark, monkeypatch, capsys):
     plans = []
 
