@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cairnwatch.models.classifier import fit_risk_model
 from cairnwatch.models.features import synthesize_samples
-from cairnwatch.models.store import RISK, load_models, save_models
+from cairnwatch.models.store import RISK, Models, load_models, save_models
 from cairnwatch.plans.catalog import publish_catalog
 from cairnwatch.plans.messages import decode_readings
 from cairnwatch.plans.messages_sql import DECODED_READINGS
@@ -119,6 +119,27 @@ def test_a_running_stream_takes_up_new_versions(spark, message_inbox, model_dir,
     )
 
 
+def test_a_batch_from_one_file_is_scored_on_all_cores(spark, message_inbox, tmp_path, output):
+    models, catalog = f"{tmp_path}/models", f"{tmp_path}/catalog"
+    samples = synthesize_samples(spark.range(50).toDF("sample_id"))
+    save_models(spark, models, {RISK: fit_risk_model(samples)}, report={})
+    publish_catalog(huts(spark, [hut(7)]), catalog)
+    cores, score = spark.sparkContext.defaultParallelism, Models.score
+    ids = [*range(100 * cores), 0, None]
+    message_inbox.deliver([message(message_id, READING) for message_id in ids])
+
+    def with_task_as_cluster(loaded, readings):
+        return score(loaded, readings).withColumn("climate_cluster", F.spark_partition_id())
+
+    with patch.object(Models, "score", with_task_as_cluster):
+        drain(model_swap.score_with_newest(message_inbox.stream, catalog, models, output))
+    records = model_swap.versioned_records(spark, output).read()
+    assert_rows(records.select("message_id", "hut_id"), [(message_id, 7) for message_id in ids])
+    shares = Counter(rows_of(records, "climate_cluster"))
+    assert len(shares) == cores
+    assert max(shares.values()) < 150
+
+
 def test_the_relay_carries_lines_to_the_store(spark, line_inbox, tmp_path):
     broker, store = FolderBroker(f"{tmp_path}/topics"), ParquetStore(f"{tmp_path}/records")
     line = json.dumps(READING)
