stream_risk_escalations: stop redoing work on each batch

Symptom: Each micro-batch was scanned up to 11 times, and all its steps were sorted, shuffled and written again to replace the few that a straggler had changed.
Evidence: On 3.1M events the query read 41.4M rows in 52 scans and 79 stages. Merging into the time line took 223 of 366 MB of shuffle and replaced 17 stored steps.
Fix: Append steps straight to the time line, without a sort, and pick the newest revision only for reopened steps. Take alerts from the appended rows, summarise each hut once, and count rows while staging them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1347 -> 968 s, shuffle 4.10 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 6.94 -> 5.03 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 4792 -> 3893 s, shuffle 25.39 -> 11.32 GB, spill 0.00 -> 0.00 GB, read 43.22 -> 30.80 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 906 -> 537 MB; with hot keys, at 1 GB of input CPU 1146 -> 1097 s, shuffle 3.86 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 4.82 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 436 -> 268 MB.

@@ -51,15 +51,16 @@ def running(
     *,
     before: Mapping[str, Fold] | None = None,
     after: Mapping[str, Fold] | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add columns that fold the same key's rows strictly ``before`` and ``after`` each row.
 
     ``order`` is ascending and must tell a key's rows apart. ``rows`` is read several times, so
-    stage it first if it is costly.
+    stage it first if it is costly. Giving its ``row_count``, where known, saves one of the reads.
     """
     sides = [(before or {}, F.asc), (after or {}, F.desc)]
     folds = [(name, fold, direction) for side, direction in sides for name, fold in side.items()]
-    cuts = cut_points(rows, keys, order)
+    cuts = cut_points(rows, keys, order, row_count)
     group = [*keys] if cuts is None else [*keys, "_slice"]
     within = {
         name: fold.aggregate(fold.value).over(_earlier(group, map(direction, order)))

@@ -42,10 +42,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return _fixed(sized.where(F.col("_parts") > PARTS_PER_TASK))
 
 
-def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+def cut_points(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
+) -> DataFrame | None:
     """``_key`` and the ascending positions ``_cuts`` that divide each large key evenly."""
+    row_count = rows.count() if row_count is None else row_count
     wanted = SAMPLE_ROWS_PER_PART * part_budget(rows.sparkSession)
-    sample = rows.sample(wanted / max(wanted, rows.count()), SAMPLE_SEED)
+    sample = rows.sample(wanted / max(wanted, row_count), SAMPLE_SEED)
     positions = sample.select(key_hash(keys).alias("_key"), F.struct(*order).alias("position"))
     rank = F.row_number().over(Window.partitionBy("_key").orderBy("position"))
     cuts = positions.withColumn("rank", rank).where(F.col("rank") % SAMPLE_ROWS_PER_PART == 0)

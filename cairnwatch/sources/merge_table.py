@@ -72,6 +72,12 @@ class MergeTable:
         """What the table holds in the partitions that these rows would fall into."""
         return self.read(self.partitions_of(rows).__contains__)
 
+    def read_last_written(self) -> DataFrame:
+        """What the newest load wrote: the rows that it appended, or the partitions it rewrote."""
+        version = self._output.current()
+        earlier = set(self._output.version(max(version.number - 1, 0)).folders())
+        return self._scan(folder for folder in version.folders() if folder not in earlier)
+
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The numbers of the partitions that the rows would fall into."""
         return set(rows.agg(F.collect_set(self._number)).first()[0])

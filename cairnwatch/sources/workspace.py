@@ -5,8 +5,9 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cairnwatch.sources.storage import Storage, unique_name
 
@@ -51,6 +52,13 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def stage_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """The staged rows and one small ``aggregate`` of them all, taken while they are written."""
+    observation = Observation()
+    staged = stage(rows.observe(observation, aggregate.alias("value")))
+    return staged, observation.get["value"]
+
+
 @contextmanager
 def staging_scope() -> Iterator[None]:
     """Release what this thread stages inside the block, so that a stream does not pile it up."""

@@ -4,7 +4,8 @@ An alert is raised as soon as its reading arrives. If a straggler then slips in
 alert is corrected or withdrawn, so the table ends up the same in whatever order readings come.
 
 Readings that come in order need only their hut's latest class. The stored time line is read just
-for stragglers, from their period on.
+for stragglers, from their period on. It is only appended to: a corrected step is added under a
+higher revision, which wins when the step is read.
 """
 
 from datetime import timedelta
@@ -14,12 +15,14 @@ from math import inf
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from cairnwatch.operators.joins import lookup_join
 from cairnwatch.operators.ordered import closest, running
 from cairnwatch.operators.rows import latest_per_key, union_all
 from cairnwatch.plans.readings import TIME_ORDER, TIMED_READING_INPUTS, timed_readings
 from cairnwatch.schemas import INSTANT, INT, LONG, TEXT, record
+from cairnwatch.session import set_defaults
 from cairnwatch.sources.merge_table import (
     ARCHIVE_PERIOD,
     LIVE_PERIOD,
@@ -27,7 +30,7 @@ from cairnwatch.sources.merge_table import (
     by_hash,
     by_period,
 )
-from cairnwatch.sources.workspace import run_folder, stage
+from cairnwatch.sources.workspace import run_folder, stage, stage_with
 from cairnwatch.streaming.live_tables import newest_readings
 from cairnwatch.streaming.runner import for_each_batch, play_back
 from cairnwatch.streaming.windows import is_late
@@ -41,11 +44,17 @@ STEP = record(
     risk_class=INT,
     revision=LONG,
 )
+CHANGED_STEP = StructType([*STEP, *record(superseded_class=INT)])
+
+# Steps are gathered by period before they are written, so a task has few periods. A file kept open
+# for each takes far less memory than sorting the task's rows, which Spark does beyond this number.
+_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
+_last_revisions = partial(latest_per_key, keys=["name_key", *TIME_ORDER], order=["revision"])
 
 
 def _step_table(spark: SparkSession, folder: str, period: timedelta = LIVE_PERIOD) -> MergeTable:
-    last_revision = partial(latest_per_key, keys=["name_key", *TIME_ORDER], order=["revision"])
-    return MergeTable(spark, folder, STEP, last_revision, by_period("event_time", period))
+    return MergeTable(spark, folder, STEP, _last_revisions, by_period("event_time", period))
 
 
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:
@@ -61,49 +70,61 @@ def raise_alerts(
 
     Readings too late to act on are left out.
     """
-    spark, by_name = events.sparkSession, by_hash("name_key")
+    spark = events.sparkSession
+    by_name, by_time = by_hash("name_key"), by_period("event_time", period)
     alerts = _step_table(spark, f"{output}/alerts", period)
-    time_line = _step_table(spark, f"{output}/time_line", period)
+    time_line = MergeTable(spark, f"{output}/time_line", CHANGED_STEP, None, by_time)
     latest = MergeTable(spark, f"{output}/latest", CLASSED_READING, newest_readings, by_name)
 
     def add_batch(readings: DataFrame, batch_id: int) -> None:
-        readings = stage(readings)
-        changed = _changed_steps(readings, _known_steps(readings, latest, time_line))
-        changed = stage(changed.withColumn("revision", F.lit(batch_id)))
+        # A micro-batch has the stream's own copy of the session, so the caller's stays as it is.
+        set_defaults(readings.sparkSession, _WRITE_SETTINGS)
+        readings, reading_count = stage_with(readings, F.count("*"))
+        newest = stage(_newest_and_since(readings))
+        changed = _changed_steps(readings, reading_count, _known_steps(newest, latest, time_line))
         is_or_was_alert = F.col("risk_class") > F.least("previous_class", "superseded_class")
         # In this order, a replay after a crash finds unchanged all that the missing merges need.
-        alerts.merge(changed.where(is_or_was_alert), batch_id)
-        time_line.merge(changed, batch_id)
-        latest.merge(readings, batch_id)
+        time_line.merge(changed.withColumn("revision", F.lit(batch_id)), batch_id)
+        alerts.merge(time_line.read_last_written().where(is_or_was_alert), batch_id)
+        latest.merge(newest, batch_id)
 
     timely = timed_readings(events).where(~is_late()).select(CLASSED_READING.names)
     return for_each_batch(timely, add_batch, output)
 
 
-def _changed_steps(readings: DataFrame, known: DataFrame) -> DataFrame:
+def _newest_and_since(readings: DataFrame) -> DataFrame:
+    """Each hut's newest reading, with the time of its oldest as ``since``."""
+    newest = F.max_by(F.struct(*TIME_ORDER, "risk_class"), F.struct(*TIME_ORDER)).alias("newest")
+    per_hut = readings.groupBy("name_key").agg(newest, F.min("event_time").alias("since"))
+    return per_hut.select("name_key", "newest.*", "since")
+
+
+def _changed_steps(readings: DataFrame, reading_count: int, known: DataFrame) -> DataFrame:
     """The new readings with their previous class, and the known steps for which that changes."""
+    known, known_count = stage_with(known, F.count("*"))
     linked = running(
-        union_all([stage(known), readings]),
+        union_all([known, readings]),
         ["name_key"],
         TIME_ORDER,
         before={"previous_class": closest(F.col("risk_class"))},
+        row_count=known_count + reading_count,
     )
     unchanged = F.isnotnull("revision") & F.equal_null("previous_class", "superseded_class")
     return linked.where(F.isnotnull("event_time") & ~unchanged)
 
 
-def _known_steps(readings: DataFrame, latest: MergeTable, time_line: MergeTable) -> DataFrame:
+def _known_steps(newest: DataFrame, latest: MergeTable, time_line: MergeTable) -> DataFrame:
     """For each hut with new readings, its stored steps from the first of them on.
 
     One more row has no time, so that it sorts first, and holds the class before all of these.
     """
-    starts = readings.groupBy("name_key").agg(F.min("event_time").alias("since"))
-    starts = stage(starts.join(latest.read_near(readings), "name_key"))
+    starts = stage(newest.select("name_key", "since").join(latest.read_near(newest), "name_key"))
     is_reopened = F.col("event_time") >= F.col("since")
     stragglers = starts.where(is_reopened).select("name_key", "since")
     first = min(time_line.partitions_of(stragglers.toDF("name_key", "event_time")), default=inf)
     recent = time_line.read(lambda partition: partition >= first)
-    reopened = lookup_join(recent, stragglers, ["name_key"]).where(is_reopened).drop("since")
+    revisions = lookup_join(recent, stragglers, ["name_key"]).where(is_reopened)
+    reopened = _last_revisions(revisions.select(STEP.names))
 
     before_them = F.min_by("previous_class", F.struct(*TIME_ORDER))
     return union_all(
