trailing_weather_trend: make each reading its own probe

Symptom: The staged readings were scanned six times, and each went through the shuffle and both window sorts as three rows.
Evidence: On 3.1M events the query read 21.3M rows in 7 scans and 7 stages. Counting, sampling and folding each read a union of the table with itself, and 9.1M rows were shuffled.
Fix: When a table trails itself, a reading's row in its own block also serves as its probe, and the row count comes from staging. For that, running folds can now take in tied rows, also where a busy instant is split among tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 877 -> 566 s, shuffle 4.34 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 1.90 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 671 -> 537 MB; at 6 GB of input CPU 4104 -> 2904 s, shuffle 26.05 -> 16.10 GB, spill 8.59 -> 0.27 GB, read 20.06 -> 11.55 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 1745 -> 1007 MB; with hot keys, at 1 GB of input CPU 915 -> 765 s, shuffle 4.06 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 2.56 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 839 -> 638 MB.

@@ -24,6 +24,10 @@ class Fold:
     ordered: bool = False
 
 
+_Direction = Callable[[Column | str], Column]
+_Sides = Sequence[tuple[Mapping[str, Fold], _Direction]]
+
+
 def total(value: Column) -> Fold:
     """The sum of the values."""
     return Fold(value, F.sum, lambda near, far: F.coalesce(near + far, near, far))
@@ -51,42 +55,43 @@ def running(
     *,
     before: Mapping[str, Fold] | None = None,
     after: Mapping[str, Fold] | None = None,
+    with_ties: bool = False,
     row_count: int | None = None,
 ) -> DataFrame:
     """Add columns that fold the same key's rows strictly ``before`` and ``after`` each row.
 
     ``order`` is ascending and must tell a key's rows apart. ``rows`` is read several times, so
     stage it first if it is costly. Giving its ``row_count``, where known, saves one of the reads.
+
+    ``with_ties``, both sides also take in the row itself and all that equal it in the first column
+    of ``order``. The folds must then be totals, highs or lows.
     """
     sides = [(before or {}, F.asc), (after or {}, F.desc)]
     folds = [(name, fold, direction) for side, direction in sides for name, fold in side.items()]
     cuts = cut_points(rows, keys, order, row_count)
     group = [*keys] if cuts is None else [*keys, "_slice"]
-    within = {
-        name: fold.aggregate(fold.value).over(_earlier(group, map(direction, order)))
-        for name, fold, direction in folds
-    }
+    fold_within = _fold_with_ties if with_ties else _fold_strictly
     if cuts is None:
-        return rows.withColumns(within)
+        return fold_within(rows, group, order, sides)
 
+    per_slice = [_summary(fold, order, direction).alias(name) for name, fold, direction in folds]
     summaries = (
-        _with_slice(rows, keys, order, cuts, "inner")
+        _with_slice(rows, keys, order, cuts, "inner", with_ties)
         .groupBy(*group)
-        .agg(*(_summary(fold, order, direction).alias(name) for name, fold, direction in folds))
+        .agg(*per_slice, F.min(order[0]).alias("_start"))
     )
     other_slices = [
-        fold.aggregate(F.col(name)).over(_earlier(keys, [direction("_slice")])).alias(name)
+        _from_other_slices(F.col(name), fold, keys, direction, with_ties).alias(name)
         for name, fold, direction in folds
     ]
     carried = summaries.select(
         F.struct(*group).alias("_group"), F.struct(*other_slices).alias("_carried")
     )
     return (
-        _with_slice(rows, keys, order, cuts, "left")
-        .withColumns(within)
+        fold_within(_with_slice(rows, keys, order, cuts, "left", with_ties), group, order, sides)
         .join(F.broadcast(carried), F.struct(*group) == F.col("_group"), "left")
         .withColumns({n: fold.merge(F.col(n), F.col("_carried")[n]) for n, fold, _ in folds})
-        .select(*rows.columns, *within)
+        .select(*rows.columns, *(name for name, _, _ in folds))
     )
 
 
@@ -101,7 +106,42 @@ def _earlier(group: Sequence[str], order: Iterable[Column]) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _summary(fold: Fold, order: Sequence[str], direction: Callable[[str], Column]) -> Column:
+def _fold_strictly(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], sides: _Sides
+) -> DataFrame:
+    within = {
+        name: fold.aggregate(fold.value).over(_earlier(group, map(direction, order)))
+        for side, direction in sides
+        for name, fold in side.items()
+    }
+    return rows.withColumns(within)
+
+
+def _fold_with_ties(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], sides: _Sides
+) -> DataFrame:
+    # The windows reuse this shuffle and these sorts. Their own would add tied doubles in any order.
+    rows = rows.repartition(*group) if group else rows.repartition(1)
+    for side, direction in sides:
+        if side:
+            so_far = Window.partitionBy(*group).orderBy(direction(order[0]))
+            rows = rows.sortWithinPartitions(*group, *map(direction, order))
+            rows = rows.withColumns({n: f.aggregate(f.value).over(so_far) for n, f in side.items()})
+    return rows
+
+
+def _from_other_slices(
+    summary: Column, fold: Fold, keys: Sequence[str], direction: _Direction, with_ties: bool
+) -> Column:
+    """What a slice takes in from the earlier ones and, ``with_ties``, from later tied ones."""
+    earlier = fold.aggregate(summary).over(_earlier(keys, [direction("_slice")]))
+    if not with_ties:
+        return earlier
+    later_ties = _earlier([*keys, "_start"], [direction(-F.col("_slice"))])
+    return fold.merge(earlier, fold.aggregate(summary).over(later_ties))
+
+
+def _summary(fold: Fold, order: Sequence[str], direction: _Direction) -> Column:
     """What a whole slice contributes to the rows beyond it."""
     if not fold.ordered:
         return fold.aggregate(fold.value)
@@ -110,9 +150,18 @@ def _summary(fold: Fold, order: Sequence[str], direction: Callable[[str], Column
 
 
 def _with_slice(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, how: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    cuts: DataFrame,
+    how: str,
+    with_ties: bool,
 ) -> DataFrame:
-    """Add ``_slice``: how many of its key's cuts a row has passed, found by binary search."""
+    """Add ``_slice``: how many of its key's cuts a row has passed, found by binary search.
+
+    ``with_ties``, each slice becomes three: the rows that tie with the cut before it, the inner
+    ones, and those that tie with the cut after it. Two slices then tie in all rows or in none.
+    """
     sliced = rows.withColumns({"_key": key_hash(keys), "_slice": F.lit(0)})
     if keys:
         sliced = sliced.join(F.broadcast(cuts), "_key", how)
@@ -123,4 +172,8 @@ def _with_slice(
         further = passed + 2**power
         reached = F.try_element_at("_cuts", further) <= position
         sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(passed))
+    if with_ties:
+        first, last = (F.get("_cuts", n)[order[0]] == F.col(order[0]) for n in (passed - 1, passed))
+        third = F.when(first, 0).when(last, 2).otherwise(1)
+        sliced = sliced.withColumn("_slice", 3 * passed + third)
     return sliced.drop("_key", "_cuts")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cairnwatch.operators.ordered import Fold, running
 from cairnwatch.operators.rows import union_all
 
-# At equal offsets a probe sorts between the two, so that both ends of its span are included.
+# A fact counts in its own block and, as one of the previous block, in the next.
 _OWN_BLOCK, _PROBE, _PREVIOUS_BLOCK = 0, 1, 2
 
 
@@ -27,27 +27,36 @@ def trailing(
     identity: str,
     span: int,
     folds: Mapping[str, Fold],
+    row_count: int | None = None,
 ) -> DataFrame:
     """Give each probe the folds of its key's facts from ``span`` before it up to it, inclusive.
 
     Both tables have the keys, the integer position ``at`` and a column ``identity`` that tells
     their rows apart. The folds are totals, highs or lows of the facts' columns. To look ahead
     instead of back, negate ``at``.
+
+    If one DataFrame is given as both tables, each fact is its own probe, which halves the scans.
+    Giving that table's ``row_count``, where known, saves one more.
     """
-    values = F.struct(*(fold.value.alias(name) for name, fold in folds.items()))
     roles = F.explode(F.array(F.lit(_OWN_BLOCK), F.lit(_PREVIOUS_BLOCK)))
-    both = union_all(
-        [
+    if probes is facts:
+        probe_role, size = _OWN_BLOCK, None if row_count is None else 2 * row_count
+        tables = [facts.withColumn("_role", roles)]
+    else:
+        probe_role, size = _PROBE, None
+        values = F.struct(*(fold.value.alias(name) for name, fold in folds.items()))
+        folds = {name: replace(fold, value=F.col("_values")[name]) for name, fold in folds.items()}
+        tables = [
             probes.withColumn("_role", F.lit(_PROBE)),
             facts.select(*keys, at, identity, values.alias("_values"), roles.alias("_role")),
         ]
-    )
+    both = union_all(tables)
     offset = F.pmod(at, F.lit(span))
     shift = F.when(F.col("_role") == _PREVIOUS_BLOCK, span).otherwise(0)
     blocks = both.withColumns({"_block": F.col(at) - offset + shift, "_offset": offset})
 
     def value(name: str, role: int) -> Column:
-        return F.when(F.col("_role") == role, F.col("_values")[name])
+        return F.when(F.col("_role") == role, folds[name].value)
 
     folded = running(
         blocks,
@@ -55,6 +64,8 @@ def trailing(
         ["_offset", "_role", identity],
         before={f"_own_{n}": replace(f, value=value(n, _OWN_BLOCK)) for n, f in folds.items()},
         after={f"_old_{n}": replace(f, value=value(n, _PREVIOUS_BLOCK)) for n, f in folds.items()},
+        with_ties=True,
+        row_count=size,
     )
     results = [f.merge(F.col(f"_own_{n}"), F.col(f"_old_{n}")).alias(n) for n, f in folds.items()]
-    return folded.where(F.col("_role") == _PROBE).select(*probes.columns, *results)
+    return folded.where(F.col("_role") == probe_role).select(*probes.columns, *results)

@@ -14,7 +14,7 @@ from cairnwatch.operators.sliding import trailing
 from cairnwatch.operators.spells import merge_spells
 from cairnwatch.plans.readings import TIME_ORDER, archived_readings
 from cairnwatch.plans.scoring import with_daylight
-from cairnwatch.sources.workspace import stage
+from cairnwatch.sources.workspace import stage, stage_with
 
 # Readings further apart than this say nothing about the time between them.
 CONTINUITY_LIMIT = timedelta(minutes=60)
@@ -101,11 +101,12 @@ def class_transitions(readings: DataFrame, max_gap: timedelta = CONTINUITY_LIMIT
 def trailing_trend(readings: DataFrame, span: timedelta = TREND_SPAN) -> DataFrame:
     """For each reading, a summary of its hut's readings from ``span`` before it up to it."""
     at = F.unix_micros("event_time").alias("at")
-    observations = stage(
-        readings.select("name_key", "event_id", at, *(observed(m).alias(m) for m in CORE_MEASURES))
+    observations, count = stage_with(
+        readings.select("name_key", "event_id", at, *(observed(m).alias(m) for m in CORE_MEASURES)),
+        F.count("*"),
     )
     spans = trailing(
-        observations.select("name_key", "event_id", "at", "temperature"),
+        observations,
         observations,
         ["name_key"],
         at="at",
@@ -118,6 +119,7 @@ def trailing_trend(readings: DataFrame, span: timedelta = TREND_SPAN) -> DataFra
             "humidities": total(F.col("humidity").isNotNull().cast("int")),
             "warmest": highest(F.col("temperature")),
         },
+        row_count=count,
     )
     return spans.select(
         "event_id",

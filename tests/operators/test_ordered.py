@@ -99,6 +99,31 @@ def test_trailing_spans_include_both_ends(spark, rows):
     assert_rows(result, expected)
 
 
+@pytest.mark.parametrize(("with_hot_key", "positions"), [(False, 20), (True, 20), (True, 1)])
+def test_a_table_trails_itself_with_all_ties(spark, rows, with_hot_key, positions):
+    rows = [(n, key, at % positions, v) for n, key, at, v in rows if with_hot_key or key != "hot"]
+    given, value = table(spark, SCHEMA, rows), F.col("value")
+    folds = {"sum": total(value), "min": lowest(value)}
+    expected = []
+    for row in rows:
+        span = values_of(fact for fact in rows if fact[1] == row[1] and 0 <= row[2] - fact[2] <= 12)
+        expected.append((*row, sum(span) if span else None, min(span, default=None)))
+    result = trailing(given, given, ["key"], at="at", identity="id", span=12, folds=folds)
+    assert_rows(result, expected)
+
+
+@pytest.mark.usefixtures("no_coalescing")
+def test_a_hot_instant_is_folded_by_several_tasks(spark):
+    given = table(spark, SCHEMA, [(number, "hot", 0) for number in range(1200)])
+    folds = {"n": total(F.lit(1))}
+    result = trailing(
+        given, given, ["key"], at="at", identity="id", span=7, folds=folds, row_count=1200
+    )
+    counts, tasks = zip(*rows_of(result, "n", F.spark_partition_id()), strict=True)
+    assert counts == (1200,) * 1200
+    assert max(map(tasks.count, set(tasks))) < len(tasks) / 2
+
+
 def test_medians(spark, rows):
     expected = [(key, float(statistics.median(values_of(g)))) for key, g in in_order(rows).items()]
     assert_rows(medians(table(spark, SCHEMA, rows), ["key"], "value"), expected)
