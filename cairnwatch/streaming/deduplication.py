@@ -67,7 +67,7 @@ def deduplicate_events(
     table = distinct_readings(events.sparkSession, output, period)
 
     def add_batch(readings: DataFrame, batch_id: int) -> None:
-        arrived = stage(readings)
+        arrived = table.stage_load(readings)
         table.merge(unseen_rows(arrived, table.read_near(arrived)), batch_id)
 
     fields = [observed(f.name).alias(f.name) if f.dataType == DOUBLE else f.name for f in READING]

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cairnwatch.streaming.deduplication import unseen_rows
-from tests.builders import table
+from cairnwatch.streaming.deduplication import deduplicate_events, distinct_readings, unseen_rows
+from cairnwatch.streaming.runner import drain
+from tests.builders import NAN, START, event, table
 from tests.comparison import assert_rows, rows_of
+from tests.costs import measured
 
 PAIR = "name string, region string"
 
@@ -29,3 +31,31 @@ def test_rows_without_a_copy_are_not_shuffled(spark):
     places = unseen.withColumn("task", F.spark_partition_id()).collect()
     assert sorted(row.id for row in places) == list(range(10, 400))
     assert len({(row.home, row.task) for row in places}) == 4
+
+
+def test_a_batch_is_not_read_again_to_find_its_periods(spark, tmp_path, event_inbox, output):
+    size = 2000
+    event_inbox.deliver([event(0)])
+    drain(deduplicate_events(event_inbox.stream, output))
+    event_inbox.deliver([event(number, number / 10) for number in range(size)])
+    with measured(spark, tmp_path) as costs:
+        totals = drain(deduplicate_events(event_inbox.stream, output))
+    assert totals == {"input_rows": size}
+    assert size <= costs.rows_read < 4.5 * size
+    assert distinct_readings(spark, output).read().count() == size
+
+
+def test_empty_loads_missing_values_and_repeated_ids(spark, event_inbox, output):
+    odd = [event(1, timestamp=None), event(1, name="", location=None), event(2, humidity=NAN)]
+    for load in ([], odd * 2, [event(3, name=None)], [*odd, event(2, timestamp="noon")]):
+        event_inbox.deliver(load)
+        drain(deduplicate_events(event_inbox.stream, output))
+    assert_rows(
+        distinct_readings(spark, output).read().select("timestamp", "hut_name", "humidity", "lat"),
+        [
+            (None, "Baita Alta", 50.0, 46.5),
+            ("noon", "Baita Alta", 50.0, 46.5),
+            (START.isoformat(), "", 50.0, None),
+            (START.isoformat(), "Baita Alta", None, 46.5),
+        ],
+    )
